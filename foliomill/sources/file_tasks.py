@@ -1,0 +1,83 @@
+"""What one task does with its share of a file tree: list folders, read files or write them."""
+
+import posixpath
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+
+Batches = Iterable[pa.RecordBatch]
+
+_ENTRY = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
+_FILE = pa.schema({"file_name": pa.string(), "content": pa.binary()})
+_BYTES_PER_BATCH = 8 * 2**20
+
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _open(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of the qualified path ``root``, and the prefix of all paths below it."""
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        filesystem, path = fs.LocalFileSystem(), rest
+    else:
+        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+        filesystem, path = fs.FileSystem.from_uri(uri)
+    return filesystem, path.rstrip("/") + "/"
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def expand_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder entry by the entries inside it; pass file entries through."""
+    filesystem, prefix = _open(root)
+    for batch in batches:
+        names, sizes, folder_flags = [], [], []
+        for name, n_bytes, is_folder in _rows(batch):
+            if is_folder:
+                found = filesystem.get_file_info(fs.FileSelector(prefix + name, recursive=recursive))
+            else:
+                found = [fs.FileInfo(prefix + name, fs.FileType.File, size=n_bytes)]
+            for info in found:
+                if info.type in (fs.FileType.File, fs.FileType.Directory):
+                    names.append(info.path[len(prefix) :])
+                    sizes.append(info.size)
+                    folder_flags.append(not info.is_file)
+        yield pa.record_batch([names, sizes, folder_flags], schema=_ENTRY)
+
+
+def read_contents(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
+    """Read the named files whole, handing them on a few megabytes at a time."""
+    filesystem, prefix = _open(root)
+    names, contents, held = [], [], 0
+    for batch in batches:
+        for (name,) in _rows(batch):
+            with filesystem.open_input_file(prefix + name) as stream:
+                contents.append(stream.read())
+            names.append(name)
+            held += len(name) + len(contents[-1])
+            if held >= _BYTES_PER_BATCH:
+                yield pa.record_batch([names, contents], schema=_FILE)
+                names, contents, held = [], [], 0
+    yield pa.record_batch([names, contents], schema=_FILE)
+
+
+def write_contents(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
+    """Write each (name, bytes) row as a file. A repeated task writes the same files again."""
+    filesystem, prefix = _open(root)
+    for batch in batches:
+        folders = set()
+        for name, content in _rows(batch):
+            if {"", ".", ".."} & set(name.split("/")):
+                raise ValueError(f"not a plain relative path: {name!r}")
+            folder = posixpath.dirname(prefix + name)
+            if folder not in folders:
+                filesystem.create_dir(folder)
+                folders.add(folder)
+            with filesystem.open_output_stream(prefix + name, compression=None) as stream:
+                stream.write(content)
+        yield pa.record_batch({"n_files": [batch.num_rows]})
