@@ -1,16 +1,28 @@
 """Small aids for building column expressions."""
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def expressions(**formulas: str) -> list[Column]:
+    """A named column for each SQL formula."""
+    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` mentions it."""
     return F.transform(F.array(value), body)[0]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of ``conditions`` holds. Never null."""
+    return reduce(operator.or_, conditions).eqNullSafe(True)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in their given order."""
     return F.array_remove(

@@ -7,7 +7,7 @@ stop as soon as they have their answer and never fail:
 - prefixed tags, tags inside comments or CDATA, and a tag cut off before its ``>`` do not count;
 - a self-closing element is present and empty, and an unclosed one runs to the end of the text.
 
-Every repetition is possessive, so long files cause neither backtracking nor deep recursion.
+Every repeated group is possessive, so a long file cannot overflow the matcher's stack.
 """
 
 import re
@@ -19,9 +19,10 @@ from foliomill.functions.expressions import let
 
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
-_ASSIGNED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|(?!["']))"""
-_ATTRIBUTES = rf"(?:[^<>=/]++|{_ASSIGNED_VALUE}|/(?!>))*+"
-_ANY_TAG = rf"<[/?!]?[\p{{L}}_]{_ATTRIBUTES}/?>"
+_GAP = r"[ \t\r\n]*"
+_VALUE = r"""(?:"[^"]*"|'[^']*'|(?!["' \t\r\n])[^ \t\r\n<>/]*)"""
+_TAG_END = rf"(?>[^<>=]*)(?:={_GAP}{_VALUE}[^<>=]*)*+>"
+_ANY_TAG = rf"<[/?!]?[\p{{L}}_]{_TAG_END}"
 
 # XML's predefined entities. The ampersand comes last so that nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
@@ -33,41 +34,40 @@ def _tag_start(name: str) -> str:
 
 def _up_to(tag: str) -> str:
     """A pattern for all text before ``tag``, stepping over comments and CDATA."""
-    return rf"(?:[^<]++|{_COMMENT}|{_CDATA}|(?!{tag})<)*+"
+    return rf"(?>[^<]*)(?:(?:{_COMMENT}|{_CDATA}|(?!{tag})<)[^<]*)*+"
 
 
 def _body(name: str) -> str:
-    return _up_to(rf"</{re.escape(name)}\s*+>")
-
-
-def _up_to_element(name: str) -> str:
-    return _up_to(f"{_tag_start(name)}{_ATTRIBUTES}/?>")
+    """A pattern for what follows a start tag, up to the end tag; nothing after ``/>``."""
+    end_tag = rf"</{re.escape(name)}{_GAP}>"
+    return f"(?:(?<=/>)|{_up_to(end_tag)})"
 
 
 def has_element(markup: Column, name: str) -> Column:
     """Whether ``markup`` holds an element called ``name``."""
-    return markup.rlike(rf"(?is)\A{_up_to_element(name)}<")
+    return markup.rlike(rf"(?is)\A{_up_to(_tag_start(name) + _TAG_END)}<")
 
 
 def first_element(markup: Column, name: str) -> Column:
     """The markup inside the first element called ``name``, or null if there is none."""
-    # The capture starts one character early, which tells an empty element from a missing one.
-    pattern = rf"(?is)\A{_up_to_element(name)}{_tag_start(name)}{_ATTRIBUTES}(/|>{_body(name)})"
+    tag = _tag_start(name) + _TAG_END
+    # The capture includes the tag's ``>``, which tells an empty element from a missing one.
+    pattern = rf"(?is)\A{_up_to(tag)}{tag.removesuffix('>')}(>{_body(name)})"
     return F.substr(F.nullif(F.regexp_extract(markup, pattern, 1), F.lit("")), F.lit(2))
 
 
 def filled_elements(markup: Column, name: str) -> Column:
     """The markup inside each non-empty element called ``name``, in file order."""
-    pattern = rf"(?is)(?=<)(?:{_COMMENT}|{_CDATA}|{_tag_start(name)}{_ATTRIBUTES}>({_body(name)}))"
+    tag = _tag_start(name) + _TAG_END
+    pattern = rf"(?is)\G{_up_to(tag)}{tag}({_body(name)})"
     return F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), 1), "")
 
 
 def attribute_values(markup: Column, name: str, attribute: str) -> Column:
     """The raw ``attribute`` of each element called ``name``, with ``''`` where it is missing."""
-    wanted = rf"{re.escape(attribute)}\s*+=\s*+"
-    others = rf"(?:\s++|(?!{wanted})[^\s<>=/]++|{_ASSIGNED_VALUE}|/(?!>))*+"
-    quoted = r"""["']((?>(?<=")[^"]*+|[^']*+))["']"""
-    pattern = rf"(?i){_tag_start(name)}{others}(?:{wanted}{quoted}|){_ATTRIBUTES}/?>"
+    wanted = rf"""{re.escape(attribute)}{_GAP}={_GAP}["']((?>(?<=")[^"]*|[^']*))["']"""
+    other = rf"[^ \t\r\n<>=]+(?:{_GAP}={_GAP}{_VALUE}|)"
+    pattern = rf"(?i){_tag_start(name)}(?:{_GAP}(?:{wanted}|{other}))*+{_GAP}>"
     visible = F.when(
         markup.contains("<!"), F.regexp_replace(markup, f"(?is){_COMMENT}|{_CDATA}", "")
     ).otherwise(markup)
@@ -83,13 +83,16 @@ def decode_entities(text: Column) -> Column:
     """``text`` with numeric character codes and the predefined entities decoded once."""
 
     def decode(raw: Column) -> Column:
-        pieces = F.transform(F.split(raw, "(?=&#)|(?<=;)"), _decode_numeric)
-        return F.when(raw.contains("&#"), F.array_join(pieces, "")).otherwise(raw)
+        pieces = F.transform(F.split(raw, "(?=&#)|(?<=;)"), _decode_piece)
+        return F.when(raw.contains("&#"), F.array_join(pieces, "")).otherwise(_decode_named(raw))
+
+    return let(text, decode)
+
 
-    decoded = let(text, decode)
+def _decode_named(text: Column) -> Column:
     for entity, character in _ENTITIES.items():
-        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
-    return decoded
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
 
 
 def _without_tags(markup: Column) -> Column:
@@ -105,17 +108,13 @@ def _without_tags(markup: Column) -> Column:
     return F.when(markup.contains("<"), joined).otherwise(markup)
 
 
-def _decode_numeric(piece: Column) -> Column:
-    """The character that ``piece`` is the code of, else ``piece``. ``&`` comes out escaped."""
+def _decode_piece(piece: Column) -> Column:
+    """Decode a piece of text that is either one numeric code or holds none."""
 
     def character(code: Column) -> Column:
-        with_byte_order_mark = F.unhex(F.format_string("0000FEFF%08X", code))
+        utf32 = F.unhex(F.format_string("0000FEFF%08X", code))
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        return (
-            F.when(code == ord("&"), "&amp;")
-            .when(is_character, F.decode(with_byte_order_mark, "UTF-32"))
-            .otherwise(piece)
-        )
+        return F.when(is_character, F.decode(utf32, "UTF-32")).otherwise(_decode_named(piece))
 
     decimal = F.regexp_extract(piece, r"\A&#0*([0-9]{1,7});\z", 1)
     hexadecimal = F.regexp_extract(piece, r"(?i)\A&#x0*([0-9a-f]{1,6});\z", 1)

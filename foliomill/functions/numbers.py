@@ -47,9 +47,16 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def band_of(number: Column, per_doubling: int) -> Column:
+    """A whole number that never falls as ``number`` rises, in ``per_doubling`` steps per doubling."""
+    least_exponent = -1075
+    level = F.floor((F.log2(F.abs(number)) - least_exponent) * per_doubling)
+    return F.when(number > 0, level).when(number < 0, -level).otherwise(0)
+
+
 def decade_of(year: Column) -> Column:
     """The first year of the decade that ``year`` lies in."""
-    return year - F.pmod(year, F.lit(10))
+    return (F.floor(year / 10) * 10).cast("int")
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foliomill.functions.numbers import parse_year
+from foliomill.functions.text import second_field
 
 ISSUE_DEPTH = 3
 
 
 def folder_of(path: Column) -> Column:
     """Everything before the last ``/``, and ``''`` without one."""
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+    return F.left(path, F.length(path) - F.length(base_name(path)) - 1)
 
 
 def base_name(path: Column) -> Column:
@@ -30,7 +31,7 @@ def title_folder(path: Column) -> Column:
 
 def year_folder(path: Column) -> Column:
     """The second segment as written, such as ``1850`` or ``undated``."""
-    return F.split_part(path, F.lit("/"), F.lit(2))
+    return second_field(path, "/")
 
 
 def publication_year(path: Column) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Character classes. White space is Unicode White_Space plus the four information separators.
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-_LINE_BREAK = r"\n-\r\x1c-\x1e\x85  "
-_WORD = r"[\p{L}\p{M}]++"
+_LINE_BREAK = r"\n-\r\x1c-\x1e\x85\x{2028}\x{2029}"
+_WORD = r"[\p{L}\p{M}]+"
 
 
 def strip(text: Column) -> Column:
@@ -31,6 +31,13 @@ def filled_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(line), 0)
 
 
+def second_field(text: Column, separator: str) -> Column:
+    """What stands between the first ``separator`` and the next or the end; ``''`` without one."""
+    # Several times faster than ``split_part``, which compiles a pattern for every row.
+    first_two = F.substring_index(F.concat(text, F.lit(separator)), separator, 2)
+    return F.substring_index(first_two, separator, -1)
+
+
 def letter_runs(text: Column) -> Column:
     """The maximal runs of letters and marks in ``text``. Lower-cased, these are its words."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)

@@ -10,14 +10,15 @@ from foliomill.functions.text import collapse_spaces
 # The JSON grammar of ``[[integer, string], ...]``. No Spark schema can state a pair of mixed
 # types, and ``from_json`` would turn any value into a string, so the shape is checked first.
 _GAP = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 _PAIR = rf"\[{_GAP}-?[0-9]++{_GAP},{_GAP}{_STRING}{_GAP}\]{_GAP}"
 _PAGE_LIST = rf"\A{_GAP}\[{_GAP}(?:{_PAIR}(?:,{_GAP}{_PAIR})*+)?\]{_GAP}\z"
 
 
 def decode_pages(content: Column) -> Column:
     """A JSON list of ``[page, text]`` pairs as an array of structs; null for anything else."""
-    pairs = F.from_json(F.when(content.rlike(_PAGE_LIST), content), "array<array<string>>")
+    well_shaped = F.when(content.rlike(_PAGE_LIST), content)
+    pairs = F.from_json(well_shaped, "array<array<string>>", {"allowSingleQuotes": "false"})
     pages = F.transform(
         pairs, lambda pair: F.struct(pair[0].try_cast("int").alias("page"), pair[1].alias("text"))
     )

@@ -1,18 +1,15 @@
 """Loading a book catalogue and its text files into tables that are keyed by identifier."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.errors import UndecodableVolumeError, UnreadableCatalogueError
+from foliomill.errors import UndecodableVolumeError
 from foliomill.functions.volumes import entry_count
 from foliomill.operators import books
 from foliomill.schemas import CATALOGUE
-from foliomill.sources.catalogue import read_catalogue
+from foliomill.sources.catalogue import read_checked_catalogue
 from foliomill.sources.file_trees import read_volume_files
-from foliomill.sources.filesystem import size_in_bytes
 from foliomill.sources.keyed import KeyedTable, bucket_by_identifier, lookup_by_identifier
 from foliomill.sources.scratch import materialize
 from foliomill.sources.tables import read_parquet, replace_table
@@ -139,16 +136,7 @@ def ingest_books(
     The whole catalogue is read before anything is written. Returns the numbers of books and
     volumes.
     """
-    catalogue = _checked_catalogue(spark, catalogue_path, schema)
+    catalogue = read_checked_catalogue(spark, catalogue_path, schema)
     store = BookStore(spark, target)
     store.load(catalogue, read_volume_files(spark, text_folder), strict)
     return store.report()
-
-
-def _checked_catalogue(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if size_in_bytes(spark, path) == 0:
-        raise UnreadableCatalogueError(f"the catalogue {path} is missing or empty")
-    try:
-        return materialize(read_catalogue(spark, path, schema))
-    except (Py4JJavaError, PySparkException) as error:
-        raise UnreadableCatalogueError(f"the catalogue {path} cannot be read") from error

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.figures import quality_distributions
-from foliomill.operators.metrics import with_broken_rules
+from foliomill.operators.metrics import split_by_rules
 from foliomill.operators.ranking import with_row_index
 from foliomill.operators.sketches import audit_coverage, run_summaries
 from foliomill.schemas import METRICS
@@ -26,10 +26,9 @@ def export_metrics(metrics: DataFrame, path: str) -> None:
 
 def validate_metrics(metrics: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Split ``metrics`` into a clean and a quarantine table; return the rules each row breaks."""
-    checked = with_broken_rules(metrics)
-    is_clean = F.size("broken_rules") == 0
-    replace_table(checked.where(is_clean).drop("broken_rules"), clean_path)
-    quarantine = replace_table(checked.where(~is_clean), quarantine_path)
+    clean, implausible = split_by_rules(metrics)
+    replace_table(clean, clean_path)
+    quarantine = replace_table(implausible, quarantine_path)
     rule = F.explode("broken_rules").alias("rule")
     return quarantine.select("file_name", "audited_at", rule).distinct()
 

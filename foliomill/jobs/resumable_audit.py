@@ -81,6 +81,11 @@ class ResumableAudit:
         sums = [F.sum(name).alias(name) for name in _COUNTS]
         return self._finished("counts").groupBy("title_code").agg(*sums)
 
+    def report(self) -> dict[str, int]:
+        """The five counts of the run report, over all finished portions."""
+        sums = [total(name).alias(name) for name in audit.REPORT_COLUMNS]
+        return self._finished("counts").agg(*sums).first().asDict()
+
     def _finished(self, table: str) -> DataFrame:
         folders = map(self._portions.folder, self._portions.committed())
         return read_parquet(self._spark, _SCHEMAS[table], *(f"{f}/{table}" for f in folders))

@@ -8,7 +8,7 @@ from foliomill.models.least_squares import fit_least_squares
 from foliomill.models.splits import split_of
 from foliomill.operators.frames import small_frame
 from foliomill.operators.layout import word_confidence
-from foliomill.operators.metrics import rated_pages
+from foliomill.operators.metrics import dated_only, rated_pages
 from foliomill.sources.scratch import materialize
 
 BASE_YEAR = 1850
@@ -23,7 +23,7 @@ def accuracy_regression(metrics: DataFrame) -> DataFrame:
 
     One row per term, with its classical standard error. No rows if the fit is not unique.
     """
-    pages = rated_pages(metrics).where("year IS NOT NULL AND width > 0 AND xdpi > 0")
+    pages = dated_only(rated_pages(metrics)).where("width > 0 AND xdpi > 0")
     features = {
         "year": F.col("year") - BASE_YEAR,
         "xdpi": F.col("xdpi"),

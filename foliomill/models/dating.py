@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.functions.numbers import total
 from foliomill.models.splits import split_of
 from foliomill.operators.joins import join_lookup
 from foliomill.operators.words import page_words
 from foliomill.sources.scratch import materialize
 
-# Votes are added as decimals, whose sums do not depend on the order of the rows.
-_VOTE = "decimal(28, 6)"
-# No word is trusted to date a book more closely than this many years.
-_FINEST_SPREAD = 3
+# Votes are whole numbers of thousandths, so that their sums do not depend on the order of the rows.
+_UNIT = 1000
+# No word is trusted to narrow the variance of a book's year by more than this factor.
+_MAX_GAIN = 100
 
 
 def estimate_years(pages: DataFrame) -> DataFrame:
@@ -33,14 +34,13 @@ def estimate_years(pages: DataFrame) -> DataFrame:
     if mean is None:
         return books.withColumn("estimate", F.lit(None).cast("double"))
 
-    votes = (
-        join_lookup(usage, materialize(_word_votes(usage.where(split == "train"), variance)), ["word"])
-        .groupBy("identifier")
-        .agg(F.sum("weight").alias("weight"), F.sum("weighted_year").alias("weighted_year"))
-    )
-    estimate = (F.col("weighted_year").cast("double") + mean) / (F.col("weight").cast("double") + 1)
-    return books.join(votes, "identifier", "left").select(
-        *books.columns, F.coalesce(estimate, F.lit(mean)).alias("estimate")
+    votes = materialize(_word_votes(usage.where(split == "train"), variance))
+    estimate = (total("weighted_year") + _UNIT * mean) / (total("weight") + _UNIT)
+    return (
+        join_lookup(usage, votes, ["word"], "left")
+        .groupBy("identifier", "year")
+        .agg(estimate.alias("estimate"))
+        .select("identifier", split.alias("split"), "year", "estimate")
     )
 
 
@@ -50,14 +50,12 @@ def _word_votes(usage: DataFrame, overall_variance: float) -> DataFrame:
     mean = year_sum / n
     scatter = F.sum(F.col("year") * F.col("year")) - year_sum * mean
     # One imagined book at the collection's usual distance keeps a rare word from looking precise.
-    variance = F.greatest((scatter + overall_variance) / n, F.lit(_FINEST_SPREAD**2))
+    variance = (scatter + overall_variance) / n
+    gain = F.least("gain", F.lit(_MAX_GAIN))
+    weight = F.floor(gain * gain * _UNIT)
     return (
         usage.groupBy("word")
-        .agg(mean.alias("year"), (overall_variance / variance - 1).alias("gain"))
+        .agg(mean.alias("year"), (F.try_divide(F.lit(overall_variance), variance) - 1).alias("gain"))
         .where(F.col("gain") > 0)
-        .select(
-            "word",
-            F.expr("gain * gain").cast(_VOTE).alias("weight"),
-            F.expr("gain * gain * year").cast(_VOTE).alias("weighted_year"),
-        )
+        .select("word", weight.alias("weight"), F.floor(weight * F.col("year")).alias("weighted_year"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.frames import small_frame
-from foliomill.operators.ranking import summarise, value_counts
+from foliomill.operators.summaries import summarise, value_counts
 from foliomill.schemas import ACCURACY
 from foliomill.session import in_memory_limit
 from foliomill.shipping import task
@@ -29,14 +29,14 @@ def accuracy_mixture(metrics: DataFrame, iterations: int = 50) -> DataFrame:
     spark = metrics.sparkSession
     counts = materialize(value_counts(metrics.where(F.col("word_count") > 0), ACCURACY))
     summary = summarise(counts).first()
-    if summary is None or summary.n_distinct < 2:
+    if summary is None or summary.n_rows < 2:
         return small_frame(spark, [], _RESULT)
 
     n = summary.n_values
     weights = np.array([0.5, 0.5])
     means = np.array([summary.q1, summary.q3])
     variances = np.full(2, max(summary.stddev**2 * (n - 1) / n, MIN_VARIANCE))
-    expectation = _expectation_step(counts, summary.n_distinct <= in_memory_limit(spark))
+    expectation = _expectation_step(counts, summary.n_rows <= in_memory_limit(spark))
     for _ in range(iterations):
         mass, offset, square = expectation(np.array([weights, means, variances]))
         shift = offset / mass

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions import markup, paths
 from foliomill.functions.numbers import finite, parse_decimal, parse_integer
-from foliomill.functions.text import filled_lines, strip
+from foliomill.functions.text import filled_lines, second_field, strip
 from foliomill.operators.frames import pin
 from foliomill.schemas import ACCURACY, FIGURES, METRICS
 
@@ -92,19 +92,14 @@ def extract_ocr_settings(files: DataFrame) -> DataFrame:
     return read_headers(files).where(F.col("kind") == "alto").select("file_name", "settings")
 
 
-def _line(index: Column | int) -> Column:
-    return F.replace(F.get("lines", index), F.lit("%"))
-
-
-def line_value(index: int) -> Column:
-    """The value on settings line ``index``, counted from 0: its second ``': '``-separated field."""
-    return strip(F.split_part(_line(index), F.lit(_SEPARATOR), F.lit(2)))
+def _without_percent(line: Column) -> Column:
+    return F.replace(line, F.lit("%"))
 
 
 def _parse_error() -> Column:
     """Where and why reading the figures first fails; null if it does not, or without settings."""
     line_no = F.col("_bad_line")
-    line = _line(line_no - 1)
+    line = _without_percent(F.get("lines", line_no - 1))
     reason = (
         F.when(line.isNull(), "missing_line")
         .when(~line.contains(_SEPARATOR), "no_separator")
@@ -112,29 +107,35 @@ def _parse_error() -> Column:
     )
     figure = F.get(F.lit(list(FIGURES)), line_no - 1)
     return F.when(
-        F.col("lines").isNotNull() & (line_no > 0),
+        F.isnotnull("lines") & (line_no > 0),
         F.struct(line_no.alias("line_no"), figure.alias("figure"), reason.alias("reason")),
     )
 
 
 def _with_figures(settings: DataFrame) -> DataFrame:
-    numbers = {name: parse_integer(F.col(name)) for name in FIGURES}
-    numbers[ACCURACY] = finite(parse_decimal(F.col(ACCURACY), "float"))
-    unreadable = F.array(*[F.isnull(name) for name in FIGURES])
+    """Add the settings' ``lines``, their ``values``, the nine figures and ``parse_error``."""
+    values = F.transform(
+        "lines", lambda line: strip(second_field(_without_percent(line), _SEPARATOR))
+    )
+    figures = {name: F.get("_integers", index) for index, name in enumerate(FIGURES)}
+    figures[ACCURACY] = finite(parse_decimal(F.get("values", FIGURES.index(ACCURACY)), "float"))
+    unreadable = F.array(*map(F.isnull, FIGURES))
     parsed = (
         settings.withColumn("lines", filled_lines(F.col("settings")))
-        .withColumns({name: line_value(index) for index, name in enumerate(FIGURES)})
-        .withColumns(numbers)
+        .withColumn("values", values)
+        .withColumn("_integers", F.transform("values", lambda value: parse_integer(value)))
+        .withColumns(figures)
         .withColumn("_bad_line", F.array_position(unreadable, True).cast("int"))
         .withColumn("parse_error", _parse_error())
-        .drop("_bad_line")
+        .drop("_integers", "_bad_line")
     )
-    return pin(parsed, "parse_error")
+    return pin(parsed, *FIGURES, "parse_error")
 
 
 def parse_ocr_metrics(settings: DataFrame, strict: bool = True) -> DataFrame:
     """Read the nine figures from each ``(file_name, settings)`` row.
 
+    A line's value is its second ``': '``-separated field, without percent signs.
     Values are taken by position and labels are ignored, so swapped lines give swapped figures.
     Blank lines and lines past the ninth do not matter. If a figure cannot be read, ``strict``
     fails the job and names the file; otherwise the figure is null and the extra column
@@ -161,8 +162,8 @@ def ocr_metrics(files: DataFrame, strict: bool = True) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """Every row of ``files`` with all that the audit finds out about it, in one pass.
 
-    Adds the columns of :func:`read_headers`, the settings' ``lines``, the nine figures and
-    ``parse_error``. Columns that a caller does not use are not computed.
+    Adds the columns of :func:`read_headers`, the settings' non-blank ``lines`` and their
+    ``values``, the nine figures and ``parse_error``.
     """
     return _with_figures(read_headers(files))
 

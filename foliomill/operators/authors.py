@@ -45,8 +45,10 @@ def resolve_authors(catalogue: DataFrame) -> DataFrame:
     )
     spellings = materialize(_parsed(credits.groupBy("name").agg(F.count("*").alias("n_books"))))
     identity = F.when(F.col("surname") == "", F.col("name")).otherwise(F.concat_ws("|", *_PERSON))
+    # Once "John H." has become "John Henry", it no longer competes with that name for "J. H.".
+    expanded = _expand_initials(materialize(_expand_initials(spellings)))
     resolved = materialize(
-        _supply_birth_years(_expand_initials(spellings)).select(
+        _supply_birth_years(expanded).select(
             "name", F.md5(identity).alias("person_id"), "n_books", "is_ambiguous", "fullness"
         )
     )

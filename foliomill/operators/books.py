@@ -4,6 +4,8 @@ A non-empty file belongs to a book when its folder is the first four characters
 identifier and its base name starts with the identifier. ``files`` are ``(file_name, content)``.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from foliomill.functions.numbers import total
 from foliomill.functions.paths import base_name, folder_of
 from foliomill.functions.volumes import decode_pages, full_text, volume_number
 from foliomill.operators.frames import latest_rows, pin
-from foliomill.operators.joins import join_lookup, measured_bytes, salted_join
+from foliomill.operators.joins import join_lookup, salted_join
+from foliomill.operators.sizes import fits_broadcast
 from foliomill.schemas import VOLUMES
-from foliomill.session import broadcast_limit
 from foliomill.sources.scratch import materialize
 
 _FOLDER_LENGTH = 4
@@ -23,26 +25,34 @@ _FOLDER_LENGTH = 4
 class FileMatcher:
     """Joins files to ``books``, a table with one row per identifier and any further columns.
 
-    Testing each name against each identifier of its folder would be quadratic. Instead a name is
-    cut to every length that an identifier has, which makes the test an equality.
+    Testing each name against each identifier of its folder would be quadratic. Instead the prefixes
+    of a name are joined to the identifiers, which makes the test an equality.
     """
 
     def __init__(self, books: DataFrame):
-        lengths = F.collect_set(F.length("identifier"))
-        self._lengths, size = books.agg(lengths, measured_bytes(books)).first()
         self._books = books
-        self._fits_broadcast = size <= broadcast_limit(books.sparkSession)
+        self._fits_broadcast = fits_broadcast(books)
 
     def match_names(self, files: DataFrame, any_folder: bool = False) -> DataFrame:
         """A row per book and narrow row of ``files`` whose ``file_name`` belongs to it."""
-        name = base_name(F.col("file_name"))
-        prefixes = [F.when(F.length(name) >= n, name.substr(1, n)) for n in sorted(self._lengths)]
-        candidates = files.withColumn(
-            "identifier", F.explode(F.array(*prefixes).cast("array<string>"))
-        ).where(F.isnotnull("identifier") if any_folder else in_own_folder())
+        path = F.col("file_name")
+        prefixes = (
+            files.withColumns({"_name": base_name(path), "_folder": folder_of(path)})
+            .selectExpr("*", "explode(sequence(0, length(_name))) AS _length")
+            .selectExpr("*", "left(_name, _length) AS identifier")
+        )
+        if not any_folder:
+            prefixes = prefixes.where(F.col("_folder") == _folder_of_book())
         if self._fits_broadcast:
-            return candidates.join(F.broadcast(self._books), "identifier")
-        return salted_join(candidates, self._books, ["identifier"])
+            matches = prefixes.join(F.broadcast(self._books), "identifier")
+        else:
+            plausible = prefixes.where(F.col("_length").isin(self._identifier_lengths))
+            matches = salted_join(plausible, self._books, ["identifier"])
+        return matches.drop("_name", "_folder", "_length")
+
+    @cached_property
+    def _identifier_lengths(self) -> list[int]:
+        return self._books.agg(F.collect_set(F.length("identifier"))).first()[0]
 
     def match(self, files: DataFrame) -> DataFrame:
         """A row per book and matching file, with the columns of both.
@@ -55,9 +65,12 @@ class FileMatcher:
         return non_empty(files).join(self.match_names(files.select("file_name")), "file_name")
 
 
-def in_own_folder() -> Column:
-    """Whether ``file_name`` lies in the folder that ``identifier`` calls for."""
-    return folder_of(F.col("file_name")) == F.substring("identifier", 1, _FOLDER_LENGTH)
+def _folder_of_book() -> Column:
+    return F.substring("identifier", 1, _FOLDER_LENGTH)
+
+
+def _in_own_folder() -> Column:
+    return folder_of(F.col("file_name")) == _folder_of_book()
 
 
 def non_empty(files: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ def ingest_problems(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     )
     names = facts.where(~F.col("is_empty")).select("file_name")
     namesakes = FileMatcher(books).match_names(names, any_folder=True)
-    return _book_problems(books, namesakes.where(in_own_folder())).unionByName(
+    return _book_problems(books, namesakes.where(_in_own_folder())).unionByName(
         _file_problems(facts, namesakes)
     )
 
@@ -177,7 +190,7 @@ def _book_problems(books: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _file_problems(facts: DataFrame, namesakes: DataFrame) -> DataFrame:
     claims = namesakes.groupBy("file_name").agg(
-        F.count_if(in_own_folder()).alias("owners"),
+        F.count_if(_in_own_folder()).alias("owners"),
         F.count_if(F.col("identifier") != "").alias("namesakes"),
     )
     problems = {

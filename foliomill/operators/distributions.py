@@ -3,27 +3,27 @@
 Values are widened to double; null, NaN and infinite ones are left out.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.functions.numbers import is_finite
+from foliomill.functions.expressions import expressions
 from foliomill.operators.joins import attach_summary, join_groups
-from foliomill.operators.ranking import summarise, value_counts
+from foliomill.operators.summaries import single_values, summarise, value_counts
 from foliomill.sources.scratch import materialize
 
 MAX_BINS = 50
 GRID_POINTS = 100
 LEAST_DENSITY = 1e-12
 
-# Series terms that give a density to the last digits of a double, and to well within 1%.
-EXACT_TERMS = 17
-PLOTTING_TERMS = 7
+# Series terms that give a density to about twelve digits, and to well within 1%.
+EXACT_TERMS = 21
+PLOTTING_TERMS = 11
 
-_CELLS_PER_BANDWIDTH = 4
-_REACH_IN_BANDWIDTHS = 12
+# In bandwidths: the width of a cell of values, and the distance beyond which a kernel is nil.
+_CELL_WIDTH = 0.5
+_REACH = 11
 
 
 def histogram(
@@ -41,8 +41,9 @@ def histogram(
     """
     if bins is not None and bins < 1:
         raise ValueError("a histogram needs at least one bin")
-    counts, summary = _summarised_counts(rows, column, by, sums)
-    return _bars(counts, summary, by, bins, list(sums or ()))
+    counts = materialize(value_counts(rows, column, by, sums))
+    layouts = materialize(_with_bins(summarise(counts.select(*by, "value", "n"), by), bins))
+    return _bars(attach_summary(counts, layouts, by), layouts, by, list(sums or ()))
 
 
 def kernel_density(
@@ -60,115 +61,98 @@ def kernel_density(
     """
     if grid < 2:
         raise ValueError("a density curve needs at least two points")
-    values = rows.select(*by, F.col(column).cast("double").alias("value"), F.lit(1).alias("n"))
-    values = values.where(is_finite(F.col("value")))
-    summary = materialize(
-        values.groupBy(*by).agg(
-            F.count("*").alias("n_values"),
-            F.stddev_samp("value").alias("stddev"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+    values = single_values(rows, column, by)
+    moments = expressions(
+        n_values="count(*)", stddev="stddev_samp(value)", minimum="min(value)", maximum="max(value)"
     )
-    return _curve(attach_summary(values, summary, by), summary, by, grid, terms)
+    layouts = materialize(_with_grid(values.groupBy(*by).agg(*moments), grid))
+    return _curve(attach_summary(values, layouts, by), layouts, by, grid, terms)
 
 
-def distribution_layers(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def distribution_layers(
+    rows: DataFrame, column: str, by: Sequence[str] = (), count_first: bool = True
+) -> DataFrame:
     """``(by..., layer, i, x, density)``: all that a distribution plot shows.
 
     Layer ``hist`` has the bars of :func:`histogram`, with ``x`` at their centres, and layer
-    ``kde`` the curve of :func:`kernel_density`. ``rows`` is read once.
+    ``kde`` the curve of :func:`kernel_density`.
+
+    With ``count_first``, ``rows`` is read once and reduced to its distinct values. Turn that off
+    for a stored table whose values rarely repeat: it is then scanned a few times and not shuffled.
     """
-    counts, summary = _summarised_counts(rows, column, by)
-    centre = (F.col("lo") + F.col("hi")) / 2
-    bars = _bars(counts, summary, by).select(
-        *by, F.lit("hist").alias("layer"), F.col("bin").alias("i"), centre.alias("x"), "density"
+    if count_first:
+        values = materialize(value_counts(rows, column, by))
+    else:
+        values = single_values(rows, column, by)
+    layouts = materialize(_with_grid(_with_bins(summarise(values, by)), GRID_POINTS))
+    placed = attach_summary(values, layouts, by)
+    bars = _bars(placed, layouts, by).select(
+        *by, *expressions(layer="'hist'", i="bin", x="(lo + hi) / 2"), "density"
     )
-    curve = _curve(counts, summary, by, GRID_POINTS, EXACT_TERMS)
+    curve = _curve(placed, layouts, by, GRID_POINTS, EXACT_TERMS)
     return bars.unionByName(curve.withColumn("layer", F.lit("kde")))
 
 
-def _summarised_counts(
-    rows: DataFrame, column: str, by: Sequence[str], sums: Mapping[str, Column] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The value counts, each with the columns of its group's summary, and those summaries."""
-    counts = materialize(value_counts(rows, column, by, sums))
-    summary = materialize(summarise(counts.select(*by, "value", "n"), by))
-    return attach_summary(counts, summary, by), summary
-
-
-def _bin_layout(bins: int | None) -> dict[str, Column]:
-    """The number of bins ``k`` and the range they cover, from a summary's columns."""
-    n, minimum, maximum = F.col("n_values"), F.col("minimum"), F.col("maximum")
-    ideal_width = 2 * (F.col("q3") - F.col("q1")) / F.pow(n, 1 / 3)
-    chosen = F.coalesce(F.try_divide(maximum - minimum, ideal_width), F.floor(F.sqrt(n)))
-    k = F.ceil(F.least(chosen, F.lit(MAX_BINS))).cast("int") if bins is None else F.lit(bins)
-    margin = F.when(minimum == maximum, 0.5).otherwise(0.0)
-    return {"k": k, "start": minimum - margin, "span": maximum - minimum + 2 * margin}
+def _with_bins(summary: DataFrame, bins: int | None = None) -> DataFrame:
+    """Add each group's number of bins ``k``, and the ``left_edge`` and ``span`` of them all."""
+    by_spread = "try_divide(maximum - minimum, 2 * (q3 - q1) / pow(n_values, 1 / 3))"
+    chosen = f"ceil(least(coalesce({by_spread}, floor(sqrt(n_values))), {MAX_BINS}))"
+    return summary.selectExpr(
+        "*",
+        f"int({bins or chosen}) AS k",
+        "if(minimum = maximum, minimum - 0.5, minimum) AS left_edge",
+        "if(minimum = maximum, 1, maximum - minimum) AS span",
+    )
 
 
 def _bars(
-    counts: DataFrame,
-    summary: DataFrame,
-    by: Sequence[str],
-    bins: int | None = None,
-    sums: Sequence[str] = (),
+    placed: DataFrame, layouts: DataFrame, by: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:
-    layout = _bin_layout(bins)
-    k, start, span = F.col("k"), F.col("start"), F.col("span")
-    bin_of_value = F.least(k - 1, F.floor((F.col("value") - start) * k / span)).cast("int")
-    filled = (
-        counts.withColumns(layout)
-        .groupBy(*by, bin_of_value.alias("bin"))
-        .agg(*[F.sum(name).alias(name) for name in ("n", *sums)])
+    bin_of_value = F.expr("int(least(k - 1, floor((value - left_edge) * k / span))) AS bin")
+    filled = placed.groupBy(*by, bin_of_value).agg(*[F.sum(c).alias(c) for c in ("n", *sums)])
+    all_bins = layouts.selectExpr("*", "explode(sequence(0, k - 1)) AS bin")
+    bar = expressions(
+        lo="left_edge + bin * span / k",
+        hi="left_edge + (bin + 1) * span / k",
+        n="n",
+        density="n / (n_values * (span / k))",
     )
-    all_bins = summary.withColumns(layout).withColumn("bin", F.explode(F.sequence(F.lit(0), k - 1)))
     return (
         join_groups(all_bins, filled, [*by, "bin"], "left")
         .fillna(0, ["n", *sums])
-        .select(
-            *by,
-            "bin",
-            (start + F.col("bin") * span / k).alias("lo"),
-            (start + (F.col("bin") + 1) * span / k).alias("hi"),
-            "n",
-            (F.col("n") / (F.col("n_values") * (span / k))).alias("density"),
-            *sums,
-        )
+        .select(*by, "bin", *bar, *sums)
     )
 
 
-def _with_grid(summarised: DataFrame, grid: int) -> DataFrame:
-    """Keep the groups that have a curve; add its bandwidth ``h`` and its grid's start and step."""
-    minimum, maximum = F.col("minimum"), F.col("maximum")
-    h = F.col("stddev") * F.pow("n_values", -1 / 5)
-    start, stop = minimum - 3 * h, maximum + 3 * h
-    return summarised.where((minimum < maximum) & (h > 0)).withColumns(
-        {"h": h, "start": start, "step": (stop - start) / (grid - 1)}
+def _with_grid(summary: DataFrame, grid: int) -> DataFrame:
+    """Add the bandwidth ``h``, null without a curve, and the grid's ``first_x`` and ``step``."""
+    return summary.selectExpr(
+        "*", "if(minimum < maximum AND stddev > 0, stddev * pow(n_values, -1 / 5), NULL) AS h"
+    ).selectExpr(
+        "*", "minimum - 3 * h AS first_x", f"(maximum - minimum + 6 * h) / {grid - 1} AS step"
     )
 
 
-def _cell_moments(gridded: DataFrame, by: Sequence[str], terms: int) -> DataFrame:
+def _cell_moments(placed: DataFrame, by: Sequence[str], terms: int) -> DataFrame:
     """Reduce values to narrow cells, each with the sums ``m<k>`` of ``u^k exp(-u²/2)``.
 
-    ``u`` is a value's distance from its cell's ``centre``. Both are in bandwidths.
+    ``u`` is a value's distance from its cell's ``centre``, and ``stride`` is the grid's step. All
+    three are in bandwidths.
     """
-    position = (F.col("value") - F.col("start")) / F.col("h")
-    centre = F.rint(position * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH
-    u = F.col("u")
-    moments = [F.col("weight")]
-    while len(moments) < terms:
-        moments.append(moments[-1] * u)
+    moments = expressions(**{f"m{k}": f"sum(weight{' * u' * k})" for k in range(terms)})
     return (
-        gridded.withColumns({"centre": centre, "u": position - centre})
-        .withColumn("weight", F.col("n") * F.exp(-u * u / 2))
-        .groupBy(*by, "centre", (F.col("step") / F.col("h")).alias("stride"))
-        .agg(*[F.sum(moment).alias(f"m{k}") for k, moment in enumerate(moments)])
+        placed.where("h IS NOT NULL")
+        .select(*by, "n", *expressions(position="(value - first_x) / h", stride="step / h"))
+        .selectExpr("*", f"rint(position / {_CELL_WIDTH}) * {_CELL_WIDTH} AS centre")
+        .selectExpr("*", "position - centre AS u")
+        .selectExpr("*", "n * exp(-u * u / 2) AS weight")
+        .groupBy(*by, "centre", "stride")
+        .agg(*moments)
     )
 
 
 def _curve(
-    counts: DataFrame, summary: DataFrame, by: Sequence[str], grid: int, terms: int
+    placed: DataFrame, layouts: DataFrame, by: Sequence[str], grid: int, terms: int
 ) -> DataFrame:
     """Sum the kernels by the improved fast Gauss transform (Yang et al., 2003).
 
@@ -176,26 +160,24 @@ def _curve(
     ``exp(-u²/2)`` times the series of ``exp(zu)``. So a cell's moments stand for all of its values,
     and a value is visited once rather than once per point.
     """
-    centre, stride, z = F.col("centre"), F.col("stride"), F.col("z")
-    first = F.greatest(F.ceil((centre - _REACH_IN_BANDWIDTHS) / stride), F.lit(0)).cast("int")
-    last = F.least(F.floor((centre + _REACH_IN_BANDWIDTHS) / stride), F.lit(grid - 1)).cast("int")
-    series = F.col(f"m{terms - 1}")
+    series = f"m{terms - 1}"
     for k in reversed(range(1, terms)):
-        series = F.col(f"m{k - 1}") + series * (z * (1 / k))
+        series = f"m{k - 1} + z * (1 / {k}) * ({series})"
+    first = f"int(greatest(floor((centre - {_REACH}) / stride), 0))"
+    last = f"int(least(floor((centre + {_REACH}) / stride), {grid - 1}))"
     kernel_sums = (
-        _cell_moments(_with_grid(counts, grid), by, terms)
-        .withColumn("i", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("z", F.col("i") * stride - centre)
+        _cell_moments(placed, by, terms)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS i")
+        .selectExpr("*", "i * stride - centre AS z")
         .groupBy(*by, "i")
-        .agg(F.sum(F.exp(-z * z / 2) * series).alias("kernel_sum"))
-    )
-    points = _with_grid(summary, grid).withColumn(
-        "i", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))
+        .agg(F.expr(f"sum(exp(-z * z / 2) * ({series})) AS kernel_sum"))
     )
-    density = F.col("kernel_sum") / (F.col("n_values") * F.col("h") * math.sqrt(2 * math.pi))
+    points = layouts.where("h IS NOT NULL").selectExpr("*", f"explode(sequence(0, {grid - 1})) AS i")
+    density = "kernel_sum / (n_values * h * sqrt(2 * pi()))"
     return join_groups(points, kernel_sums, [*by, "i"], "left").select(
         *by,
         "i",
-        (F.col("start") + F.col("i") * F.col("step")).alias("x"),
-        F.when(density >= LEAST_DENSITY, density).otherwise(0.0).alias("density"),
+        *expressions(
+            x="first_x + i * step", density=f"if({density} >= {LEAST_DENSITY}, {density}, 0)"
+        ),
     )

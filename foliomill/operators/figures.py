@@ -38,7 +38,8 @@ def word_count_distributions(metrics: DataFrame, by: Sequence[str] = ()) -> Data
 
 def word_proportion_distributions(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Bars and curves for the percentages of fine and of suspicious words per page."""
-    return distribution_layers(_series(metrics, ["word_proportion"], by), "value", [*by, "series"])
+    shares = _series(metrics, ["word_proportion"], by)
+    return distribution_layers(shares, "value", [*by, "series"], count_first=False)
 
 
 def quality_distributions(metrics: DataFrame) -> DataFrame:

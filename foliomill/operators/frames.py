@@ -1,6 +1,6 @@
 """General row-level building blocks."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foliomill.session import parallelism
-
 
 def pin(rows: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with the costly ``columns`` computed once, here.
@@ -21,33 +19,24 @@ def pin(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with too few splits out to all cores, ahead of heavy work per row.
-
-    A table of any real size has splits enough and is returned as it is.
-    """
-    tasks = parallelism(scan.sparkSession)
-    return scan.repartition(tasks, key) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
-
-
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, its row with the greatest ``order``. Nulls in that row stay null."""
-    return rows.groupBy(*keys).agg(*fields_of_latest(rows, keys, order))
-
+    """For each key, its row with the greatest ``order``. Nulls in that row stay null.
 
-def fields_of_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
-    """Aggregates that take each column but ``keys`` from the row with the greatest ``order``.
-
-    Unlike a window, they reduce each key before the shuffle and let unused columns be pruned.
+    Unlike a window, this reduces each key before the shuffle and lets unused columns be pruned.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+    return _pick_rows(rows, keys, order, F.max_by)
 
 
 def earliest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, its row with the least ``order``."""
-    rank = F.struct(*order)
-    fields = [F.min_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+    return _pick_rows(rows, keys, order, F.min_by)
+
+
+def _pick_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    fields = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*fields)
 
 

@@ -13,7 +13,6 @@ from foliomill.operators.audit import (
     STEP,
     audit_files,
     is_record,
-    line_value,
     read_headers,
 )
 from foliomill.operators.frames import pin
@@ -88,7 +87,7 @@ def label_layouts(files: DataFrame) -> DataFrame:
 def _records_with_source(files: DataFrame) -> DataFrame:
     """Pages with figures, and the ``source_image`` named on the line after them."""
     records = audit_files(files).where(is_record())
-    return pin(records.withColumn("source_image", line_value(len(FIGURES))), "source_image")
+    return pin(records.withColumn("source_image", F.get("values", len(FIGURES))), "source_image")
 
 
 def scan_batch_quality(files: DataFrame) -> DataFrame:

@@ -1,37 +1,23 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from foliomill.functions.numbers import total
-from foliomill.session import broadcast_limit, parallelism
+from foliomill.operators.sizes import fits_broadcast
+from foliomill.session import parallelism
 from foliomill.sources.scratch import materialize
 
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
 _SLICES_PER_TASK = 4
 
 
-def measured_bytes(rows: DataFrame) -> Column:
-    """Aggregate: about how much memory ``rows`` would take as a broadcast table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return total(size)
-
-
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which null equals null, as it does in ``groupBy``. Keeps ``left``'s keys."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
+    same = F.expr(" AND ".join(f"`{ours}` <=> `{theirs}`" for ours, theirs in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
@@ -40,10 +26,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with one row per key.
 
-    The lookup is measured, and broadcast if it is small enough; otherwise the join is salted.
-    It is read twice, so it should be stored or cheap. ``how`` is inner, left, semi or anti.
+    The lookup is broadcast if a check of its size allows that; otherwise the join is salted.
+    It may be read twice, so it should be stored or cheap. ``how`` is inner, left, semi or anti.
     """
-    if lookup.agg(measured_bytes(lookup)).first()[0] <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return join_groups(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.functions.expressions import names_where
+from foliomill.functions.expressions import any_of, names_where
 from foliomill.functions.numbers import decade_of, finite, is_finite, percentage
 from foliomill.functions.paths import publication_year
-from foliomill.operators.frames import fields_of_latest, latest_rows
+from foliomill.operators.frames import latest_rows, pin
 from foliomill.schemas import ACCURACY, FIGURES, METRICS
 
 _COUNTS = ("character_count", "suspicious_character_count", "word_count", "suspicious_word_count")
@@ -42,21 +42,31 @@ def word_proportions(metrics: DataFrame) -> DataFrame:
 
 def latest_metrics(metrics: DataFrame) -> DataFrame:
     """Each page's newest row, with its ``first_audited_at`` and its number of runs, ``n_runs``."""
-    return metrics.groupBy("file_name").agg(
-        *fields_of_latest(metrics, ["file_name"], ["audited_at"]),
-        F.min("audited_at").alias("first_audited_at"),
-        F.count_distinct("audited_at").alias("n_runs"),
+    newest = F.max_by(F.struct(*metrics.drop("file_name").columns), "audited_at")
+    # The set has one entry per run, however many copies there are, and saves a second shuffle.
+    n_runs = F.size(F.collect_set("audited_at")).cast("bigint")
+    return (
+        metrics.groupBy("file_name")
+        .agg(newest.alias("newest"), F.min("audited_at").alias("first"), n_runs.alias("n_runs"))
+        .selectExpr("file_name", "newest.*", "first AS first_audited_at", "n_runs")
     )
 
 
+def with_year(metrics: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``decade`` that a page's path gives; null for an undated issue."""
+    dated = pin(metrics.withColumn("year", publication_year(F.col("file_name"))), "year")
+    return dated.withColumn("decade", decade_of(F.col("year")))
+
+
+def dated_only(metrics: DataFrame) -> DataFrame:
+    """The rows whose path gives a year, with ``year`` and ``decade``."""
+    return with_year(metrics).where(F.isnotnull("year"))
+
+
 def current_pages(metrics: DataFrame) -> DataFrame:
-    """Each page's newest row, with its ``year``, ``decade`` and ``accuracy`` as a double."""
-    return (
-        latest_rows(metrics, ["file_name"], ["audited_at"])
-        .withColumn("accuracy", F.col(ACCURACY).cast("double"))
-        .withColumn("year", publication_year(F.col("file_name")))
-        .withColumn("decade", decade_of(F.col("year")))
-    )
+    """Each page's newest row, with its ``accuracy`` as a double."""
+    newest = latest_rows(metrics, ["file_name"], ["audited_at"])
+    return newest.withColumn("accuracy", F.col(ACCURACY).cast("double"))
 
 
 def rated_pages(metrics: DataFrame) -> DataFrame:
@@ -64,12 +74,11 @@ def rated_pages(metrics: DataFrame) -> DataFrame:
     return current_pages(metrics).where(is_finite(F.col("accuracy")) & (F.col("word_count") > 0))
 
 
-def with_broken_rules(metrics: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the ways in which a row's figures cannot be true."""
+def split_by_rules(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The plausible rows, and those whose figures cannot be true, with their ``broken_rules``."""
     accuracy = F.col(ACCURACY)
-    any_null = F.array_contains(F.array(*[F.isnull(name) for name in FIGURES]), True)
     rules = {
-        "missing_figure": any_null | F.isnan(accuracy),
+        "missing_figure": any_of(map(F.isnull, FIGURES)) | F.isnan(accuracy),
         "accuracy_range": ~F.isnan(accuracy) & ~accuracy.between(0, 100),
         "negative_count": F.least(*_COUNTS) < 0,
         "suspicious_words": F.expr("suspicious_word_count > word_count"),
@@ -77,7 +86,9 @@ def with_broken_rules(metrics: DataFrame) -> DataFrame:
         "words_exceed_characters": F.expr("word_count > character_count"),
         "scan_size": F.least("width", "height", "xdpi", "ydpi") <= 0,
     }
-    return metrics.withColumn("broken_rules", names_where(rules))
+    is_broken = any_of(rules.values())
+    implausible = metrics.where(is_broken).withColumn("broken_rules", names_where(rules))
+    return metrics.where(~is_broken), implausible
 
 
 def reaudit_changes(metrics: DataFrame) -> DataFrame:

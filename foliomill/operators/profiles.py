@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from foliomill.functions.numbers import finite, is_finite
 from foliomill.operators.joins import join_lookup
 from foliomill.operators.metrics import word_proportions
-from foliomill.operators.ranking import summarise, value_counts, with_ranks
+from foliomill.operators.ranking import with_ranks
+from foliomill.operators.summaries import summarise, value_counts
 from foliomill.schemas import ACCURACY, FIGURES
 from foliomill.sources.scratch import materialize
 
@@ -35,7 +36,8 @@ def metrics_profile(metrics: DataFrame) -> DataFrame:
             lambda v: [(F.count("*") - F.count(finite(v))).alias("n_missing")],
         )
     )
-    summary = summarise(value_counts(values, "value", ["figure"]), ["figure"])
+    counts = materialize(value_counts(values, "value", ["figure"]))
+    summary = summarise(counts, ["figure"]).withColumnRenamed("n_rows", "n_distinct")
     statistics = summary.drop("figure", "n_values").columns
     return (
         presence.join(summary, "figure", "left")

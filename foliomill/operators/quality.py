@@ -10,8 +10,9 @@ from foliomill.functions.numbers import finite, is_finite, total
 from foliomill.functions.paths import folder_of, publication_year
 from foliomill.operators.frames import subtotals, top_per_group
 from foliomill.operators.joins import join_groups, join_lookup
-from foliomill.operators.metrics import current_pages, rated_pages
-from foliomill.operators.ranking import summarise, value_counts, with_ranks, with_running_total
+from foliomill.operators.metrics import current_pages, dated_only, rated_pages, with_year
+from foliomill.operators.ranking import with_ranks, with_running_total
+from foliomill.operators.summaries import single_values, summarise, value_counts
 from foliomill.schemas import ACCURACY
 from foliomill.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ def quality_rollup(metrics: DataFrame) -> DataFrame:
     words = F.when(F.col("word_count") > 0, F.col("word_count"))
     suspicious = F.col("suspicious_word_count")
     per_year = (
-        current_pages(metrics)
+        with_year(current_pages(metrics))
         .groupBy("title_code", "year")
         .agg(
             F.count("*").alias("n_pages"),
@@ -57,8 +58,8 @@ def accuracy_trend(metrics: DataFrame, years_around: int = 2) -> DataFrame:
     mean = F.col("accuracy_sum") / F.col("n_pages")
     moving = F.sum("accuracy_sum").over(nearby) / F.sum("n_pages").over(nearby)
     return (
-        current_pages(metrics)
-        .where(F.isnotnull("year") & is_finite(F.col("accuracy")))
+        dated_only(current_pages(metrics))
+        .where(is_finite(F.col("accuracy")))
         .groupBy("title_code", "year")
         .agg(F.count("*").alias("n_pages"), F.sum("accuracy").alias("accuracy_sum"))
         .select(
@@ -78,8 +79,7 @@ def threshold_yield(metrics: DataFrame, step: int = 5) -> DataFrame:
     passes = F.col("highest_met") >= F.col("threshold")
     pages, words = total(F.when(passes, F.col("pages"))), total(F.when(passes, F.col("words")))
     return (
-        rated_pages(metrics)
-        .where(F.isnotnull("decade"))
+        dated_only(rated_pages(metrics))
         .groupBy("decade", highest_met.alias("highest_met"))
         .agg(F.count("*").alias("pages"), F.sum("word_count").alias("words"))
         .withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step))))
@@ -122,10 +122,9 @@ def worst_pages(metrics: DataFrame, n: int = 10) -> DataFrame:
 def outlier_pages(metrics: DataFrame) -> DataFrame:
     """Pages below Tukey's lower fence for the accuracy of their newspaper and decade."""
     group = ["title_code", "decade"]
-    pages = materialize(rated_pages(metrics).select("file_name", *group, "accuracy"))
-    pages = pages.where(F.isnotnull("decade"))
+    pages = materialize(dated_only(rated_pages(metrics)).select("file_name", *group, "accuracy"))
     fence = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    fences = summarise(value_counts(pages, "accuracy", group), group).select(
+    fences = summarise(single_values(pages, "accuracy", group), group).select(
         *group, fence.alias("lower_fence")
     )
     return join_lookup(pages, materialize(fences), group).where("accuracy < lower_fence")
@@ -188,9 +187,9 @@ def proofreading_sample(metrics: DataFrame, per_stratum: int = 20, seed: int = 0
     """
     stratum = ["decade", "band"]
     band = F.least(F.floor(F.col("accuracy") / 10) * 10, F.lit(90)).cast("int")
-    pages = (
-        rated_pages(metrics)
-        .where(F.isnotnull("decade") & F.col("accuracy").between(0, 100))
+    pages = materialize(
+        dated_only(rated_pages(metrics))
+        .where(F.col("accuracy").between(0, 100))
         .select("file_name", "decade", band.alias("band"))
     )
     lottery = [F.xxhash64("file_name", F.lit(seed)), "file_name"]

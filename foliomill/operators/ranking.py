@@ -1,43 +1,19 @@
-"""Exact ranks, quartiles and row numbers that never bring a whole group into one task.
+"""Running totals, ranks and row numbers that never bring a whole group into one task.
 
-All of them cut a group into ordered blocks, add up the blocks' sizes, and then work inside each
-block on its own. Numbers are first reduced to ``(value, n)`` counts, so ties cost nothing.
+Each cuts a group into ordered blocks, adds up the blocks' sizes, and then works inside every block
+on its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.functions.numbers import is_finite
+from foliomill.functions.numbers import band_of
 from foliomill.operators.joins import join_groups
 from foliomill.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 256
-_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
-
-def value_counts(
-    rows: DataFrame, column: str, by: Sequence[str] = (), sums: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """``(by..., value, n)`` for each distinct finite value of ``column``, widened to double.
-
-    ``sums`` names further columns to add up along with the count.
-    """
-    further = [F.sum(addend).alias(name) for name, addend in (sums or {}).items()]
-    value = F.col(column).cast("double")
-    return (
-        rows.where(is_finite(value))
-        .groupBy(*by, value.alias("value"))
-        .agg(F.count("*").alias("n"), *further)
-    )
-
-
-def _band(value: Column) -> Column:
-    """A block number that rises with ``value``. A block spans 0.3% of its values' magnitude."""
-    least_exponent = -1075
-    level = F.floor((F.log2(F.abs(value)) - least_exponent) * _BANDS_PER_DOUBLING)
-    return F.when(value > 0, level).when(value < 0, -level).otherwise(0)
 
 
 def _with_offsets(blocks: DataFrame, by: Sequence[str], block: str) -> DataFrame:
@@ -68,54 +44,10 @@ def with_running_total(
 
 def with_ranks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to value counts how many rows of the group lie ``before`` each value, of a ``total``."""
-    banded = counts.withColumn("_band", _band(F.col("value")))
+    banded = counts.withColumn("_band", band_of(F.col("value"), _BANDS_PER_DOUBLING))
     return with_running_total(banded, "n", by, "_band", "value").drop("_band")
 
 
-def summarise(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Describe each group of value counts exactly.
-
-    Gives ``n_values``, ``n_distinct``, ``mean``, ``stddev`` (of the sample), ``minimum``, ``q1``,
-    ``median``, ``q3``, ``maximum``, and the sum of every further column. Quartiles are linearly
-    interpolated. Spark's exact percentile holds every distinct value in memory, so each band that
-    holds no quartile is first collapsed to one value, which leaves the result as it is.
-    """
-    value, n = F.col("value"), F.col("n")
-    further = [name for name in counts.columns if name not in (*by, "value", "n")]
-    banded = counts.withColumn("_band", _band(value))
-    bands = banded.groupBy(*by, "_band").agg(
-        F.sum(n).alias("_size"), F.sum(n * value).alias("_sum"), F.min(value).alias("_least")
-    )
-    shares = F.lit(list(_QUARTILES.values()))
-    first, last = F.col("_offset"), F.col("_offset") + F.col("_size") - 1
-    holds_quartile = F.exists(
-        shares, lambda share: ((F.col("total") - 1) * share).between(first - 1, last + 1)
-    )
-    bands = _with_offsets(bands, by, "_band").select(
-        *by,
-        "_band",
-        F.when(~holds_quartile, F.col("_least")).alias("_stand_in"),
-        (F.sum("_sum").over(Window.partitionBy(*by)) / F.col("total")).alias("_mean"),
-    )
-    deviation = value - F.col("_mean")
-    quartiles = F.percentile(F.coalesce("_stand_in", value), shares, n)
-    return (
-        join_groups(banded, bands, [*by, "_band"])
-        .groupBy(*by)
-        .agg(
-            F.sum(n).alias("n_values"),
-            F.count("*").alias("n_distinct"),
-            F.max("_mean").alias("mean"),
-            F.sqrt(F.try_divide(F.sum(n * deviation * deviation), F.sum(n) - 1)).alias("stddev"),
-            F.min(value).alias("minimum"),
-            *[quartiles[i].alias(name) for i, name in enumerate(_QUARTILES)],
-            F.max(value).alias("maximum"),
-            *[F.sum(name).alias(name) for name in further],
-        )
-        .where(F.col("n_distinct") > 0)
-    )
-
-
 def with_row_index(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_index``, which numbers all rows from 0 without gaps, in ``order``."""
     ranges = materialize(

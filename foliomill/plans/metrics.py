@@ -1,14 +1,10 @@
 """Queries over stored audit results: the tables ``page_metrics`` and ``metrics_csv``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from foliomill.functions.numbers import decade_of
-from foliomill.functions.paths import publication_year
 from foliomill.jobs.metrics import CoverageLog, analyse_exports, export_metrics, validate_metrics
 from foliomill.models import accuracy, clusters, mixture
 from foliomill.operators import distributions, figures, metrics, profiles, quality, sketches
-from foliomill.operators.frames import pin
 from foliomill.schemas import ACCURACY, METRICS
 from foliomill.sources.file_trees import unpack_files
 from foliomill.sources.metrics import read_metrics_csv, write_metrics
@@ -105,9 +101,8 @@ def word_count_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_distributions_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of all and of suspicious words per page, for each decade."""
-    decade = decade_of(publication_year(F.col("file_name")))
-    dated = pin(_runs(spark, data_dir).withColumn("decade", decade), "decade")
-    return figures.word_count_distributions(dated.where(F.isnotnull("decade")), by=["decade"])
+    dated = metrics.dated_only(_runs(spark, data_dir))
+    return figures.word_count_distributions(dated, by=["decade"])
 
 
 def word_proportion_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

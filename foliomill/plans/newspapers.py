@@ -6,7 +6,7 @@ from foliomill.jobs.audit import MetricsStore, run_audit, store_audit
 from foliomill.models.accuracy import estimate_missing_accuracy
 from foliomill.operators import audit, headers, issues, layout
 from foliomill.operators.distributions import histogram
-from foliomill.operators.frames import spread
+from foliomill.operators.sizes import spread
 from foliomill.schemas import ACCURACY
 from foliomill.sources import file_trees
 from foliomill.sources.scratch import scratch_folder
@@ -14,13 +14,17 @@ from foliomill.sources.tables import read_table, replace_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "xml_files"), "file_name")
+    return read_table(spark, data_dir, "xml_files")
 
 
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.scanned_files(_files(spark, data_dir))
 
 
+def _scanned_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_scanned(spark, data_dir), "file_name")
+
+
 def scan_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archive into a folder tree and read its XML files back whole."""
     return file_trees.scan_xml_files(spark, file_trees.unpack_files(_files(spark, data_dir)))
@@ -34,8 +38,7 @@ def xml_page_files_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that name a page rather than a manifest or a stray file."""
-    files = read_table(spark, data_dir, "xml_files")
-    return audit.filter_page_files(files).select("file_name", "title_code")
+    return audit.filter_page_files(_files(spark, data_dir)).select("file_name", "title_code")
 
 
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +125,13 @@ def shared_source_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_word_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """OCR quality as measured from each page's own words."""
-    return layout.word_confidence(_scanned(spark, data_dir)).drop("header_accuracy")
+    return layout.word_confidence(_scanned_on_all_cores(spark, data_dir)).drop("header_accuracy")
 
 
 def alto_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plain text of each page."""
     table = f"{scratch_folder(spark, 'text')}/pages"
-    return replace_table(layout.page_text(_scanned(spark, data_dir)), table)
+    return replace_table(layout.page_text(_scanned_on_all_cores(spark, data_dir)), table)
 
 
 def issue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +141,4 @@ def issue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_accuracy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An accuracy for each page, learnt from the pages whose header gives one."""
-    return estimate_missing_accuracy(_scanned(spark, data_dir))
+    return estimate_missing_accuracy(_scanned_on_all_cores(spark, data_dir))

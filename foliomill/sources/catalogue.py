@@ -1,11 +1,15 @@
 """The book catalogue as JSON: files that each hold one array of records."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliomill.errors import UnreadableCatalogueError
 from foliomill.schemas import CATALOGUE
 from foliomill.sources.filesystem import escape_glob
+from foliomill.sources.scratch import materialize
 
 
 def read_catalogue(spark: SparkSession, path: str, schema: StructType = CATALOGUE) -> DataFrame:
@@ -17,6 +21,21 @@ def read_catalogue(spark: SparkSession, path: str, schema: StructType = CATALOGU
     return spark.read.schema(schema).json(escape_glob(path), multiLine=True, mode="FAILFAST")
 
 
+def read_checked_catalogue(
+    spark: SparkSession, path: str, schema: StructType = CATALOGUE
+) -> DataFrame:
+    """Read the whole catalogue now, and fail unless it is sound. ``[]`` is, a blank file is not."""
+    try:
+        catalogue = materialize(read_catalogue(spark, path, schema))
+    except (Py4JJavaError, PySparkException) as error:
+        raise UnreadableCatalogueError(f"the catalogue {path} cannot be read") from error
+    if catalogue.isEmpty():
+        lines = spark.read.text(escape_glob(path))
+        if lines.where(F.col("value").contains("[")).isEmpty():
+            raise UnreadableCatalogueError(f"the catalogue {path} holds no JSON array")
+    return catalogue
+
+
 def write_catalogue(catalogue: DataFrame, path: str, records_per_file: int = 5000) -> None:
     """Write the new folder ``path`` of JSON arrays. An empty catalogue becomes ``[]``."""
     records = catalogue.select(
