@@ -1,3 +1 @@
 """OCR quality audits and text analytics for digitised newspapers and books, on Spark."""
-
-__version__ = "0.1.0"

@@ -48,7 +48,7 @@ def finite(number: Column) -> Column:
 
 
 def band_of(number: Column, per_doubling: int) -> Column:
-    """A whole number that never falls as ``number`` rises, in ``per_doubling`` steps per doubling."""
+    """An integer that never falls as ``number`` rises, in ``per_doubling`` steps per doubling."""
     least_exponent = -1075
     level = F.floor((F.log2(F.abs(number)) - least_exponent) * per_doubling)
     return F.when(number > 0, level).when(number < 0, -level).otherwise(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Character classes. White space is Unicode White_Space plus the four information separators.
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-_LINE_BREAK = r"\n-\r\x1c-\x1e\x85\x{2028}\x{2029}"
+_LINE_BREAK = r"\n\x0b\f\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}"
 _WORD = r"[\p{L}\p{M}]+"
 
 

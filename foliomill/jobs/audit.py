@@ -99,6 +99,10 @@ class MetricsStore:
         """The current rows. ``delivery_id`` is null for those that no delivery has touched."""
         return self._stored().where("has_row").select(*METRICS.names, "delivery_id")
 
+    def superseded_folders(self) -> list[str]:
+        """What earlier versions have left, for deletion once no reader needs it."""
+        return self._versions.superseded(self._TABLE)
+
     def _stored(self) -> DataFrame:
         return read_parquet(self._spark, self._SCHEMA, self._versions.current(self._TABLE))
 

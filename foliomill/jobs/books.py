@@ -45,7 +45,8 @@ class BookStore:
         buckets = min(max(catalogue.count() // _BOOKS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
         with self._versions.publishing() as folder:
             matched = books.match_volumes(catalogue, files)
-            volumes = bucket_by_identifier(matched, f"{folder}/volumes", buckets, file_format).rows()
+            stored = bucket_by_identifier(matched, f"{folder}/volumes", buckets, file_format)
+            volumes = stored.rows()
             undecodable = replace_table(
                 volumes.where(F.isnull("text_lines.page")).select("file_name").distinct(),
                 f"{folder}/undecodable_files",
@@ -119,6 +120,10 @@ class BookStore:
             .select("identifier", "n_requests", *counts, "first_title")
         )
 
+    def superseded_folders(self) -> list[str]:
+        """What earlier loads and merges have left, for deletion once no reader needs it."""
+        return self._versions.superseded("books", "volumes")
+
     def _table(self, name: str) -> KeyedTable:
         return KeyedTable(self._spark, self._versions.current(name))
 

@@ -16,7 +16,7 @@ _MAX_GAIN = 100
 
 
 def estimate_years(pages: DataFrame) -> DataFrame:
-    """``(identifier, split, year, estimate)`` for each book that has words.
+    """``(identifier, split, year, estimate)`` for each book that has any letters.
 
     Each of a book's distinct words votes for the mean year of the ``train`` books that use it. A
     word counts the more, the closer together those years lie, and not at all if they are as
@@ -24,7 +24,8 @@ def estimate_years(pages: DataFrame) -> DataFrame:
     an estimate as long as there is anything to train on.
     """
     split = split_of(F.col("year"), F.col("identifier"))
-    usage = materialize(page_words(pages, "identifier", "year").distinct())
+    lettered = pages.where(F.col("text").rlike(r"\p{L}"))
+    usage = materialize(page_words(lettered, "identifier", "year").distinct())
     books = usage.select("identifier", split.alias("split"), "year").distinct()
     mean, variance = (
         books.where("split = 'train'")
@@ -51,11 +52,12 @@ def _word_votes(usage: DataFrame, overall_variance: float) -> DataFrame:
     scatter = F.sum(F.col("year") * F.col("year")) - year_sum * mean
     # One imagined book at the collection's usual distance keeps a rare word from looking precise.
     variance = (scatter + overall_variance) / n
-    gain = F.least("gain", F.lit(_MAX_GAIN))
-    weight = F.floor(gain * gain * _UNIT)
+    gain = F.try_divide(F.lit(overall_variance), variance) - 1
+    weight = F.floor(F.least("gain", F.lit(_MAX_GAIN)) ** 2 * _UNIT)
     return (
         usage.groupBy("word")
-        .agg(mean.alias("year"), (F.try_divide(F.lit(overall_variance), variance) - 1).alias("gain"))
+        .agg(mean.alias("year"), gain.alias("gain"))
         .where(F.col("gain") > 0)
-        .select("word", weight.alias("weight"), F.floor(weight * F.col("year")).alias("weighted_year"))
+        .withColumn("weight", weight)
+        .selectExpr("word", "weight", "floor(weight * year) AS weighted_year")
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.text import strip
 from foliomill.models.splits import split_of
-from foliomill.operators.frames import pin
 from foliomill.operators.joins import join_lookup
 from foliomill.operators.pages import dated_volumes, illustrations
 from foliomill.sources.scratch import materialize
@@ -34,6 +33,7 @@ def score_illustrated_pages(catalogue: DataFrame, files: DataFrame) -> DataFrame
         alike = Window.partitionBy(*_TRAITS[:n_traits])
         evidence = F.sum("illustrated").over(alike) + _PRIOR_PAGES * score
         score = evidence / (F.sum("seen").over(alike) + _PRIOR_PAGES)
+    # There is one cell per combination of traits, so under a thousand in all.
     scores = F.broadcast(cells.select(*_TRAITS, score.alias("score")))
     return pages.join(scores, list(_TRAITS)).drop(*_TRAITS)
 
@@ -53,12 +53,11 @@ def _page_traits(volumes: DataFrame) -> DataFrame:
             sum(beside).alias("blank_neighbours"),
         )
 
-    return (
-        volumes.withColumn("lengths", F.transform("text_lines.text", lambda t: F.length(strip(t))))
-        .withColumn("log_longest", F.log2(F.array_max(lengths) + 1))
-        .transform(pin, "log_longest")
-        .select("identifier", "file_name", "number", F.inline(F.transform("text_lines.page", traits)))
-    )
+    measured = volumes.withColumn(
+        "lengths", F.transform("text_lines.text", lambda text: F.length(strip(text)))
+    ).withColumn("log_longest", F.log2(F.array_max(lengths) + 1))
+    pages = F.inline(F.transform("text_lines.page", traits))
+    return measured.select("identifier", "file_name", "number", pages)
 
 
 def _labelled(pages: DataFrame, catalogue: DataFrame) -> DataFrame:

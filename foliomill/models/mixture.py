@@ -75,7 +75,7 @@ def _sum_batches(
 
 
 def _membership_sums(counts: pa.Table | pa.RecordBatch, parameters: np.ndarray) -> np.ndarray:
-    """Per component: its members' number, summed distance from its mean, and summed square of it."""
+    """Per component, its members' number, and their distances from its mean summed and squared."""
     weights, means, variances = parameters
     offsets = counts["value"].to_numpy()[:, None] - means
     log_densities = np.log(weights) - (np.log(variances) + offsets**2 / variances) / 2

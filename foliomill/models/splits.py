@@ -5,6 +5,6 @@ from pyspark.sql import functions as F
 
 
 def split_of(label: Column, key: Column) -> Column:
-    """``unlabelled`` without a label, ``test`` if ``key`` ends in 0 or 5, and otherwise ``train``."""
+    """``unlabelled`` without a label, ``test`` if ``key`` ends in 0 or 5, else ``train``."""
     held_out = key.endswith("0") | key.endswith("5")
     return F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")

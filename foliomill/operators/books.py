@@ -17,9 +17,11 @@ from foliomill.operators.frames import latest_rows, pin
 from foliomill.operators.joins import join_lookup, salted_join
 from foliomill.operators.sizes import fits_broadcast
 from foliomill.schemas import VOLUMES
+from foliomill.session import parallelism
 from foliomill.sources.scratch import materialize
 
 _FOLDER_LENGTH = 4
+_COPIES_PER_LOT = 100
 
 
 class FileMatcher:
@@ -109,8 +111,14 @@ def match_volumes(catalogue: DataFrame, files: DataFrame) -> DataFrame:
 
     A repeated record repeats its volumes, but each is decoded once. Unmatched files never are.
     """
-    volumes = with_pages(with_volume_number(FileMatcher(record_counts(catalogue)).match(files)))
-    copies = F.explode(F.sequence(F.lit(1), "n_records"))
+    books = record_counts(catalogue)
+    volumes = with_pages(with_volume_number(FileMatcher(books).match(files))).selectExpr(
+        "*", f"explode(sequence(1, n_records, {_COPIES_PER_LOT})) AS first"
+    )
+    # A record that is repeated very often has its copies made in lots, by many tasks.
+    if not books.where(F.col("n_records") > _COPIES_PER_LOT).isEmpty():
+        volumes = volumes.repartition(parallelism(files.sparkSession), "file_name", "first")
+    copies = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_LOT - 1}, n_records)))")
     return volumes.withColumn("copy", copies).select(*VOLUMES.names)
 
 

@@ -25,7 +25,7 @@ _YEAR_SPAN = r"(?<![0-9])[0-9]{4}(?![0-9])(?:-[0-9]{2}(?![0-9]))?"
 
 
 def field_profile(catalogue: DataFrame) -> DataFrame:
-    """Per field, how many records leave it null, leave it empty or fill it, and its largest size."""
+    """Per field, in how many records it is null, empty or filled, and its largest size."""
     sizes = catalogue.select(
         *[
             F.when(
@@ -161,9 +161,8 @@ def related_book_groups(catalogue: DataFrame) -> DataFrame:
         F.coalesce(F.array_remove("shelfmarks", ""), F.array()),
         lambda shelfmark: F.concat(F.lit("shelf "), shelfmark),
     )
-    ties = materialize(
-        catalogue.select("identifier", F.explode(F.array_append(shelves, work)).alias("tie")).dropna()
-    )
+    tie = F.explode(F.array_append(shelves, work)).alias("tie")
+    ties = materialize(catalogue.select("identifier", tie).dropna())
     # Books with a common tie are each linked to one of them, rather than to each other.
     hubs = (
         ties.groupBy("tie")

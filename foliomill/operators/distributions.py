@@ -141,7 +141,7 @@ def _cell_moments(placed: DataFrame, by: Sequence[str], terms: int) -> DataFrame
     """
     moments = expressions(**{f"m{k}": f"sum(weight{' * u' * k})" for k in range(terms)})
     return (
-        placed.where("h IS NOT NULL")
+        placed.dropna(subset="h")
         .select(*by, "n", *expressions(position="(value - first_x) / h", stride="step / h"))
         .selectExpr("*", f"rint(position / {_CELL_WIDTH}) * {_CELL_WIDTH} AS centre")
         .selectExpr("*", "position - centre AS u")
@@ -172,7 +172,7 @@ def _curve(
         .groupBy(*by, "i")
         .agg(F.expr(f"sum(exp(-z * z / 2) * ({series})) AS kernel_sum"))
     )
-    points = layouts.where("h IS NOT NULL").selectExpr("*", f"explode(sequence(0, {grid - 1})) AS i")
+    points = layouts.dropna(subset="h").selectExpr("*", f"explode(sequence(0, {grid - 1})) AS i")
     density = "kernel_sum / (n_values * h * sqrt(2 * pi()))"
     return join_groups(points, kernel_sums, [*by, "i"], "left").select(
         *by,

@@ -1,5 +1,7 @@
 """What page headers say about where their figures came from: software, layout and source scan."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,14 +64,17 @@ def missing_settings_by_software(files: DataFrame) -> DataFrame:
     )
 
 
+def _labels() -> Column:
+    """The labels of an audited page's settings lines."""
+    return F.transform("lines", lambda line: strip(F.substring_index(line, ":", 1)))
+
+
 def label_layouts(files: DataFrame) -> DataFrame:
     """The orders of labels found in settings blocks.
 
     The audit reads by position, so figures of a layout that is not standard may be misplaced.
     """
-    labels = F.transform(
-        F.slice("lines", 1, len(FIGURES)), lambda line: strip(F.substring_index(line, ":", 1))
-    )
+    labels = F.slice(_labels(), 1, len(FIGURES))
     return (
         audit_files(files)
         .where(F.col("kind") == "alto")
@@ -84,6 +89,32 @@ def label_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def misplaced_figures(files: DataFrame) -> DataFrame:
+    """The stored figures that were read from the wrong line, with the value to correct each to.
+
+    A figure is misplaced if its standard label, in any case, is not on its line but on another.
+    """
+
+    def check(line_no: int, figure: str, label: str) -> Column:
+        elsewhere = F.nullif(F.array_position("labels", label.lower()), F.lit(0)).cast("int")
+        return F.struct(
+            F.lit(figure).alias("figure"),
+            F.col(figure).cast("string").alias("stored_value"),
+            F.when(F.get("labels", line_no - 1) != label.lower(), elsewhere).alias("labelled_line"),
+        )
+
+    checks = map(check, itertools.count(1), FIGURES, STANDARD_LABELS)
+    return (
+        audit_files(files)
+        .where(is_record())
+        .withColumn("labels", F.transform(_labels(), lambda label: F.lower(label)))
+        .select("file_name", "values", F.inline(F.array(*checks)))
+        .where(F.isnotnull("labelled_line"))
+        .withColumn("labelled_value", F.get("values", F.col("labelled_line") - 1))
+        .drop("values")
+    )
+
+
 def _records_with_source(files: DataFrame) -> DataFrame:
     """Pages with figures, and the ``source_image`` named on the line after them."""
     records = audit_files(files).where(is_record())

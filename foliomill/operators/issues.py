@@ -18,9 +18,8 @@ def issue_completeness(files: DataFrame) -> DataFrame:
     """Per issue, how the pages that its manifests list compare with the files that are there."""
     name = F.col("file_name")
     # A manifest mentions its pages and, as a null page, itself.
-    mentioned = F.when(
-        is_manifest(name), F.array_append(listed_pages(F.col("content")), F.lit(None).cast("string"))
-    ).otherwise(F.array(base_name(name)))
+    of_manifest = F.array_append(listed_pages(F.col("content")), F.lit(None).cast("string"))
+    mentioned = F.when(is_manifest(name), of_manifest).otherwise(F.array(base_name(name)))
     page, in_manifest = F.col("page"), F.col("in_manifest")
     present, listed = F.col("present"), F.col("listed")
     return (

@@ -46,7 +46,8 @@ def salted_join(
     slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     pieces = F.ceil(F.col("_size") / sizes.agg(F.sum("_size")).scalar() * slices)
-    hot = F.broadcast(materialize(sizes.select(*keys, pieces.alias("_pieces")).where("_pieces > 1")))
+    hot_keys = sizes.select(*keys, pieces.alias("_pieces")).where("_pieces > 1")
+    hot = F.broadcast(materialize(hot_keys))
 
     n_pieces = F.coalesce("_pieces", F.lit(1))
     left = join_groups(rows, hot, keys, "left").withColumn(

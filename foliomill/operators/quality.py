@@ -131,7 +131,7 @@ def outlier_pages(metrics: DataFrame) -> DataFrame:
 
 
 def percentile_ranks(metrics: DataFrame) -> DataFrame:
-    """Each page's rank by accuracy, and the share of the archive and of its title at or below it."""
+    """Each page's rank by accuracy, and the shares of archive and title at or below it."""
     pages = materialize(
         current_pages(metrics)
         .where(is_finite(F.col("accuracy")))

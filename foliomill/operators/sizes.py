@@ -1,14 +1,12 @@
 """Checks of a table's size, made before a step that suits only small tables."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from foliomill.functions.numbers import total
 from foliomill.session import broadcast_limit, parallelism
-from foliomill.sources.filesystem import size_in_bytes
+from foliomill.sources.filesystem import input_bytes
 
 # How much larger than its files a table is taken to become in memory.
 _EXPANSION = 16
@@ -21,11 +19,8 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 def is_small_on_disk(rows: DataFrame) -> bool:
     """Whether the files that ``rows`` come from are far below the broadcast limit. Runs no job."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_CHECK:
-        return False
-    stored = sum(size_in_bytes(spark, unquote(uri)) for uri in files)
-    return 0 < stored * _EXPANSION <= broadcast_limit(spark)
+    stored = input_bytes(rows, _MAX_FILES_TO_CHECK)
+    return stored is not None and stored * _EXPANSION < broadcast_limit(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

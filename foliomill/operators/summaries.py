@@ -105,7 +105,7 @@ def _moved_into_brackets(series: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _brackets(series: DataFrame, by: Sequence[str], resolution: int) -> DataFrame:
-    """Per group: its mean, the edges of each quartile's bands, and the rows that these leave open."""
+    """Per group: its mean, the edges of each quartile's bands, and the rows still undecided."""
     group = Window.partitionBy(*by)
     bands = (
         series.groupBy(*by, band_of(F.col("_moved"), resolution).alias("_band"))

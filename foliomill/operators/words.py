@@ -6,6 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliomill.functions.expressions import expressions
 from foliomill.functions.numbers import decade_of, percentage
 from foliomill.functions.text import letter_runs
 from foliomill.operators.frames import pin
@@ -136,6 +137,29 @@ def misreading_candidates(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def letter_confusions(misreadings: DataFrame) -> DataFrame:
+    """Which code point OCR reads as which, from the misreadings that have a single candidate.
+
+    ``printed`` is empty for a code point that OCR added, and ``read_as`` for one that it lost.
+    """
+    differs = "substr(word, i, 1) != substr(correction, i, 1)"
+    place = f"array_position(transform(sequence(1, length(word) + 1), i -> {differs}), true)"
+    edit = expressions(
+        printed="if(length(word) > length(correction), '', substr(correction, place, 1))",
+        read_as="if(length(word) < length(correction), '', substr(word, place, 1))",
+    )
+    return (
+        misreadings.where(F.col("n_candidates") == 1)
+        .withColumn("place", F.expr(place))
+        .groupBy(*edit)
+        .agg(
+            F.count("*").alias("n_words"),
+            F.sum("occurrences").alias("occurrences"),
+            F.min_by("word", F.struct(-F.col("occurrences"), "word")).alias("example"),
+        )
+    )
+
+
 def _cuts(words: DataFrame) -> DataFrame:
     """A row per word and ``place`` from 0, with the ``rest`` once that code point is cut out."""
     return words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("word")))).withColumn(

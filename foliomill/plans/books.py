@@ -124,7 +124,8 @@ def book_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored tables hold of each book that readers asked for."""
-    return _store_from_tables(spark, data_dir).answer(read_table(spark, data_dir, "lookup_requests"))
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return _store_from_tables(spark, data_dir).answer(requests)
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +202,11 @@ def ocr_misreading_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.misreading_candidates(*_pages_and_lexicon(spark, data_dir))
 
 
+def ocr_letter_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which letters OCR mistakes for which, loses or adds, and how often."""
+    return words.letter_confusions(ocr_misreading_candidates(spark, data_dir))
+
+
 def keyword_in_context(spark: SparkSession, data_dir: str, keyword: str = "engine") -> DataFrame:
     """Each occurrence of ``keyword`` in the books, with the words around it."""
     return words.keyword_in_context(_pages(spark, data_dir), keyword)

@@ -14,7 +14,8 @@ WITH named AS (
            CASE WHEN json_valid(content) THEN content::JSON END AS document
     FROM volume_files),
 entries AS (
-    SELECT *, CASE WHEN json_type(document) = 'ARRAY' THEN json_extract(document, '$[*]') END AS pairs
+    SELECT *, CASE WHEN json_type(document) = 'ARRAY'
+                   THEN json_extract(document, '$[*]') END AS pairs
     FROM named),
 files AS (
     SELECT file_name, content, modified_at, folder, name,
@@ -38,7 +39,8 @@ book_pages AS (
            unnest(text_lines, recursive := true), year
     FROM matches),
 worded_pages AS (
-    SELECT *, [lower(run) FOR run IN regexp_extract_all(text, '[\pL\pM]+')] AS words FROM book_pages),
+    SELECT *, [lower(run) FOR run IN regexp_extract_all(text, '[\pL\pM]+')] AS words
+    FROM book_pages),
 accepted AS (SELECT DISTINCT lower(word) AS word FROM lexicon),
 words AS (
     SELECT *, word IN (SELECT word FROM accepted) AS known
@@ -47,7 +49,8 @@ words AS (
 UPDATED = f"""{LOADED},
 changes AS (
     SELECT * FROM catalogue_updates
-    QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY updated_at DESC, update_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY identifier ORDER BY updated_at DESC, update_id DESC) = 1),
 updated AS (
     SELECT *, {_VOLUME_COUNT} FROM (
         SELECT * FROM book_catalogue ANTI JOIN changes USING (identifier)
@@ -93,7 +96,8 @@ UNION SELECT 'no_files', identifier FROM books WHERE number_of_volumes = 0
 UNION SELECT 'repeated_number', identifier FROM matches
     GROUP BY identifier, number HAVING count(*) > 1
 UNION SELECT 'empty_file', file_name FROM files WHERE content = ''
-UNION SELECT if(EXISTS (FROM distinct_books WHERE identifier <> '' AND starts_with(name, identifier)),
+UNION SELECT if(EXISTS (FROM distinct_books
+                        WHERE identifier <> '' AND starts_with(name, identifier)),
                 'wrong_folder', 'orphan_file'), file_name
     FROM files ANTI JOIN matches USING (file_name) WHERE content <> ''
 UNION SELECT 'shared_file', file_name FROM matches GROUP BY file_name HAVING count(*) > 1
@@ -211,7 +215,8 @@ marked AS (
 SELECT identifier, file_name, count(*) AS n_pages, count(*) FILTER (is_blank) AS n_blank,
        max(blank_run)::BIGINT AS longest_blank_run,
        greatest(max(page), 0) - count(DISTINCT page) FILTER (page > 0) AS n_skipped,
-       count(*) - count(DISTINCT page) AS n_repeated, count(*) FILTER (page < previous) AS n_backward
+       count(*) - count(DISTINCT page) AS n_repeated,
+       count(*) FILTER (page < previous) AS n_backward
 FROM marked GROUP BY ALL
 """
 
@@ -221,7 +226,8 @@ by_page AS (SELECT *, unnest(map_entries(volume.value)) AS plate FROM by_volume)
 images AS (
     SELECT DISTINCT identifier, try_cast(volume.key AS INT) AS number,
            try_cast(plate.key AS INT) AS page, unnest(plate.value) AS image_id
-    FROM by_page WHERE regexp_full_match(volume.key || ' ' || plate.key, '[0-9]{{1,9}} [0-9]{{1,9}}'))
+    FROM by_page
+    WHERE regexp_full_match(volume.key || ' ' || plate.key, '[0-9]{{1,9}} [0-9]{{1,9}}'))
 SELECT identifier, number, page, image_id, first(text ORDER BY file_name, position) AS text
 FROM images LEFT JOIN book_pages USING (identifier, number, page)
 WHERE image_id IS NOT NULL GROUP BY ALL
@@ -256,6 +262,17 @@ WHERE list_bool_or([
 GROUP BY ALL
 """
 
+OCR_LETTER_CONFUSIONS = f"""
+SELECT if(len(word) <= len(correction), correction[shared + 1], '') AS printed,
+       if(len(word) >= len(correction), word[shared + 1], '') AS read_as,
+       count(*) AS n_words, sum(occurrences)::BIGINT AS occurrences,
+       first(word ORDER BY occurrences DESC, word) AS example
+FROM (SELECT *, list_max([n FOR n IN range(len(word) + 1) IF starts_with(correction, word[:n])])
+                    AS shared
+      FROM ({OCR_MISREADING_CANDIDATES}) WHERE n_candidates = 1)
+GROUP BY 1, 2
+"""
+
 KEYWORD_IN_CONTEXT = f"""{LOADED}
 SELECT identifier, file_name, position, word_no, page, year,
        array_to_string(words[greatest(word_no - 5, 1):word_no - 1], ' ') AS left_context,

@@ -19,7 +19,7 @@ rated AS (SELECT * FROM current WHERE accuracy IS NOT NULL AND word_count > 0)""
 
 
 def histogram_sql(extra: str = "") -> str:
-    """Table expressions that define ``bars`` for the values ``v`` of each group ``g`` in ``series``."""
+    """Define ``bars`` for the values ``v`` of each group ``g`` in the table ``series``."""
     return f"""
 spreads AS (
     SELECT g, count(*) AS n, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr,
@@ -203,7 +203,8 @@ SELECT file_name, audited_at, {_FINE} AS fine_pct, {_SUSPICIOUS} AS suspicious_p
 """
 
 QUALITY_ROLLUP = f"""{CURRENT}
-SELECT CASE grouping(title_code, year) WHEN 0 THEN 'year' WHEN 1 THEN 'title' ELSE 'all' END AS level,
+SELECT CASE grouping(title_code, year) WHEN 0 THEN 'year' WHEN 1 THEN 'title'
+            ELSE 'all' END AS level,
        title_code, year, count(*) AS n_pages, coalesce(sum(words), 0)::BIGINT AS n_words,
        avg(accuracy) AS mean_accuracy,
        sum(accuracy * words) / sum(words) FILTER (accuracy IS NOT NULL) AS weighted_accuracy,

@@ -113,6 +113,11 @@ def settings_label_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.label_layouts(_scanned(spark, data_dir))
 
 
+def misplaced_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that the audit took from the wrong line, and their right values."""
+    return headers.misplaced_figures(_scanned(spark, data_dir))
+
+
 def scan_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """OCR quality per scanning batch."""
     return headers.scan_batch_quality(_scanned(spark, data_dir))

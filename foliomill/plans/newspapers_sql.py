@@ -4,6 +4,7 @@ DuckDB's patterns have no look-ahead, so these statements assume that no ``>`` s
 attribute and no markup in a CDATA section. The library's handling of those has its own tests.
 """
 
+from foliomill.operators.headers import STANDARD_LABELS
 from foliomill.plans.metrics_sql import FIGURE_LIST, histogram_sql
 from foliomill.schemas import ACCURACY, FIGURES
 
@@ -193,6 +194,19 @@ SELECT array_to_string([{_strip("split_part(line, ':', 1)")} FOR line IN lines[:
 FROM audited WHERE kind = 'alto' GROUP BY 1
 """
 
+MISPLACED_FIGURES = f"""{AUDITED},
+figures AS (
+    SELECT file_name, fields,
+           [lower({_strip("split_part(line, ':', 1)")}) FOR line IN lines] AS labels,
+           unnest(range(1, 10)) AS own_line, unnest({list(FIGURES)}) AS figure,
+           lower(unnest({list(STANDARD_LABELS)})) AS label,
+           unnest([{", ".join(f"{name}::VARCHAR" for name in FIGURES)}]) AS stored_value
+    FROM audited WHERE is_record)
+SELECT file_name, figure, stored_value, list_position(labels, label) AS labelled_line,
+       fields[labelled_line] AS labelled_value
+FROM figures WHERE labels[own_line] <> label AND labelled_line IS NOT NULL
+"""
+
 SCAN_BATCH_QUALITY = f"""{AUDITED}
 SELECT coalesce(regexp_extract(fields[10], '^(.*)/', 1), '') AS batch, count(*) AS n_pages,
        count(DISTINCT title_code) AS n_titles, avg({ACCURACY}::DOUBLE) AS mean_accuracy,
@@ -204,13 +218,15 @@ FROM audited WHERE is_record GROUP BY 1
 SHARED_SOURCE_IMAGES = f"""{AUDITED}
 SELECT file_name, fields[10] AS source_image, count(*) OVER (PARTITION BY fields[10]) AS n_copies,
        {ACCURACY},
-       row_number() OVER (PARTITION BY fields[10] ORDER BY {ACCURACY} DESC, file_name) = 1 AS is_best
+       row_number() OVER (
+           PARTITION BY fields[10] ORDER BY {ACCURACY} DESC, file_name) = 1 AS is_best
 FROM audited WHERE is_record AND fields[10] <> '' QUALIFY n_copies > 1
 """
 
 LAYOUT_WORD_CONFIDENCE = f"""{AUDITED},
 words AS (
-    SELECT *, [try_cast(wc AS DOUBLE) FOR wc IN {attribute_sql("markup", "String", "WC")}] AS all_wc,
+    SELECT *,
+           [try_cast(wc AS DOUBLE) FOR wc IN {attribute_sql("markup", "String", "WC")}] AS all_wc,
            list_filter(all_wc, lambda wc: wc BETWEEN 0 AND 1) AS rated
     FROM audited WHERE kind IN ('alto', 'alto_no_settings'))
 SELECT file_name, len(all_wc) AS layout_words, len(rated) AS rated_words,

@@ -39,7 +39,8 @@ arrivals AS (SELECT issue, name, min(delivered_at) AS arrived_at FROM issue_file
 SELECT manifests.issue, manifest_at, len(listed) AS n_listed, count(name) AS n_arrived,
        CASE WHEN n_listed > 0 AND n_arrived = n_listed
             THEN greatest(manifest_at, max(arrived_at)) END AS completed_at
-FROM manifests LEFT JOIN arrivals ON arrivals.issue = manifests.issue AND list_contains(listed, name)
+FROM manifests LEFT JOIN arrivals
+    ON arrivals.issue = manifests.issue AND list_contains(listed, name)
 GROUP BY 1, 2, 3
 """
 

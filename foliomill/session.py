@@ -11,6 +11,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,7 +39,8 @@ def expand_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.
         names, sizes, folder_flags = [], [], []
         for name, n_bytes, is_folder in _rows(batch):
             if is_folder:
-                found = filesystem.get_file_info(fs.FileSelector(prefix + name, recursive=recursive))
+                selector = fs.FileSelector(prefix + name, recursive=recursive)
+                found = filesystem.get_file_info(selector)
             else:
                 found = [fs.FileInfo(prefix + name, fs.FileType.File, size=n_bytes)]
             for info in found:

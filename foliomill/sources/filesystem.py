@@ -3,8 +3,9 @@
 import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -29,10 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder; 0 if there is nothing at ``path``."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The total size of the files that ``rows`` are read from; None for no or too many files."""
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    located = (_resolve(rows.sparkSession, unquote(uri)) for uri in files)
+    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in located)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -51,7 +51,8 @@ class AccuracyHistogram(StreamJob):
 
     def result(self) -> DataFrame:
         all_pages = F.sum("n_pages").over(Window.partitionBy())
-        return self.histogram.read().withColumn("density", F.col("n_pages") / (BIN_WIDTH * all_pages))
+        density = F.col("n_pages") / (BIN_WIDTH * all_pages)
+        return self.histogram.read().withColumn("density", density)
 
 
 def _newest(pages: DataFrame) -> DataFrame:

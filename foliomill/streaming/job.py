@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foliomill.session import parallelism
+
 # Late and repeated rows count however late they come, so no watermark may expire state. It grows
 # with the archive, and therefore lives on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -51,7 +53,8 @@ class StreamJob(ABC):
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
-        with _defaults(self.spark, STATE_ON_DISK):
+        state_partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        with _defaults(self.spark, STATE_ON_DISK | state_partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

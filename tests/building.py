@@ -15,9 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from foliomill.operators.frames import small_frame
 from foliomill.operators.headers import STANDARD_LABELS
 from foliomill.schemas import FIGURES, TABLES
+from foliomill.session import BROADCAST_LIMIT, IN_MEMORY_LIMIT
 
 VALUES = (1200, 91.5, 40, 200, 25, 4000, 6000, 300, 400)
 
+# Settings under which size checks fail, so that small tables take the paths meant for huge ones.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT: "0",
+    IN_MEMORY_LIMIT: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(hours: float) -> datetime:
     """An instant, counted in hours from a midnight in UTC."""
@@ -34,8 +42,8 @@ def settings_text(source: str | None = "scans/reel1/1.tif", **figures: object) -
 
 def step(settings: str | None, software: str = "") -> str:
     """An OCR step, with a settings block unless ``settings`` is None."""
-    block = "" if settings is None else f"<processingStepSettings>{settings}</processingStepSettings>"
-    return f"<ocrProcessingStep>{software}{block}</ocrProcessingStep>"
+    block = f"<processingStepSettings>{settings}</processingStepSettings>"
+    return f"<ocrProcessingStep>{software}{'' if settings is None else block}</ocrProcessingStep>"
 
 
 def alto(header: str, layout: str = "") -> str:

@@ -31,10 +31,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(result: DataFrame, expected: list[tuple] | pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: list[tuple] | pa.Table) -> None:
     """Fail unless the rows are the same, with floating-point numbers equal to nine digits."""
     if isinstance(expected, pa.Table):
-        assert result.columns == expected.column_names
+        assert result.schema.names == expected.schema.names
         expected = rows_of(expected)
     actual, expected = rows_of(result), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):

@@ -2,9 +2,9 @@
 
 import pytest
 
-from foliomill.session import BROADCAST_LIMIT, IN_MEMORY_LIMIT, build_session
+from foliomill.session import build_session
 from tests import odd_tables
-from tests.building import settings_applied, write_tables
+from tests.building import AS_IF_LARGE, settings_applied, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +19,11 @@ def spark(tmp_path_factory):
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
-            # Short jobs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Thousands of tiny jobs spend most of their time compiling and loading classes.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -30,13 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every size check fail, so that small tables take the paths meant for huge ones."""
-    limits = {
-        BROADCAST_LIMIT: "0",
-        IN_MEMORY_LIMIT: "12",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings_applied(spark, limits):
+    with settings_applied(spark, AS_IF_LARGE):
         yield
 
 

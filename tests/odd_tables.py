@@ -8,6 +8,7 @@ from foliomill.schemas import METRICS
 from tests.building import alto, at, audit_row, manifest, page, settings_text, step, volume
 
 _SOFTWARE = "<softwareName> Quill &amp; Co </softwareName><softwareVersion>2</softwareVersion>"
+_REQUESTED = ["000100001", "000100001", " 000100001", "100001", None, "000200004", "", "000100002"]
 _LINES = (
     '<TextLine><String CONTENT="Fish" WC="0.9"/><SP/><String WC=\'0.25\' CONTENT=\'&amp;amp;\'/>'
     '<String SUBS_CONTENT="whole" CONTENT="caf&#233;" WC="1.5"></String></TextLine><TextLine/>'
@@ -28,9 +29,7 @@ def build() -> dict[str, list[dict]]:
         "volume_files": _volume_files(),
         "lookup_requests": [
             {"request_id": number, "identifier": identifier, "requested_at": at(number)}
-            for number, identifier in enumerate(
-                ["000100001", "000100001", " 000100001", "100001", None, "000200004", "", "000100002"]
-            )
+            for number, identifier in enumerate(_REQUESTED)
         ],
         "lexicon": [
             {"word": word, "word_list": word_list}
@@ -61,6 +60,7 @@ def _xml_files() -> list[dict]:
         "A/undated/x/p2.xml": alto("<ocrProcessingStep/>"),
         "A/undated/x/p3.xml": alto(step(settings_text(width=-4), _SOFTWARE)),
         "_B/1799/a:b [1]/100% #é.xml": page(predicted_word_accuracy=12.25, source="scans/2.tif"),
+        "C/1900/0101/swapped.xml": page().replace("xdpi: 300\nydpi: 400", "YDPI: 400\nxdpi: 300"),
         "C/1900/0101/words.xml": page(word_count="many"),
         "C/1900/0101/huge.xml": page(character_count=2**63),
         "C/1900/0101/nan.xml": page(predicted_word_accuracy="NaN"),
@@ -194,7 +194,12 @@ def _catalogue() -> list[dict]:
             "imgs": {"0": {"1": ["i4"], "2": None}},
         },
         {"identifier": "000200003", "shelfmarks": ["S2"], "date": "1869", "datefield": "1869]"},
-        {"identifier": "000200004", "title": ["?"], "authors": {"creator": ["-"]}, "shelfmarks": [""]},
+        {
+            "identifier": "000200004",
+            "title": ["?"],
+            "authors": {"creator": ["-"]},
+            "shelfmarks": [""],
+        },
         {"identifier": "000300005", "title": ["!"], "authors": {"creator": ["-"]}, "place": "fr"},
         {"identifier": "07"},
     ]
@@ -221,9 +226,13 @@ def _volume_files() -> list[dict]:
     contents = {
         "0001/000100001_01_text.json": volume("", "The ENGINE, the engines; engine", " \u00a0\x1c"),
         "0001/000100001_1_text.json.bak": volume("a b c d e f engine g h i j k l", "other"),
-        "0001/000100001_02_text.json": json.dumps([[3, ""], [3, "\t"], [1, "x"], [7, ""], [-2, ""]]),
+        "0001/000100001_02_text.json": json.dumps(
+            [[3, ""], [3, "\t"], [1, "x"], [7, ""], [-2, ""]]
+        ),
         "0001/000100001_ii_text.json": "[]",
-        "0001/000100002_text.json": volume("", "cat ct cxt caat act cot cot cafe cafe\u0301 𝔞 st3am"),
+        "0001/000100002_text.json": volume(
+            "", "cat ct cxt caat act cot cot cafe cafe\u0301 𝔞 st3am"
+        ),
         "0001/000100002_9999999999_text.json": volume("12", "--"),
         "0001/000100002_3_text.json": volume("cut off")[:-4],
         "0001/000100002_4_text.json": '[["1", "page as text"]]',

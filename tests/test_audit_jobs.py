@@ -61,10 +61,8 @@ def test_a_stopped_audit_goes_on_without_redoing_finished_work(spark, tmp_path):
 
 def test_merging_deliveries_is_safe_to_stop_repeat_and_reorder(spark, tmp_path):
     def deliveries(*sent):
-        rows = [
-            {"delivery_id": n, "file_name": f"T/1/1/{name}.xml", "content": text, "delivered_at": at(n)}
-            for n, name, text in sent
-        ]
+        columns = ("delivery_id", "file_name", "content", "delivered_at")
+        rows = [dict(zip(columns, (n, f"T/1/1/{name}.xml", text, at(n)))) for n, name, text in sent]
         return table(spark, "xml_deliveries", rows)
 
     def stored():

@@ -24,7 +24,7 @@ PERSONS = {
     "Fenn, James H.": ["Fenn, James H."],
     "Fenn, J.H.": ["Fenn, J.H."],
     "Reed, John Henry": ["Reed, John Henry", "Reed, John H.", "Reed, J.H."],
-    "D'Or, Émile, 1801-1870": ["D'Or, Émile, 1801-1870", "D’OR, Émile", "Dor, E."],
+    "D'Or, Émile, 1801-1870": ["D'Or, Émile, 1801-1870", "D’OR, E\u0301mile", "Dor, E."],
     "Holt, Ann, 1750-1800": ["Holt, Ann, 1750-1800"],
     "Holt, Ann, 1820-1890": ["Holt, Ann, 1820-1890"],
     "Holt, Ann": ["Holt, Ann"],

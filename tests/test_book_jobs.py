@@ -63,6 +63,7 @@ def test_failed_loads_keep_the_old_tables_and_a_good_one_replaces_them(load, sto
     assert load([{"identifier": "000100009"}, NO_FOLDER]) == {"n_books": 2, "n_volumes": 1}
     assert_same_rows(store.volumes(), [("000100009", 0, None, "0001/000100009_text.json")])
     assert_same_rows(store.undecodable_files(), [("0001/000100009_text.json",)])
+    assert [folder[-9:] for folder in store.superseded_folders()] == ["version=0", "version=1"]
 
 
 def test_a_merge_is_safe_to_stop_and_to_repeat(spark, odd_folder, store, monkeypatch):
@@ -86,6 +87,7 @@ def test_a_merge_is_safe_to_stop_and_to_repeat(spark, odd_folder, store, monkeyp
     assert_same_rows(store.books(), merged)
     inserted = store.fetch("books", "000900009").first()
     assert (inserted.publisher, inserted.number_of_volumes) == ("Quill", 1)
+    assert [folder[-9:] for folder in store.superseded_folders()] == ["version=1", "version=2"]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])

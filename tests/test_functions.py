@@ -6,7 +6,7 @@ from foliomill.functions import numbers, paths, text, volumes
 from tests.building import evaluate
 
 SPACES = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-NOT_SPACES = ["\x00", "​", "᠎", "﻿"]
+NOT_SPACES = ["\x00", "\u200b", "\u180e", "\ufeff"]
 
 
 def test_white_space_and_line_breaks_are_those_of_python(spark):
@@ -26,10 +26,9 @@ def test_second_field(spark):
 
 def test_numbers_are_parsed_strictly(spark):
     texts = ["+7", "-007", "3.0", "2.5", "1e2", "1,204", "٣", "1f", "NaN", "", "7\n", "9" * 20]
-    nothing = [None] * 6
-    assert evaluate(spark, numbers.parse_integer, texts) == [7, -7, None, None, None, *nothing, None]
-    assert evaluate(spark, numbers.parse_count, texts) == [7, -7, 3, None, None, *nothing, None]
-    assert evaluate(spark, numbers.parse_decimal, texts) == [7, -7, 3, 2.5, 100, *nothing, 1e20]
+    assert evaluate(spark, numbers.parse_integer, texts) == [7, -7] + [None] * 10
+    assert evaluate(spark, numbers.parse_count, texts) == [7, -7, 3] + [None] * 9
+    assert evaluate(spark, numbers.parse_decimal, texts) == [7, -7, 3, 2.5, 100, *[None] * 6, 1e20]
 
 
 def test_parts_of_paths(spark):

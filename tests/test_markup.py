@@ -67,7 +67,7 @@ def test_text_is_decoded_once(spark):
         "&lt;b&gt;&quot;&apos;&amp;": "<b>\"'&",
         "&amp;lt; &amp;#65; &#38;amp; &#38;#65;": "&lt; &#65; &amp; &#65;",
         "&&#108;t; &lt&#59;": "&lt; &lt;",
-        "&#10;&#0065;&#xe9;&#X1D504;&#65279;": "\nAé𝔄﻿",
+        "&#10;&#0065;&#xe9;&#X1D504;&#65279;": "\nAé𝔄\ufeff",
         "&#0;&#xD800;&#1114112;&#99999999999;&nbsp;&#;& ": (
             "&#0;&#xD800;&#1114112;&#99999999999;&nbsp;&#;& "
         ),
@@ -99,5 +99,8 @@ def test_reads_back_what_an_xml_writer_wrote(spark, texts):
     def attribute(document):
         return markup.decode_entities(markup.attribute_values(document, "a", "v")[0])
 
+    def content(document):
+        return markup.text_of(markup.first_element(document, "a"))
+
     assert evaluate(spark, attribute, documents) == texts
-    assert evaluate(spark, lambda d: markup.text_of(markup.first_element(d, "a")), documents) == texts
+    assert evaluate(spark, content, documents) == texts

@@ -15,7 +15,7 @@ from foliomill.models.mixture import accuracy_mixture
 from foliomill.models.topics import book_topics
 from foliomill.operators.frames import small_frame
 from tests.building import alto, audit_row, files, lexicon, page, spelled, step, table, volume
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 
 UNUSABLE_PAGES = [
     audit_row("T/1850/1/none", None),
@@ -73,7 +73,9 @@ def test_regression(spark):
 
     def rows(resolutions):
         columns = zip(*(column.tolist() for column in (year, accuracy, width, resolutions)))
-        return [audit_row(f"T/{y}/{n}", a, width=w, xdpi=x) for n, (y, a, w, x) in enumerate(columns)]
+        return [
+            audit_row(f"T/{y}/{n}", a, width=w, xdpi=x) for n, (y, a, w, x) in enumerate(columns)
+        ]
 
     slopes, (residual,), *_ = np.linalg.lstsq(design, accuracy)
     errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * residual / 196)
@@ -114,10 +116,13 @@ def words_rated(*confidences):
 
 def test_missing_accuracy_is_estimated_from_word_confidences(spark):
     chance = random.Random(9)
-    archive = {"T/1851/1/unrated.xml": page(), "T/1851/1/bare.xml": alto(step(None), words_rated(1))}
+    archive = {
+        "T/1851/1/unrated.xml": page(),
+        "T/1851/1/bare.xml": alto(step(None), words_rated(1)),
+    }
     for number in range(400):
-        accuracy = chance.randrange(30, 100)
-        confidences = [chance.uniform(0.7, 1) * accuracy / 100 for _ in range(chance.randrange(5, 40))]
+        accuracy, n_words = chance.randrange(30, 100), chance.randrange(5, 40)
+        confidences = [chance.uniform(0.7, 1) * accuracy / 100 for _ in range(n_words)]
         content = page(words_rated(*confidences), predicted_word_accuracy=accuracy)
         archive[f"T/{1850 + number % 10}/1/{number}.xml"] = content
     result = estimate_missing_accuracy(files(spark, archive)).toPandas()
@@ -191,8 +196,8 @@ def test_topics_recover_planted_subjects(spark):
     chance = random.Random(12)
     subjects = [[spelled(100 * subject + n) for n in range(30)] for subject in range(1, 5)]
     rows = [
-        (f"{number % 4}-{number}", None, " ".join(["the xqz", *chance.choices(subjects[number % 4], k=25)]))
-        for number in range(120)
+        (f"{n % 4}-{n}", None, " ".join(["the xqz", *chance.choices(subjects[n % 4], k=25)]))
+        for n in range(120)
     ]
     rows += [("mixed", None, " ".join(subjects[0] + subjects[1])), ("blank", None, "")]
     known = lexicon(spark, ["the", *(word for subject in subjects for word in subject)])

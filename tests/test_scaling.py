@@ -2,17 +2,19 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from foliomill.operators.books import match_volumes
 from foliomill.operators.components import connected_components
 from foliomill.operators.frames import small_frame
 from foliomill.operators.joins import join_groups, join_lookup, salted_join
 from foliomill.plans import books, metrics, newspapers
-from foliomill.session import BROADCAST_LIMIT, IN_MEMORY_LIMIT
+from foliomill.session import BROADCAST_LIMIT, IN_MEMORY_LIMIT, parallelism
 from foliomill.sources.scratch import materialize
-from tests.building import plan_of, settings_applied
+from tests.building import files, plan_of, settings_applied, table, volume
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -41,21 +43,30 @@ def test_salting_spreads_a_hot_key(spark, as_if_large, skewed, lookup):
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, lookup):
-    def hints_at_lookup(limit):
+    def is_broadcast_under(limit):
         with settings_applied(spark, {BROADCAST_LIMIT: str(limit)}):
             return "_salt" not in plan_of(join_lookup(skewed, padded, ["key"]))
 
     padded = materialize(lookup.withColumn("padding", F.sha2(F.col("found").cast("string"), 512)))
-    assert hints_at_lookup(1_000_000)
-    assert not hints_at_lookup(500_000)
+    assert is_broadcast_under(1_000_000)
+    assert not is_broadcast_under(500_000)
+
+
+def test_the_volumes_of_a_much_repeated_record_are_made_by_many_tasks(spark):
+    records = [{"identifier": "000100001"}] * 2345 + [{"identifier": "000100002"}]
+    texts = files(spark, {f"0001/00010000{n}_text.json": volume("text") for n in (1, 2)})
+    volumes = match_volumes(table(spark, "book_catalogue", records), texts)
+    placed = volumes.select("identifier", F.spark_partition_id()).collect()
+    assert Counter(book for book, _ in placed) == {"000100001": 2345, "000100002": 1}
+    assert len({task for _, task in placed}) >= min(2, parallelism(spark))
 
 
 def test_components_of_long_chains_and_large_stars(spark):
     nodes = [f"n{number}" for number in range(700)]
     random.Random(2).shuffle(nodes)
-    chain, star, pairs = nodes[:300], nodes[300:600], nodes[600:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(pairs[::2], pairs[1::2])]
-    expected = [chain, star, *zip(pairs[::2], pairs[1::2])]
+    chain, star, pairs = nodes[:300], nodes[300:600], list(zip(nodes[600::2], nodes[601::2]))
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *pairs]
+    expected = [chain, star, *pairs]
     with settings_applied(spark, {IN_MEMORY_LIMIT: "40"}):
         labels = connected_components(small_frame(spark, edges * 2, "a string, b string"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
@@ -83,7 +94,8 @@ def test_text_is_not_shuffled_to_meet_a_small_catalogue(spark, odd_folder):
 
 
 def test_only_the_needed_columns_are_read(spark, odd_folder):
-    columns = re.search(r"FileScan parquet \[(.*?)\]", plan_of(metrics.accuracy_trend(spark, odd_folder)))
+    plan = plan_of(metrics.accuracy_trend(spark, odd_folder))
+    columns = re.search(r"FileScan parquet \[(.*?)\]", plan)
     assert re.findall(r"(\w+)#", columns[1]) == [
         "file_name",
         "predicted_word_accuracy",

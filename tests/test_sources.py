@@ -27,7 +27,7 @@ def test_scan_takes_one_depth_or_any(spark, tmp_path):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     root = write_tree(tmp_path, {"a/b/c/p.xml": b"caf\xe9!"})
-    assert scan_xml_files(spark, root).first().content == "caf�!"
+    assert scan_xml_files(spark, root).first().content == "caf\ufffd!"
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -36,7 +36,7 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 
 def test_unpacked_files_read_back_unchanged(spark, tmp_path):
-    contents = {"top": "﻿a\r\n", "a/empty.gz": "", "_a/b c/%20:é*.json.gz": "𝔄" * 3_000_000}
+    contents = {"top": "\ufeffa\r\n", "a/empty.gz": "", "_a/b c/%20:é*.json.gz": "𝔄" * 3_000_000}
     root = unpack_files(files(spark, contents), str(tmp_path / "tree"))
     assert_same_rows(read_volume_files(spark, root), list(contents.items()))
 

@@ -74,7 +74,8 @@ def test_histograms(series, bins):
     bars = histogram(series, "x", bins, by=["name"]).orderBy("bin").collect()
     for name, values in SERIES.items():
         iqr = np.subtract(*np.percentile(values, [75, 25]))
-        chosen = np.ptp(values) / (2 * iqr / np.cbrt(len(values))) if iqr else math.isqrt(len(values))
+        n = len(values)
+        chosen = np.ptp(values) / (2 * iqr / np.cbrt(n)) if iqr else math.isqrt(n)
         counts, edges = np.histogram(values, bins or min(50, math.ceil(chosen)))
         own = [bar for bar in bars if bar.name == name]
         assert [bar.n for bar in own] == counts.tolist()

@@ -32,7 +32,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job_type, source, sql", JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_shuffled_batches_with_crashes(spark, odd_folder, tmp_path, monkeypatch, job_type, source, sql):
+def test_shuffled_batches_with_crashes(
+    spark, odd_folder, tmp_path, monkeypatch, job_type, source, sql
+):
     rows = odd_tables.build()[source]
     random.Random(13).shuffle(rows)
     inbox = tmp_path / f"{source}.parquet"
