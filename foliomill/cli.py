@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from foliomill.errors import InputError
 from foliomill.functions.paths import ISSUE_DEPTH
-from foliomill.jobs.audit import run_audit
+from foliomill.jobs.audit import MetricsStore, run_audit
 from foliomill.jobs.books import BookStore, ingest_books
 from foliomill.jobs.metrics import analyse_exports, export_metrics
 from foliomill.jobs.resumable_audit import FILES_PER_PORTION, ResumableAudit
@@ -18,8 +18,21 @@ from foliomill.operators.books import ingest_problems
 from foliomill.plans.directory import all_queries
 from foliomill.session import build_session
 from foliomill.sources.catalogue import read_checked_catalogue
-from foliomill.sources.file_trees import read_volume_files
+from foliomill.sources.file_trees import list_volume_files, read_volume_files
 from foliomill.sources.metrics import MAX_FILES
+from foliomill.sources.tables import read_table, stream_table
+from foliomill.streaming import deliveries, histogram, issues, volumes
+
+# Each streaming job, the table that it reads as a stream, and any fixed table that it needs.
+_STREAM_JOBS = {
+    "audit": (deliveries.DeliveryAudit, "xml_deliveries"),
+    "report": (deliveries.DailyReport, "xml_deliveries"),
+    "latest": (deliveries.LatestMetrics, "xml_deliveries"),
+    "windows": (deliveries.QualityWindows, "xml_deliveries"),
+    "issues": (issues.IssueCompletion, "xml_deliveries"),
+    "histogram": (histogram.AccuracyHistogram, "page_metrics"),
+    "volumes": (volumes.VolumeIngest, "volume_files", "book_catalogue"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,6 +67,16 @@ def _audit_in_portions(args: argparse.Namespace) -> None:
     print(json.dumps(audit.report()))
 
 
+def _merge_deliveries(args: argparse.Namespace) -> None:
+    """Merge a Parquet table of delivered and withdrawn files into stored metrics."""
+    spark = build_session()
+    store = MetricsStore(spark, args.target)
+    if args.start_from:
+        store.replace(spark.read.parquet(args.start_from))
+    store.merge(spark.read.parquet(args.deliveries))
+    print(json.dumps({"output_records": store.metrics().count()}))
+
+
 def _export(args: argparse.Namespace) -> None:
     """Export a Parquet metrics table as indexed CSV files."""
     export_metrics(build_session().read.parquet(args.metrics), args.csv_folder)
@@ -78,6 +101,23 @@ def _ingest(args: argparse.Namespace) -> None:
     print(json.dumps(report))
 
 
+def _update_catalogue(args: argparse.Namespace) -> None:
+    """Merge a Parquet table of catalogue updates into the stored books."""
+    spark = build_session()
+    store = BookStore(spark, args.target)
+    store.merge(spark.read.parquet(args.updates), list_volume_files(spark, args.text_folder))
+    print(json.dumps(store.report()))
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job over a folder of tables, until caught up or at an interval."""
+    spark = build_session()
+    job_type, table, *fixed = _STREAM_JOBS[args.job]
+    job = job_type(spark, args.target, *(read_table(spark, args.data_dir, name) for name in fixed))
+    job.start(stream_table(spark, args.data_dir, table), args.every).awaitTermination()
+    _deliver(job.result(), args)
+
+
 def _lookup(args: argparse.Namespace) -> None:
     """Print the stored records or volumes of one book as JSON lines."""
     rows = BookStore(build_session(), args.target).fetch(args.table, args.identifier)
@@ -125,18 +165,27 @@ def _parser() -> argparse.ArgumentParser:
     portions = command("audit-in-portions", _audit_in_portions, "data_folder", "target")
     portions.add_argument("--files-per-portion", type=int, default=FILES_PER_PORTION)
 
+    merge = command("merge-deliveries", _merge_deliveries, "deliveries", "target")
+    merge.add_argument("--start-from", metavar="METRICS", help="first take a full audit's output")
+
+    stream = command("stream", _stream, "data_dir", "target")
+    stream.add_argument("--job", choices=_STREAM_JOBS, required=True)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+
     ingest = command("ingest", _ingest, "catalogue", "text_folder", "target")
     ingest.add_argument("--strict", action="store_true", help="stop at an undecodable volume")
 
     lookup = command("lookup", _lookup, "target", "identifier")
     lookup.add_argument("--table", choices=("books", "volumes"), default="books")
 
+    command("update-catalogue", _update_catalogue, "updates", "text_folder", "target")
     command("export", _export, "metrics", "csv_folder")
     command("queries", _queries)
     for gives_table in (
         command("analyse", _analyse, "csv_path"),
         command("check-books", _check_books, "catalogue", "text_folder"),
         command("query", _query, "name", "data_dir"),
+        stream,
     ):
         gives_table.add_argument("--save", metavar="FOLDER", help="write to a new Parquet folder")
     return parser

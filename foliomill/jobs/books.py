@@ -9,7 +9,7 @@ from foliomill.functions.volumes import entry_count
 from foliomill.operators import books
 from foliomill.schemas import CATALOGUE
 from foliomill.sources.catalogue import read_checked_catalogue
-from foliomill.sources.file_trees import read_volume_files
+from foliomill.sources.file_trees import list_volume_files
 from foliomill.sources.keyed import KeyedTable, bucket_by_identifier, lookup_by_identifier
 from foliomill.sources.scratch import materialize
 from foliomill.sources.tables import read_parquet, replace_table
@@ -33,27 +33,25 @@ class BookStore:
     def load(
         self,
         catalogue: DataFrame,
-        files: DataFrame,
+        volumes: DataFrame,
         strict: bool = False,
         file_format: str = "parquet",
     ) -> None:
-        """Replace both tables, reading each of ``files`` once.
+        """Replace both tables by ``catalogue`` and the ``volumes`` that were matched to it.
 
-        A matched file that cannot be decoded stops a ``strict`` load. Otherwise it is stored
-        without pages and listed in :meth:`undecodable_files`.
+        A volume that cannot be decoded stops a ``strict`` load. Otherwise it is stored without
+        pages and listed in :meth:`undecodable_files`.
         """
         buckets = min(max(catalogue.count() // _BOOKS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
         with self._versions.publishing() as folder:
-            matched = books.match_volumes(catalogue, files)
-            stored = bucket_by_identifier(matched, f"{folder}/volumes", buckets, file_format)
-            volumes = stored.rows()
+            stored = bucket_by_identifier(volumes, f"{folder}/volumes", buckets, file_format).rows()
             undecodable = replace_table(
-                volumes.where(F.isnull("text_lines.page")).select("file_name").distinct(),
+                stored.where(F.isnull("text_lines.page")).select("file_name").distinct(),
                 f"{folder}/undecodable_files",
             )
             if strict and (first := undecodable.orderBy("file_name").first()):
                 raise UndecodableVolumeError(f"not a JSON list of pages: {first.file_name}")
-            counts = volumes.groupBy("identifier").agg(
+            counts = stored.groupBy("identifier").agg(
                 F.count_distinct("file_name").alias("number_of_volumes")
             )
             records = books.attach_volume_counts(catalogue, counts)
@@ -62,8 +60,8 @@ class BookStore:
     def merge(self, updates: DataFrame, files: DataFrame) -> None:
         """Apply catalogue updates to the books table. Repeating it is harmless.
 
-        Changed books have their volumes counted among ``files``. The volumes table stays as it is
-        until the next load.
+        Changed books have their volumes counted among ``files``, which may be a mere listing. The
+        volumes table stays as it is until the next load.
         """
         stored = self._table("books")
         changes = books.with_volume_counts(materialize(books.latest_updates(updates)), files)
@@ -142,6 +140,7 @@ def ingest_books(
     volumes.
     """
     catalogue = read_checked_catalogue(spark, catalogue_path, schema)
+    volumes = books.match_volumes(catalogue, list_volume_files(spark, text_folder), text_folder)
     store = BookStore(spark, target)
-    store.load(catalogue, read_volume_files(spark, text_folder), strict)
+    store.load(catalogue, volumes, strict)
     return store.report()

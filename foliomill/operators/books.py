@@ -18,6 +18,7 @@ from foliomill.operators.joins import join_lookup, salted_join
 from foliomill.operators.sizes import fits_broadcast
 from foliomill.schemas import VOLUMES
 from foliomill.session import parallelism
+from foliomill.sources.file_trees import read_files
 from foliomill.sources.scratch import materialize
 
 _FOLDER_LENGTH = 4
@@ -49,7 +50,7 @@ class FileMatcher:
             matches = prefixes.join(F.broadcast(self._books), "identifier")
         else:
             plausible = prefixes.where(F.col("_length").isin(self._identifier_lengths))
-            matches = salted_join(plausible, self._books, ["identifier"])
+            matches = salted_join(materialize(plausible), self._books, ["identifier"])
         return matches.drop("_name", "_folder", "_length")
 
     @cached_property
@@ -76,8 +77,8 @@ def _in_own_folder() -> Column:
 
 
 def non_empty(files: DataFrame) -> DataFrame:
-    """The files that have any content. The others never count as volumes."""
-    return files.where(F.col("content") != "")
+    """The files that can be volumes. A listing with ``n_bytes`` tells without opening them."""
+    return files.where("n_bytes > 0" if "n_bytes" in files.columns else "content != ''")
 
 
 def identifiers(catalogue: DataFrame) -> DataFrame:
@@ -106,13 +107,20 @@ def with_full_text(volumes: DataFrame) -> DataFrame:
     return volumes.withColumn("text_full", full_text(F.col("text_lines")))
 
 
-def match_volumes(catalogue: DataFrame, files: DataFrame) -> DataFrame:
+def match_volumes(
+    catalogue: DataFrame, files: DataFrame, text_folder: str | None = None
+) -> DataFrame:
     """``(identifier, number, text_lines, file_name)`` per record and matching file.
 
-    A repeated record repeats its volumes, but each is decoded once. Unmatched files never are.
+    A repeated record repeats its volumes, but each is decoded once. With a ``text_folder``,
+    ``files`` is just its listing, and only the files that match are opened.
     """
     books = record_counts(catalogue)
-    volumes = with_pages(with_volume_number(FileMatcher(books).match(files))).selectExpr(
+    if text_folder is None:
+        matched = FileMatcher(books).match(files)
+    else:
+        matched = read_files(FileMatcher(books).match_names(non_empty(files)), text_folder)
+    volumes = with_pages(with_volume_number(matched)).selectExpr(
         "*", f"explode(sequence(1, n_records, {_COPIES_PER_LOT})) AS first"
     )
     # A record that is repeated very often has its copies made in lots, by many tasks.

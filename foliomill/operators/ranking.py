@@ -49,9 +49,13 @@ def with_ranks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``row_index``, which numbers all rows from 0 without gaps, in ``order``."""
+    """Add ``row_index``, which numbers all rows from 0 without gaps, in ``order``.
+
+    Ties are broken by input partition, which spreads a row's many copies over several ranges and
+    is the same when a task runs again.
+    """
     ranges = materialize(
-        rows.withColumn("_tie_break", F.monotonically_increasing_id())
+        rows.withColumn("_tie_break", F.spark_partition_id())
         .repartitionByRange(*order, "_tie_break")
         .sortWithinPartitions(*order)
         .select(

@@ -50,7 +50,8 @@ def _store_from_files(spark: SparkSession, data_dir: str) -> BookStore:
 
 def _store_from_tables(spark: SparkSession, data_dir: str) -> BookStore:
     store = BookStore(spark, scratch_folder(spark, "books"))
-    store.load(*_collection(spark, data_dir))
+    records, files = _collection(spark, data_dir)
+    store.load(records, books.match_volumes(records, files))
     return store
 
 

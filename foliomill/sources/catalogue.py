@@ -16,9 +16,11 @@ def read_catalogue(spark: SparkSession, path: str, schema: StructType = CATALOGU
     """The records in the file or folder ``path``. Malformed JSON fails whichever job reads them.
 
     The schema is declared because inference would turn volume and page keys into struct fields.
-    Pass a wider one to keep further fields. An array cannot be split, so each file is one task.
+    Pass a wider one to keep further fields. An array cannot be split between tasks, so a very large
+    catalogue should come as many files, or as a ``.jsonl`` file with one record per line.
     """
-    return spark.read.schema(schema).json(escape_glob(path), multiLine=True, mode="FAILFAST")
+    arrays = not path.endswith(".jsonl")
+    return spark.read.schema(schema).json(escape_glob(path), multiLine=arrays, mode="FAILFAST")
 
 
 def read_checked_catalogue(
@@ -38,9 +40,11 @@ def read_checked_catalogue(
 
 def write_catalogue(catalogue: DataFrame, path: str, records_per_file: int = 5000) -> None:
     """Write the new folder ``path`` of JSON arrays. An empty catalogue becomes ``[]``."""
-    records = catalogue.select(
-        F.floor(F.monotonically_increasing_id() / records_per_file).alias("file_no"),
-        F.to_json(F.struct("*")).alias("record"),
+    # Sorted, a partition's records get the same file numbers when its task runs again.
+    records = (
+        catalogue.select(F.to_json(F.struct("*")).alias("record"))
+        .sortWithinPartitions("record")
+        .withColumn("file_no", F.expr(f"monotonically_increasing_id() DIV {records_per_file}"))
     )
     at_least_one_file = catalogue.sparkSession.sql("SELECT 0 AS file_no, NULL AS record")
     (

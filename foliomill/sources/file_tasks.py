@@ -10,7 +10,6 @@ from pyarrow import fs
 Batches = Iterable[pa.RecordBatch]
 
 _ENTRY = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
-_FILE = pa.schema({"file_name": pa.string(), "content": pa.binary()})
 _BYTES_PER_BATCH = 8 * 2**20
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -28,43 +27,52 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
     return filesystem, path.rstrip("/") + "/"
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns))
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand ``rows`` on a few megabytes at a time, so that a task never holds all of them."""
+    rows = iter(rows)
+    while True:
+        held, n_bytes = [], 0
+        for row in rows:
+            held.append(row)
+            n_bytes += sum(len(field) for field in row if isinstance(field, (str, bytes)))
+            if n_bytes >= _BYTES_PER_BATCH:
+                break
+        if not held:
+            return
+        yield pa.record_batch(list(zip(*held)), schema=schema)
 
 
 def expand_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace each folder entry by the entries inside it; pass file entries through."""
     filesystem, prefix = _open(root)
-    for batch in batches:
-        names, sizes, folder_flags = [], [], []
-        for name, n_bytes, is_folder in _rows(batch):
-            if is_folder:
-                selector = fs.FileSelector(prefix + name, recursive=recursive)
-                found = filesystem.get_file_info(selector)
-            else:
-                found = [fs.FileInfo(prefix + name, fs.FileType.File, size=n_bytes)]
-            for info in found:
+
+    def entries() -> Iterator[tuple]:
+        for name, n_bytes, is_folder in _rows(batches):
+            if not is_folder:
+                yield name, n_bytes, False
+                continue
+            selector = fs.FileSelector(prefix + name, recursive=recursive)
+            for info in filesystem.get_file_info(selector):
                 if info.type in (fs.FileType.File, fs.FileType.Directory):
-                    names.append(info.path[len(prefix) :])
-                    sizes.append(info.size)
-                    folder_flags.append(not info.is_file)
-        yield pa.record_batch([names, sizes, folder_flags], schema=_ENTRY)
+                    yield info.path[len(prefix) :], info.size, not info.is_file
 
+    return _batched(entries(), _ENTRY)
 
-def read_contents(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
-    """Read the named files whole, handing them on a few megabytes at a time."""
+
+def read_contents(batches: Batches, root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Append to each row the bytes of the file that its first field names."""
     filesystem, prefix = _open(root)
-    names, contents, held = [], [], 0
-    for batch in batches:
-        for (name,) in _rows(batch):
-            with filesystem.open_input_file(prefix + name) as stream:
-                contents.append(stream.read())
-            names.append(name)
-            held += len(name) + len(contents[-1])
-            if held >= _BYTES_PER_BATCH:
-                yield pa.record_batch([names, contents], schema=_FILE)
-                names, contents, held = [], [], 0
-    yield pa.record_batch([names, contents], schema=_FILE)
+
+    def read(name: str) -> bytes:
+        with filesystem.open_input_file(prefix + name) as stream:
+            return stream.read()
+
+    return _batched(((*row, read(row[0])) for row in _rows(batches)), schema)
 
 
 def write_contents(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
@@ -72,7 +80,7 @@ def write_contents(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     filesystem, prefix = _open(root)
     for batch in batches:
         folders = set()
-        for name, content in _rows(batch):
+        for name, content in _rows([batch]):
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"not a plain relative path: {name!r}")
             folder = posixpath.dirname(prefix + name)

@@ -9,8 +9,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from foliomill.functions.paths import ISSUE_DEPTH, is_xml_at_depth
+from foliomill.schemas import record
 from foliomill.session import parallelism
 from foliomill.shipping import task
 from foliomill.sources import file_tasks
@@ -40,20 +43,23 @@ def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> DataFrame:
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """``(file_name, content)`` of the listed files. Bytes that are not UTF-8 become U+FFFD.
+    """Replace ``n_bytes`` by the file's ``content``. Bytes that are not UTF-8 become U+FFFD.
 
     The listing is stored first, so that a repeated task reads the same files, and its total size
     sets the number of tasks.
     """
     spark = listing.sparkSession
-    listing = materialize(listing.select("file_name", "n_bytes"))
+    listing = materialize(listing)
     cost = listing.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(parallelism(spark), math.ceil(cost / _BYTES_PER_TASK))
-    read = task(file_tasks.read_contents, root=qualified(spark, root))
+    names = listing.select("file_name", *listing.drop("file_name", "n_bytes").columns)
+    schema = record(names.schema, content=BinaryType())
+    read = task(
+        file_tasks.read_contents, root=qualified(spark, root), schema=to_arrow_schema(schema)
+    )
     return (
-        listing.select("file_name")
-        .repartition(tasks, "file_name")
-        .mapInArrow(read, "file_name string, content binary")
+        names.repartition(tasks, "file_name")
+        .mapInArrow(read, schema)
         .withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
     )
 
@@ -69,9 +75,14 @@ def scan_xml_files(spark: SparkSession, root: str, depth: int | None = ISSUE_DEP
     return read_files(list_xml_files(spark, root, depth), root)
 
 
+def list_volume_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_name, n_bytes)`` of all files in the book text folder ``root``, empty ones too."""
+    return list_files(spark, root, fan_out=1)
+
+
 def read_volume_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_name, content)`` of all files in the book text folder ``root``, empty ones too."""
-    return read_files(list_files(spark, root, fan_out=1), root)
+    """``(file_name, content)`` of the files that :func:`list_volume_files` finds."""
+    return read_files(list_volume_files(spark, root), root)
 
 
 def unpack_files(files: DataFrame, root: str | None = None) -> str:

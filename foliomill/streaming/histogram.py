@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliomill.operators.frames import latest_rows
-from foliomill.operators.joins import join_lookup
 from foliomill.schemas import ACCURACY
 from foliomill.streaming.job import StreamJob, cached
 from foliomill.streaming.tables import FoldedTable
@@ -40,8 +39,7 @@ class AccuracyHistogram(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_newest(batch)) as new:
             self.pages.write(new, batch_id)
-            stored = self.pages.read(batch_id - 1)
-            old = join_lookup(stored, new.select("file_name"), ["file_name"], "semi")
+            old = self.pages.lookup(new.select("file_name"), through=batch_id - 1)
             moves = (
                 new.join(old.toDF("file_name", "old_at", "old_bin"), "file_name", "left")
                 .where("old_at IS NULL OR old_at < audited_at")

@@ -7,7 +7,6 @@ from foliomill.functions.paths import base_name, folder_of, is_manifest
 from foliomill.operators.audit import scanned_files
 from foliomill.operators.frames import earliest_rows
 from foliomill.operators.issues import listed_pages
-from foliomill.operators.joins import join_lookup
 from foliomill.streaming.job import StreamJob, cached
 from foliomill.streaming.tables import FoldedTable, UpsertTable
 
@@ -49,8 +48,7 @@ class IssueCompletion(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_first_arrivals(batch)) as new:
             self.arrivals.write(new, batch_id)
-            touched = new.select("issue").distinct()
-            known = join_lookup(self.arrivals.read(batch_id), touched, ["issue"], "semi")
+            known = self.arrivals.lookup(new.select("issue").distinct(), through=batch_id)
             self.issues.write(_completion(known), batch_id)
 
     def result(self) -> DataFrame:

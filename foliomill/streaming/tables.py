@@ -1,15 +1,16 @@
 """Tables that a stream writes one micro-batch at a time, each batch exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.frames import latest_rows
+from foliomill.operators.joins import join_lookup
 from foliomill.sources.tables import read_parquet
 from foliomill.sources.versions import Versions
 
-COMPACT_EVERY = 8
+MERGE_FACTOR = 8
 
 
 class AppendTable:
@@ -18,64 +19,63 @@ class AppendTable:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self._spark = spark
         self._schema = schema
-        self._batches = Versions(spark, root)
+        self._versions = Versions(spark, root)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an attempt before a restart has already done so."""
-        if self._batches.is_committed(batch_id):
+        if self._versions.is_committed(batch_id):
             # Stateful steps save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        rows.write.mode("overwrite").parquet(self._batches.folder(batch_id))
-        self._batches.commit(batch_id)
+        rows.write.mode("overwrite").parquet(self._versions.folder(batch_id))
+        self._versions.commit(batch_id)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it stood after batch ``through``; by default, as it stands now."""
-        if through is None:
-            through = self._batches.newest()
-        return self._load(self._needed(through))
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches; by default, of all."""
+        if batch_ids is None:
+            batch_ids = range(self.n_batches())
+        return read_parquet(self._spark, self._schema, *map(self._versions.folder, batch_ids))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that were stored for one batch."""
-        return self._load([batch_id])
+    def n_batches(self) -> int:
+        """How many batches are stored."""
+        return self._versions.newest() + 1
 
-    def _needed(self, through: int) -> range:
-        return range(through + 1)
 
-    def _load(self, batch_ids: Iterable[int]) -> DataFrame:
-        return read_parquet(self._spark, self._schema, *map(self._batches.folder, batch_ids))
-
-
-class FoldedTable(AppendTable):
+class FoldedTable:
     """The rows of all batches as reduced by ``fold``, which must accept its own output as input.
 
-    A batch stores just its own rows, and readers fold them. Every few batches the folded table is
-    stored instead, so that a reader never needs more than a few versions.
+    A batch stores just its own rows, and readers fold them. Every 8th batch stores the last 8
+    folded together, every 64th the last 64, and so on. So both the number of versions that a reader
+    opens and the number of times that a row is written grow only with the logarithm of time.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]
     ):
-        super().__init__(spark, root, schema)
+        self._parts = AppendTable(spark, root, schema)
         self._fold = fold
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            rows = self._fold(rows.unionByName(super().read(batch_id - 1)))
-        super().write(rows, batch_id)
+        """Store a batch, unless an attempt before a restart has already done so."""
+        if earlier := list(_covering(_first_covered(batch_id), batch_id)):
+            rows = self._fold(rows.unionByName(self._parts.read(earlier)))
+        self._parts.write(rows, batch_id)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        return self._fold(super().read(through))
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._fold(self._parts.read(_covering(0, self._parts.n_batches())))
 
-    def _needed(self, through: int) -> range:
-        return range(max(through - through % COMPACT_EVERY, 0), through + 1)
+    def lookup(self, keys: DataFrame, through: int) -> DataFrame:
+        """The rows for the distinct ``keys``, as they stood after the batch ``through``."""
+        stored = self._parts.read(_covering(0, through + 1))
+        return self._fold(join_lookup(stored, keys, keys.columns, "semi"))
 
 
-class UpsertTable(FoldedTable):
+class UpsertTable:
     """For each key, its row from the last batch that had one."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        super().__init__(
+        self._rows = FoldedTable(
             spark,
             root,
             f"{schema}, batch_id bigint",
@@ -83,7 +83,24 @@ class UpsertTable(FoldedTable):
         )
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        """Insert or replace ``rows``, which have one row per key."""
+        self._rows.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._rows.read().drop("batch_id")
+
+
+def _first_covered(batch_id: int) -> int:
+    """The earliest batch whose rows are folded into the version ``batch_id``."""
+    span = 1
+    while (batch_id + 1) % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return batch_id + 1 - span
+
 
-    def read(self, through: int | None = None) -> DataFrame:
-        return super().read(through).drop("batch_id")
+def _covering(start: int, stop: int) -> Iterator[int]:
+    """The versions that together hold the batches from ``start`` up to ``stop``, each once."""
+    while stop > start:
+        yield stop - 1
+        stop = _first_covered(stop - 1)

@@ -40,7 +40,7 @@ class VolumeIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.volumes.write(with_pages(with_volume_number(self._matcher.match(batch))), batch_id)
         # The rest is worked out from the stored page numbers, without reading any text again.
-        stored = self.volumes.read_batch(batch_id)
+        stored = self.volumes.read([batch_id])
         pages = F.col("text_lines.page")
         unmatched = batch.join(stored, "file_name", "anti").selectExpr("file_name", "'unmatched'")
         undecodable = stored.where(pages.isNull()).selectExpr("file_name", "'undecodable'")

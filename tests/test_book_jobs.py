@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliomill.errors import UndecodableVolumeError, UnreadableCatalogueError
 from foliomill.jobs.books import BookStore, ingest_books
+from foliomill.operators.books import match_volumes
 from foliomill.schemas import CATALOGUE, TEXT, record
 from foliomill.sources.keyed import bucket_by_identifier, lookup_by_identifier
 from foliomill.sources.tables import read_table
@@ -71,7 +72,7 @@ def test_a_merge_is_safe_to_stop_and_to_repeat(spark, odd_folder, store, monkeyp
         read_table(spark, odd_folder, name)
         for name in ("book_catalogue", "catalogue_updates", "volume_files")
     )
-    store.load(catalogue, files)
+    store.load(catalogue, match_volumes(catalogue, files))
 
     def stop(*_):
         raise InterruptedError

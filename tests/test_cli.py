@@ -5,7 +5,10 @@ import json
 import pytest
 
 from foliomill.cli import main
-from tests.building import page, volume, write_tree
+from foliomill.jobs.audit import MetricsStore
+from foliomill.sources.metrics import write_metrics
+from tests.building import page, table, volume, write_tree
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -30,7 +33,7 @@ def test_from_xml_to_the_quality_plots(spark, run, tmp_path):
     assert plots.where("figure = 'accuracy' AND layer = 'kde'").count() == 100
 
 
-def test_from_json_to_a_lookup(run, tmp_path):
+def test_from_json_to_a_lookup(run, odd_folder, tmp_path):
     write_tree(tmp_path, {"books.json": '[{"identifier": "000100001"}, {"identifier": "1"}]'})
     texts = write_tree(tmp_path / "texts", {"0001/000100001_text.json": volume("Steam")})
     assert "bad_identifier" in run("check-books", tmp_path / "books.json", texts)
@@ -39,6 +42,21 @@ def test_from_json_to_a_lookup(run, tmp_path):
     found = run("lookup", tmp_path / "store", "000100001", "--table", "volumes")
     assert json.loads(found)["text_lines"] == [{"page": 1, "text": "Steam"}]
 
+    write_tree(tmp_path / "texts", {"0009/000900009_text.json": "[]", "0009/000900009_empty": ""})
+    updates = f"{odd_folder}/catalogue_updates.parquet"
+    report = run("update-catalogue", updates, texts, tmp_path / "store")
+    assert json.loads(report) == {"n_books": 3, "n_volumes": 2}
+
+
+def test_deliveries_merged_and_streamed_give_the_same_rows(spark, run, odd_folder, tmp_path):
+    write_metrics(table(spark, "page_metrics", []), str(tmp_path / "none"))
+    deliveries = f"{odd_folder}/xml_deliveries.parquet"
+    report = run("merge-deliveries", deliveries, tmp_path / "m", "--start-from", tmp_path / "none")
+    assert json.loads(report) == {"output_records": 2}
+    run("stream", "--job", "latest", odd_folder, tmp_path / "job", "--save", tmp_path / "saved")
+    streamed = spark.read.parquet(str(tmp_path / "saved")).drop("delivered_at")
+    assert rows_of(streamed) == rows_of(MetricsStore(spark, str(tmp_path / "m")).metrics())
+
 
 def test_queries_by_name(run, odd_folder):
     assert "ocr_audit_report: How many files" in run("queries")

@@ -54,6 +54,12 @@ def test_the_catalogue_survives_being_split_over_json_files(spark, odd_folder, t
     assert_same_rows(read_catalogue(spark, str(tmp_path / "json")), rows_of(catalogue))
 
 
+def test_a_catalogue_may_have_one_record_per_line(spark, tmp_path):
+    write_tree(tmp_path, {"books.jsonl": '{"identifier": "01"}\n{"identifier": "02"}\n'})
+    records = read_catalogue(spark, str(tmp_path / "books.jsonl"))
+    assert_same_rows(records.select("identifier"), [("01",), ("02",)])
+
+
 def test_metrics_replace_their_folder_with_the_declared_schema(spark, tmp_path):
     rows = table(spark, "page_metrics", [audit_row(f"p{n}") for n in range(8)]).repartition(4)
     write_metrics(rows.union(rows), str(tmp_path))

@@ -5,16 +5,17 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from foliomill.operators.frames import small_frame
 from foliomill.plans import streams_sql
 from foliomill.sources.tables import read_table, stream_table
 from foliomill.sources.versions import Versions
+from foliomill.streaming import tables
 from foliomill.streaming.deliveries import DailyReport, DeliveryAudit, LatestMetrics, QualityWindows
 from foliomill.streaming.histogram import AccuracyHistogram
 from foliomill.streaming.issues import IssueCompletion
 from foliomill.streaming.job import STATE_ON_DISK
-from foliomill.streaming.tables import COMPACT_EVERY, UpsertTable
 from foliomill.streaming.volumes import VolumeIngest
 from tests import odd_tables
 from tests.building import arrow_table
@@ -93,13 +94,23 @@ def test_rejected_volume_files_are_listed(spark, odd_folder, tmp_path):
     )
 
 
-def test_compaction_bounds_what_a_reader_opens(spark, tmp_path):
-    schema = "key int, value int"
-    stored, expected = UpsertTable(spark, str(tmp_path), schema, ["key"]), {}
-    assert_same_rows(stored.read(), [])
-    for batch_id in range(COMPACT_EVERY + 2):
-        changes = {batch_id % 3: batch_id, 100 + batch_id: None}
-        stored.write(small_frame(spark, changes.items(), schema), batch_id)
-        expected |= changes
-    assert_same_rows(stored.read(), list(expected.items()))
-    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2
+def test_merging_versions_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    schema = "key int, value bigint"
+    latest = tables.UpsertTable(spark, str(tmp_path / "latest"), schema, ["key"])
+    sums = tables.FoldedTable(spark, str(tmp_path / "sums"), schema, add_up)
+    assert_same_rows(latest.read(), [])
+    for batch_id in range(11):
+        batch = small_frame(spark, [(-1, 2**batch_id), (batch_id, None)], schema)
+        latest.write(batch, batch_id)
+        sums.write(batch, batch_id)
+
+    written_once = [(batch_id, None) for batch_id in range(11)]
+    assert_same_rows(latest.read(), [(-1, 2**10), *written_once])
+    assert_same_rows(sums.read(), [(-1, 2**11 - 1), *written_once])
+    assert_same_rows(sums.lookup(small_frame(spark, [(-1,)], "key int"), through=5), [(-1, 63)])
+    opened = {path.split("/")[-2] for path in sums.read().inputFiles()}
+    assert opened == {"version=7", "version=9", "version=10"}
