@@ -101,7 +101,7 @@ class MetricsStore:
 
     def superseded_folders(self) -> list[str]:
         """What earlier versions have left, for deletion once no reader needs it."""
-        return self._versions.superseded(self._TABLE)
+        return self._versions.superseded()
 
     def _stored(self) -> DataFrame:
         return read_parquet(self._spark, self._SCHEMA, self._versions.current(self._TABLE))

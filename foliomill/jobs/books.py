@@ -42,7 +42,7 @@ class BookStore:
         A volume that cannot be decoded stops a ``strict`` load. Otherwise it is stored without
         pages and listed in :meth:`undecodable_files`.
         """
-        buckets = min(max(catalogue.count() // _BOOKS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+        buckets = _bucket_count(catalogue)
         with self._versions.publishing() as folder:
             stored = bucket_by_identifier(volumes, f"{folder}/volumes", buckets, file_format).rows()
             undecodable = replace_table(
@@ -57,6 +57,12 @@ class BookStore:
             records = books.attach_volume_counts(catalogue, counts)
             bucket_by_identifier(records, f"{folder}/books", buckets, file_format)
 
+    def load_records(self, catalogue: DataFrame, files: DataFrame) -> None:
+        """Replace just the books table, counting volumes among ``files`` without storing them."""
+        records = books.with_volume_counts(catalogue, files)
+        with self._versions.publishing() as folder:
+            bucket_by_identifier(records, f"{folder}/books", _bucket_count(catalogue))
+
     def merge(self, updates: DataFrame, files: DataFrame) -> None:
         """Apply catalogue updates to the books table. Repeating it is harmless.
 
@@ -120,7 +126,7 @@ class BookStore:
 
     def superseded_folders(self) -> list[str]:
         """What earlier loads and merges have left, for deletion once no reader needs it."""
-        return self._versions.superseded("books", "volumes")
+        return self._versions.superseded()
 
     def _table(self, name: str) -> KeyedTable:
         return KeyedTable(self._spark, self._versions.current(name))
@@ -144,3 +150,7 @@ def ingest_books(
     store = BookStore(spark, target)
     store.load(catalogue, volumes, strict)
     return store.report()
+
+
+def _bucket_count(catalogue: DataFrame) -> int:
+    return min(max(catalogue.count() // _BOOKS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.figures import quality_distributions
+from foliomill.operators.frames import latest_rows
 from foliomill.operators.metrics import split_by_rules
 from foliomill.operators.ranking import with_row_index
 from foliomill.operators.sketches import audit_coverage, run_summaries
@@ -44,10 +45,11 @@ class CoverageLog:
 
     def add_runs(self, metrics: DataFrame) -> None:
         """Summarise the whole runs in ``metrics``. A run that is added again is replaced."""
-        new = run_summaries(metrics)
-        kept = self._summaries().join(new, "audited_at", "anti")
+        old = self._summaries().withColumn("is_new", F.lit(False))
+        new = run_summaries(metrics).withColumn("is_new", F.lit(True))
+        runs = latest_rows(old.unionByName(new), ["audited_at"], ["is_new"]).drop("is_new")
         with self._versions.publishing() as folder:
-            kept.unionByName(new).write.parquet(f"{folder}/runs")
+            runs.write.parquet(f"{folder}/runs")
 
     def coverage(self) -> DataFrame:
         """Per run, the estimated numbers of distinct pages and issues audited up to then."""

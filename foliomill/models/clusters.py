@@ -1,7 +1,8 @@
 """Quality profiles of pages, by k-means.
 
 MLlib's k-means starts from random rows of each partition, so its result changes with the layout of
-the input. Here the start depends on the points' values alone.
+the input. Here the start depends on the points' values alone, and Lloyd's iterations then run
+as aggregations over all pages.
 """
 
 import numpy as np
@@ -35,7 +36,7 @@ def quality_clusters(metrics: DataFrame, k: int = 4) -> DataFrame:
         )
     )
     points = _standardised(pages)
-    seeds = points.select(*_AXES).distinct().orderBy(F.xxhash64(*_AXES)).take(_SEED_POINTS)
+    seeds = _seed_points(points)
     if not seeds:
         return points.select("file_name", F.lit(1).alias("cluster"))
 
@@ -76,6 +77,13 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*distances))["number"]
 
 
+def _seed_points(points: DataFrame) -> list[tuple]:
+    """A bounded number of distinct points: the least hashed of each hash bucket."""
+    lot = F.xxhash64(*_AXES)
+    buckets = points.groupBy(F.pmod(lot, F.lit(_SEED_POINTS)))
+    return [row[1:] for row in sorted(buckets.agg(*[F.min_by(a, lot) for a in _AXES]).collect())]
+
+
 def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
     """The best of a few k-means++ fits to a bounded number of distinct ``points``."""
     random = np.random.default_rng(0)

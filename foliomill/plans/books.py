@@ -48,13 +48,6 @@ def _store_from_files(spark: SparkSession, data_dir: str) -> BookStore:
     return BookStore(spark, target)
 
 
-def _store_from_tables(spark: SparkSession, data_dir: str) -> BookStore:
-    store = BookStore(spark, scratch_folder(spark, "books"))
-    records, files = _collection(spark, data_dir)
-    store.load(records, books.match_volumes(records, files))
-    return store
-
-
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fields of the catalogue as read from JSON files, with its maps shown as JSON text."""
     records = catalogue_files.read_catalogue(spark, _catalogue_as_json(spark, data_dir))
@@ -125,14 +118,18 @@ def book_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored tables hold of each book that readers asked for."""
-    requests = read_table(spark, data_dir, "lookup_requests")
-    return _store_from_tables(spark, data_dir).answer(requests)
+    records, files = _collection(spark, data_dir)
+    store = BookStore(spark, scratch_folder(spark, "books"))
+    store.load(records, books.match_volumes(records, files))
+    return store.answer(read_table(spark, data_dir, "lookup_requests"))
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records, once all catalogue updates are merged into them."""
-    store = _store_from_tables(spark, data_dir)
-    store.merge(read_table(spark, data_dir, "catalogue_updates"), _files(spark, data_dir))
+    records, files = _collection(spark, data_dir)
+    store = BookStore(spark, scratch_folder(spark, "books"))
+    store.load_records(records, files)
+    store.merge(read_table(spark, data_dir, "catalogue_updates"), files)
     imprint = ["title", "publisher", "edition", "place", "date"]
     return store.books().select("identifier", *imprint, "number_of_volumes", "update_id")
 

@@ -65,12 +65,16 @@ class Versions:
                 return path
         raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
 
-    def superseded(self, *tables: str) -> list[str]:
-        """The older folders that hold none of the current ``tables``, and are safe to delete."""
-        in_use = {self.current(table).removesuffix(f"/{table}") for table in tables}
-        newest = self.newest()
-        older = (self.folder(number) for number in self._started() if number < newest)
-        return [folder for folder in older if folder not in in_use]
+    def superseded(self) -> list[str]:
+        """The older folders that were never finished, or whose tables all have newer versions."""
+        newest_holder = {
+            table: number
+            for number in self.committed()
+            for table in filesystem.child_names(self.spark, self.folder(number))
+        }
+        in_use = set(newest_holder.values())
+        older = (number for number in self._started() if number < max(in_use, default=0))
+        return [self.folder(number) for number in older if number not in in_use]
 
     def _started(self) -> list[int]:
         names = filesystem.child_names(self.spark, self.root)
