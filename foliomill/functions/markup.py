@@ -20,6 +20,7 @@ from foliomill.functions.expressions import let
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _GAP = r"[ \t\r\n]*"
+# An attribute's value in either kind of quotes or in none, and all of a tag after its name.
 _VALUE = r"""(?:"[^"]*"|'[^']*'|(?!["' \t\r\n])[^ \t\r\n<>/]*)"""
 _TAG_END = rf"(?>[^<>=]*)(?:={_GAP}{_VALUE}[^<>=]*)*+>"
 _ANY_TAG = rf"<[/?!]?[\p{{L}}_]{_TAG_END}"
@@ -112,6 +113,7 @@ def _decode_piece(piece: Column) -> Column:
     """Decode a piece of text that is either one numeric code or holds none."""
 
     def character(code: Column) -> Column:
+        # Spark's ``chr`` stops at 255, so the code is decoded as UTF-32 after a byte-order mark.
         utf32 = F.unhex(F.format_string("0000FEFF%08X", code))
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         return F.when(is_character, F.decode(utf32, "UTF-32")).otherwise(_decode_named(piece))

@@ -9,6 +9,7 @@ from foliomill.errors import FaultyPageError
 from foliomill.functions.paths import ISSUE_DEPTH
 from foliomill.operators import audit
 from foliomill.operators.frames import latest_rows
+from foliomill.operators.joins import join_lookup
 from foliomill.operators.metrics import distinct_metrics
 from foliomill.schemas import FLAG, INSTANT, LONG, METRICS, record
 from foliomill.sources.file_trees import scan_xml_files
@@ -91,9 +92,12 @@ class MetricsStore:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert, replace or remove the row of each delivered path. Repeating it is harmless."""
-        rows = self._stored().unionByName(audit.audit_deliveries(deliveries))
+        stored, changes = self._stored(), materialize(audit.audit_deliveries(deliveries))
+        paths = changes.select("file_name").distinct()
+        rivals = join_lookup(stored, paths, ["file_name"], "semi").unionByName(changes)
         # Rows of the full audit have a null time, which orders before that of any delivery.
-        self._publish(latest_rows(rows, ["file_name"], ["delivered_at", "delivery_id"]))
+        winners = latest_rows(rivals, ["file_name"], ["delivered_at", "delivery_id"])
+        self._publish(join_lookup(stored, paths, ["file_name"], "anti").unionByName(winners))
 
     def metrics(self) -> DataFrame:
         """The current rows. ``delivery_id`` is null for those that no delivery has touched."""

@@ -135,11 +135,12 @@ def _with_figures(settings: DataFrame) -> DataFrame:
 def parse_ocr_metrics(settings: DataFrame, strict: bool = True) -> DataFrame:
     """Read the nine figures from each ``(file_name, settings)`` row.
 
-    A line's value is its second ``': '``-separated field, without percent signs.
-    Values are taken by position and labels are ignored, so swapped lines give swapped figures.
-    Blank lines and lines past the ninth do not matter. If a figure cannot be read, ``strict``
-    fails the job and names the file; otherwise the figure is null and the extra column
-    ``parse_error`` holds the ``line_no``, ``figure`` and ``reason`` of the first failure.
+    A line's value is its second ``': '``-separated field, without percent signs. Values are taken
+    by position and labels are ignored, so swapped lines give swapped figures. Blank lines and lines
+    past the ninth do not matter.
+
+    If a figure cannot be read, ``strict`` fails the job and names the file. Otherwise the figure is
+    null, and ``parse_error`` holds the ``line_no``, ``figure`` and ``reason`` of the first failure.
     """
     metrics = _with_figures(settings).select(*METRICS.names, "parse_error")
     if not strict:

@@ -12,6 +12,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row may hold a whole page or volume, so the usual 4096 rows could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

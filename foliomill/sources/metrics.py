@@ -29,9 +29,9 @@ def read_metrics_csv(
     breaks in quoted names, at the price of one task per file.
     """
     as_text = record(**dict.fromkeys(_CSV_HEADER, TEXT))
-    fields = spark.read.csv(
-        escape_glob(path), as_text, header=True, escape='"', multiLine=multiline
-    ).toDF("row_index", *METRICS.names)
+    reader = spark.read.options(header=True, escape='"', recursiveFileLookup=True)
+    lines = reader.csv(escape_glob(path), as_text, multiLine=multiline)
+    fields = lines.toDF("row_index", *METRICS.names)
     parsed = {name: parse_count(F.col(name)) for name in ("row_index", *FIGURES)}
     parsed[ACCURACY] = parse_decimal(F.col(ACCURACY), "float")
     metrics = fields.withColumns(parsed).withColumn(ACCURACY, finite(F.col(ACCURACY)))
