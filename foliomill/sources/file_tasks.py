@@ -65,16 +65,25 @@ def expand_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.
 
 
 def read_contents(batches: Batches, root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Append to each row the bytes of the file that its first field names."""
+    """Append to each row the UTF-8 text of the file that its first field names."""
     filesystem, prefix = _open(root)
 
     def read(name: str) -> bytes:
         with filesystem.open_input_file(prefix + name) as stream:
-            return stream.read()
+            return _valid_utf8(stream.read())
 
     return _batched(((*row, read(row[0])) for row in _rows(batches)), schema)
 
 
+def _valid_utf8(content: bytes) -> bytes:
+    """``content`` with U+FFFD for what is not UTF-8. Arrow checks this far faster than Spark."""
+    try:
+        pa.array([content], pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return content.decode(errors="replace").encode()
+    return content
+
+
 def write_contents(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     """Write each (name, bytes) row as a file. A repeated task writes the same files again."""
     filesystem, prefix = _open(root)

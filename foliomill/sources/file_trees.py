@@ -60,7 +60,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return (
         names.repartition(tasks, "file_name")
         .mapInArrow(read, schema)
-        .withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+        .withColumn("content", F.col("content").cast("string"))
     )
 
 

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs spend most of their time compiling and loading classes.
             "spark.driver.extraJavaOptions": (
