@@ -1,80 +1,59 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.joins import join_lookup
-from foliomill.session import in_memory_limit
-from foliomill.shipping import task
-from foliomill.sources.scratch import materialize
+from foliomill.operators.joins import join_lookup, lookup_joiner
+from foliomill.sources.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each text node that the ``(a, b)`` edges link to another.
+    """``(node, component)`` for each node that the ``(a, b)`` edges link to another, stored.
 
     A component is named after one of its nodes. Each step merges every node into the neighbour
-    with the least hash, which shrinks the graph by a constant factor however long its chains are.
-    Once the edges that are left are counted to be few, one task finishes them.
+    with the least hash, which shrinks the graph by a constant factor however long its chains are,
+    until no edge is left.
     """
-    limit = in_memory_limit(edges.sparkSession)
-    edges = _simplified(edges)
+    edges = materialize(_simplified(edges))
     steps = []
-    while edges.count() > limit:
-        merged = materialize(_merge_targets(edges, seed=len(steps)))
-        for end in ("a", "b"):
-            moved = join_lookup(edges, merged.withColumnRenamed("node", end), [end])
-            edges = moved.drop(end).withColumnRenamed("target", end)
-        edges = _simplified(edges)
-        steps.append(merged)
-
-    labels = materialize(
-        edges.coalesce(1).mapInArrow(task(_label_remainder), "node string, component string")
-    )
-    for merged in reversed(steps):
-        of_target = labels.withColumnRenamed("node", "target")
-        labels = materialize(
-            join_lookup(merged, of_target, ["target"], "left").select(
-                "node", F.coalesce("component", "target").alias("component")
+    while edges.count():
+        steps.append(materialize(_merge_targets(edges, seed=len(steps))))
+        contracted = materialize(_simplified(_with_ends_moved(edges, steps[-1])))
+        discard(edges)
+        edges = contracted
+
+    labels = steps.pop() if steps else materialize(edges.toDF("node", "component"))
+    discard(edges)
+    for step in reversed(steps):
+        later = labels.toDF("component", "final")
+        composed = materialize(
+            join_lookup(step, later, ["component"], "left").select(
+                "node", F.coalesce("final", "component").alias("component")
             )
         )
+        discard(step, labels)
+        labels = composed
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, stored."""
-    links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(links.distinct())
+    """The edges without loops and repeats."""
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, target)``: the least hashed among each node and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    ]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["name"].alias("target"))
+    """``(node, component)``: the least hashed among each node and its neighbours."""
+    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.least(hash_a, hash_b).alias("hash"),
     )
+    return offers.groupBy("node").agg(F.min_by("target", "hash").alias("component"))
 
 
-def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find with path halving."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(b)] = root(a)
-    nodes = list(parent)
-    schema = pa.schema({"node": pa.string(), "component": pa.string()})
-    yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+def _with_ends_moved(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    join = lookup_joiner(targets)
+    moved = join(edges, targets.toDF("a", "new_a"), ["a"], keys_from=edges)
+    moved = join(moved, targets.toDF("b", "new_b"), ["b"], keys_from=edges)
+    return moved.selectExpr("new_a AS a", "new_b AS b")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,31 +27,51 @@ def join_lookup(
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with one row per key.
 
     The lookup is broadcast if a check of its size allows that; otherwise the join is salted.
-    It may be read twice, so it should be stored or cheap. ``how`` is inner, left, semi or anti.
+    Both may be read twice, so they should be stored or cheap. ``how`` is inner, left, semi or anti.
     """
-    if fits_broadcast(lookup):
-        return join_groups(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return lookup_joiner(lookup)(rows, lookup, keys, how)
+
+
+def lookup_joiner(lookup: DataFrame) -> Callable[..., DataFrame]:
+    """The join that suits the size of ``lookup``, for use many times after one measurement."""
+    return _broadcast_join if fits_broadcast(lookup) else salted_join
+
+
+def _broadcast_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    return join_groups(rows, F.broadcast(lookup), keys, how)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into pieces and copies its lookup row.
 
     A key is hot if it fills more than one of a fixed number of equal slices of the rows, so there
-    are fewer hot keys than slices. A row's piece follows from its input partition and not from
+    are fewer hot keys than slices. They are counted in ``keys_from``, if that is a cheaper source
+    of the same keys. A row's piece follows from its values and its input partition and not from
     chance, so a task that is run again sends it to the same place.
     """
     slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    pieces = F.ceil(F.col("_size") / sizes.agg(F.sum("_size")).scalar() * slices)
-    hot_keys = sizes.select(*keys, pieces.alias("_pieces")).where("_pieces > 1")
+    counted = rows if keys_from is None else keys_from
+    sizes = counted.groupBy(*keys).agg(F.count("*").alias("_size"))
+    share = F.ceil(F.col("_size") / counted.agg(F.count("*")).scalar() * slices)
+    hot_keys = sizes.select(*keys, F.least("_size", share).alias("_pieces")).where("_pieces > 1")
     hot = F.broadcast(materialize(hot_keys))
 
     n_pieces = F.coalesce("_pieces", F.lit(1))
+    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
     left = join_groups(rows, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), n_pieces)
+        "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_pieces)
     )
     right = join_groups(lookup, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1))

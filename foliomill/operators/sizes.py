@@ -1,45 +1,36 @@
-"""Checks of a table's size, made before a step that suits only small tables."""
+"""Measuring a table before a step that suits only small ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from foliomill.functions.numbers import total
-from foliomill.session import broadcast_limit, parallelism
-from foliomill.sources.filesystem import input_bytes
-
-# How much larger than its files a table is taken to become in memory.
-_EXPANSION = 16
-_MAX_FILES_TO_CHECK = 64
+from foliomill.session import broadcast_limit
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def is_small_on_disk(rows: DataFrame) -> bool:
-    """Whether the files that ``rows`` come from are far below the broadcast limit. Runs no job."""
-    stored = input_bytes(rows, _MAX_FILES_TO_CHECK)
-    return stored is not None and stored * _EXPANSION < broadcast_limit(rows.sparkSession)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the broadcast limit. Measures them unless their files tell."""
-    return is_small_on_disk(rows) or _measured_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with too few splits out to all cores, ahead of heavy work per row.
-
-    A table of any real size has splits enough and is returned as it is.
-    """
-    tasks = parallelism(scan.sparkSession)
-    return scan.repartition(tasks, key) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
-
-
-def _measured_bytes(rows: DataFrame) -> int:
+    """Whether ``rows``, measured uncompressed, are within the broadcast limit."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(total(size)).first()[0]
+            size += F.coalesce(_bytes_of(field), F.lit(0))
+    return rows.agg(total(size)).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
+def _bytes_of(field: StructField) -> Column:
+    kind, value = field.dataType, F.col(field.name)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(value).cast("bigint") * _FIELD_BYTES
+    return F.octet_length(value.cast("string"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from foliomill.functions.expressions import expressions
 from foliomill.functions.numbers import band_of, is_finite
 from foliomill.operators.joins import attach_summary
-from foliomill.operators.sizes import is_small_on_disk
 from foliomill.session import in_memory_limit
 from foliomill.sources.scratch import materialize
 
@@ -53,16 +52,11 @@ def summarise(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Gives ``n_values``, ``n_rows``, ``mean``, ``stddev`` (of the sample), ``minimum``, the linearly
     interpolated ``q1``, ``median`` and ``q3``, ``maximum``, and the sum of every further column.
 
-    Spark's exact percentile holds a group's distinct values in one task's memory. So unless the
-    series is small, it is first condensed to a bounded number of rows with the same statistics.
+    Spark's exact percentile holds a group's distinct values in one task's memory. So the series
+    is first condensed to a bounded number of rows with the same statistics.
     """
     further = [name for name in series.columns if name not in (*by, "value", "n")]
-    if is_small_on_disk(series):
-        group = Window.partitionBy(*by)
-        mean = F.sum(F.expr("n * value")).over(group) / F.sum("n").over(group)
-        moved = series.withColumns({"_mean": mean, "_moved": F.col("value")})
-    else:
-        moved = _moved_into_brackets(series, by)
+    moved = _moved_into_brackets(series, by)
     sums = [F.sum(name).alias(name) for name in further]
     condensed = moved.groupBy(*by, "_moved").agg(
         *expressions(

@@ -8,7 +8,6 @@ from foliomill.functions.volumes import entry_count, image_ids, listed_values
 from foliomill.jobs.books import BookStore, ingest_books
 from foliomill.models import dating, illustrations, topics
 from foliomill.operators import authors, books, catalogue, pages, sketches, words
-from foliomill.operators.sizes import spread
 from foliomill.sources import catalogue as catalogue_files
 from foliomill.sources import file_trees
 from foliomill.sources.scratch import scratch_folder
@@ -28,7 +27,7 @@ def _collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.book_pages(_records(spark, data_dir), spread(_files(spark, data_dir), "file_name"))
+    return pages.book_pages(_records(spark, data_dir), _files(spark, data_dir))
 
 
 def _pages_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

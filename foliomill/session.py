@@ -1,6 +1,8 @@
-"""Session set-up, and the two size limits that choose between join and fitting strategies."""
+"""Session set-up, and the settings that operators read."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +33,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def in_memory_limit(spark: SparkSession) -> int:
-    """The number of narrow, already reduced rows that one process may iterate over."""
+    """The number of distinct values that one task may hold to find an exact quartile."""
     return int(spark.conf.get(IN_MEMORY_LIMIT, "200000"))
 
 
@@ -44,5 +46,18 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs inside one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that the user has not made."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

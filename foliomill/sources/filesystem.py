@@ -3,14 +3,14 @@
 import re
 import uuid
 from contextlib import closing
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -30,15 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def input_bytes(rows: DataFrame, max_files: int) -> int | None:
-    """The total size of the files that ``rows`` are read from; None for no or too many files."""
-    files = rows._jdf.inputFiles()
-    if not 0 < len(files) <= max_files:
-        return None
-    located = (_resolve(rows.sparkSession, unquote(uri)) for uri in files)
-    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in located)
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
@@ -53,20 +44,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that goes when the application ends."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.cancelDeleteOnExit(self._location)
+        self._filesystem.delete(self._location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that must not exist yet."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,28 +1,34 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.session import is_local
-from foliomill.sources.filesystem import make_temporary_folder
+from foliomill.session import defaults_applied, is_local
+from foliomill.sources.filesystem import TemporaryFolder
 from foliomill.sources.tables import replace_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once a table is stored, nothing reads the shuffles that made it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application.
 
-    Only a local session may leave that setting unset; it then uses the machine's temporary folder.
+    Only a session inside one JVM may leave that setting unset; it then uses the machine's
+    temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        root = f"file:{Path(tempfile.gettempdir()).as_posix()}"
-    return make_temporary_folder(spark, root, f"foliomill-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,4 +36,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later steps column pruning and the table's true size.
     """
-    return replace_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    folder = _new_folder(rows.sparkSession, "step")
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    with defaults_applied(rows.sparkSession, _FREE_SHUFFLES):
+        stored = replace_table(rows, f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free scratch tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all tables that this thread materializes inside the block as it ends."""
+    folders: list[TemporaryFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        root = f"file:{Path(tempfile.gettempdir()).as_posix()}"
+    return TemporaryFolder(spark, root, f"foliomill-{label}")

@@ -1,13 +1,14 @@
 """The life cycle that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foliomill.session import parallelism
+from foliomill.session import defaults_applied, parallelism
+from foliomill.sources.scratch import scratch_scope
 
 # Late and repeated rows count however late they come, so no watermark may expire state. It grows
 # with the archive, and therefore lives on disk rather than on the executors' heaps.
@@ -50,11 +51,11 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.target}/progress")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._process_batch)
             .trigger(**trigger)
         )
         state_partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with _defaults(self.spark, STATE_ON_DISK | state_partitions):
+        with defaults_applied(self.spark, STATE_ON_DISK | state_partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -62,6 +63,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.write_batch(batch, batch_id)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -70,16 +75,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the user has not made. A stream copies them as it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -11,9 +11,11 @@ from foliomill.operators.books import match_volumes
 from foliomill.operators.components import connected_components
 from foliomill.operators.frames import small_frame
 from foliomill.operators.joins import join_groups, join_lookup, salted_join
+from foliomill.operators.sizes import fits_broadcast
 from foliomill.plans import books, metrics, newspapers
-from foliomill.session import BROADCAST_LIMIT, IN_MEMORY_LIMIT, parallelism
-from foliomill.sources.scratch import materialize
+from foliomill.session import BROADCAST_LIMIT, parallelism
+from foliomill.sources.filesystem import exists
+from foliomill.sources.scratch import materialize, scratch_scope
 from tests.building import files, plan_of, settings_applied, table, volume
 from tests.comparing import assert_same_rows, rows_of
 
@@ -42,6 +44,26 @@ def test_salting_spreads_a_hot_key(spark, as_if_large, skewed, lookup):
         assert len({task for key, task in placed.collect() if key == 0}) >= 4
 
 
+def test_salting_spreads_a_hot_key_that_is_stored_together(spark, as_if_large, skewed, lookup):
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = salted_join(skewed.coalesce(1), lookup, ["key"])
+        placed = placed.select("key", F.spark_partition_id())
+        assert len({task for key, task in placed.collect() if key == 0}) >= 4
+
+
+def test_a_table_that_compresses_well_is_measured_at_its_full_size(spark):
+    repetitive = materialize(spark.range(3_000_000).select(F.lit(1.0).alias("value")))
+    assert not fits_broadcast(repetitive)
+
+
+def test_scratch_tables_are_freed_at_the_end_of_their_scope(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        passing = materialize(spark.range(3)).inputFiles()
+    assert not any(exists(spark, path) for path in passing)
+    assert lasting.count() == 3
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, lookup):
     def is_broadcast_under(limit):
         with settings_applied(spark, {BROADCAST_LIMIT: str(limit)}):
@@ -67,8 +89,7 @@ def test_components_of_long_chains_and_large_stars(spark):
     chain, star, pairs = nodes[:300], nodes[300:600], list(zip(nodes[600::2], nodes[601::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *pairs]
     expected = [chain, star, *pairs]
-    with settings_applied(spark, {IN_MEMORY_LIMIT: "40"}):
-        labels = connected_components(small_frame(spark, edges * 2, "a string, b string"))
+    labels = connected_components(small_frame(spark, edges * 2, "a string, b string"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(members) for _, members in found) == sorted(map(sorted, expected))
 
