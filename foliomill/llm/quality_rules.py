@@ -2,13 +2,14 @@
 
 The ratio compares two multinomials over hashed n-grams, one counted on trusted documents and one on
 the whole raw corpus (Xie et al., 2023). Each word gives three n-grams: itself, itself with the next
-word, and the two characters on either side of the gap between them, which show the habits of markup
+word, and the two bytes on either side of the gap between them, which show the habits of markup
 and shouting in any vocabulary. A document's score is its mean log ratio per n-gram: about 0 or
 above for text like the trusted, and far below for text that only the raw corpus has.
 
 Words are the runs of characters between ASCII white space. A null text has none.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ class LikelihoodRatio:
         trusted: DataFrame,
         raw: DataFrame,
         text: str = "text",
-        n_buckets: int = 2**15,
+        hash_bits: int = 15,
         smoothing: float = 2.0,
     ) -> "LikelihoodRatio":
         """Count all n-grams of both tables. Only one sum per task and bucket is shuffled.
@@ -38,15 +39,13 @@ class LikelihoodRatio:
         The raw counts are scaled to the trusted total, and ``smoothing`` is added to both, so a
         bucket that says little has a ratio near 1. If either table has no words, all ratios are 1.
         """
-        words = words_of(text_or_empty(text)).alias("word")
-        sources = [
-            rows.select(F.lit(is_trusted).alias("trusted"), words)
-            for rows, is_trusted in ((trusted, True), (raw, False))
-        ]
-        pairs = (
-            sources[0]
-            .union(sources[1])
-            .select("trusted", F.inline(let(F.col("word"), _with_followers)).alias("word", "next"))
+        n_buckets, words = 2**hash_bits, words_of(text_or_empty(text)).alias("words")
+        texts = trusted.select(words, F.lit(True).alias("trusted")).union(
+            raw.select(words, F.lit(False))
+        )
+        followers = F.slice("words", 2, F.size("words"))
+        pairs = texts.select(
+            "trusted", F.inline(F.arrays_zip("words", followers)).alias("word", "next")
         )
         buckets = F.array(*_buckets(F.col("word"), F.col("next"), n_buckets))
         counts = (
@@ -125,36 +124,48 @@ class QualityRules:
         return let(words_of(text), of_words)
 
 
-def _with_followers(words: Column) -> Column:
-    return F.arrays_zip(words, F.slice(words, 2, F.size(words)))
-
-
 def _buckets(word: Column, follower: Column, n_buckets: int) -> list[Column]:
     """The buckets of a word's three n-grams. The last word's ``follower`` is null."""
-    gap = (F.substring(word, -1, 1), F.substring(follower, 1, 1), F.lit(0))
-    hashes = (F.hash(word), F.hash(word, follower), F.hash(*gap))
-    return [F.pmod(value, F.lit(n_buckets)) for value in hashes]
+    gap = (F.substring(word.cast("binary"), -1, 1), F.substring(follower.cast("binary"), 1, 1))
+    hashes = (F.hash(word), F.hash(word, F.lit(0), follower), F.hash(*gap))
+    return [value.bitwiseAND(n_buckets - 1) for value in hashes]
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a run of three that occurs again. Sorting pairs equal runs."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    runs = F.transform(
-        first_words,
-        lambda word, at: F.struct(
-            F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("start")
-        ),
-    )
+    """How many words lie in a run of three that occurs again.
+
+    Sorting brings equal runs together. Plain numbers sort much faster than structs, so all runs
+    first pass as half a hash beside their start, and only those that then have a twin are compared
+    by their whole hash.
+    """
+
+    def run_hash(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(run: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
-            return (run["hash"] == before) | (run["hash"] == after)
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(run_hash(word, start), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def in_full(start: Column) -> Column:
+        return F.struct(run_hash(F.get(words, start), start).alias("hash"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
         return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(3)))
 
-    return let(let(F.sort_array(runs), repeated_starts), covered)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = _with_twins(F.transform(first_words, packed), lambda run: F.shiftright(run, 32))
+    runs = F.transform(suspects, lambda run: in_full(run.bitwiseAND(2**31 - 1).cast("int")))
+    return let(F.sort_array(_with_twins(runs, lambda run: run["hash"])["start"]), covered)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those ``values`` whose ``key``, by which they sort first, is not theirs alone."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), select)
