@@ -74,7 +74,7 @@ class JaccardJoin:
         profiles, sets = self._prepare(docs)
         postings = _postings(sets).withColumn("label", F.col("set_id"))
         members = profiles.select(F.col("key").alias(self.key), "n_shingles", "set_id")
-        return members, self._verified(_pairs_across_labels(postings), sets)
+        return members, self._verified(self._pairs_across_labels(postings, sets), sets)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with one left of each component: the one with the least key.
@@ -113,7 +113,7 @@ class JaccardJoin:
         profiles, sets = self._prepare(docs)
         postings = _postings(sets)
         first = connected_components(self._verified(_pairs_with_leaders(postings), sets))
-        pairs = _pairs_across_labels(_relabelled(postings, "set_id", first))
+        pairs = self._pairs_across_labels(_relabelled(postings, "set_id", first), sets)
         further = self._verified(pairs, sets, carried=("label", "other_label"))
         second = connected_components(further.selectExpr("label AS a", "other_label AS b"))
         grouped = materialize(
@@ -158,7 +158,8 @@ class JaccardJoin:
         sets = map_batches(
             shared.union(sizes).repartitionById(partitions, "partition"),
             kernels.choose_prefixes,
-            "set_id bigint, n bigint, matches int, prefix int, tokens array<bigint>",
+            "set_id bigint, n bigint, matches int, prefix int, "
+            "tokens array<bigint>, sketch array<bigint>",
             threshold=self._exact_threshold,
         )
         return profiles, materialize(sets)
@@ -181,6 +182,26 @@ class JaccardJoin:
         part, whole = self._exact_threshold.as_integer_ratio()
         return F.expr(f"({part} * (n + other_n) + {part + whole - 1}) DIV {part + whole}")
 
+    def _pairs_across_labels(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs of one token's postings that differ in ``label`` and could be linked.
+
+        Postings of a token's commonest label stand on one side only, so they never meet each other.
+        Long lists are cut into tiles, which different tasks take. Sets that are alike but not alike
+        enough, as in a family of templated texts, are told apart inside the join by their sketches
+        (Sandes, Teodoro and Melo, 2020), and so never become a row.
+        """
+        sketches = sets.selectExpr("set_id", "size(tokens) AS n_shared", "sketch")
+        mixed = materialize(join_lookup(_in_mixed_lists(postings), sketches, ["set_id"]))
+        outsiders = _tiled(mixed.where("label != commonest"), "row", "column", "")
+        pairs = outsiders.join(_tiled(mixed, "column", "row", "other_"), ["token", "row", "column"])
+        differing = sum(
+            F.bit_count(F.get("sketch", word).bitwiseXOR(F.get("other_sketch", word)))
+            for word in range(kernels.SKETCH_WORDS)
+        )
+        return pairs.where("other_label = commonest OR label < other_label").where(
+            F.col("n_shared") + F.col("other_n_shared") - differing >= 2 * self._least_overlap()
+        )
+
     def _verified(
         self, pairs: DataFrame, sets: DataFrame, carried: tuple[str, ...] = ()
     ) -> DataFrame:
@@ -247,12 +268,8 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_labels(postings: DataFrame) -> DataFrame:
-    """Every pair of one token's postings that differ in ``label``, once.
-
-    Postings of a token's commonest label stand on one side only, so they never meet each other.
-    Long lists are cut into tiles, which different tasks take.
-    """
+def _in_mixed_lists(postings: DataFrame) -> DataFrame:
+    """The postings of tokens with several labels, with the ``commonest`` and the tiles needed."""
     lists = materialize(
         postings.groupBy("token", "label")
         .count()
@@ -264,16 +281,15 @@ def _pairs_across_labels(postings: DataFrame) -> DataFrame:
         )
         .where("n_rows > 0")
     )
-    mixed = materialize(join_lookup(postings.drop("seniority"), lists, ["token"]))
-
-    def tiled(side: DataFrame, own: str, every: str, prefix: str) -> DataFrame:
-        return side.select(
-            "token",
-            F.pmod("set_id", f"n_{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
-            *[F.col(name).alias(prefix + name) for name in (*_POSTING, "label", "commonest")],
-        )
+    return join_lookup(postings.drop("seniority"), lists, ["token"])
 
-    outsiders = tiled(mixed.where("label != commonest"), "row", "column", "")
-    pairs = outsiders.join(tiled(mixed, "column", "row", "other_"), ["token", "row", "column"])
-    return pairs.where("other_label = commonest OR label < other_label")
+
+def _tiled(side: DataFrame, own: str, every: str, prefix: str) -> DataFrame:
+    """Each posting in one row of its token's tiles and all columns, or the other way round."""
+    carried = (*_POSTING, "label", "commonest", "n_shared", "sketch")
+    return side.select(
+        "token",
+        F.pmod("set_id", f"n_{own}s").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
+        *[F.col(name).alias(prefix + name) for name in carried],
+    )

@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from foliomill.llm.kernels import arrays, words
 
 PARCEL = "partition int, sets binary, sizes binary, entries binary"
+SKETCH_WORDS = 8
 
 # A token is a shingle's hash. Ranked, it has its frequency level in one more byte in front.
 _TOKEN_BYTES = 6
@@ -124,7 +125,7 @@ def send_sizes(batches: Iterable[pa.RecordBatch], partitions: int) -> Iterator[p
 def choose_prefixes(
     parcels: Iterable[pa.RecordBatch], threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """``(set_id, n, matches, prefix, tokens)`` for the sets that share enough to have a partner.
+    """``(set_id, n, matches, prefix, tokens, sketch)`` for sets that share enough for a partner.
 
     ``tokens`` are the set's shared ones, rarest first, and ``prefix`` of them are in its prefix.
     """
@@ -146,6 +147,7 @@ def choose_prefixes(
         "matches": matches.astype(np.int32),
         "prefix": (spare + matches).astype(np.int32),
         "tokens": arrays.lists(tokens.view(np.int64), offsets),
+        "sketch": _parity_sketches(tokens, offsets),
     }
     yield pa.record_batch(columns)
 
@@ -169,6 +171,15 @@ def cheapest_matches(
     return np.where(ends <= stops, cost, np.inf).argmin(axis=1) + 1
 
 
+def _parity_sketches(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each token flips one bit, so sets differ in no fewer tokens than their sketches in bits."""
+    sketches = np.zeros((len(offsets) - 1) * SKETCH_WORDS, np.uint64)
+    word, bit = np.divmod(tokens % np.uint64(64 * SKETCH_WORDS), np.uint64(64))
+    places = arrays.owners(offsets) * SKETCH_WORDS + word.view(np.int64)
+    np.bitwise_xor.at(sketches, places, np.uint64(1) << bit)
+    return arrays.lists(sketches.view(np.int64), np.arange(len(offsets)) * SKETCH_WORDS)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[words.Hashes, np.ndarray]:
     sets = words.distinct(words.shingles(words.spaced_words(texts), width))
     return sets, words.mix(arrays.piece_sums(sets.values, sets.offsets))
