@@ -26,7 +26,7 @@ from foliomill.llm.columns import unused_name
 from foliomill.llm.kernels import jaccard as kernels
 from foliomill.llm.tasks import map_batches
 from foliomill.operators.components import connected_components
-from foliomill.operators.joins import join_lookup, lookup_joiner
+from foliomill.operators.joins import join_lookup, salted_join
 from foliomill.sources.scratch import discard, materialize
 
 # This bounds a broadcast. Further hot tokens are counted like all others, only less evenly.
@@ -217,10 +217,11 @@ class JaccardJoin:
             .agg((F.count("*") >= F.min(wanted)).alias("enough"))
             .where("enough")
         )
-        contents = sets.select("set_id", "n", "tokens")
-        join = lookup_joiner(contents)
-        both = join(candidates, contents.toDF("a", "n", "tokens"), ["a"])
-        both = join(both, contents.toDF("b", "other_n", "others"), ["b"], keys_from=candidates)
+        needed = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        contents = materialize(sets.select("set_id", "n", "tokens").join(needed, "set_id", "semi"))
+        both = salted_join(candidates, contents.toDF("a", "n", "tokens"), ["a"])
+        others = contents.toDF("b", "other_n", "others")
+        both = salted_join(both, others, ["b"], keys_from=candidates)
         common = F.array_size(F.array_intersect("tokens", "others"))
         similarity = common / (F.col("n") + F.col("other_n") - common)
         return both.where(common >= overlap).select(
@@ -263,9 +264,8 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
         .where("n_sets > 1")
         .drop("n_sets")
     )
-    return join_lookup(postings.drop("seniority"), leaders, ["token"]).where(
-        "set_id != other_set_id"
-    )
+    pairs = salted_join(postings.drop("seniority"), leaders, ["token"])
+    return pairs.where("set_id != other_set_id")
 
 
 def _in_mixed_lists(postings: DataFrame) -> DataFrame:
