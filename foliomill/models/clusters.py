@@ -1,24 +1,24 @@
 """Quality profiles of pages, by k-means.
 
 MLlib's k-means starts from random rows of each partition, so its result changes with the layout of
-the input. Here the start depends on the points' values alone, and Lloyd's iterations then run
-as aggregations over all pages.
+the input. Here the start depends on the points' values alone. Every step is an aggregation over
+all pages, which serves several attempts from different starts at once.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.metrics import rated_pages
 from foliomill.sources.scratch import materialize
 
 _AXES = ("accuracy", "suspicious_share", "log_words")
-_SEED_POINTS = 5000
-_RESTARTS = 5
-_MAX_ITERATIONS = 30
-# Iteration ends when no centre moves further than this many standard deviations.
+_ATTEMPTS = 4
+# An attempt ends when no centre moves further than this many standard deviations.
 _SETTLED = 0.01
 
+Attempts = dict[int, np.ndarray]
+
 
 def quality_clusters(metrics: DataFrame, k: int = 4) -> DataFrame:
     """``(file_name, cluster)``, with clusters numbered from 1 by rising accuracy.
@@ -35,22 +35,11 @@ def quality_clusters(metrics: DataFrame, k: int = 4) -> DataFrame:
             "ln(word_count) AS log_words",
         )
     )
+    if pages.isEmpty():
+        return pages.select("file_name", F.lit(1).alias("cluster"))
     points = _standardised(pages)
-    seeds = _seed_points(points)
-    if not seeds:
-        return points.select("file_name", F.lit(1).alias("cluster"))
-
-    updated = _starting_centres(np.array(seeds), k)
-    for _ in range(_MAX_ITERATIONS):
-        centres = updated
-        means = points.groupBy(_nearest(centres)).agg(*map(F.avg, _AXES)).collect()
-        updated = centres.copy()
-        for number, *mean in means:
-            updated[number - 1] = np.round(mean, 6)
-        if np.abs(updated - centres).max() <= _SETTLED:
-            break
-    by_accuracy = centres[np.argsort(updated[:, 0], kind="stable")]
-    return points.select("file_name", _nearest(by_accuracy).alias("cluster"))
+    best = _settle(points, _starting_centres(points, k))
+    return _with_nearest(points, {0: best}).select("file_name", "cluster")
 
 
 def _standardised(pages: DataFrame) -> DataFrame:
@@ -65,41 +54,57 @@ def _standardised(pages: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre that a point is nearest to."""
-    distances = [
-        F.struct(
-            sum((F.col(axis) * (-2 * at) + at * at for axis, at in zip(_AXES, centre))).alias("d"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in enumerate(centres.tolist(), start=1)
-    ]
-    return F.array_min(F.array(*distances))["number"]
-
-
-def _seed_points(points: DataFrame) -> list[tuple]:
-    """A bounded number of distinct points: the least hashed of each hash bucket."""
-    lot = F.xxhash64(*_AXES)
-    buckets = points.groupBy(F.pmod(lot, F.lit(_SEED_POINTS)))
-    return [row[1:] for row in sorted(buckets.agg(*[F.min_by(a, lot) for a in _AXES]).collect())]
+def _with_nearest(points: DataFrame, attempts: Attempts) -> DataFrame:
+    """Each point once per ``attempt``, with its nearest ``cluster`` and squared ``distance``."""
 
+    def distance(centre: list[float]) -> str:
+        gaps = (f"({axis} - {at!r}D)" for axis, at in zip(_AXES, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best of a few k-means++ fits to a bounded number of distinct ``points``."""
-    random = np.random.default_rng(0)
+    rows = ", ".join(
+        f"{number}, array({', '.join(map(distance, centres.tolist()))})"
+        for number, centres in attempts.items()
+    )
+    measured = points.selectExpr("*", f"stack({len(attempts)}, {rows}) AS (attempt, distances)")
+    return measured.selectExpr(
+        "*",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, array_min(distances))) AS cluster",
+    )
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def fit() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < min(k, len(points)):
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(_MAX_ITERATIONS):
-            nearest = distances(centres).argmin(axis=1)
-            for number in np.unique(nearest):
-                centres[number] = points[nearest == number].mean(axis=0)
-        return centres
+def _starting_centres(points: DataFrame, k: int) -> Attempts:
+    """k-means++: each centre is drawn in proportion to its squared distance from those before.
 
-    return min((fit() for _ in range(_RESTARTS)), key=lambda c: distances(c).min(axis=1).sum())
+    Every point draws a waiting time from its own hash, and the shortest wins. That is a weighted
+    sample of all points which no order of the rows can change (Efraimidis and Spirakis, 2006).
+    """
+    attempts = dict.fromkeys(range(_ATTEMPTS), np.zeros((1, len(_AXES))))
+    for step in range(k):
+        uniform = (F.xxhash64(F.lit(step), "attempt", *_AXES) / 2.0**63 + 1) / 2
+        wait = F.try_divide(-F.log(uniform), F.col("distance") if step else F.lit(1))
+        winners = _with_nearest(points, attempts).groupBy("attempt")
+        for number, *centre in winners.agg(*[F.min_by(axis, wait) for axis in _AXES]).collect():
+            if None not in centre:
+                attempts[number] = np.vstack([attempts[number][:step], centre])
+    return attempts
+
+
+def _settle(points: DataFrame, attempts: Attempts) -> np.ndarray:
+    """Run Lloyd's iterations until all attempts rest. Gives the tightest, in order of accuracy."""
+    finished = []
+    while attempts:
+        clusters = _with_nearest(points, attempts).groupBy("attempt", "cluster")
+        means = {number: centres.copy() for number, centres in attempts.items()}
+        scatter = dict.fromkeys(attempts, 0.0)
+        for number, cluster, summed, *mean in sorted(
+            clusters.agg(F.sum("distance"), *map(F.avg, _AXES)).collect()
+        ):
+            means[number][cluster - 1] = np.round(mean, 6)
+            scatter[number] += summed
+        for number, centres in attempts.items():
+            if np.abs(means[number] - centres).max() <= _SETTLED:
+                by_accuracy = np.argsort(means.pop(number)[:, 0], kind="stable")
+                finished.append((np.float32(scatter[number]), number, centres[by_accuracy]))
+        attempts = means
+    return min(finished)[2]

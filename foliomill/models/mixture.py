@@ -1,18 +1,12 @@
 """Two normal populations of pages, fitted to accuracy by expectation-maximisation."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.frames import small_frame
 from foliomill.operators.summaries import summarise, value_counts
 from foliomill.schemas import ACCURACY
-from foliomill.session import in_memory_limit
-from foliomill.shipping import task
 from foliomill.sources.scratch import materialize
 
 MIN_VARIANCE = 0.01
@@ -24,7 +18,7 @@ def accuracy_mixture(metrics: DataFrame, iterations: int = 50) -> DataFrame:
     """The weight, mean and spread of a poor (1) and a good (2) population of pages with words.
 
     They start at the quartiles, so the result is fixed. Fewer than two distinct values give no
-    rows. The pages are read once: all iterations work on the count of each distinct accuracy.
+    rows. The pages are read once: each iteration aggregates the count of each distinct accuracy.
     """
     spark = metrics.sparkSession
     counts = materialize(value_counts(metrics.where(F.col("word_count") > 0), ACCURACY))
@@ -36,9 +30,8 @@ def accuracy_mixture(metrics: DataFrame, iterations: int = 50) -> DataFrame:
     weights = np.array([0.5, 0.5])
     means = np.array([summary.q1, summary.q3])
     variances = np.full(2, max(summary.stddev**2 * (n - 1) / n, MIN_VARIANCE))
-    expectation = _expectation_step(counts, summary.n_rows <= in_memory_limit(spark))
     for _ in range(iterations):
-        mass, offset, square = expectation(np.array([weights, means, variances]))
+        mass, offset, square = _membership_sums(counts, weights, means, variances)
         shift = offset / mass
         weights, means = mass / n, means + shift
         variances = np.maximum(square / mass - shift**2, MIN_VARIANCE)
@@ -46,39 +39,20 @@ def accuracy_mixture(metrics: DataFrame, iterations: int = 50) -> DataFrame:
     return small_frame(spark, rows, _RESULT)
 
 
-def _expectation_step(counts: DataFrame, few_values: bool) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from parameters to the sums of :func:`_membership_sums` over all ``counts``.
-
-    Accuracies with one decimal have about a thousand values in an archive of any size. Those are
-    fetched once; if there are many more, each iteration is an aggregation on the cluster.
-    """
-    if few_values:
-        return partial(_membership_sums, counts.toArrow())
-
-    def on_cluster(parameters: np.ndarray) -> np.ndarray:
-        partial_sums = counts.mapInArrow(
-            task(_sum_batches, parameters=parameters),
-            "component bigint, mass double, offset double, square double",
-        )
-        sums = partial_sums.groupBy("component").sum("mass", "offset", "square").collect()
-        return np.array([row[1:] for row in sorted(sums)]).T
-
-    return on_cluster
-
-
-def _sum_batches(
-    batches: Iterable[pa.RecordBatch], parameters: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sums = _membership_sums(batch, parameters)
-        yield pa.record_batch([[1, 2], *sums], names=["component", "mass", "offset", "square"])
-
-
-def _membership_sums(counts: pa.Table | pa.RecordBatch, parameters: np.ndarray) -> np.ndarray:
+def _membership_sums(
+    counts: DataFrame, weights: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> np.ndarray:
     """Per component, its members' number, and their distances from its mean summed and squared."""
-    weights, means, variances = parameters
-    offsets = counts["value"].to_numpy()[:, None] - means
-    log_densities = np.log(weights) - (np.log(variances) + offsets**2 / variances) / 2
-    memberships = np.exp(log_densities - np.logaddexp(*log_densities.T)[:, None])
-    mass = memberships * counts["n"].to_numpy()[:, None]
-    return np.array([(mass * offsets**power).sum(axis=0) for power in range(3)])
+    offsets = [f"(value - {mean!r}D)" for mean in means.tolist()]
+    peaks = (np.log(weights) - np.log(variances) / 2).tolist()
+    log_densities = [
+        f"({peak!r}D - pow({offset}, 2) / {2 * variance!r}D)"
+        for peak, offset, variance in zip(peaks, offsets, variances.tolist())
+    ]
+    masses = [f"n / (1 + exp({b} - {a}))" for a, b in (log_densities, log_densities[::-1])]
+    sums = [
+        f"sum({mass} * pow({offset}, {power}))"
+        for power in range(3)
+        for mass, offset in zip(masses, offsets)
+    ]
+    return np.reshape(counts.selectExpr(*sums).first(), (3, 2))

@@ -1,163 +1,131 @@
 """The subjects of a book collection, by non-negative matrix factorisation (Lee and Seung, 1999).
 
-Each book is a sparse TF-IDF row over the known words, so OCR errors cannot form subjects. The fit
-alternates: executors fit their own books' mixes to the current subjects, Spark adds up what these
-say about each word, and the subjects, a matrix of fixed size, are solved from those sums.
+The collection is a sparse TF-IDF matrix of books and all known words, so OCR errors cannot form
+subjects, and common words count for little without being dropped. Both factors are tables, with a
+row per book or per word. They are fitted to each other in turn until the fit stops improving; only
+their Gram matrices, with a row per subject, ever leave the cluster.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.operators.frames import top_per_group
+from foliomill.operators.joins import join_lookup, lookup_joiner
 from foliomill.operators.words import page_words, with_known
 from foliomill.shipping import task
-from foliomill.sources.scratch import materialize
+from foliomill.sources.scratch import discard, materialize
 
-# A word tells subjects apart if several books use it, but not a large share of them.
-_MIN_BOOKS = 2
-_MAX_BOOK_SHARE = 0.3
 _LABEL_WORDS = 8
-_SOLVER_SWEEPS = 10
+_SOLVER_TOLERANCE = 1e-6
 
 
 def book_topics(
-    pages: DataFrame,
-    lexicon: DataFrame,
-    n_topics: int = 10,
-    iterations: int = 10,
-    vocabulary_size: int = 50_000,
-    seed: int = 0,
+    pages: DataFrame, lexicon: DataFrame, n_topics: int = 10, tolerance: float = 1e-3, seed: int = 0
 ) -> DataFrame:
     """``(identifier, topic, share, top_words)`` for each book and subject that it touches.
 
-    A book's shares sum to 1, and ``top_words`` names the subject. A book without a single telling
-    word has one row, with a null topic.
+    A book's shares sum to 1, and ``top_words`` names the subject. A book without a known word has
+    one row, with a null topic. Fitting ends when a turn explains less than ``tolerance`` more.
     """
     words = with_known(page_words(pages, "identifier", outer=True), lexicon)
     known_word = F.when(F.col("known"), F.col("word")).alias("word")
     usage = materialize(words.groupBy("identifier", known_word).count())
     books = usage.select("identifier").distinct()
-    vocabulary = materialize(_vocabulary(usage, books.count(), vocabulary_size))
-    terms = vocabulary.toArrow().sort_by("index")["word"].to_pylist()
-    rows = materialize(_tf_idf_rows(usage, vocabulary))
-
-    subjects = np.random.default_rng(seed).gamma(0.3, size=(len(terms), n_topics))
-    for _ in range(iterations):
-        subjects = _improve(subjects, rows)
-
-    labels = [
-        " ".join(terms[i] for i in np.argsort(-weights)[:_LABEL_WORDS] if weights[i] > 0)
-        for weights in subjects.T
-    ]
-    mixes = rows.mapInArrow(
-        task(_shares, subjects=subjects), "identifier string, topic int, share double"
+    matrix = materialize(_tf_idf(usage.where(F.isnotnull("word")), books.count()))
+    mixes, subjects = map(_positive_weights, _factorise(matrix, n_topics, tolerance, seed))
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    one_label_per_topic = F.broadcast(
+        top_per_group(subjects, ["topic"], [F.desc("weight"), "word"], _LABEL_WORDS)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
     )
     return (
         books.join(mixes, "identifier", "left")
-        .fillna(1.0, ["share"])
-        .withColumn("top_words", F.get(F.lit(labels), F.col("topic") - 1))
+        .join(one_label_per_topic, "topic", "left")
+        .selectExpr("identifier", "topic", "coalesce(weight / total, 1D) AS share", "top_words")
     )
 
 
-def _vocabulary(usage: DataFrame, n_books: int, size: int) -> DataFrame:
-    """``(word, index, idf)`` of the ``size`` most widespread telling words."""
-    order = [F.desc("count"), "word"]
-    return (
-        usage.where(F.isnotnull("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(_MIN_BOOKS, max(_MIN_BOOKS, _MAX_BOOK_SHARE * n_books)))
-        .orderBy(*order)
-        .limit(size)
-        .select(
-            "word",
-            (F.row_number().over(Window.orderBy(*order)) - 1).alias("index"),
-            F.log((n_books + 1) / F.col("count")).alias("idf"),
-        )
+def _tf_idf(usage: DataFrame, n_books: int) -> DataFrame:
+    """``(identifier, word, entry)``, with each book scaled to length 1."""
+    rarity = usage.groupBy("word").agg(F.log((n_books + 1) / F.count("*")).alias("idf"))
+    weighted = join_lookup(usage, materialize(rarity), ["word"]).select(
+        "identifier", "word", (F.log1p("count") * F.col("idf")).alias("weight")
     )
-
-
-def _tf_idf_rows(usage: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per book, its ``entries`` (at most one per word of the vocabulary) and their ``norm``."""
-    weight = F.log1p("count") * F.col("idf")
+    norms = weighted.groupBy("identifier").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    scaled = join_lookup(weighted, materialize(norms), ["identifier"])
+    return scaled.selectExpr("identifier", "word", "weight / norm AS entry")
+
+
+def _factorise(
+    matrix: DataFrame, n_topics: int, tolerance: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``weights`` of each book and of each word, by alternating least squares."""
+    draws = [
+        F.pow(F.xxhash64(F.lit(seed), F.lit(topic), "word") / 2.0**63, 4)
+        for topic in range(n_topics)
+    ]
+    vocabulary = matrix.select("word").distinct()
+    factors = {"word": materialize(vocabulary.withColumn("weights", F.array(*draws)))}
+    gram, joiners, history = _gram(factors["word"], n_topics), {}, [0.0]
+    while len(history) < 2 or history[-1] - history[-2] > tolerance * history[-1]:
+        for given, wanted in (("word", "identifier"), ("identifier", "word")):
+            if given not in joiners:
+                joiners[given] = lookup_joiner(factors[given])
+            joined = joiners[given](matrix, factors[given], [given])
+            fitted = materialize(_best_weights(joined, wanted, gram))
+            if wanted in factors:
+                discard(factors[wanted])
+            factors[wanted], other_gram, gram = fitted, gram, _gram(fitted, n_topics)
+        # At a least-squares fit, this is by how much the factors lower the squared error.
+        history.append((gram * other_gram).sum())
+
+    unit_subjects = F.zip_with("weights", F.lit(np.sqrt(np.diag(gram))), lambda a, b: a * b)
+    return factors["identifier"].withColumn("weights", unit_subjects), factors["word"]
+
+
+def _gram(factor: DataFrame, n_topics: int) -> np.ndarray:
+    """The sums of products of all pairs of a factor's columns."""
+    sums = [F.expr(f"sum(weight * weights[{other}])") for other in range(n_topics)]
+    by_topic = factor.selectExpr("weights", "posexplode(weights) AS (topic, weight)")
+    gram = np.zeros((n_topics, n_topics))
+    for topic, *row in by_topic.groupBy("topic").agg(*sums).collect():
+        gram[topic] = row
+    return gram
+
+
+def _best_weights(joined: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
+    """Per ``key``, the weights that best give its entries from the other factor's ``weights``."""
+    sums = ", ".join(f"sum(entry * weights[{topic}])" for topic in range(len(gram)))
+    products = joined.groupBy(key).agg(F.expr(f"array({sums}) AS weights"))
+    return products.mapInArrow(task(_solve, gram=gram), f"{key} string, weights array<double>")
+
+
+def _solve(batches: Iterable[pa.RecordBatch], gram: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Row by row, the ``x >= 0`` closest to ``x @ gram = products``, by coordinate descent."""
+    for batch in batches:
+        products = batch["weights"].flatten().to_numpy().reshape(-1, len(gram))
+        x, gain = np.zeros_like(products, order="F"), np.inf
+        while np.any(gain > _SOLVER_TOLERANCE * (x * products).sum(axis=1)):
+            gain = 0
+            for j in np.flatnonzero(np.diag(gram)):
+                step = np.maximum((products[:, j] - x @ gram[:, j]) / gram[j, j], -x[:, j])
+                x[:, j] += step
+                gain += step * step * gram[j, j]
+        weights = pa.FixedSizeListArray.from_arrays(x.ravel(), len(gram))
+        yield batch.set_column(1, "weights", weights.cast(pa.list_(pa.float64())))
+
+
+def _positive_weights(factor: DataFrame) -> DataFrame:
+    """A row for each positive ``weight`` of a factor, with its ``topic`` and its row's ``total``."""
     return (
-        usage.join(F.broadcast(vocabulary), "word")
-        .groupBy("identifier")
-        .agg(
-            F.collect_list(F.struct("index", weight.alias("weight"))).alias("entries"),
-            F.sqrt(F.sum(weight * weight)).alias("norm"),
-        )
+        factor.withColumn("total", F.aggregate("weights", F.lit(0.0), lambda a, b: a + b))
+        .select("*", F.posexplode("weights").alias("index", "weight"))
+        .where("weight > 0")
+        .withColumn("topic", F.col("index") + 1)
     )
-
-
-def _improve(subjects: np.ndarray, rows: DataFrame) -> np.ndarray:
-    """One pass of alternating least squares. ``subjects`` has a row per word."""
-    n_words, n_topics = subjects.shape
-    columns = [f"t{topic}" for topic in range(n_topics)]
-    schema = ", ".join(["index bigint", *(f"{name} double" for name in columns)])
-    partial_sums = rows.mapInArrow(task(_normal_equations, subjects=subjects), schema)
-    index, *totals = partial_sums.groupBy("index").sum(*columns).toArrow().columns
-    sums = np.zeros((n_words + n_topics, n_topics))
-    sums[index.to_numpy()] = np.column_stack(totals)
-    improved = _solve_non_negative(sums[n_words:], sums[:n_words])
-    return improved / np.maximum(np.linalg.norm(improved, axis=0), np.finfo(float).tiny)
-
-
-def _solve_non_negative(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """The ``x >= 0`` that comes closest to ``x @ gram = products``, by coordinate descent."""
-    x = np.zeros_like(products, order="F")
-    for _ in range(_SOLVER_SWEEPS):
-        for j in np.flatnonzero(np.diag(gram)):
-            x[:, j] = np.maximum(x[:, j] + (products[:, j] - x @ gram[:, j]) / gram[j, j], 0)
-    return x
-
-
-def _sparse(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The book, the word and the weight of each entry, with books scaled to length 1."""
-    entries = batch["entries"]
-    book = np.repeat(np.arange(len(batch)), entries.value_lengths().to_numpy())
-    word, weight = (field.to_numpy() for field in entries.flatten().flatten())
-    return book, word, weight / batch["norm"].to_numpy()[book]
-
-
-def _product(
-    row: np.ndarray, column: np.ndarray, value: np.ndarray, dense: np.ndarray, n_rows: int
-) -> np.ndarray:
-    """A sparse matrix, given by its entries, times a ``dense`` one."""
-    sums = [np.bincount(row, value * factor[column], n_rows) for factor in dense.T]
-    return np.column_stack(sums)
-
-
-def _mixes(batch: pa.RecordBatch, subjects: np.ndarray) -> np.ndarray:
-    products = _product(*_sparse(batch), subjects, len(batch))
-    return _solve_non_negative(subjects.T @ subjects, products)
-
-
-def _normal_equations(
-    batches: Iterable[pa.RecordBatch], subjects: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One task's sums of words times mixes, followed by its sums of mixes times mixes."""
-    n_words, n_topics = subjects.shape
-    sums = np.zeros((n_words + n_topics, n_topics))
-    for batch in batches:
-        book, word, weight = _sparse(batch)
-        mixes = _mixes(batch, subjects)
-        sums += np.vstack([_product(word, book, weight, mixes, n_words), mixes.T @ mixes])
-    names = ["index", *(f"t{topic}" for topic in range(n_topics))]
-    yield pa.record_batch([np.arange(len(sums)), *sums.T], names=names)
-
-
-def _shares(batches: Iterable[pa.RecordBatch], subjects: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        mixes = _mixes(batch, subjects)
-        book, topic = np.nonzero(mixes)
-        yield pa.record_batch(
-            {
-                "identifier": batch["identifier"].take(book),
-                "topic": topic.astype(np.int32) + 1,
-                "share": mixes[book, topic] / mixes.sum(axis=1)[book],
-            }
-        )

@@ -55,11 +55,6 @@ def test_mixture(spark, values):
     assert_same_rows(accuracy_mixture(runs), plain_mixture(values, 50))
 
 
-def test_mixture_of_too_many_values_to_fetch(spark, as_if_large):
-    runs = metrics(spark, [audit_row("p", value) for value in two_peaks().tolist()])
-    assert_same_rows(accuracy_mixture(runs, iterations=5), plain_mixture(two_peaks(), 5))
-
-
 def test_one_value_is_no_mixture(spark):
     assert_same_rows(accuracy_mixture(metrics(spark, [audit_row("p")] * 3)), [])
 
@@ -192,20 +187,24 @@ def test_illustrated_pages_outscore_the_others(spark, either_size):
     assert len(with_image) == 30 and (with_image[:, None] > without).mean() > 0.9
 
 
-def test_topics_recover_planted_subjects(spark):
+@pytest.mark.parametrize("sizes", [(60, 60), (96, 24), (40, 40, 40), (30, 30, 30, 30)], ids=str)
+def test_topics_recover_planted_subjects(spark, sizes):
     chance = random.Random(12)
-    subjects = [[spelled(100 * subject + n) for n in range(30)] for subject in range(1, 5)]
+    subjects = [[spelled(100 * s + n) for n in range(30)] for s in range(1, len(sizes) + 1)]
     rows = [
-        (f"{n % 4}-{n}", None, " ".join(["the xqz", *chance.choices(subjects[n % 4], k=25)]))
-        for n in range(120)
+        (f"{subject}-{n}", None, " ".join(["the xqz", *chance.choices(subjects[subject], k=25)]))
+        for subject, size in enumerate(sizes)
+        for n in range(size)
     ]
     rows += [("mixed", None, " ".join(subjects[0] + subjects[1])), ("blank", None, "")]
     known = lexicon(spark, ["the", *(word for subject in subjects for word in subject)])
-    result = book_topics(pages(spark, rows), known, n_topics=4).toPandas()
+    result = book_topics(pages(spark, rows), known, n_topics=len(sizes)).toPandas()
 
     assert result.groupby("identifier").share.sum().tolist() == pytest.approx([1] * 122)
     assert result.topic[result.identifier == "blank"].isna().all()
-    assert (result.share[result.identifier == "mixed"] > 0.4).sum() == 2
+    # A subject's words weigh less the more books use them.
+    least_share = 0.4 if sizes[0] == sizes[1] else 0.2
+    assert (result.share[result.identifier == "mixed"] > least_share).sum() == 2
     main = result[(result.share > 0.9) & result.topic.notna()]
     assert len(main) == 120
     for identifier, top_words in zip(main.identifier, main.top_words):
