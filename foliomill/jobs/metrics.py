@@ -37,7 +37,10 @@ def validate_metrics(metrics: DataFrame, clean_path: str, quarantine_path: str)
 class CoverageLog:
     """A small stored summary of each audit run, from which coverage follows without the runs."""
 
-    _SCHEMA = "audited_at timestamp, n_rows bigint, pages binary, issues binary"
+    _SCHEMA = (
+        "audited_at timestamp, n_rows bigint, "
+        "registers array<struct<of:string,register:smallint,rank:tinyint>>"
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark

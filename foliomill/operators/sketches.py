@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.functions.numbers import decade_of
+from foliomill.functions.numbers import decade_of, total
 from foliomill.functions.paths import folder_of
 from foliomill.operators.metrics import word_proportions
 from foliomill.operators.words import page_words, with_known
@@ -14,8 +14,12 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# Ranks end here, so that sums of powers of two are exact whole numbers.
+_MAX_RANK = 48
 # A percentile's rank is off by at most the number of values divided by this.
 _RANK_ACCURACY = 4000
+# The sketches of all input splits are merged in this many groups before the last merge.
+_MERGE_GROUPS = 256
 
 
 def _distinct_sketch(text: Column, only_if: Column | None = None) -> Column:
@@ -41,27 +45,76 @@ def share_quantiles(metrics: DataFrame, percents: Sequence[int] = PERCENTS) -> D
 
 
 def run_summaries(metrics: DataFrame) -> DataFrame:
-    """Per audit run, its row count and mergeable sketches of its ``pages`` and ``issues``."""
+    """Per audit run, its row count and the HyperLogLog ``registers`` of its pages and issues.
+
+    A register holds the greatest rank that it has seen and nothing else. Unlike the estimate of
+    Spark's own sketches, that does not depend on the order or the repeats of the rows.
+    """
+
+    def observation(of: str, text: Column) -> Column:
+        hashed = F.xxhash64(text)
+        stopped = hashed.bitwiseOR(2 ** (_MAX_RANK - 1))
+        return F.struct(
+            F.lit(of).alias("of"),
+            F.shiftrightunsigned(hashed, 64 - _LOG2_REGISTERS).cast("smallint").alias("register"),
+            F.bit_count(stopped.bitwiseXOR(stopped - 1)).cast("tinyint").alias("rank"),
+        )
+
     name = F.col("file_name")
-    return metrics.groupBy("audited_at").agg(
-        F.count("*").alias("n_rows"),
-        _distinct_sketch(name).alias("pages"),
-        _distinct_sketch(folder_of(name)).alias("issues"),
+    both = F.array(observation("pages", name), observation("issues", folder_of(name)))
+    return (
+        metrics.select("audited_at", F.inline(both))
+        .groupBy("audited_at", "of", "register")
+        .agg(F.max("rank").alias("rank"), F.count_if(F.col("of") == "pages").alias("n_rows"))
+        .groupBy("audited_at")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sort_array(F.collect_list(F.struct("of", "register", "rank"))).alias("registers"),
+        )
     )
 
 
 def audit_coverage(summaries: DataFrame) -> DataFrame:
     """From one summary per run, how many distinct pages and issues had been audited after each."""
-    so_far = Window.orderBy("audited_at").rowsBetween(Window.unboundedPreceding, 0)
-    return summaries.select(
-        "audited_at",
-        "n_rows",
-        F.hll_sketch_estimate("pages").alias("pages_in_run"),
-        F.hll_sketch_estimate(F.hll_union_agg("pages").over(so_far)).alias("pages_so_far"),
-        F.hll_sketch_estimate(F.hll_union_agg("issues").over(so_far)).alias("issues_so_far"),
+    earlier_runs = Window.partitionBy("of", "register").orderBy("audited_at")
+    before = F.max("rank").over(earlier_runs.rowsBetween(Window.unboundedPreceding, -1))
+    registers = summaries.select("audited_at", "n_rows", F.inline("registers"))
+
+    def raised(of: str, old: Column) -> Column:
+        """Aggregate: how many registers a run fills, and how far it lowers their sum of powers."""
+        counts = (F.col("of") == of) & (F.col("rank") > old)
+        fall = F.pow(2, _MAX_RANK - old) - F.pow(2, _MAX_RANK - F.col("rank"))
+        return F.array(F.count_if(counts & (old == 0)), total(F.when(counts, fall.cast("bigint"))))
+
+    def so_far(name: str) -> Column:
+        up_to_run = Window.orderBy("audited_at")
+        return _estimate(*[F.sum(F.col(name)[part]).over(up_to_run) for part in (0, 1)])
+
+    return (
+        registers.withColumn("before", F.coalesce(before, F.lit(0)))
+        .groupBy("audited_at", "n_rows")
+        .agg(
+            raised("pages", F.lit(0)).alias("own"),
+            *[raised(of, F.col("before")).alias(of) for of in ("pages", "issues")],
+        )
+        .select(
+            "audited_at",
+            "n_rows",
+            _estimate(F.col("own")[0], F.col("own")[1]).alias("pages_in_run"),
+            so_far("pages").alias("pages_so_far"),
+            so_far("issues").alias("issues_so_far"),
+        )
     )
 
 
+def _estimate(n_filled: Column, fall: Column) -> Column:
+    """HyperLogLog (Flajolet et al., 2007), or linear counting while many registers are empty."""
+    m = 2**_LOG2_REGISTERS
+    harmonic = 0.7213 / (1 + 1.079 / m) * m * m / (m - fall / 2.0**_MAX_RANK)
+    estimate = F.when(n_filled <= 0.95 * m, -m * F.log1p(-n_filled / m)).otherwise(harmonic)
+    return F.round(estimate).cast("bigint")
+
+
 def vocabulary_by_decade(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per decade of books, its word count and its numbers of distinct and of unknown words."""
     dated = pages.where(F.isnotnull("year")).withColumn("decade", decade_of(F.col("year")))
@@ -86,9 +139,13 @@ def frequent_unknown_words(pages: DataFrame, lexicon: DataFrame, one_in: int = 1
     of the threshold. So no frequent word is missed, and no rare one is reported.
     """
     unknown = with_known(page_words(pages), lexicon).where(~F.col("known"))
-    top = F.expr(f"approx_top_k(word, {2 * one_in}, {16 * one_in})")
+    size = 16 * one_in
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {2 * one_in})")
     return (
-        unknown.agg(top.alias("top"), F.count("*").alias("total_unknown"))
+        unknown.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {size}) AS sketch"), F.count("*").alias("n"))
+        .agg(top.alias("top"), F.sum("n").alias("total_unknown"))
         .select(F.inline("top").alias("word", "occurrences"), "total_unknown")
         .where(F.col("occurrences") >= F.col("total_unknown") / one_in)
     )

@@ -61,6 +61,24 @@ def test_coverage_grows_from_stored_summaries_alone(spark, tmp_path):
     assert len(seen) == 26_001
 
 
+def test_coverage_ignores_the_order_and_the_repeats_of_rows(spark):
+    def estimates(rows, partitions):
+        runs = table(spark, "page_metrics", rows).repartition(partitions)
+        return rows_of(sketches.audit_coverage(sketches.run_summaries(runs)).drop("n_rows"))
+
+    rows = [audit_row(f"T/{n // 3}/{n % 9000}", run=n // 6000) for n in range(18_000)]
+    assert estimates(rows, 1) == estimates(random.Random(3).sample(rows * 2, 2 * len(rows)), 7)
+
+
+def test_coverage_is_close_at_every_size(spark):
+    sizes = [3, 40, 1000, 45_000, 52_000, 1_000_000]
+    runs = small_frame(spark, [(at(n), size) for n, size in enumerate(sizes)], "at timestamp, n int")
+    pages = runs.selectExpr("at AS audited_at", "explode(sequence(1, n)) AS page")
+    summaries = sketches.run_summaries(pages.selectExpr("*", "string(page) AS file_name"))
+    for _, size, *estimates in sketches.audit_coverage(summaries).collect():
+        assert estimates == pytest.approx([size, size, 1], rel=0.03)
+
+
 @pytest.fixture(scope="module")
 def garbled(spark):
     """Made-up pages with a few frequent errors among far more forms than a sketch can hold."""
