@@ -7,21 +7,26 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from foliomill.errors import InputError
 from foliomill.functions.paths import ISSUE_DEPTH
 from foliomill.jobs.audit import MetricsStore, run_audit
 from foliomill.jobs.books import BookStore, ingest_books
 from foliomill.jobs.metrics import analyse_exports, export_metrics
+from foliomill.jobs.packing import pack_trees
 from foliomill.jobs.resumable_audit import FILES_PER_PORTION, ResumableAudit
+from foliomill.jobs.search import SearchIndex
 from foliomill.operators.books import ingest_problems
+from foliomill.operators.corrections import correct_pages, correction_report
 from foliomill.plans.directory import all_queries
+from foliomill.schemas import CATALOGUE
 from foliomill.session import build_session
-from foliomill.sources.catalogue import read_checked_catalogue
-from foliomill.sources.file_trees import list_volume_files, read_volume_files
+from foliomill.sources.catalogue import read_catalogue, undeclared_fields
+from foliomill.sources.file_trees import list_files, read_volume_files
 from foliomill.sources.metrics import MAX_FILES
 from foliomill.sources.tables import read_table, stream_table
-from foliomill.streaming import deliveries, histogram, issues, volumes
+from foliomill.streaming import catalogue, deliveries, histogram, issues, volumes
 
 # Each streaming job, the table that it reads as a stream, and any fixed table that it needs.
 _STREAM_JOBS = {
@@ -32,6 +37,7 @@ _STREAM_JOBS = {
     "issues": (issues.IssueCompletion, "xml_deliveries"),
     "histogram": (histogram.AccuracyHistogram, "page_metrics"),
     "volumes": (volumes.VolumeIngest, "volume_files", "book_catalogue"),
+    "catalogue": (catalogue.CatalogueSync, "catalogue_updates", "book_catalogue", "volume_files"),
 }
 
 
@@ -91,24 +97,55 @@ def _check_books(args: argparse.Namespace) -> None:
     """List all that loading a catalogue and its text files would lose, double or fail on."""
     spark = build_session()
     files = read_volume_files(spark, args.text_folder)
-    _deliver(ingest_problems(read_checked_catalogue(spark, args.catalogue), files), args)
+    _deliver(ingest_problems(read_catalogue(spark, args.catalogue), files), args)
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Load a catalogue and its text files, and print the numbers of books and volumes."""
     spark = build_session()
-    report = ingest_books(spark, args.catalogue, args.text_folder, args.target, args.strict)
+    schema = StructType.fromDDL(args.fields) if args.fields else CATALOGUE
+    report = ingest_books(spark, args.catalogue, args.text_folder, args.target, args.strict, schema)
     print(json.dumps(report))
+    further = undeclared_fields(BookStore(spark, args.target).books()).orderBy("field")
+    for field, n_records in further.toLocalIterator():
+        print(f"kept the undeclared field {field!r} of {n_records} records", file=sys.stderr)
 
 
 def _update_catalogue(args: argparse.Namespace) -> None:
-    """Merge a Parquet table of catalogue updates into the stored books."""
+    """Merge a Parquet table of catalogue updates into the stored books and volumes."""
     spark = build_session()
     store = BookStore(spark, args.target)
-    store.merge(spark.read.parquet(args.updates), list_volume_files(spark, args.text_folder))
+    listing = list_files(spark, args.text_folder)
+    store.merge(spark.read.parquet(args.updates), listing, args.text_folder)
     print(json.dumps(store.report()))
 
 
+def _correct(args: argparse.Namespace) -> None:
+    """Write a corrected copy of a page table, and print its suspicious share before and after."""
+    spark = build_session()
+    corrected = correct_pages(spark.read.parquet(args.pages), spark.read.parquet(args.lexicon))
+    corrected.write.parquet(args.target)
+    print(json.dumps(correction_report(spark.read.parquet(args.target)).first().asDict()))
+
+
+def _index(args: argparse.Namespace) -> None:
+    """Replace the full-text index by that of a page table."""
+    spark = build_session()
+    SearchIndex(spark, args.index).replace(spark.read.parquet(args.pages))
+
+
+def _search(args: argparse.Namespace) -> None:
+    """Rank the books by their relevance to some words, from the index alone."""
+    found = SearchIndex(build_session(), args.index).search(args.words)
+    _deliver(found.orderBy("score", ascending=False), args)
+
+
+def _pack(args: argparse.Namespace) -> None:
+    """Pack folder trees of small files into one table, and print the number of files."""
+    packed = pack_trees(build_session(), dict(args.tree), args.target)
+    print(json.dumps({"n_files": packed.count()}))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over a folder of tables, until caught up or at an interval."""
     spark = build_session()
@@ -174,17 +211,24 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "catalogue", "text_folder", "target")
     ingest.add_argument("--strict", action="store_true", help="stop at an undecodable volume")
+    ingest.add_argument("--fields", help="the declared fields, such as 'identifier string'")
+
+    pack = command("pack", _pack, "target")
+    pack.add_argument("--tree", nargs=2, action="append", required=True, metavar=("NAME", "URI"))
 
     lookup = command("lookup", _lookup, "target", "identifier")
     lookup.add_argument("--table", choices=("books", "volumes"), default="books")
 
     command("update-catalogue", _update_catalogue, "updates", "text_folder", "target")
     command("export", _export, "metrics", "csv_folder")
+    command("correct", _correct, "pages", "lexicon", "target")
+    command("index", _index, "pages", "index")
     command("queries", _queries)
     for gives_table in (
         command("analyse", _analyse, "csv_path"),
         command("check-books", _check_books, "catalogue", "text_folder"),
         command("query", _query, "name", "data_dir"),
+        command("search", _search, "index", "words"),
         stream,
     ):
         gives_table.add_argument("--save", metavar="FOLDER", help="write to a new Parquet folder")

@@ -10,7 +10,7 @@ class FaultyPageError(InputError):
 
 
 class UnreadableCatalogueError(InputError):
-    """The book catalogue is missing, empty or not well-formed JSON."""
+    """The book catalogue is missing, empty, not well-formed JSON or not a list of records."""
 
 
 class UndecodableVolumeError(InputError):

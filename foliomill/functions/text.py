@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Character classes. White space is Unicode White_Space plus the four information separators.
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _LINE_BREAK = r"\n\x0b\f\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}"
-_WORD = r"[\p{L}\p{M}]+"
+_LETTER = r"\p{L}\p{M}"
 
 
 def strip(text: Column) -> Column:
@@ -40,7 +40,12 @@ def second_field(text: Column, separator: str) -> Column:
 
 def letter_runs(text: Column) -> Column:
     """The maximal runs of letters and marks in ``text``. Lower-cased, these are its words."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(f"[{_LETTER}]+"), 0)
+
+
+def runs_and_gaps(text: Column) -> Column:
+    """All of ``text``, cut into its :func:`letter_runs` and what stands between them."""
+    return F.regexp_extract_all(text, F.lit(f"[{_LETTER}]+|[^{_LETTER}]+"), 0)
 
 
 def comparison_key(text: Column) -> Column:

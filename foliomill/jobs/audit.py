@@ -38,8 +38,8 @@ def run_audit(
     max_files: int = MAX_FILES,
 ) -> AuditResult:
     """Audit the XML files ``depth`` folders below ``data_folder``; see :func:`store_audit`."""
-    files = scan_xml_files(spark, data_folder, depth)
-    return store_audit(files, export_folder, output, strict, max_files)
+    path = _output_path(export_folder, output)
+    return _publish(scan_xml_files(spark, data_folder, depth, _outcomes), path, strict, max_files)
 
 
 def store_audit(
@@ -54,16 +54,27 @@ def store_audit(
     The XML is read once, and before either table is touched. A ``strict`` audit stops there if a
     page is faulty, and so leaves earlier output as it was.
     """
+    path = _output_path(export_folder, output)
+    return _publish(materialize(_outcomes(files)), path, strict, max_files)
+
+
+def _output_path(export_folder: str, output: str) -> str:
     if {"", ".", ".."} & set(output.split("/")):
         raise ValueError(f"the output must name a table inside the export folder, not {output!r}")
-    outcomes = materialize(audit.audit_files(files).select(*audit.OUTCOME_COLUMNS))
+    return f"{export_folder}/{output}"
+
+
+def _outcomes(files: DataFrame) -> DataFrame:
+    return audit.audit_files(files).select(*audit.OUTCOME_COLUMNS)
+
+
+def _publish(outcomes: DataFrame, path: str, strict: bool, max_files: int) -> AuditResult:
     faults = audit.faults_of(outcomes)
     if strict and (fault := faults.orderBy("file_name").first()):
         raise FaultyPageError(
             f"cannot read {fault.figure} on settings line {fault.line_no} "
             f"of {fault.file_name}: {fault.reason}"
         )
-    path = f"{export_folder}/{output}"
     return AuditResult(
         metrics=write_metrics(distinct_metrics(audit.records_of(outcomes)), path, max_files),
         faults=replace_table(faults.distinct(), f"{path}_faults"),

@@ -1,5 +1,9 @@
 """Loading a book catalogue and its text files into tables that are keyed by identifier."""
 
+import json
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,86 +11,112 @@ from pyspark.sql.types import StructType
 from foliomill.errors import UndecodableVolumeError
 from foliomill.functions.volumes import entry_count
 from foliomill.operators import books
+from foliomill.operators.frames import latest_rows, small_frame
+from foliomill.operators.joins import join_lookup
 from foliomill.schemas import CATALOGUE
-from foliomill.sources.catalogue import read_checked_catalogue
-from foliomill.sources.file_trees import list_volume_files
-from foliomill.sources.keyed import KeyedTable, bucket_by_identifier, lookup_by_identifier
-from foliomill.sources.scratch import materialize
-from foliomill.sources.tables import read_parquet, replace_table
+from foliomill.sources import filesystem
+from foliomill.sources.catalogue import read_catalogue
+from foliomill.sources.file_trees import read_listed_files, read_volume_files
+from foliomill.sources.keyed import KeyedTable, Keys, bucket_by_identifier
+from foliomill.sources.scratch import materialize, scratch_scope
 from foliomill.sources.versions import Versions
 
 _BOOKS_PER_BUCKET = 2000
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 16384
+_LAYERS_FILE = "layers.json"
+_STAMP = ["updated_at", "update_id"]
+_UPDATES = "identifier string, updated_at timestamp, update_id bigint, layer int"
+
+
+class _Layer(NamedTuple):
+    """The version whose folder holds a layer, and the number of merges that it stands for."""
+
+    version: int
+    n_merges: int
 
 
 class BookStore:
     """The ``books`` and ``volumes`` tables of a collection.
 
-    Both are replaced together, as one new version. Until a load or a merge has succeeded, readers
-    see the tables as they were.
+    Both change together, in one new version. Until a load or a merge has succeeded, readers see the
+    tables as they were.
+
+    A load writes a base layer. A merge writes a small layer with just the changed books, which
+    hides their rows in earlier layers, so the collection's text is not written again. Layers of
+    equally many merges are folded into one, so their number grows with the logarithm of time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._versions = Versions(spark, root)
 
+    def is_loaded(self) -> bool:
+        """Whether a load has ever succeeded."""
+        return self._versions.newest() >= 0
+
     def load(
         self,
         catalogue: DataFrame,
-        volumes: DataFrame,
+        files: DataFrame | str,
         strict: bool = False,
         file_format: str = "parquet",
     ) -> None:
-        """Replace both tables by ``catalogue`` and the ``volumes`` that were matched to it.
+        """Replace both tables by ``catalogue`` and its volumes in ``files``, a table or a folder.
 
-        A volume that cannot be decoded stops a ``strict`` load. Otherwise it is stored without
-        pages and listed in :meth:`undecodable_files`.
+        A volume that cannot be decoded stops a ``strict`` load before anything is written to the
+        store. Otherwise it is stored without pages and listed in :meth:`undecodable_files`.
         """
-        buckets = _bucket_count(catalogue)
-        with self._versions.publishing() as folder:
-            stored = bucket_by_identifier(volumes, f"{folder}/volumes", buckets, file_format).rows()
-            undecodable = replace_table(
-                stored.where(F.isnull("text_lines.page")).select("file_name").distinct(),
-                f"{folder}/undecodable_files",
-            )
-            if strict and (first := undecodable.orderBy("file_name").first()):
+        with scratch_scope():
+            matcher = books.VolumeMatcher(catalogue)
+            if isinstance(files, str):
+                decoded = read_volume_files(self._spark, files, matcher.decode, keep_empty=False)
+            else:
+                decoded = materialize(matcher.decode(files))
+            if strict and (first := _undecodable(decoded).orderBy("file_name").first()):
                 raise UndecodableVolumeError(f"not a JSON list of pages: {first.file_name}")
-            counts = stored.groupBy("identifier").agg(
-                F.count_distinct("file_name").alias("number_of_volumes")
-            )
-            records = books.attach_volume_counts(catalogue, counts)
-            bucket_by_identifier(records, f"{folder}/books", buckets, file_format)
-
-    def load_records(self, catalogue: DataFrame, files: DataFrame) -> None:
-        """Replace just the books table, counting volumes among ``files`` without storing them."""
-        records = books.with_volume_counts(catalogue, files)
-        with self._versions.publishing() as folder:
-            bucket_by_identifier(records, f"{folder}/books", _bucket_count(catalogue))
-
-    def merge(self, updates: DataFrame, files: DataFrame) -> None:
-        """Apply catalogue updates to the books table. Repeating it is harmless.
-
-        Changed books have their volumes counted among ``files``, which may be a mere listing. The
-        volumes table stays as it is until the next load.
-        """
-        stored = self._table("books")
-        changes = books.with_volume_counts(materialize(books.latest_updates(updates)), files)
-        with self._versions.publishing() as folder:
-            merged = books.apply_updates(stored.rows(), changes)
-            bucket_by_identifier(merged, f"{folder}/books", stored.buckets, stored.file_format)
+            tables = {"books": matcher.counted(decoded), "volumes": matcher.volumes(decoded)}
+            self._publish(tables, [], 0, matcher.n_records, file_format)
 
-    def books(self) -> DataFrame:
-        """Every catalogue record, with its ``number_of_volumes``."""
-        return self._table("books").rows()
+    def merge(self, updates: DataFrame, files: DataFrame, text_folder: str | None = None) -> None:
+        """Insert, replace and delete whole books, with their volumes among ``files``.
 
-    def volumes(self) -> DataFrame:
+        With a ``text_folder``, ``files`` is just its listing, and only the changed books' files are
+        opened. Each book's latest update is remembered, a deletion too, and older ones are ignored.
+        So updates may be merged in any batches and any order, and more than once.
+        """
+        with scratch_scope():
+            kept = self._layers()
+            changes = materialize(self._news_among(books.latest_updates(updates), kept))
+            if changes.isEmpty():
+                return
+            new = _changed_rows(changes, files, text_folder)
+            folded, n_merges = [], 1
+            while 0 < kept[-1].n_merges <= n_merges:
+                n_merges += kept[-1].n_merges
+                folded.append(kept.pop())
+            if folded:
+                changed = changes.select("identifier")
+                for name, rows in new.items():
+                    older = join_lookup(self._rows(name, folded), changed, ["identifier"], "anti")
+                    new[name] = older.unionByName(rows, allowMissingColumns=True)
+            file_format = self._table("books", kept[0]).file_format
+            self._publish(new, kept, n_merges, new["updates"].count(), file_format)
+
+    def books(self, identifiers: Keys | None = None) -> DataFrame:
+        """The catalogue records with their ``number_of_volumes``: all, or those of some books."""
+        return self._rows("books", self._layers(), identifiers)
+
+    def volumes(self, identifiers: Keys | None = None) -> DataFrame:
         """``(identifier, number, text_lines, file_name)`` per record and matching file."""
-        return self._table("volumes").rows()
+        return self._rows("volumes", self._layers(), identifiers)
+
+    def updates(self) -> DataFrame:
+        """``(identifier, updated_at, update_id)``: each book's latest update since the load."""
+        return self._latest_updates(self._layers()).drop("layer")
 
     def undecodable_files(self) -> DataFrame:
-        """The names of the matched files that the last load could not decode."""
-        path = self._versions.current("undecodable_files")
-        return read_parquet(self._spark, "file_name string", path)
+        """The names of the matched files that could not be decoded."""
+        return _undecodable(self.volumes())
 
     def report(self) -> dict[str, int]:
         """The numbers of books and of volumes."""
@@ -94,42 +124,93 @@ class BookStore:
 
     def fetch(self, table: str, *identifiers: str) -> DataFrame:
         """The rows of a few books in ``books`` or ``volumes``, read from their buckets alone."""
-        return lookup_by_identifier(self._spark, self._versions.current(table), identifiers)
+        return self._rows(table, self._layers(), identifiers)
+
+    def holdings(self, identifiers: Keys | None = None) -> DataFrame:
+        """Per stored book, what its records claim and what the volumes table holds of it."""
+        records = self.books(identifiers).select(
+            "identifier",
+            F.lit(1).alias("n_records"),
+            F.col("number_of_volumes").alias("claimed_volumes"),
+            F.get("title", 0).alias("title"),
+        )
+        pages = entry_count(F.col("text_lines.page")).alias("n_pages")
+        volumes = self.volumes(identifiers).select("identifier", F.lit(1).alias("n_volumes"), pages)
+        counts = ["n_records", "n_volumes", "claimed_volumes", "n_pages"]
+        return (
+            records.unionByName(volumes, allowMissingColumns=True)
+            .groupBy("identifier")
+            .agg(*[F.sum(name).alias(name) for name in counts], F.min("title").alias("first_title"))
+            .fillna(0, counts)
+        )
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per requested ``identifier``: how often it was asked for, and what is held of it."""
-        wanted = (
+        wanted = materialize(
             requests.where(F.isnotnull("identifier"))
             .groupBy("identifier")
             .agg(F.count("*").alias("n_requests"))
         )
-        records = (
-            self._table("books")
-            .buckets_holding(requests)
-            .groupBy("identifier")
-            .agg(F.count("*").alias("n_records"), F.min(F.get("title", 0)).alias("first_title"))
-        )
-        pages = F.sum(entry_count(F.col("text_lines.page")))
-        volumes = (
-            self._table("volumes")
-            .buckets_holding(requests)
-            .groupBy("identifier")
-            .agg(F.count("*").alias("n_volumes"), pages.alias("n_pages"))
-        )
-        counts = ["n_records", "n_volumes", "n_pages"]
-        return (
-            wanted.join(records, "identifier", "left")
-            .join(volumes, "identifier", "left")
-            .fillna(0, counts)
-            .select("identifier", "n_requests", *counts, "first_title")
-        )
+        held = wanted.join(self.holdings(wanted).drop("claimed_volumes"), "identifier", "left")
+        return held.fillna(0)
 
     def superseded_folders(self) -> list[str]:
         """What earlier loads and merges have left, for deletion once no reader needs it."""
-        return self._versions.superseded()
+        return self._versions.superseded(keep=[layer.version for layer in self._layers()])
 
-    def _table(self, name: str) -> KeyedTable:
-        return KeyedTable(self._spark, self._versions.current(name))
+    def _layers(self) -> list[_Layer]:
+        listed = filesystem.read_text(self._spark, self._versions.current(_LAYERS_FILE))
+        return [_Layer(*layer) for layer in json.loads(listed)]
+
+    def _table(self, name: str, layer: _Layer) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._versions.folder(layer.version)}/{name}")
+
+    def _stacked(self, name: str, layers: list[_Layer], keys: Keys | None) -> DataFrame:
+        parts = (
+            self._table(name, layer).rows(keys).withColumn("layer", F.lit(layer.version))
+            for layer in layers
+        )
+        return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+    def _latest_updates(self, layers: list[_Layer], keys: Keys | None = None) -> DataFrame:
+        if merged := [layer for layer in layers if layer.n_merges]:
+            return latest_rows(self._stacked("updates", merged, keys), ["identifier"], ["layer"])
+        return small_frame(self._spark, [], _UPDATES)
+
+    def _rows(self, name: str, layers: list[_Layer], keys: Keys | None = None) -> DataFrame:
+        """The rows of a table in ``layers`` that no later one of them hides."""
+        rows = self._stacked(name, layers, keys)
+        if len(layers) > 1:
+            last = self._latest_updates(layers, keys).selectExpr("identifier", "layer AS last_layer")
+            rows = join_lookup(rows, last, ["identifier"], "left")
+            rows = rows.where("last_layer IS NULL OR last_layer = layer")
+        return rows.drop("layer", "last_layer")
+
+    def _news_among(self, latest: DataFrame, layers: list[_Layer]) -> DataFrame:
+        """The updates that are newer than the one which their book has had."""
+        latest = materialize(latest)
+        applied = self._latest_updates(layers, latest).select(
+            "identifier", F.struct(*_STAMP).alias("applied")
+        )
+        is_news = F.isnull("applied") | (F.struct(*_STAMP) > F.col("applied"))
+        return latest.join(applied, "identifier", "left").where(is_news).drop("applied")
+
+    def _publish(
+        self,
+        tables: dict[str, DataFrame],
+        below: list[_Layer],
+        n_merges: int,
+        n_books: int,
+        file_format: str,
+    ) -> None:
+        buckets = min(max(n_books // _BOOKS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+        version = self._versions.begin()
+        folder = self._versions.folder(version)
+        for name, rows in tables.items():
+            bucket_by_identifier(rows, f"{folder}/{name}", buckets, file_format)
+        layers = json.dumps([*below, _Layer(version, n_merges)])
+        filesystem.write_text(self._spark, f"{folder}/{_LAYERS_FILE}", layers)
+        self._versions.commit(version)
 
 
 def ingest_books(
@@ -142,15 +223,30 @@ def ingest_books(
 ) -> dict[str, int]:
     """Load a JSON catalogue and a folder of volume files into the :class:`BookStore` ``target``.
 
-    The whole catalogue is read before anything is written. Returns the numbers of books and
-    volumes.
+    The whole catalogue is read before anything is written. Fields that ``schema`` does not declare
+    are kept in the column ``undeclared``. Returns the numbers of books and volumes.
     """
-    catalogue = read_checked_catalogue(spark, catalogue_path, schema)
-    volumes = books.match_volumes(catalogue, list_volume_files(spark, text_folder), text_folder)
     store = BookStore(spark, target)
-    store.load(catalogue, volumes, strict)
+    with scratch_scope():
+        store.load(read_catalogue(spark, catalogue_path, schema), text_folder, strict)
     return store.report()
 
 
-def _bucket_count(catalogue: DataFrame) -> int:
-    return min(max(catalogue.count() // _BOOKS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+def _undecodable(volumes: DataFrame) -> DataFrame:
+    return volumes.where(F.isnull("text_lines.page")).select("file_name").distinct()
+
+
+def _changed_rows(
+    changes: DataFrame, files: DataFrame, text_folder: str | None
+) -> dict[str, DataFrame]:
+    """What each table of a layer holds for the stored ``changes``."""
+    matcher = books.VolumeMatcher(changes.where("NOT is_deleted").drop("is_deleted", *_STAMP))
+    if text_folder is None:
+        decoded = materialize(matcher.decode(files))
+    else:
+        decoded = read_listed_files(matcher.match_names(files), text_folder, matcher.decode)
+    return {
+        "books": matcher.counted(decoded),
+        "volumes": matcher.volumes(decoded),
+        "updates": changes.select("identifier", *_STAMP),
+    }

@@ -1,7 +1,5 @@
 """An audit that works through an archive in portions and can be restarted at any point."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +7,11 @@ from foliomill.functions.numbers import total
 from foliomill.functions.paths import title_folder
 from foliomill.operators import audit
 from foliomill.schemas import FAULTS, LONG, METRICS, TEXT, record
-from foliomill.sources.file_trees import list_xml_files, read_files
-from foliomill.sources.scratch import materialize
+from foliomill.sources.file_trees import list_xml_files, listed_portions, open_portion
 from foliomill.sources.tables import read_parquet, replace_table
 from foliomill.sources.versions import Versions
 
-FILES_PER_PORTION = 2_000_000
+FILES_PER_PORTION = 200_000
 
 _COUNTS = (*audit.REPORT_COLUMNS, "total_words")
 _SCHEMAS = {
@@ -46,16 +43,14 @@ class ResumableAudit:
     def pending_portions(self, files_per_portion: int = FILES_PER_PORTION) -> list[DataFrame]:
         """Listings of the remaining files, of even size however large one newspaper is."""
         listing = list_xml_files(self._spark, self._data_folder)
-        pending = materialize(listing.join(self._finished("outcomes"), "file_name", "anti"))
-        n_portions = math.ceil(pending.count() / files_per_portion)
-        portion_of_file = F.pmod(F.xxhash64("file_name"), F.lit(n_portions))
-        return [pending.where(portion_of_file == number) for number in range(n_portions)]
+        pending = listing.join(self._finished("outcomes"), "file_name", "anti")
+        return listed_portions(pending, files_per_portion)
 
     def write_portion(self, listing: DataFrame) -> int:
         """Audit and store the listed files. They do not count until the portion is recorded."""
         number = self._portions.begin()
         folder = self._portions.folder(number)
-        audited = audit.audit_files(read_files(listing, self._data_folder))
+        audited = audit.audit_files(open_portion(listing, self._data_folder))
         outcomes = replace_table(audited.select(*audit.OUTCOME_COLUMNS), f"{folder}/outcomes")
         words = total(F.when(audit.is_record(), F.col("word_count")))
         counts = outcomes.groupBy(title_folder(F.col("file_name")).alias("title_code")).agg(

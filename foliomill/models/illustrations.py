@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.text import strip
 from foliomill.models.splits import split_of
+from foliomill.operators.books import with_pages, with_volume_number
 from foliomill.operators.joins import join_lookup
-from foliomill.operators.pages import dated_volumes, illustrations
+from foliomill.operators.pages import illustrations, of_books
 from foliomill.sources.scratch import materialize
 
 # Traits of a page, the most telling first. Each takes only a few dozen values at most.
@@ -22,7 +23,8 @@ def score_illustrated_pages(catalogue: DataFrame, files: DataFrame) -> DataFrame
     among the ``train`` pages with the same traits, drawn towards that of pages with just the first
     traits where there are few. It is made of counts only, so it is the same on every run.
     """
-    pages = materialize(_labelled(_page_traits(dated_volumes(catalogue, files)), catalogue))
+    traits = _page_traits(with_pages(with_volume_number(files)))
+    pages = materialize(_labelled(materialize(of_books(traits, catalogue)), catalogue))
     in_training = F.col("split") == "train"
     cells = pages.groupBy(*_TRAITS).agg(
         F.count_if(in_training).alias("seen"),
@@ -57,7 +59,7 @@ def _page_traits(volumes: DataFrame) -> DataFrame:
         "lengths", F.transform("text_lines.text", lambda text: F.length(strip(text)))
     ).withColumn("log_longest", F.log2(F.array_max(lengths) + 1))
     pages = F.inline(F.transform("text_lines.page", traits))
-    return measured.select("identifier", "file_name", "number", pages)
+    return measured.select("file_name", "number", pages)
 
 
 def _labelled(pages: DataFrame, catalogue: DataFrame) -> DataFrame:

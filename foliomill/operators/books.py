@@ -4,8 +4,6 @@ A non-empty file belongs to a book when its folder is the first four characters
 identifier and its base name starts with the identifier. ``files`` are ``(file_name, content)``.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,10 @@ from foliomill.functions.numbers import total
 from foliomill.functions.paths import base_name, folder_of
 from foliomill.functions.volumes import decode_pages, full_text, volume_number
 from foliomill.operators.frames import latest_rows, pin
-from foliomill.operators.joins import join_lookup, salted_join
-from foliomill.operators.sizes import fits_broadcast
+from foliomill.operators.joins import join_lookup, probably_among, salted_join
+from foliomill.operators.sizes import total_bytes
 from foliomill.schemas import VOLUMES
-from foliomill.session import parallelism
-from foliomill.sources.file_trees import read_files
+from foliomill.session import broadcast_limit, parallelism
 from foliomill.sources.scratch import materialize
 
 _FOLDER_LENGTH = 4
@@ -28,44 +25,84 @@ _COPIES_PER_LOT = 100
 class FileMatcher:
     """Joins files to ``books``, a table with one row per identifier and any further columns.
 
-    Testing each name against each identifier of its folder would be quadratic. Instead the prefixes
-    of a name are joined to the identifiers, which makes the test an equality.
+    Testing each name against each identifier of its folder would be quadratic. Instead a name's
+    prefixes of the lengths that identifiers have are joined to them, which makes the test an
+    equality. ``facts`` are further aggregates to take of the books as they are measured.
     """
 
-    def __init__(self, books: DataFrame):
-        self._books = books
-        self._fits_broadcast = fits_broadcast(books)
+    def __init__(self, books: DataFrame, **facts: Column):
+        self._books = materialize(books)
+        self._facts = self._books.agg(
+            total_bytes(self._books).alias("n_bytes"),
+            F.collect_set(F.length("identifier")).alias("lengths"),
+            *[fact.alias(name) for name, fact in facts.items()],
+        ).first()
+        self._fits_broadcast = self._facts.n_bytes <= broadcast_limit(books.sparkSession)
 
     def match_names(self, files: DataFrame, any_folder: bool = False) -> DataFrame:
         """A row per book and narrow row of ``files`` whose ``file_name`` belongs to it."""
-        path = F.col("file_name")
+        path, lengths = F.col("file_name"), F.lit(sorted(self._facts.lengths)).cast("array<int>")
         prefixes = (
-            files.withColumns({"_name": base_name(path), "_folder": folder_of(path)})
-            .selectExpr("*", "explode(sequence(0, length(_name))) AS _length")
-            .selectExpr("*", "left(_name, _length) AS identifier")
+            files.withColumn("_length", F.explode(lengths))
+            .withColumn("identifier", F.left(base_name(path), "_length"))
+            .where(F.length("identifier") == F.col("_length"))
+            .drop("_length")
         )
         if not any_folder:
-            prefixes = prefixes.where(F.col("_folder") == _folder_of_book())
+            prefixes = prefixes.where(_in_own_folder())
         if self._fits_broadcast:
-            matches = prefixes.join(F.broadcast(self._books), "identifier")
-        else:
-            plausible = prefixes.where(F.col("_length").isin(self._identifier_lengths))
-            matches = salted_join(materialize(plausible), self._books, ["identifier"])
-        return matches.drop("_name", "_folder", "_length")
-
-    @cached_property
-    def _identifier_lengths(self) -> list[int]:
-        return self._books.agg(F.collect_set(F.length("identifier"))).first()[0]
+            return prefixes.join(F.broadcast(self._books), "identifier")
+        return salted_join(materialize(prefixes), self._books, ["identifier"])
 
     def match(self, files: DataFrame) -> DataFrame:
         """A row per book and matching file, with the columns of both.
 
         The text is not shuffled if the books can be broadcast. Otherwise the names are matched
-        alone, and the text is shuffled once, evenly, by file name.
+        alone, and the text of the matched files is shuffled once, evenly, by file name. A job that
+        can first reduce each file on its own should do so, and then use :meth:`match_names`.
         """
         if self._fits_broadcast:
             return self.match_names(non_empty(files))
-        return non_empty(files).join(self.match_names(files.select("file_name")), "file_name")
+        return with_content(materialize(self.match_names(files.select("file_name"))), files)
+
+
+class VolumeMatcher(FileMatcher):
+    """Gives each record of ``catalogue`` its volumes. A repeated record repeats them."""
+
+    def __init__(self, catalogue: DataFrame):
+        counts = {"n_records": total("n_records"), "most_repeats": F.max("n_records")}
+        super().__init__(record_counts(catalogue), **counts)
+        self._catalogue = catalogue
+        self.n_records: int = self._facts.n_records
+
+    def decode(self, files: DataFrame) -> DataFrame:
+        """A row with ``number`` and ``text_lines`` for each book, not record, and matching file."""
+        matched = self.match(files.select("file_name", "content"))
+        return with_pages(with_volume_number(matched))
+
+    def volumes(self, decoded: DataFrame) -> DataFrame:
+        """``(identifier, number, text_lines, file_name)`` per record and ``decoded`` file."""
+        lots = decoded.selectExpr("*", f"explode(sequence(1, n_records, {_COPIES_PER_LOT})) AS lot")
+        # A record that is repeated very often has its copies made in lots, by many tasks.
+        if (self._facts.most_repeats or 0) > _COPIES_PER_LOT:
+            lots = lots.repartition(parallelism(decoded.sparkSession), "file_name", "lot")
+        copies = F.expr(f"explode(sequence(lot, least(lot + {_COPIES_PER_LOT - 1}, n_records)))")
+        return lots.withColumn("copy", copies).select(*VOLUMES.names)
+
+    def counted(self, matches: DataFrame) -> DataFrame:
+        """The catalogue with ``number_of_volumes``, from a row per book and matching file."""
+        counts = matches.groupBy("identifier").agg(F.count("*").alias("number_of_volumes"))
+        # There are no more counts than books, and they are no wider.
+        if self._fits_broadcast:
+            records = self._catalogue.join(F.broadcast(counts), "identifier", "left")
+        else:
+            records = salted_join(self._catalogue, counts, ["identifier"], "left")
+        return records.fillna(0, ["number_of_volumes"])
+
+
+def with_content(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """Join the stored rows ``wanted`` to their non-empty files. Other files are not shuffled."""
+    return probably_among(non_empty(files), wanted, "file_name").join(wanted, "file_name")
 
 
 def _folder_of_book() -> Column:
@@ -107,45 +144,19 @@ def with_full_text(volumes: DataFrame) -> DataFrame:
     return volumes.withColumn("text_full", full_text(F.col("text_lines")))
 
 
-def match_volumes(
-    catalogue: DataFrame, files: DataFrame, text_folder: str | None = None
-) -> DataFrame:
+def match_volumes(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """``(identifier, number, text_lines, file_name)`` per record and matching file.
 
-    A repeated record repeats its volumes, but each is decoded once. With a ``text_folder``,
-    ``files`` is just its listing, and only the files that match are opened.
+    A repeated record repeats its volumes, but each is decoded once.
     """
-    books = record_counts(catalogue)
-    if text_folder is None:
-        matched = FileMatcher(books).match(files)
-    else:
-        matched = read_files(FileMatcher(books).match_names(non_empty(files)), text_folder)
-    volumes = with_pages(with_volume_number(matched)).selectExpr(
-        "*", f"explode(sequence(1, n_records, {_COPIES_PER_LOT})) AS first"
-    )
-    # A record that is repeated very often has its copies made in lots, by many tasks.
-    if not books.where(F.col("n_records") > _COPIES_PER_LOT).isEmpty():
-        volumes = volumes.repartition(parallelism(files.sparkSession), "file_name", "first")
-    copies = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_LOT - 1}, n_records)))")
-    return volumes.withColumn("copy", copies).select(*VOLUMES.names)
-
-
-def volume_counts(catalogue: DataFrame, files: DataFrame) -> DataFrame:
-    """``(identifier, number_of_volumes)`` for the books that have a matching file."""
-    names = non_empty(files).select("file_name")
-    matches = FileMatcher(identifiers(catalogue)).match_names(names)
-    return matches.groupBy("identifier").agg(F.count("*").alias("number_of_volumes"))
-
-
-def attach_volume_counts(records: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give each record its book's ``number_of_volumes`` from ``counts``, or else 0."""
-    joined = join_lookup(records, materialize(counts), ["identifier"], "left")
-    return joined.fillna(0, ["number_of_volumes"])
+    matcher = VolumeMatcher(catalogue)
+    return matcher.volumes(matcher.decode(files))
 
 
 def with_volume_counts(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``number_of_volumes``: how many files match the record, whatever they hold."""
-    return attach_volume_counts(catalogue, volume_counts(catalogue, files))
+    matcher = VolumeMatcher(catalogue)
+    return matcher.counted(matcher.match_names(non_empty(files).select("file_name")))
 
 
 def ingest_report(books: DataFrame) -> DataFrame:
@@ -155,7 +166,7 @@ def ingest_report(books: DataFrame) -> DataFrame:
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The one update that counts for each book: by time of change, then by order of arrival."""
-    return latest_rows(updates, ["identifier"], ["updated_at", "update_id"]).drop("updated_at")
+    return latest_rows(updates, ["identifier"], ["updated_at", "update_id"])
 
 
 def apply_updates(records: DataFrame, changes: DataFrame) -> DataFrame:

@@ -36,13 +36,21 @@ STANDARD_LABELS = (
 )
 
 
-def missing_settings_by_software(files: DataFrame) -> DataFrame:
-    """Per OCR software and version, how many pages lack figures in their first step."""
+def software_of_step() -> dict[str, Column]:
+    """``software_name`` and ``software_version`` of a page's first ``step``; ``''`` if missing."""
 
     def step_field(element: str) -> Column:
         text = markup.text_of(markup.first_element(F.col("step"), element))
         return F.coalesce(strip(text), F.lit(""))
 
+    return {
+        "software_name": step_field("softwareName"),
+        "software_version": step_field("softwareVersion"),
+    }
+
+
+def missing_settings_by_software(files: DataFrame) -> DataFrame:
+    """Per OCR software and version, how many pages lack figures in their first step."""
     lacks_settings = F.col("kind") == "alto_no_settings"
     any_step_has_them = F.exists(
         markup.filled_elements(F.col("content"), STEP),
@@ -51,10 +59,7 @@ def missing_settings_by_software(files: DataFrame) -> DataFrame:
     return (
         read_headers(files)
         .where(F.col("kind").isin(*ALTO_KINDS))
-        .groupBy(
-            step_field("softwareName").alias("software_name"),
-            step_field("softwareVersion").alias("software_version"),
-        )
+        .groupBy(*[field.alias(name) for name, field in software_of_step().items()])
         .agg(
             F.count("*").alias("alto_files"),
             F.count_if(lacks_settings).alias("without_settings"),

@@ -10,6 +10,7 @@ from foliomill.session import parallelism
 from foliomill.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
+_FILTER_BITS = 2**26
 
 
 def join_groups(
@@ -80,6 +81,20 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and few others, without shuffling any of them.
+
+    The wanted keys are hashed into a bitmap of fixed size, which is broadcast. This thins out wide
+    rows ahead of an exact join.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_BITS))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(materialize(bitmap)), is_set, "semi")
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's ``summary``. Without ``by``, that is one row."""
     if by:

@@ -49,8 +49,11 @@ def word_confidence(files: DataFrame) -> DataFrame:
     )
 
 
-def page_text(files: DataFrame) -> DataFrame:
-    """Per ALTO page, its text with one line per ``TextLine``, beside the predicted accuracy."""
+def page_text(files: DataFrame, **further: Column) -> DataFrame:
+    """Per ALTO page, its text with one line per ``TextLine``, beside the predicted accuracy.
+
+    ``further`` names more columns to take from the audited page.
+    """
 
     def words_of(line: Column) -> Column:
         words = markup.attribute_values(line, "String", "CONTENT")
@@ -62,4 +65,5 @@ def page_text(files: DataFrame) -> DataFrame:
         markup.decode_entities(F.array_join("text_lines", "\n")).alias("text"),
         F.size("text_lines").cast("bigint").alias("n_lines"),
         F.when(is_record(), F.col(ACCURACY)).alias(ACCURACY),
+        *[column.alias(name) for name, column in further.items()],
     )

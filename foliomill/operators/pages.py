@@ -5,40 +5,44 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.numbers import parse_key, parse_year
 from foliomill.functions.text import is_blank
-from foliomill.operators.books import FileMatcher, with_pages, with_volume_number
+from foliomill.operators.books import (
+    FileMatcher,
+    identifiers,
+    with_content,
+    with_pages,
+    with_volume_number,
+)
 from foliomill.operators.frames import earliest_rows
-from foliomill.operators.joins import join_lookup
 from foliomill.sources.scratch import materialize
 
 
-def dated_volumes(catalogue: DataFrame, files: DataFrame) -> DataFrame:
-    """A row per book and matching file that has pages, with the book's earliest ``year``."""
-    books = catalogue.groupBy("identifier").agg(F.min(parse_year(F.col("date"))).alias("year"))
-    return (
-        with_pages(with_volume_number(FileMatcher(books).match(files)))
-        .where(F.size("text_lines") > 0)
-        .select("identifier", "file_name", "number", "year", "text_lines")
-    )
-
-
 def book_pages(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """One dated row per page. ``position`` counts a file's entries from 1; ``page`` is as given."""
-    return (
-        dated_volumes(catalogue, files)
-        .select("*", F.posexplode("text_lines").alias("index", "entry"))
-        .selectExpr(
-            "identifier",
-            "file_name",
-            "index + 1 AS position",
-            "number",
-            "entry.page",
-            "entry.text",
-            "year",
-        )
-    )
+    pages = file_pages(with_volume_number(_dated_books(catalogue).match(files)))
+    return pages.select("identifier", "file_name", "position", "number", "page", "text", "year")
 
 
-def page_audit(volumes: DataFrame) -> DataFrame:
+def file_pages(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by a row ``(position, page, text)`` for each page."""
+    entries = with_pages(files).select("*", F.posexplode("text_lines").alias("index", "entry"))
+    return entries.selectExpr(*files.drop("content").columns, "index + 1 AS position", "entry.*")
+
+
+def of_books(results: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Give ``results`` per file the ``identifier`` and earliest ``year`` of each book it is of.
+
+    Reducing the files first and matching them afterwards keeps their text out of every shuffle.
+    """
+    matched = _dated_books(catalogue).match_names(results)
+    return matched.select("identifier", *results.columns, "year")
+
+
+def _dated_books(catalogue: DataFrame) -> FileMatcher:
+    earliest = F.min(parse_year(F.col("date"))).alias("year")
+    return FileMatcher(catalogue.groupBy("identifier").agg(earliest))
+
+
+def page_audit(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """Per volume, how many pages are blank, skipped, repeated or out of order."""
     numbers, blanks = F.col("numbers"), F.col("blanks")
     n_pages, distinct = F.size(numbers), F.array_distinct(numbers)
@@ -53,11 +57,13 @@ def page_audit(volumes: DataFrame) -> DataFrame:
         "n_repeated": n_pages - F.size(distinct),
         "n_backward": F.size(F.filter(is_backward, lambda backward: backward)),
     }
-    return volumes.withColumns(
-        {"numbers": F.col("text_lines.page"), "blanks": F.array_join(marks, "")}
-    ).select(
-        "identifier", "file_name", *[n.cast("bigint").alias(name) for name, n in counts.items()]
+    audited = (
+        with_pages(files)
+        .where(F.size("text_lines") > 0)
+        .withColumns({"numbers": F.col("text_lines.page"), "blanks": F.array_join(marks, "")})
+        .select("file_name", *[n.cast("bigint").alias(name) for name, n in counts.items()])
     )
+    return of_books(audited, catalogue).drop("year")
 
 
 def illustrations(catalogue: DataFrame) -> DataFrame:
@@ -79,11 +85,14 @@ def illustrations(catalogue: DataFrame) -> DataFrame:
 def illustration_texts(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """Each catalogued illustration with the ``text`` of its page, null if that page is missing.
 
-    Of several pages with one number, the first in the first file counts.
+    Of several pages with one number, the first in the first file counts. Names are matched first,
+    so only the volumes that have illustrations are decoded.
     """
     place = ["identifier", "number", "page"]
     images = materialize(illustrations(catalogue))
-    pages = book_pages(catalogue.where(F.size("imgs") > 0), files).drop("year")
-    illustrated = join_lookup(pages, images.select(*place).distinct(), place, "semi")
+    plates = images.groupBy("identifier", "number").agg(F.collect_set("page").alias("plates"))
+    names = FileMatcher(identifiers(images)).match_names(files.select("file_name"))
+    wanted = materialize(with_volume_number(names).join(plates, ["identifier", "number"]))
+    illustrated = file_pages(with_content(wanted, files)).where("array_contains(plates, page)")
     texts = earliest_rows(illustrated, place, ["file_name", "position"])
     return images.join(texts, place, "left").select(*place, "image_id", "text")

@@ -70,3 +70,21 @@ def with_row_index(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranges.join(one_row_per_partition, "_range").select(
         index.alias("row_index"), *rows.columns
     )
+
+
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``previous``, the ``value`` of the key's row before in ``order``; null for its first.
+
+    ``order`` must be unique for a key. A key with many rows spans several ranges, each of which
+    takes over the last value of the one before. ``rows`` are read twice.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    )
+    lasts = ranges.groupBy(key, "_range").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    taken_over = F.lag("_last").over(Window.partitionBy(key).orderBy("_range"))
+    in_range = Window.partitionBy(key, "_range").orderBy(*order)
+    is_first = F.row_number().over(in_range) == 1
+    previous = F.when(is_first, F.col("_last")).otherwise(F.lag(value).over(in_range))
+    joined = ranges.join(lasts.withColumn("_last", taken_over), [key, "_range"])
+    return joined.select(*rows.columns, previous.alias("previous"))

@@ -22,11 +22,16 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured uncompressed, are within the broadcast limit."""
+    return rows.agg(total_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about what ``rows`` take in memory."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             size += F.coalesce(_bytes_of(field), F.lit(0))
-    return rows.agg(total(size)).first()[0] <= broadcast_limit(rows.sparkSession)
+    return total(size)
 
 
 def _bytes_of(field: StructField) -> Column:

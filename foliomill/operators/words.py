@@ -11,6 +11,7 @@ from foliomill.functions.numbers import decade_of, percentage
 from foliomill.functions.text import letter_runs
 from foliomill.operators.frames import pin
 from foliomill.operators.joins import join_lookup
+from foliomill.operators.pages import file_pages, of_books
 from foliomill.sources.scratch import materialize
 
 
@@ -38,20 +39,21 @@ def known_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     return join_lookup(words, accepted_words(lexicon), ["word"], "semi")
 
 
-def volume_ocr_quality(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
+def volume_ocr_quality(catalogue: DataFrame, files: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per volume, the share of words that no word list knows. Books carry no OCR figures."""
-    volume = ["identifier", "file_name", "year"]
     words = F.count("word")
     suspicious = F.count_if(F.isnotnull("word") & ~F.col("known"))
-    return (
-        with_known(page_words(pages, *volume, outer=True), lexicon)
-        .groupBy(*volume)
+    counts = (
+        with_known(page_words(file_pages(files), "file_name", outer=True), lexicon)
+        .groupBy("file_name")
         .agg(
             words.alias("word_count"),
             suspicious.alias("suspicious_word_count"),
             percentage(suspicious, words).alias("suspicious_pct"),
         )
     )
+    volumes = of_books(counts, catalogue)
+    return volumes.select("identifier", "file_name", "year", *counts.columns[1:])
 
 
 def word_trends(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def word_trends(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def keyword_in_context(pages: DataFrame, keyword: str, context: int = 5) -> DataFrame:
+def keyword_in_context(
+    catalogue: DataFrame, files: DataFrame, keyword: str, context: int = 5
+) -> DataFrame:
     """Each occurrence of ``keyword``, with up to ``context`` words of its page on either side."""
 
     def folded(text: Column) -> Column:
@@ -87,13 +91,15 @@ def keyword_in_context(pages: DataFrame, keyword: str, context: int = 5) -> Data
 
     wanted = F.lower(F.lit(keyword))
     places = F.transform("words", lambda word, index: F.when(word == wanted, index + 1))
-    page_key = ["identifier", "file_name", "position"]
-    return (
-        pages.where(folded(F.col("text")).contains(folded(wanted)))
+    each_hit = F.inline(F.transform(F.array_compact(places), hit))
+    hits = (
+        file_pages(files)
+        .where(folded(F.col("text")).contains(folded(wanted)))
         .withColumn("words", F.transform(letter_runs(F.col("text")), lambda run: F.lower(run)))
-        .select(*page_key, "page", "year", F.inline(F.transform(F.array_compact(places), hit)))
-        .select(*page_key, "word_no", "page", "year", "left_context", "right_context")
+        .select("file_name", "position", "page", each_hit)
     )
+    place = ["identifier", "file_name", "position", "word_no"]
+    return of_books(hits, catalogue).select(*place, "page", "year", "left_context", "right_context")
 
 
 def misreading_candidates(pages: DataFrame, lexicon: DataFrame) -> DataFrame:

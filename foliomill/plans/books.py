@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliomill.functions.paths import base_name, folder_of
 from foliomill.functions.volumes import entry_count, image_ids, listed_values
 from foliomill.jobs.books import BookStore, ingest_books
+from foliomill.jobs.search import SearchIndex
 from foliomill.models import dating, illustrations, topics
-from foliomill.operators import authors, books, catalogue, pages, sketches, words
+from foliomill.operators import authors, books, catalogue, corrections, pages, sketches, words
+from foliomill.operators.joins import join_lookup
+from foliomill.operators.leaves import json_leaves
+from foliomill.schemas import CATALOGUE, TEXT, record
+from foliomill.session import parallelism
 from foliomill.sources import catalogue as catalogue_files
-from foliomill.sources import file_trees
-from foliomill.sources.scratch import scratch_folder
+from foliomill.sources import file_trees, keyed
+from foliomill.sources.scratch import materialize, scratch_folder
 from foliomill.sources.tables import read_table, replace_table
+from foliomill.sources.unpacking import unpack_files
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +34,7 @@ def _collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.book_pages(_records(spark, data_dir), _files(spark, data_dir))
+    return pages.book_pages(*_collection(spark, data_dir))
 
 
 def _pages_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,10 +47,12 @@ def _catalogue_as_json(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _store_from_files(spark: SparkSession, data_dir: str) -> BookStore:
+def _store_from_files(
+    spark: SparkSession, data_dir: str, declared: StructType = CATALOGUE
+) -> BookStore:
     target = scratch_folder(spark, "books")
-    text_folder = file_trees.unpack_files(_files(spark, data_dir))
-    ingest_books(spark, _catalogue_as_json(spark, data_dir), text_folder, target)
+    text_folder = unpack_files(_files(spark, data_dir))
+    ingest_books(spark, _catalogue_as_json(spark, data_dir), text_folder, target, schema=declared)
     return BookStore(spark, target)
 
 
@@ -51,12 +60,12 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fields of the catalogue as read from JSON files, with its maps shown as JSON text."""
     records = catalogue_files.read_catalogue(spark, _catalogue_as_json(spark, data_dir))
     maps = ("authors", "corporate", "pdf", "imgs")
-    return records.withColumns({name: F.to_json(name) for name in maps})
+    return records.withColumns({name: F.to_json(name) for name in maps}).select(*CATALOGUE.names)
 
 
 def read_volume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of every file in the unpacked text folder, whether or not a book claims it."""
-    files = file_trees.read_volume_files(spark, file_trees.unpack_files(_files(spark, data_dir)))
+    files = file_trees.read_volume_files(spark, unpack_files(_files(spark, data_dir)))
     path = F.col("file_name")
     return books.with_pages(files).select(
         folder_of(path).alias("shard"), base_name(path).alias("base_name"), "text_lines"
@@ -117,20 +126,36 @@ def book_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored tables hold of each book that readers asked for."""
-    records, files = _collection(spark, data_dir)
     store = BookStore(spark, scratch_folder(spark, "books"))
-    store.load(records, books.match_volumes(records, files))
+    store.load(*_collection(spark, data_dir))
     return store.answer(read_table(spark, data_dir, "lookup_requests"))
 
 
+def lookup_by_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all books that readers asked for, fetched from a keyed table."""
+    table = f"{scratch_folder(spark, 'books')}/records"
+    keyed.bucket_by_identifier(_records(spark, data_dir), table, parallelism(spark))
+    wanted = materialize(books.identifiers(read_table(spark, data_dir, "lookup_requests")))
+    found = keyed.lookup_by_identifier(spark, table, wanted)
+    return found.select("identifier", "title", "publisher", "date")
+
+
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records, once all catalogue updates are merged into them."""
     records, files = _collection(spark, data_dir)
     store = BookStore(spark, scratch_folder(spark, "books"))
-    store.load_records(records, files)
+    store.load(records, files)
     store.merge(read_table(spark, data_dir, "catalogue_updates"), files)
     imprint = ["title", "publisher", "edition", "place", "date"]
-    return store.books().select("identifier", *imprint, "number_of_volumes", "update_id")
+    merged = join_lookup(store.books(), store.updates(), ["identifier"], "left")
+    return merged.select("identifier", *imprint, "number_of_volumes", "update_id")
+
+
+def catalogue_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue with only the identifier declared, and list every stored value by path."""
+    stored = _store_from_files(spark, data_dir, record(identifier=TEXT)).books()
+    leaves = json_leaves(stored, "identifier", catalogue_files.record_json(stored))
+    return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("n_records"))
 
 
 def catalogue_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +206,7 @@ def volume_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank, skipped, repeated and misordered pages of each volume."""
-    return pages.page_audit(pages.dated_volumes(*_collection(spark, data_dir)))
+    return pages.page_audit(*_collection(spark, data_dir))
 
 
 def illustration_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +216,8 @@ def illustration_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_ocr_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unknown words in each volume."""
-    return words.volume_ocr_quality(*_pages_and_lexicon(spark, data_dir))
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return words.volume_ocr_quality(*_collection(spark, data_dir), lexicon)
 
 
 def ocr_misreading_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +232,22 @@ def ocr_letter_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_in_context(spark: SparkSession, data_dir: str, keyword: str = "engine") -> DataFrame:
     """Each occurrence of ``keyword`` in the books, with the words around it."""
-    return words.keyword_in_context(_pages(spark, data_dir), keyword)
+    return words.keyword_in_context(*_collection(spark, data_dir), keyword)
+
+
+def book_search_index(
+    spark: SparkSession, data_dir: str, search: str = "Engine, engines"
+) -> DataFrame:
+    """Index every word of the books, and score their relevance to ``search`` from the index."""
+    index = SearchIndex(spark, scratch_folder(spark, "index"))
+    index.replace(_pages(spark, data_dir))
+    return index.search(search)
+
+
+def corrected_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of all pages with their unambiguous misreadings corrected."""
+    corrected = corrections.correct_pages(*_pages_and_lexicon(spark, data_dir))
+    return replace_table(corrected, f"{scratch_folder(spark, 'books')}/corrected")
 
 
 def word_trends_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

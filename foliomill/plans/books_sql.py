@@ -4,8 +4,8 @@ from foliomill.schemas import CATALOGUE, TEXT, TEXTS
 
 _SPACE = r"[\t-\r\x1c-\x20\x85\pZ]"
 _YEAR = "CASE WHEN regexp_full_match(date, '[0-9]{4}') THEN date::INT END"
-_BELONGS = "folder = identifier[:4] AND starts_with(name, identifier) AND content <> ''"
-_VOLUME_COUNT = f"(SELECT count(*) FROM files WHERE {_BELONGS}) AS number_of_volumes"
+BELONGS = "folder = identifier[:4] AND starts_with(name, identifier) AND content <> ''"
+_VOLUME_COUNT = f"(SELECT count(*) FROM files WHERE {BELONGS}) AS number_of_volumes"
 
 LOADED = rf"""
 WITH named AS (
@@ -29,11 +29,11 @@ files AS (
            END AS text_lines
     FROM entries),
 books AS (SELECT *, {_VOLUME_COUNT} FROM book_catalogue),
-volumes AS (SELECT identifier, files.* FROM book_catalogue JOIN files ON {_BELONGS}),
+volumes AS (SELECT identifier, files.* FROM book_catalogue JOIN files ON {BELONGS}),
 distinct_books AS (
     SELECT identifier, count(*) AS n_records, min({_YEAR}) AS year, min(nullif(place, '')) AS place
     FROM book_catalogue GROUP BY identifier),
-matches AS (SELECT * FROM distinct_books JOIN files ON {_BELONGS}),
+matches AS (SELECT * FROM distinct_books JOIN files ON {BELONGS}),
 book_pages AS (
     SELECT identifier, file_name, generate_subscripts(text_lines, 1)::INT AS position, number,
            unnest(text_lines, recursive := true), year
@@ -177,7 +177,7 @@ SELECT ['both', 'decade', 'place', 'all'][grouping(decade, place) + 1] AS level,
        count(DISTINCT identifier) AS n_books, count(file_name) AS n_volumes,
        coalesce(sum(len(text_lines)), 0)::BIGINT AS n_pages,
        coalesce(sum(list_sum([len(entry.text) FOR entry IN text_lines])), 0)::BIGINT AS n_characters
-FROM (SELECT *, year // 10 * 10 AS decade FROM distinct_books LEFT JOIN files ON {_BELONGS})
+FROM (SELECT *, year // 10 * 10 AS decade FROM distinct_books LEFT JOIN files ON {BELONGS})
 GROUP BY CUBE (decade, place)
 """
 
@@ -287,3 +287,66 @@ SELECT decade, word, count(*) AS occurrences, count(DISTINCT identifier) AS n_bo
 FROM (SELECT *, year // 10 * 10 AS decade FROM words WHERE known AND year IS NOT NULL)
 GROUP BY decade, word
 """
+
+LOOKUP_BY_IDENTIFIER = """
+SELECT identifier, title, publisher, date
+FROM book_catalogue SEMI JOIN lookup_requests USING (identifier)
+"""
+
+CATALOGUE_UNDECLARED_FIELDS = f"""
+WITH RECURSIVE nodes AS (
+    SELECT identifier, '' AS path, to_json(stored) AS node FROM ({LOADED} FROM books) stored
+    UNION ALL
+    SELECT identifier,
+           path || '/' || replace(replace(step, '~', '~0'), '/', '~1'),
+           json_extract(node, '/' || replace(replace(step, '~', '~0'), '/', '~1'))
+    FROM (SELECT *, unnest(if(json_type(node) = 'ARRAY',
+                              range(json_array_length(node)::BIGINT)::VARCHAR[],
+                              json_keys(node))) AS step
+          FROM nodes))
+SELECT identifier, path,
+       CASE json_type(node) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'empty_array' WHEN 'OBJECT' THEN 'empty_object'
+            ELSE 'number' END AS kind,
+       node ->> '$' AS value, count(*) AS n_records
+FROM nodes
+WHERE json_type(node) NOT IN ('NULL', 'ARRAY', 'OBJECT') OR node::VARCHAR IN ('[]', '{{}}')
+GROUP BY ALL
+"""
+
+BOOK_SEARCH_INDEX = f"""{LOADED},
+lengths AS (SELECT identifier, count(*) AS n_words FROM words GROUP BY identifier),
+totals AS (SELECT count(*) AS n, avg(n_words) AS m FROM lengths),
+hits AS (
+    SELECT identifier, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS d
+    FROM words WHERE word IN ('engine', 'engines') GROUP BY identifier, word)
+SELECT identifier, n_words, count(*) AS n_terms, sum(f)::BIGINT AS n_hits,
+       sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * n_words / m)))
+           AS score
+FROM hits JOIN lengths USING (identifier), totals GROUP BY identifier, n_words
+"""
+
+CORRECTED_PAGE_TEXT = rf"""{LOADED},
+fixes AS (SELECT word, correction FROM ({OCR_MISREADING_CANDIDATES}) WHERE n_candidates = 1),
+pieces AS (
+    SELECT identifier, file_name, position, unnest(cut) AS piece, generate_subscripts(cut, 1) AS n
+    FROM (SELECT *, [''] || regexp_extract_all(text, '[\pL\pM]+|[^\pL\pM]+') AS cut
+          FROM book_pages))
+SELECT identifier, file_name, position,
+       string_agg(CASE WHEN correction IS NULL THEN piece
+                       WHEN regexp_full_match(piece, '(\P{{Ll}}*\p{{Lu}}){{2}}\P{{Ll}}*')
+                           THEN upper(correction)
+                       WHEN regexp_matches(piece, '^\p{{Lu}}')
+                           THEN upper(correction[1]) || correction[2:]
+                       ELSE correction END, '' ORDER BY n) AS corrected_text,
+       count(*) FILTER (regexp_matches(piece, '[\pL\pM]')) AS word_count,
+       count(correction) AS n_corrected,
+       word_count - count(accepted.word) FILTER (regexp_matches(piece, '[\pL\pM]'))
+           AS suspicious_before,
+       suspicious_before - n_corrected AS suspicious_after,
+       coalesce(suspicious_before / nullif(word_count, 0) * 100, 0) AS pct_before,
+       coalesce(suspicious_after / nullif(word_count, 0) * 100, 0) AS pct_after
+FROM pieces LEFT JOIN fixes ON lower(piece) = fixes.word
+     LEFT JOIN accepted ON lower(piece) = accepted.word
+GROUP BY identifier, file_name, position
+"""

@@ -1,15 +1,16 @@
 """Queries over stored audit results: the tables ``page_metrics`` and ``metrics_csv``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliomill.jobs.metrics import CoverageLog, analyse_exports, export_metrics, validate_metrics
 from foliomill.models import accuracy, clusters, mixture
 from foliomill.operators import distributions, figures, metrics, profiles, quality, sketches
 from foliomill.schemas import ACCURACY, METRICS
-from foliomill.sources.file_trees import unpack_files
 from foliomill.sources.metrics import read_metrics_csv, write_metrics
 from foliomill.sources.scratch import scratch_folder
 from foliomill.sources.tables import read_table, replace_table
+from foliomill.sources.unpacking import unpack_files
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,9 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpacked_exports(spark: SparkSession, data_dir: str) -> str:
     exports = read_table(spark, data_dir, "metrics_csv")
-    return unpack_files(exports.withColumnRenamed("export_name", "file_name"))
+    # Spark would skip some names and take others for archives, so each is replaced by its digest.
+    safe_name = F.concat(F.sha2("export_name", 256), F.lit(".csv"))
+    return unpack_files(exports.withColumn("file_name", safe_name))
 
 
 def metrics_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

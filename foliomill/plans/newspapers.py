@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.jobs.audit import MetricsStore, run_audit, store_audit
 from foliomill.models.accuracy import estimate_missing_accuracy
-from foliomill.operators import audit, headers, issues, layout
+from foliomill.operators import audit, calibration, deliveries, headers, issues, layout
 from foliomill.operators.distributions import histogram
 from foliomill.schemas import ACCURACY
 from foliomill.sources import file_trees
 from foliomill.sources.scratch import scratch_folder
 from foliomill.sources.tables import read_table, replace_table
+from foliomill.sources.unpacking import unpack_files
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +23,12 @@ def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archive into a folder tree and read its XML files back whole."""
-    return file_trees.scan_xml_files(spark, file_trees.unpack_files(_files(spark, data_dir)))
+    return file_trees.scan_xml_files(spark, unpack_files(_files(spark, data_dir)))
 
 
 def xml_page_files_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the unpacked archive for page files, and mark those that the audit would scan."""
-    root = file_trees.unpack_files(_files(spark, data_dir))
+    root = unpack_files(_files(spark, data_dir))
     return audit.page_files_at_any_depth(file_trees.list_files(spark, root))
 
 
@@ -64,7 +65,7 @@ def ocr_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ocr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archive into a folder tree, audit that, and return the stored metrics."""
-    data_folder = file_trees.unpack_files(_files(spark, data_dir))
+    data_folder = unpack_files(_files(spark, data_dir))
     return run_audit(spark, data_folder, scratch_folder(spark, "audit"), "metrics").metrics
 
 
@@ -142,3 +143,15 @@ def issue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_accuracy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An accuracy for each page, learnt from the pages whose header gives one."""
     return estimate_missing_accuracy(_scanned(spark, data_dir))
+
+
+def delivery_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery added, improved, worsened, withdrew or repeated a page's figures."""
+    sent = read_table(spark, data_dir, "xml_deliveries")
+    return deliveries.delivery_effects(_files(spark, data_dir), sent)
+
+
+def accuracy_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy that each OCR software predicts, beside its pages' share of known words."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return calibration.accuracy_calibration(_scanned(spark, data_dir), lexicon)

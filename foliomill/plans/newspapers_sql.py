@@ -172,9 +172,12 @@ SELECT title_code, split_part(file_name, '/', 2) AS year_folder, count(*) AS tot
 FROM audited GROUP BY 1, 2
 """
 
+_SOFTWARE = f"""
+    coalesce({_strip(_decoded(_element("step", "softwareName")))}, '') AS software_name,
+    coalesce({_strip(_decoded(_element("step", "softwareVersion")))}, '') AS software_version"""
+
 MISSING_SETTINGS_BY_SOFTWARE = f"""{AUDITED}
-SELECT coalesce({_strip(_decoded(_element("step", "softwareName")))}, '') AS software_name,
-       coalesce({_strip(_decoded(_element("step", "softwareVersion")))}, '') AS software_version,
+SELECT {_SOFTWARE},
        count(*) AS alto_files,
        count(*) FILTER (block IS NULL) AS without_settings,
        count(*) FILTER (block IS NULL AND list_bool_or([
@@ -262,3 +265,43 @@ SELECT issue, n_manifests, len(present) AS n_present, len(listed) AS n_listed,
        n_listed > 0 AND n_missing = 0 AS is_complete
 FROM issues
 """
+
+_EVERY_VERSION = """(
+    SELECT DISTINCT delivery_id, file_name, delivered_at, content FROM xml_deliveries
+    UNION ALL BY NAME SELECT file_name, content FROM xml_files)"""
+
+DELIVERY_EFFECTS = f"""{audited_sql(_EVERY_VERSION, "true")},
+states AS (
+    SELECT *, CASE WHEN is_record AND {SCANNED} THEN struct_pack({FIGURE_LIST}) END AS later
+    FROM audited),
+changes AS (
+    SELECT *, lag(later) OVER (
+        PARTITION BY file_name ORDER BY delivered_at NULLS FIRST, delivery_id) AS earlier
+    FROM states)
+SELECT delivery_id, file_name, delivered_at,
+       CASE WHEN earlier IS NULL THEN if(later IS NULL, 'none', 'added')
+            WHEN later IS NULL THEN if(content IS NULL, 'withdrawn', 'lost')
+            WHEN later = earlier THEN 'repeated'
+            WHEN later.{ACCURACY} > earlier.{ACCURACY} THEN 'improved'
+            WHEN later.{ACCURACY} < earlier.{ACCURACY} THEN 'worsened'
+            ELSE 'changed' END AS effect,
+       earlier.{ACCURACY} AS accuracy_before, later.{ACCURACY} AS accuracy_after,
+       accuracy_after::DOUBLE - accuracy_before::DOUBLE AS accuracy_gain
+FROM changes WHERE delivery_id IS NOT NULL
+"""
+
+ACCURACY_CALIBRATION = rf"""
+WITH software AS ({AUDITED} SELECT file_name, {_SOFTWARE} FROM audited),
+words AS (
+    SELECT file_name, {ACCURACY}::DOUBLE AS predicted,
+           lower(unnest(regexp_extract_all(text, '[\pL\pM]+'))) AS word
+    FROM ({ALTO_PAGE_TEXT}) WHERE {ACCURACY} BETWEEN 0 AND 100),
+measures AS (
+    SELECT file_name, predicted, count(*) AS n,
+           avg((word IN (SELECT lower(word) FROM lexicon))::INT) * 100 AS measured
+    FROM words GROUP BY file_name, predicted)
+SELECT software_name, software_version, least(floor(predicted / 10) * 10, 90)::INT AS band,
+       count(*) AS n_pages, sum(n)::BIGINT AS n_words, avg(predicted) AS mean_predicted,
+       avg(measured) AS mean_measured, avg(abs(predicted - measured)) AS mean_gap
+FROM measures JOIN software USING (file_name) GROUP BY ALL
+"""

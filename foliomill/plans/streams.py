@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.sources.scratch import scratch_folder
 from foliomill.sources.tables import read_table, stream_table
+from foliomill.streaming.catalogue import CatalogueSync
 from foliomill.streaming.deliveries import DailyReport, DeliveryAudit, LatestMetrics, QualityWindows
 from foliomill.streaming.histogram import AccuracyHistogram
 from foliomill.streaming.issues import IssueCompletion
@@ -52,3 +53,10 @@ def stream_volume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = read_table(spark, data_dir, "book_catalogue")
     job = VolumeIngest(spark, scratch_folder(spark, "stream"), catalogue)
     return job.catch_up(stream_table(spark, data_dir, "volume_files"))
+
+
+def stream_book_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the books and volumes tables hold of each book, once all updates have streamed in."""
+    collection = (read_table(spark, data_dir, name) for name in ("book_catalogue", "volume_files"))
+    job = CatalogueSync(spark, scratch_folder(spark, "stream"), *collection)
+    return job.catch_up(stream_table(spark, data_dir, "catalogue_updates"))

@@ -1,6 +1,6 @@
 """What the streaming queries hold once they have caught up, stated in DuckDB's SQL."""
 
-from foliomill.plans.books_sql import LOADED
+from foliomill.plans.books_sql import BELONGS, LOADED, UPDATED
 from foliomill.plans.metrics_sql import CURRENT, FIGURE_LIST
 from foliomill.plans.newspapers_sql import ISSUE_FILES, REPORT_COUNTS, audited_sql
 from foliomill.schemas import ACCURACY
@@ -55,3 +55,17 @@ SELECT identifier, count(*) AS number_of_volumes, count(*) - count(text_lines) A
        coalesce(sum(len(text_lines)), 0)::BIGINT AS n_pages, max(modified_at) AS last_modified_at
 FROM matches GROUP BY identifier
 """
+
+STREAM_BOOK_STORE = f"""{UPDATED},
+known AS (SELECT identifier FROM book_catalogue UNION SELECT identifier FROM changes),
+claims AS (
+    SELECT identifier, count(*) AS records, sum(number_of_volumes) AS claimed
+    FROM updated GROUP BY identifier),
+held AS (
+    SELECT identifier, count(*) AS stored, sum(len(text_lines)) AS pages
+    FROM updated JOIN files ON {BELONGS} GROUP BY identifier)
+SELECT identifier, update_id, coalesce(records, 0) AS n_records, coalesce(stored, 0) AS n_volumes,
+       coalesce(claimed, 0)::BIGINT AS claimed_volumes, coalesce(pages, 0)::BIGINT AS n_pages
+FROM known LEFT JOIN changes USING (identifier) LEFT JOIN claims USING (identifier)
+     LEFT JOIN held USING (identifier)
+"""

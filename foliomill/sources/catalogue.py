@@ -1,48 +1,75 @@
-"""The book catalogue as JSON: files that each hold one array of records."""
+"""The book catalogue as JSON: files with one array of records, or ``.jsonl`` with one per line."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.errors import UnreadableCatalogueError
+from foliomill.functions.expressions import let
 from foliomill.schemas import CATALOGUE
-from foliomill.sources.filesystem import escape_glob
+from foliomill.sources.filesystem import escape_glob, exists
 from foliomill.sources.scratch import materialize
 
+UNDECLARED = "undeclared"
+
+_LINES_FILE = r"\.jsonl(\.\w+)?\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
+
 
 def read_catalogue(spark: SparkSession, path: str, schema: StructType = CATALOGUE) -> DataFrame:
-    """The records in the file or folder ``path``. Malformed JSON fails whichever job reads them.
+    """Read all records in the file or folder ``path`` now, and fail unless every one is sound.
+
+    A ``.jsonl`` file has one record per line. Any other file must be exactly one array of records;
+    ``[]`` is, a blank file is not. Each record needs an ``identifier``.
 
-    The schema is declared because inference would turn volume and page keys into struct fields.
-    Pass a wider one to keep further fields. An array cannot be split between tasks, so a very large
-    catalogue should come as many files, or as a ``.jsonl`` file with one record per line.
+    The fields in ``schema`` become typed columns. A record's other fields are kept, with their
+    nesting and types, as a JSON object in the column ``undeclared``, which is null without any.
+    An array cannot be split between tasks, so a very large catalogue should come as many files.
     """
-    arrays = not path.endswith(".jsonl")
-    return spark.read.schema(schema).json(escape_glob(path), multiLine=arrays, mode="FAILFAST")
 
+    def refuse(problem: str) -> None:
+        raise UnreadableCatalogueError(f"the catalogue {path} cannot be read: {problem}")
+
+    if "identifier" not in schema.names:
+        raise ValueError("the declared fields must include the identifier")
+    if not exists(spark, path):
+        refuse("it does not exist")
+    source = F.col("_metadata.file_name").alias("_source")
+    whole, lines = (
+        spark.read.text(escape_glob(path), wholetext=is_whole, recursiveFileLookup=True)
+        for is_whole in (True, False)
+    )
+    text, has_lines = F.ltrim("value", F.lit("\ufeff")), F.col("_source").rlike(_LINES_FILE)
+    of_arrays = _array_elements(whole.select(source, text.alias("value")).where(~has_lines))
+    of_lines = lines.where(text.rlike(r"\S")).select(source, F.lit(True), text).where(has_lines)
+    records = materialize(_parsed(of_arrays.union(of_lines), schema))
+
+    sources = dict(records.groupBy("_source").agg(F.min("_problem")).collect())
+    for name, problem in sorted(sources.items()):
+        if problem:
+            refuse(f"{unquote(name)} {problem}")
+    names = sorted({uri.rpartition("/")[2] for uri in whole.inputFiles()})
+    if not names:
+        refuse("it holds no file")
+    if empty := [name for name in names if name not in sources and ".jsonl" not in name]:
+        refuse(f"{unquote(empty[0])} is empty")
+    return records.where("_is_record").select(*schema.names, UNDECLARED)
 
-def read_checked_catalogue(
-    spark: SparkSession, path: str, schema: StructType = CATALOGUE
-) -> DataFrame:
-    """Read the whole catalogue now, and fail unless it is sound. ``[]`` is, a blank file is not."""
-    try:
-        catalogue = materialize(read_catalogue(spark, path, schema))
-    except (Py4JJavaError, PySparkException) as error:
-        raise UnreadableCatalogueError(f"the catalogue {path} cannot be read") from error
-    if catalogue.isEmpty():
-        lines = spark.read.text(escape_glob(path))
-        if lines.where(F.col("value").contains("[")).isEmpty():
-            raise UnreadableCatalogueError(f"the catalogue {path} holds no JSON array")
-    return catalogue
+
+def undeclared_fields(records: DataFrame) -> DataFrame:
+    """``(field, n_records)`` for the fields that were kept without being declared."""
+    names = F.explode(F.json_object_keys(UNDECLARED)).alias("field")
+    return records.select(names).groupBy("field").agg(F.count("*").alias("n_records"))
 
 
 def write_catalogue(catalogue: DataFrame, path: str, records_per_file: int = 5000) -> None:
     """Write the new folder ``path`` of JSON arrays. An empty catalogue becomes ``[]``."""
     # Sorted, a partition's records get the same file numbers when its task runs again.
     records = (
-        catalogue.select(F.to_json(F.struct("*")).alias("record"))
+        catalogue.select(record_json(catalogue).alias("record"))
         .sortWithinPartitions("record")
         .withColumn("file_no", F.expr(f"monotonically_increasing_id() DIV {records_per_file}"))
     )
@@ -55,3 +82,61 @@ def write_catalogue(catalogue: DataFrame, path: str, records_per_file: int = 500
         .write.option("maxRecordsPerFile", 1)
         .text(path)
     )
+
+
+def record_json(records: DataFrame) -> Column:
+    """Each row as one JSON object, with its undeclared fields beside the others again."""
+    declared = F.to_json(F.struct(*records.drop(UNDECLARED).columns))
+    if UNDECLARED not in records.columns:
+        return declared
+    opened = F.regexp_replace(declared, r"\}\z", ",")
+    return F.coalesce(F.concat(opened, F.substr(UNDECLARED, F.lit(2))), declared)
+
+
+def _sole_value(text: Column, data_type: str) -> Column:
+    """The JSON value of ``data_type`` that is all of ``text``, or else null.
+
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an object
+    whose last field, which the text cannot forge, is reached only if nothing else stands between.
+    """
+    seal = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{seal}":1}}'))
+    schema = f"value {data_type}, `{seal}` int, _malformed string"
+
+    def if_sealed(found: Column) -> Column:
+        return F.when(found[seal].isNotNull() & found["_malformed"].isNull(), found["value"])
+
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), if_sealed)
+
+
+def _array_elements(files: DataFrame) -> DataFrame:
+    """``(_source, _is_record, _text)`` per element, and one row for a file without elements.
+
+    In that row, ``_is_record`` is false for an empty array and null for anything else.
+    """
+    arrays = files.select("_source", _sole_value(F.col("value"), "array<string>").alias("records"))
+    return arrays.selectExpr(
+        "_source", "records IS NOT NULL AS is_array", "posexplode_outer(records) AS (place, _text)"
+    ).selectExpr("_source", "if(is_array, place IS NOT NULL, NULL) AS _is_record", "_text")
+
+
+def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
+    """The fields of each record, and its ``_problem`` if it has one."""
+    text, fields, declared = F.col("_text"), F.col("_fields"), F.lit(schema.names)
+    others = F.map_filter(
+        F.from_json(text, "map<string,variant>"), lambda name, _: ~F.array_contains(declared, name)
+    )
+    has_others = F.size(F.array_except(F.json_object_keys(text), declared)) > 0
+    problem = (
+        F.when(F.isnull("_is_record"), "is not exactly one JSON array")
+        .when(~F.col("_is_record"), None)
+        .when(fields.isNull(), "has a record that is malformed or not of the declared types")
+        .when(fields["identifier"].isNull(), "has a record without an identifier")
+        .when(has_others & F.isnull(UNDECLARED), "has a record whose further fields are malformed")
+    )
+    return (
+        texts.withColumn("_fields", _sole_value(text, f"struct<{schema.toDDL()}>"))
+        .withColumn(UNDECLARED, F.when(has_others, F.to_json(others)))
+        .withColumn("_problem", problem)
+        .select("_source", "_problem", "_is_record", "_fields.*", UNDECLARED)
+    )

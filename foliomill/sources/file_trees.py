@@ -1,101 +1,166 @@
-"""Folder trees of many small files, listed and read by the executors.
+"""Folder trees of many small files, on any file system that the session reaches.
 
-An archive has hundreds of millions of files. Spark's own file sources hold the status of each in
-one process, and silently skip empty files and hidden folders. Here the listing is itself a
-DataFrame, so it can be filtered and joined before any file is opened.
+Files are read by Spark's ``binaryFile`` source, with the session's own settings and credentials.
+That source holds the status of all its files in one process, and an archive has hundreds of
+millions. So a tree is read a bounded portion at a time, and each portion is reduced to what the job
+needs, and stored, before the next one is listed.
+
+As everywhere in Spark, files whose name starts with ``_`` or ``.`` are not read.
 """
 
 import math
+import re
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType
 
 from foliomill.functions.paths import ISSUE_DEPTH, is_xml_at_depth
-from foliomill.schemas import record
-from foliomill.session import parallelism
-from foliomill.shipping import task
-from foliomill.sources import file_tasks
-from foliomill.sources.filesystem import exists, make_folder, qualified
-from foliomill.sources.scratch import materialize, scratch_folder
-
-_BYTES_PER_TASK = 256 * 2**20
-_OPEN_COST_BYTES = 32 * 2**10
+from foliomill.session import defaults_applied, parallelism
+from foliomill.sources import filesystem
+from foliomill.sources.scratch import discard, materialize, materialize_parts, scratch_folder
+from foliomill.sources.tables import read_parquet
 
+FILES_PER_PORTION = 500_000
 
-def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> DataFrame:
-    """``(file_name, n_bytes)`` of every file below ``root``, with names relative to it.
+# Turns files into rows, each file on its own. It is applied to one portion after another.
+Reduction = Callable[[DataFrame], DataFrame]
 
-    The first ``fan_out`` levels are listed one at a time and their folders dealt out again, so a
-    newspaper that holds much of the archive is walked by as many tasks as it has years.
-    """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"no such folder: {root}")
-    root = qualified(spark, root)
-    entries = spark.sql("SELECT '' AS file_name, bigint(NULL) AS n_bytes, true AS is_folder")
-    for level in range(fan_out + 1):
-        if level:
-            entries = entries.repartition(parallelism(spark), "file_name")
-        expand = task(file_tasks.expand_folders, root=root, recursive=level == fan_out)
-        entries = entries.mapInArrow(expand, "file_name string, n_bytes bigint, is_folder boolean")
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+_SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
 
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Replace ``n_bytes`` by the file's ``content``. Bytes that are not UTF-8 become U+FFFD.
+def tree_portions(
+    spark: SparkSession, root: str, hidden_levels: int = 0, keep_empty: bool = False
+) -> Iterator[DataFrame]:
+    """``(file_name, n_bytes, content)`` of the files below ``root``, in one or more portions.
 
-    The listing is stored first, so that a repeated task reads the same files, and its total size
-    sets the number of tasks.
+    Names are relative to ``root`` and ``content`` is binary. Folders whose name starts with ``_``
+    or ``.`` are entered only in the first ``hidden_levels``. Empty files need ``keep_empty``.
     """
-    spark = listing.sparkSession
-    listing = materialize(listing)
-    cost = listing.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(parallelism(spark), math.ceil(cost / _BYTES_PER_TASK))
-    names = listing.select("file_name", *listing.drop("file_name", "n_bytes").columns)
-    schema = record(names.schema, content=BinaryType())
-    read = task(
-        file_tasks.read_contents, root=qualified(spark, root), schema=to_arrow_schema(schema)
-    )
-    return (
-        names.repartition(tasks, "file_name")
-        .mapInArrow(read, schema)
-        .withColumn("content", F.col("content").cast("string"))
-    )
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"no such folder: {root}")
+    root = filesystem.qualified(spark, root).rstrip("/") + "/"
+    paths, n_files = [], 0
+    for path, size in filesystem.subtrees(spark, root, FILES_PER_PORTION):
+        segments = path.removeprefix(root).split("/")
+        if any(map(_is_skipped, segments[hidden_levels:])):
+            continue
+        if n_files + size > FILES_PER_PORTION:
+            yield _open(spark, root, paths, keep_empty)
+            paths, n_files = [], 0
+        paths += [path, *_skipped_folders(spark, path, hidden_levels - len(segments))]
+        n_files += size
+    yield _open(spark, root, paths, keep_empty)
+
+
+def listed_portions(listing: DataFrame, files_per_portion: int) -> list[DataFrame]:
+    """The distinct ``file_name`` of ``listing`` in even portions, each stored on its own."""
+    names = materialize(listing.select("file_name").distinct())
+    n_portions = math.ceil(names.count() / files_per_portion)
+    portion = F.pmod(F.xxhash64("file_name"), F.lit(max(n_portions, 1)))
+    folder = f"{scratch_folder(listing.sparkSession, 'listing')}/names"
+    dealt = names.withColumn("portion", portion).repartition("portion")
+    dealt.write.partitionBy("portion").parquet(folder)
+    discard(names)
+    parts = sorted(filesystem.child_names(listing.sparkSession, folder))
+    return [
+        read_parquet(listing.sparkSession, "file_name string", f"{folder}/{part}")
+        for part in parts
+        if part.startswith("portion=")
+    ]
+
+
+def open_portion(names: DataFrame, root: str) -> DataFrame:
+    """``(file_name, content)`` of the files in one of the :func:`listed_portions`."""
+    root = filesystem.qualified(names.sparkSession, root).rstrip("/") + "/"
+    return as_text(_open(names.sparkSession, root, [root + name for (name,) in names.collect()]))
+
+
+def read_listed_files(listing: DataFrame, root: str, reduce: Reduction) -> DataFrame:
+    """Open just the files that ``listing`` names below ``root``, and store their reduction."""
+    portions = listed_portions(listing, FILES_PER_PORTION) or [listing.select("file_name").limit(0)]
+    return materialize_parts(reduce(open_portion(names, root)) for names in portions)
+
+
+def as_text(files: DataFrame) -> DataFrame:
+    """``(file_name, content)`` as text. Bytes that are not UTF-8 become U+FFFD."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select("file_name", text.alias("content"))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_name, n_bytes)`` of the non-empty files below ``root``. None is opened."""
+    return materialize_parts(files.drop("content") for files in tree_portions(spark, root))
 
 
 def list_xml_files(spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH) -> DataFrame:
     """The non-empty ``.xml`` files that lie ``depth`` folders below ``root``, or at any depth."""
-    wanted = is_xml_at_depth(F.col("file_name"), depth) & (F.col("n_bytes") > 0)
-    return list_files(spark, root).where(wanted)
+    return materialize_parts(files.drop("content") for files in _xml_portions(spark, root, depth))
 
 
-def scan_xml_files(spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH) -> DataFrame:
-    """``(file_name, content)`` of the files that :func:`list_xml_files` finds."""
-    return read_files(list_xml_files(spark, root, depth), root)
+def scan_xml_files(
+    spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH, reduce: Reduction | None = None
+) -> DataFrame:
+    """The stored ``(file_name, content)`` of :func:`list_xml_files`, or their reduction."""
+    return _reduced(_xml_portions(spark, root, depth), reduce)
 
 
-def list_volume_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_name, n_bytes)`` of all files in the book text folder ``root``, empty ones too."""
-    return list_files(spark, root, fan_out=1)
+def read_volume_files(
+    spark: SparkSession, root: str, reduce: Reduction | None = None, keep_empty: bool = True
+) -> DataFrame:
+    """The stored ``(file_name, content)`` of the book text folder ``root``, or their reduction."""
+    return _reduced(tree_portions(spark, root, hidden_levels=1, keep_empty=keep_empty), reduce)
 
 
-def read_volume_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_name, content)`` of the files that :func:`list_volume_files` finds."""
-    return read_files(list_volume_files(spark, root), root)
+def _xml_portions(spark: SparkSession, root: str, depth: int | None) -> Iterator[DataFrame]:
+    for files in tree_portions(spark, root, hidden_levels=depth or ISSUE_DEPTH):
+        yield files.where(is_xml_at_depth(F.col("file_name"), depth))
 
 
-def unpack_files(files: DataFrame, root: str | None = None) -> str:
-    """Write each ``(file_name, content)`` row as a UTF-8 file below ``root``, and return ``root``.
+def _reduced(portions: Iterable[DataFrame], reduce: Reduction | None) -> DataFrame:
+    texts = map(as_text, portions)
+    return materialize_parts(map(reduce, texts) if reduce else texts)
 
-    By default ``root`` is a new scratch folder. A name that would leave it fails the job.
-    """
-    spark = files.sparkSession
-    root = root or scratch_folder(spark, "files")
-    make_folder(spark, root)
-    write = task(file_tasks.write_contents, root=qualified(spark, root))
-    written = files.select("file_name", F.col("content").cast("binary")).mapInArrow(
-        write, "n_files bigint"
-    )
-    written.write.format("noop").mode("append").save()
-    return root
+
+def _is_skipped(name: str) -> bool:
+    """Whether Spark leaves out an entry of this name as it lists a folder."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
+def _skipped_folders(spark: SparkSession, folder: str, levels: int) -> list[str]:
+    hidden = filesystem.hidden_entries(spark, folder, levels) if levels > 0 else []
+    return [path for path, is_folder in hidden if is_folder and _is_skipped(path.split("/")[-1])]
+
+
+def _open(spark: SparkSession, root: str, paths: list[str], keep_empty: bool = False) -> DataFrame:
+    listing_settings = {
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, __globPaths__=False)
+    with defaults_applied(spark, listing_settings):
+        scan = reader.load(paths)
+    # A filter on a name that comes from ``_metadata`` applies before any file is opened.
+    name = _relative(F.col("_metadata.file_path"), root)
+    files = scan.select(name, F.col("length").alias("n_bytes"), "content")
+    if not keep_empty:
+        return files
+    # Spark lists empty files, but gives them no row.
+    listed = _input_files(scan).select(_relative(F.col("value"), root))
+    empty = listed.join(files.select("file_name"), "file_name", "anti")
+    return files.union(empty.select("file_name", F.lit(0), F.lit(b"")))
+
+
+def _relative(uri: Column, root: str) -> Column:
+    path = F.regexp_replace(uri, _SCHEME_AND_AUTHORITY, "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    start = len(re.sub(_SCHEME_AND_AUTHORITY, "", root)) + 1
+    return F.substr(decoded, F.lit(start)).alias("file_name")
+
+
+def _input_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table, without passing each name through Python."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, text).toDF(), spark)

@@ -2,15 +2,19 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings), location
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -38,6 +42,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def subtrees(spark: SparkSession, folder: str, most_files: int) -> Iterator[tuple[str, int]]:
+    """Cut a tree into folders of at most ``most_files`` files, and single files, with their counts.
+
+    A folder is listed as a stream, so it may hold any number of entries.
+    """
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath()
+        n_files = filesystem.getContentSummary(path).getFileCount() if entry.isDirectory() else 1
+        if n_files > most_files:
+            yield from subtrees(spark, path.toString(), most_files)
+        elif n_files:
+            yield path.toString(), n_files
+
+
+def hidden_entries(spark: SparkSession, folder: str, levels: int) -> Iterator[tuple[str, bool]]:
+    """What Spark's readers skip in the first ``levels`` below ``folder``, and if it is a folder."""
+    filesystem, location = _resolve(spark, folder)
+    parents, is_hidden = location, _hadoop(spark, "GlobFilter")("[_.]*")
+    for level in range(levels):
+        if level:
+            parents = _hadoop(spark, "FileUtil").stat2Paths(filesystem.listStatus(parents))
+        for entry in filesystem.listStatus(parents, is_hidden):
+            yield entry.getPath().toString(), entry.isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents, unless they exist."""
     filesystem, location = _resolve(spark, path)

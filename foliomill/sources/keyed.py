@@ -1,7 +1,7 @@
-"""Tables laid out so that one book can be fetched without reading the rest.
+"""Tables laid out so that one key's rows can be fetched without reading the rest.
 
-Rows go to a folder per hash bucket of ``identifier`` and are sorted inside each file. A lookup
-opens one folder, and Parquet's statistics narrow it to a few pages. No metastore is needed.
+Rows go to a folder per hash bucket of the key and are sorted inside each file. A lookup opens one
+folder, and Parquet's statistics narrow it to a few pages. No metastore is needed.
 """
 
 import json
@@ -11,33 +11,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliomill.operators.frames import small_frame
+from foliomill.operators.joins import join_lookup
 from foliomill.sources import filesystem
 
 _LAYOUT_FILE = "_layout.json"
 
+# A few keys themselves, or a stored table of any number of distinct keys.
+Keys = Collection[str] | DataFrame
 
-def _bucket_of(identifier: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(identifier), F.lit(buckets)).cast("int")
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 class KeyedTable:
-    """A table that :func:`bucket_by_identifier` has written."""
+    """A table that :func:`bucket_by` has written."""
 
     def __init__(self, spark: SparkSession, path: str):
         layout = json.loads(filesystem.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
         self.spark = spark
         self.path = path
+        self.key: str = layout["key"]
         self.buckets: int = layout["buckets"]
         self.file_format: str = layout["format"]
         self.schema = StructType.fromJson(layout["schema"])
 
-    def rows(self) -> DataFrame:
-        """The whole table."""
-        return self._load([self.path])
-
-    def buckets_holding(self, wanted: DataFrame) -> DataFrame:
-        """The rows of just those buckets in which the identifiers of ``wanted`` can lie."""
-        numbers = wanted.select(_bucket_of(F.col("identifier"), self.buckets)).distinct()
+    def rows(self, keys: Keys | None = None) -> DataFrame:
+        """The whole table, or the rows of ``keys``, read from their buckets alone."""
+        if keys is None:
+            return self._load([self.path])
+        bucket = _bucket_of(self.key, self.buckets)
+        if isinstance(keys, DataFrame):
+            held = self._load_buckets(keys.select(bucket).distinct())
+            return join_lookup(held, keys.select(self.key), [self.key], "semi")
+        listed = small_frame(self.spark, [(key,) for key in keys], f"{self.key} string")
+        return self._load_buckets(listed.select(bucket)).where(F.col(self.key).isin(list(keys)))
+
+    def _load_buckets(self, numbers: DataFrame) -> DataFrame:
         folders = {f"bucket={number}" for (number,) in numbers.collect()}
         folders &= set(filesystem.child_names(self.spark, self.path))
         return self._load([f"{self.path}/{folder}" for folder in sorted(folders)])
@@ -47,28 +58,34 @@ class KeyedTable:
         return reader.load([filesystem.escape_glob(p) for p in paths]).select(*self.schema.names)
 
 
-def bucket_by_identifier(
-    rows: DataFrame, table: str, buckets: int, file_format: str = "parquet"
+def bucket_by(
+    rows: DataFrame, key: str, table: str, buckets: int, file_format: str = "parquet"
 ) -> KeyedTable:
-    """Write ``rows`` to the new folder ``table``, keyed by their ``identifier``.
+    """Write ``rows`` to the new folder ``table``, keyed by their text column ``key``.
 
-    Rebalancing lets Spark split a bucket over several tasks when one serial dominates it.
+    Rebalancing lets Spark split a bucket over several tasks when one key dominates it.
     """
     (
-        rows.withColumn("bucket", _bucket_of(F.col("identifier"), buckets))
+        rows.withColumn("bucket", _bucket_of(key, buckets))
         .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", "identifier")
+        .sortWithinPartitions("bucket", key)
         .write.partitionBy("bucket")
         .format(file_format)
         .save(table)
     )
-    layout = {"buckets": buckets, "format": file_format, "schema": rows.schema.jsonValue()}
+    schema = rows.schema.jsonValue()
+    layout = {"key": key, "buckets": buckets, "format": file_format, "schema": schema}
     filesystem.write_text(rows.sparkSession, f"{table}/{_LAYOUT_FILE}", json.dumps(layout))
     return KeyedTable(rows.sparkSession, table)
 
 
-def lookup_by_identifier(spark: SparkSession, table: str, ids: Collection[str]) -> DataFrame:
+def bucket_by_identifier(
+    rows: DataFrame, table: str, buckets: int, file_format: str = "parquet"
+) -> KeyedTable:
+    """Write ``rows`` to the new folder ``table``, keyed by their ``identifier``."""
+    return bucket_by(rows, "identifier", table, buckets, file_format)
+
+
+def lookup_by_identifier(spark: SparkSession, table: str, ids: Keys) -> DataFrame:
     """The rows of the keyed ``table`` whose identifier equals one of ``ids``."""
-    ids = list(ids)
-    wanted = spark.range(1).select(F.explode(F.lit(ids).cast("array<string>")).alias("identifier"))
-    return KeyedTable(spark, table).buckets_holding(wanted).where(F.col("identifier").isin(ids))
+    return KeyedTable(spark, table).rows(ids)

@@ -1,11 +1,14 @@
 """The ten-column metrics table as Parquet, and as the indexed CSV that pandas writes."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.errors import InputError
 from foliomill.functions.numbers import finite, parse_count, parse_decimal
 from foliomill.schemas import ACCURACY, FIGURES, METRICS, TEXT, record
-from foliomill.sources.filesystem import escape_glob
+from foliomill.sources.filesystem import escape_glob, hidden_entries
 from foliomill.sources.tables import replace_table
 
 MAX_FILES = 5000
@@ -27,10 +30,14 @@ def read_metrics_csv(
     An empty, missing or unreadable field becomes null and the rest of its line is kept. With
     ``keep_index`` the unnamed first column stays, as ``row_index``. ``multiline`` allows line
     breaks in quoted names, at the price of one task per file.
+
+    Spark cannot read a file whose name starts with ``_`` or ``.``. Rather than lose its rows, such
+    an export beside the others is an error.
     """
     as_text = record(**dict.fromkeys(_CSV_HEADER, TEXT))
     reader = spark.read.options(header=True, escape='"', recursiveFileLookup=True)
     lines = reader.csv(escape_glob(path), as_text, multiLine=multiline)
+    _refuse_hidden_exports(spark, path, lines.inputFiles())
     fields = lines.toDF("row_index", *METRICS.names)
     parsed = {name: parse_count(F.col(name)) for name in ("row_index", *FIGURES)}
     parsed[ACCURACY] = parse_decimal(F.col(ACCURACY), "float")
@@ -53,3 +60,13 @@ def write_metrics_csv(indexed: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def _refuse_hidden_exports(spark: SparkSession, path: str, found: list[str]) -> None:
+    is_one_file = [unquote(uri).rpartition("/")[2] for uri in found] == [path.rpartition("/")[2]]
+    folders = set() if is_one_file else {unquote(uri).rpartition("/")[0] for uri in found}
+    for folder in folders | {path}:
+        for entry, is_folder in hidden_entries(spark, folder, levels=1):
+            # A name that starts with "._" is a file system's note about another file.
+            if not is_folder and entry.endswith(".csv") and "/._" not in entry:
+                raise InputError(f"rename the export {entry}: it is hidden from Spark")

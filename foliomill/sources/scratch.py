@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.session import defaults_applied, is_local
 from foliomill.sources.filesystem import TemporaryFolder
-from foliomill.sources.tables import replace_table
+from foliomill.sources.tables import read_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -36,11 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later steps column pruning and the table's true size.
     """
-    folder = _new_folder(rows.sparkSession, "step")
-    if (folders := _scope.get()) is not None:
-        folders.append(folder)
-    with defaults_applied(rows.sparkSession, _FREE_SHUFFLES):
-        stored = replace_table(rows, f"{folder.path}/rows")
+    return materialize_parts([rows])
+
+
+def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, for one or more ``parts`` that are computed one after another."""
+    folder = None
+    for part in parts:
+        spark = part.sparkSession
+        if folder is None:
+            folder = _new_folder(spark, "step")
+            if (folders := _scope.get()) is not None:
+                folders.append(folder)
+        with defaults_applied(spark, _FREE_SHUFFLES):
+            part.write.mode("append").parquet(folder.path)
+    stored = read_parquet(spark, part.schema, folder.path)
     _folder_of[stored] = folder
     return stored
 

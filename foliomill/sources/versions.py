@@ -1,7 +1,7 @@
 """Output that appears all at once or not at all."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -65,16 +65,10 @@ class Versions:
                 return path
         raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
 
-    def superseded(self) -> list[str]:
-        """The older folders that were never finished, or whose tables all have newer versions."""
-        newest_holder = {
-            table: number
-            for number in self.committed()
-            for table in filesystem.child_names(self.spark, self.folder(number))
-        }
-        in_use = set(newest_holder.values())
-        older = (number for number in self._started() if number < max(in_use, default=0))
-        return [self.folder(number) for number in older if number not in in_use]
+    def superseded(self, keep: Collection[int] = ()) -> list[str]:
+        """The folders before the newest version, finished or not, apart from those to ``keep``."""
+        newest = max(keep) if keep else self.newest()
+        return [self.folder(n) for n in self._started() if n < newest and n not in keep]
 
     def _started(self) -> list[int]:
         names = filesystem.child_names(self.spark, self.root)

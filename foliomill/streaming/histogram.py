@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliomill.operators.frames import latest_rows
 from foliomill.schemas import ACCURACY
-from foliomill.streaming.job import StreamJob, cached
+from foliomill.sources.tables import replace_table
+from foliomill.streaming.job import StreamJob
 from foliomill.streaming.tables import FoldedTable
 
 BIN_WIDTH = 2
@@ -15,46 +15,42 @@ N_BINS = 50
 class AccuracyHistogram(StreamJob):
     """Counts each page in the bin of its newest audit. Reads a stream like ``page_metrics``.
 
-    A page that is audited again must leave its old bin, which Spark's streaming aggregates cannot
-    express. So a table holds each page's current bin, and a batch looks up its own pages there and
-    adds only the resulting moves to the histogram.
+    After every batch, the whole histogram is published as the plain Parquet folder ``histogram``.
+
+    Spark's state holds each page's audits, each stamped with the time of the batch that brought it.
+    That time is fixed for a batch, also when it is repeated after a restart. So the state of a page
+    that a batch touches tells both its old bin and its new one, and only those moves are added up.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.pages = FoldedTable(
-            spark, f"{target}/pages", "file_name string, audited_at timestamp, bin int", _newest
-        )
-        self.histogram = FoldedTable(
-            spark, f"{target}/histogram", "bin int, n_pages bigint", _net_counts
-        )
+        self.counts = FoldedTable(spark, f"{target}/counts", "bin int, n_pages bigint", _net_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        accuracy = F.col(ACCURACY)
+        accuracy, this_batch = F.col(ACCURACY), F.current_timestamp()
         bin_ = F.least(F.floor(accuracy / BIN_WIDTH), F.lit(N_BINS - 1)).cast("int")
-        return stream.select(
-            "file_name", "audited_at", F.when(accuracy.between(0, 100), bin_).alias("bin")
+        audit = F.struct(
+            "audited_at",
+            F.when(accuracy.between(0, 100), bin_).alias("bin"),
+            this_batch.alias("batch"),
+        )
+        earlier = F.filter("audits", lambda each: each["batch"] != this_batch)
+        return (
+            stream.withColumn("audit", audit)
+            .groupBy("file_name")
+            .agg(F.collect_set("audit").alias("audits"))
+            .select(F.array_max(earlier)["bin"], F.array_max("audits")["bin"])
+            .toDF("old_bin", "new_bin")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_newest(batch)) as new:
-            self.pages.write(new, batch_id)
-            old = self.pages.lookup(new.select("file_name"), through=batch_id - 1)
-            moves = (
-                new.join(old.toDF("file_name", "old_at", "old_bin"), "file_name", "left")
-                .where("old_at IS NULL OR old_at < audited_at")
-                .selectExpr("stack(2, bin, 1, old_bin, -1) AS (bin, n_pages)")
-            )
-            self.histogram.write(_net_counts(moves), batch_id)
+        moves = batch.selectExpr("stack(2, new_bin, 1, old_bin, -1) AS (bin, n_pages)")
+        self.counts.write(_net_counts(moves), batch_id)
+        replace_table(self.result(), f"{self.target}/histogram")
 
     def result(self) -> DataFrame:
         all_pages = F.sum("n_pages").over(Window.partitionBy())
-        density = F.col("n_pages") / (BIN_WIDTH * all_pages)
-        return self.histogram.read().withColumn("density", density)
-
-
-def _newest(pages: DataFrame) -> DataFrame:
-    return latest_rows(pages, ["file_name"], ["audited_at"])
+        return self.counts.read().withColumn("density", F.col("n_pages") / (BIN_WIDTH * all_pages))
 
 
 def _net_counts(moves: DataFrame) -> DataFrame:

@@ -5,28 +5,20 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.paths import base_name, folder_of, is_manifest
 from foliomill.operators.audit import scanned_files
-from foliomill.operators.frames import earliest_rows
 from foliomill.operators.issues import listed_pages
-from foliomill.streaming.job import StreamJob, cached
-from foliomill.streaming.tables import FoldedTable, UpsertTable
+from foliomill.streaming.job import StreamJob
+from foliomill.streaming.tables import UpsertTable
 
 
 class IssueCompletion(StreamJob):
     """Keeps, for each issue with a manifest, how many of its pages have come and when the last did.
 
-    A table holds the first arrival of every file, and a batch works out again just the issues that
-    it touches. An issue's pages are never gathered into one row of state, so its size is no limit.
+    Spark's state holds each issue's earliest manifest and the names and times of its files, without
+    their content or their repeats. A batch works out again just the issues that it touches.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.arrivals = FoldedTable(
-            spark,
-            f"{target}/arrivals",
-            "issue string, name string, delivered_at timestamp, delivery_id bigint, "
-            "listed array<string>",
-            _first_arrivals,
-        )
         self.issues = UpsertTable(
             spark,
             f"{target}/issues",
@@ -37,40 +29,42 @@ class IssueCompletion(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         path = F.col("file_name")
-        return scanned_files(stream).select(
+        listed = listed_pages(F.col("content")).alias("listed")
+        files = scanned_files(stream).select(
             folder_of(path).alias("issue"),
-            base_name(path).alias("name"),
-            "delivered_at",
-            "delivery_id",
-            F.when(is_manifest(path), listed_pages(F.col("content"))).alias("listed"),
+            F.when(is_manifest(path), F.struct("delivered_at", "delivery_id", listed)).alias("sent"),
+            F.struct(base_name(path).alias("name"), "delivered_at").alias("arrival"),
+        )
+        return files.groupBy("issue").agg(
+            F.min("sent").alias("manifest"), F.collect_set("arrival").alias("arrivals")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_first_arrivals(batch)) as new:
-            self.arrivals.write(new, batch_id)
-            known = self.arrivals.lookup(new.select("issue").distinct(), through=batch_id)
-            self.issues.write(_completion(known), batch_id)
+        self.issues.write(_completion(batch.where(F.isnotnull("manifest"))), batch_id)
 
     def result(self) -> DataFrame:
         return self.issues.read()
 
 
-def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    return earliest_rows(arrivals, ["issue", "name"], ["delivered_at", "delivery_id"])
-
-
-def _completion(arrivals: DataFrame) -> DataFrame:
-    """Hold each issue's earliest manifest against the first arrivals of its files."""
-    manifests = earliest_rows(
-        arrivals.where(F.isnotnull("listed")), ["issue"], ["delivered_at", "delivery_id"]
-    )
-    expected = manifests.select(
-        "issue", F.col("delivered_at").alias("manifest_at"), F.explode_outer("listed").alias("name")
+def _completion(issues: DataFrame) -> DataFrame:
+    """Hold each issue's manifest against the first arrivals of its files."""
+    # A listed page is a mention without a time.
+    no_time = F.lit(None).cast("timestamp").alias("delivered_at")
+    listings = F.transform("manifest.listed", lambda name: F.struct(name.alias("name"), no_time))
+    mentions = issues.select(
+        "issue",
+        F.col("manifest.delivered_at").alias("manifest_at"),
+        F.inline(F.concat("arrivals", listings)),
     )
-    n_listed, n_arrived = F.count("name"), F.count("delivered_at")
-    last = F.greatest("manifest_at", F.max("delivered_at"))
+    arrived_at = F.when(F.col("is_listed"), F.col("first_at"))
+    n_listed, n_arrived = F.count_if("is_listed"), F.count(arrived_at)
+    last = F.greatest("manifest_at", F.max(arrived_at))
     return (
-        expected.join(arrivals, ["issue", "name"], "left")
+        mentions.groupBy("issue", "manifest_at", "name")
+        .agg(
+            F.bool_or(F.isnull("delivered_at")).alias("is_listed"),
+            F.min("delivered_at").alias("first_at"),
+        )
         .groupBy("issue", "manifest_at")
         .agg(
             n_listed.alias("n_listed"),

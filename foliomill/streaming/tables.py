@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.frames import latest_rows
-from foliomill.operators.joins import join_lookup
 from foliomill.sources.tables import read_parquet
 from foliomill.sources.versions import Versions
 
 MERGE_FACTOR = 8
+_MOST_BATCHES = 2**32
 
 
-class AppendTable:
-    """The rows of all batches. Each batch is stored as the version with its number."""
+class FoldedTable:
+    """The rows of all batches as reduced by ``fold``, which must accept its own output as input.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    A batch stores just its own rows, as the version with its number, and readers fold them. Every
+    8th batch stores the last 8 folded together, every 64th the last 64, and so on. So both the
+    number of versions that a reader opens and the number of times that a row is written grow only
+    with the logarithm of time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+    ):
         self._spark = spark
         self._schema = schema
         self._versions = Versions(spark, root)
+        self._fold = fold
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an attempt before a restart has already done so."""
@@ -27,68 +36,56 @@ class AppendTable:
             # Stateful steps save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
+        if earlier := list(_covering(_first_covered(batch_id), batch_id)):
+            rows = self._fold(rows.unionByName(self._parts(earlier))).hint("rebalance")
         rows.write.mode("overwrite").parquet(self._versions.folder(batch_id))
         self._versions.commit(batch_id)
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches; by default, of all."""
-        if batch_ids is None:
-            batch_ids = range(self.n_batches())
-        return read_parquet(self._spark, self._schema, *map(self._versions.folder, batch_ids))
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._fold(self._parts(self._current_versions()))
 
-    def n_batches(self) -> int:
-        """How many batches are stored."""
-        return self._versions.newest() + 1
+    def superseded_folders(self) -> list[str]:
+        """The versions that later ones have folded in, for deletion once no reader needs them."""
+        return self._versions.superseded(keep=self._current_versions())
 
+    def _parts(self, versions: Iterable[int]) -> DataFrame:
+        return read_parquet(self._spark, self._schema, *map(self._versions.folder, versions))
 
-class FoldedTable:
-    """The rows of all batches as reduced by ``fold``, which must accept its own output as input.
+    def _current_versions(self) -> list[int]:
+        """The versions that hold all batches, found from the widest down without a listing."""
+        n_batches, span = 0, 1
+        while span < _MOST_BATCHES:
+            span *= MERGE_FACTOR
+        while span:
+            if self._versions.is_committed(n_batches + span - 1):
+                n_batches += span
+            else:
+                span //= MERGE_FACTOR
+        return list(_covering(0, n_batches))
 
-    A batch stores just its own rows, and readers fold them. Every 8th batch stores the last 8
-    folded together, every 64th the last 64, and so on. So both the number of versions that a reader
-    opens and the number of times that a row is written grow only with the logarithm of time.
-    """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]
-    ):
-        self._parts = AppendTable(spark, root, schema)
-        self._fold = fold
+class AppendTable(FoldedTable):
+    """The rows of all batches, gathered into ever fewer and larger files."""
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless an attempt before a restart has already done so."""
-        if earlier := list(_covering(_first_covered(batch_id), batch_id)):
-            rows = self._fold(rows.unionByName(self._parts.read(earlier)))
-        self._parts.write(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._fold(self._parts.read(_covering(0, self._parts.n_batches())))
-
-    def lookup(self, keys: DataFrame, through: int) -> DataFrame:
-        """The rows for the distinct ``keys``, as they stood after the batch ``through``."""
-        stored = self._parts.read(_covering(0, through + 1))
-        return self._fold(join_lookup(stored, keys, keys.columns, "semi"))
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        super().__init__(spark, root, schema, fold=lambda rows: rows)
 
 
-class UpsertTable:
+class UpsertTable(FoldedTable):
     """For each key, its row from the last batch that had one."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        self._rows = FoldedTable(
-            spark,
-            root,
-            f"{schema}, batch_id bigint",
-            lambda rows: latest_rows(rows, keys, ["batch_id"]),
-        )
+        schema = f"{schema}, batch_id bigint"
+        super().__init__(spark, root, schema, lambda rows: latest_rows(rows, keys, ["batch_id"]))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which have one row per key."""
-        self._rows.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        super().write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._rows.read().drop("batch_id")
+        return super().read().drop("batch_id")
 
 
 def _first_covered(batch_id: int) -> int:

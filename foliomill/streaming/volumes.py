@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.volumes import entry_count
 from foliomill.operators.books import FileMatcher, identifiers, with_pages, with_volume_number
 from foliomill.schemas import VOLUMES
+from foliomill.sources.scratch import materialize
 from foliomill.streaming.job import StreamJob
 from foliomill.streaming.tables import AppendTable, FoldedTable
 
@@ -38,9 +39,9 @@ class VolumeIngest(StreamJob):
         return stream.select("file_name", "content", "modified_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.volumes.write(with_pages(with_volume_number(self._matcher.match(batch))), batch_id)
+        stored = materialize(with_pages(with_volume_number(self._matcher.match(batch))))
+        self.volumes.write(stored, batch_id)
         # The rest is worked out from the stored page numbers, without reading any text again.
-        stored = self.volumes.read([batch_id])
         pages = F.col("text_lines.page")
         unmatched = batch.join(stored, "file_name", "anti").selectExpr("file_name", "'unmatched'")
         undecodable = stored.where(pages.isNull()).selectExpr("file_name", "'undecodable'")

@@ -1,10 +1,13 @@
 """Fixtures that all tests share."""
 
+from contextlib import closing
+
 import pytest
 
 from foliomill.session import build_session
 from tests import odd_tables
 from tests.building import AS_IF_LARGE, settings_applied, write_tables
+from tests.running import QueryRunner
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def runner(spark):
+    with pytest.MonkeyPatch.context() as patch, closing(QueryRunner(spark, patch)) as opened:
+        yield opened
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings_applied(spark, AS_IF_LARGE):

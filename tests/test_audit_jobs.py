@@ -40,6 +40,7 @@ def test_a_stopped_audit_goes_on_without_redoing_finished_work(spark, tmp_path):
     data = write_tree(tmp_path / "data", dict.fromkeys(names, page(word_count=1)))
     stopped = ResumableAudit(spark, data, str(tmp_path / "audit"))
     first, second, _ = stopped.pending_portions(files_per_portion=7)
+    assert not set(first.inputFiles()) & set(second.inputFiles())
     stopped.record_portion(stopped.write_portion(first))
     stopped.write_portion(second)
     finished = {row.file_name for row in first.collect()}

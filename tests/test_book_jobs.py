@@ -1,18 +1,24 @@
 """Loading, refreshing, updating and looking up books. The damaged files are made up."""
 
 import json
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from foliomill.errors import UndecodableVolumeError, UnreadableCatalogueError
 from foliomill.jobs.books import BookStore, ingest_books
-from foliomill.operators.books import match_volumes
+from foliomill.jobs.search import SearchIndex
+from foliomill.operators.frames import small_frame
+from foliomill.operators.leaves import json_leaves
 from foliomill.schemas import CATALOGUE, TEXT, record
+from foliomill.sources.catalogue import record_json, undeclared_fields
+from foliomill.sources.file_trees import list_files
 from foliomill.sources.keyed import bucket_by_identifier, lookup_by_identifier
 from foliomill.sources.tables import read_table
 from foliomill.sources.versions import Versions
-from tests.building import plan_of, volume, write_tree
+from tests.building import at, plan_of, table, volume, write_tree
 from tests.comparing import assert_same_rows, rows_of
 
 TWO_VOLUMES = {"identifier": "000100001", "title": ["Engines"], "binding": "cloth"}
@@ -22,6 +28,23 @@ TEXTS = {
     "0001/000100001_02_text.json": volume("", "two"),
     "0001/000100009_text.json": "an orphan, and not JSON",
 }
+SOUND = json.dumps([TWO_VOLUMES, NO_FOLDER])
+UNREADABLE = [
+    SOUND[:-5],
+    SOUND + SOUND,
+    f"{SOUND},{SOUND}",
+    SOUND + " trailing text",
+    SOUND + "}",
+    json.dumps(TWO_VOLUMES),
+    '{"error": "not found"}',
+    '[{"identifier": "1"}, {"title": ["No identifier"]}]',
+    '[{"identifier": "1", "title": 7}]',
+    '[{"identifier": "1"}, null]',
+    '[{"identifier": "1"}, 5]',
+    "null",
+    "",
+    " \n",
+]
 
 
 @pytest.fixture
@@ -52,19 +75,40 @@ def test_a_repeated_record_repeats_its_volumes(load, store):
     assert_same_rows(numbers, [(1,), (1,), (2,), (2,)])
 
 
-def test_failed_loads_keep_the_old_tables_and_a_good_one_replaces_them(load, store):
+def test_undeclared_fields_are_kept_whole_and_reported(load, store):
+    records = [TWO_VOLUMES | {"Loans": [{"days": 2.5, "late": True}, None, [7]]}, NO_FOLDER]
+    load(records)
+    stored = store.books()
+    texts = [text for (text,) in rows_of(stored.select(record_json(stored)))]
+    assert list(map(json.loads, texts)) == [
+        fields | {"number_of_volumes": count} for fields, count in zip(records, (2, 0))
+    ]
+    assert_same_rows(undeclared_fields(stored), [("binding", 1), ("Loans", 1)])
+    assert_same_rows(
+        json_leaves(stored, "identifier", F.col("undeclared")).drop("identifier"),
+        [
+            ("/binding", "string", "cloth"),
+            ("/Loans/0/days", "number", "2.5"),
+            ("/Loans/0/late", "boolean", "true"),
+            ("/Loans/2/0", "number", "7"),
+        ],
+    )
+
+
+def test_failed_loads_keep_the_old_tables_and_a_good_one_replaces_them(load, store, tmp_path):
     load([TWO_VOLUMES], strict=True)
-    for unreadable in (json.dumps([TWO_VOLUMES, NO_FOLDER])[:-5], '[{"title": 7}]', "", " \n"):
+    for unreadable in UNREADABLE:
         with pytest.raises(UnreadableCatalogueError, match="books.json"):
             load(unreadable)
     with pytest.raises(UndecodableVolumeError, match="000100009_text.json"):
         load([{"identifier": "000100009"}], strict=True)
     assert (store.books().count(), store.volumes().count()) == (1, 2)
+    assert [folder.name for folder in (tmp_path / "store").iterdir()] == ["version=0"]
 
     assert load([{"identifier": "000100009"}, NO_FOLDER]) == {"n_books": 2, "n_volumes": 1}
     assert_same_rows(store.volumes(), [("000100009", 0, None, "0001/000100009_text.json")])
     assert_same_rows(store.undecodable_files(), [("0001/000100009_text.json",)])
-    assert [folder[-9:] for folder in store.superseded_folders()] == ["version=0", "version=1"]
+    assert [folder[-9:] for folder in store.superseded_folders()] == ["version=0"]
 
 
 def test_a_merge_is_safe_to_stop_and_to_repeat(spark, odd_folder, store, monkeypatch):
@@ -72,7 +116,7 @@ def test_a_merge_is_safe_to_stop_and_to_repeat(spark, odd_folder, store, monkeyp
         read_table(spark, odd_folder, name)
         for name in ("book_catalogue", "catalogue_updates", "volume_files")
     )
-    store.load(catalogue, match_volumes(catalogue, files))
+    store.load(catalogue, files)
 
     def stop(*_):
         raise InterruptedError
@@ -88,7 +132,44 @@ def test_a_merge_is_safe_to_stop_and_to_repeat(spark, odd_folder, store, monkeyp
     assert_same_rows(store.books(), merged)
     inserted = store.fetch("books", "000900009").first()
     assert (inserted.publisher, inserted.number_of_volumes) == ("Quill", 1)
-    assert [folder[-9:] for folder in store.superseded_folders()] == ["version=1", "version=2"]
+    assert [folder[-9:] for folder in store.superseded_folders()] == ["version=1"]
+
+
+@pytest.mark.parametrize("seed", [None, 1], ids=["newest first", "shuffled"])
+def test_updates_merged_in_any_batches_give_the_same_tables(spark, load, store, tmp_path, seed):
+    history = [
+        ("000100001", 9, None),
+        ("000100009", 8, "Newest"),
+        ("000100009", 8, "Tied"),
+        ("000100001", 7, "Stays deleted"),
+        ("000100009", 6, None),
+        ("000100", 5, "Shares all files"),
+    ]
+    updates = [
+        {"update_id": -n, "identifier": book, "updated_at": at(hour), "is_deleted": not name}
+        | {"publisher": name}
+        for n, (book, hour, name) in enumerate(history)
+    ]
+    if seed:
+        random.Random(seed).shuffle(updates)
+    load([TWO_VOLUMES, TWO_VOLUMES, NO_FOLDER])
+    texts = str(tmp_path / "texts")
+    listing = list_files(spark, texts)
+    for start in (0, 2, 4):
+        store.merge(table(spark, "catalogue_updates", updates[start : start + 2]), listing, texts)
+
+    assert_same_rows(
+        store.books().select("identifier", "publisher", "number_of_volumes"),
+        [("009900002", None, 0), ("000100009", "Newest", 1), ("000100", "Shares all files", 3)],
+    )
+    assert_same_rows(
+        store.volumes().select("identifier", "file_name"),
+        [("000100009", "0001/000100009_text.json"), *[("000100", name) for name in TEXTS]],
+    )
+    assert_same_rows(store.fetch("volumes", "000100001"), [])
+    in_use = {Path(path).parents[2].name for path in store.volumes().inputFiles()}
+    unused = {Path(folder).name for folder in store.superseded_folders()}
+    assert "version=0" in in_use and unused == {"version=1"} and not unused & in_use
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -99,5 +180,16 @@ def test_a_lookup_opens_one_bucket(spark, tmp_path, file_format):
     found = lookup_by_identifier(spark, path, ["000000042"])
     assert_same_rows(found, [("000000042", 42)])
     assert len(found.inputFiles()) == 1 and "EqualTo(identifier,000000042)" in plan_of(found)
+    assert_same_rows(lookup_by_identifier(spark, path, rows.where("id = 42")), rows_of(found))
     assert_same_rows(lookup_by_identifier(spark, path, ["42"]), [])
     assert_same_rows(lookup_by_identifier(spark, path, []), [])
+
+
+def test_a_search_reads_only_its_words_from_the_newest_index(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    for rows in ([("old", "steam")], [("1", "Steam " + " ".join("abcdefghij")), ("2", "a")]):
+        index.replace(small_frame(spark, rows, "identifier string, text string"))
+    found = index.search("STEAM, steam")
+    assert_same_rows(found.drop("score"), [("1", 11, 1, 1)])
+    assert len(found.inputFiles()) == 1
+    assert_same_rows(index.search("?"), [])

@@ -48,6 +48,27 @@ def test_from_json_to_a_lookup(run, odd_folder, tmp_path):
     assert json.loads(report) == {"n_books": 3, "n_volumes": 2}
 
 
+def test_undeclared_fields_are_named(spark, capsys, tmp_path):
+    write_tree(tmp_path, {"books.json": '[{"identifier": "1", "title": 5}]', "texts/x": "x"})
+    paths = [str(tmp_path / name) for name in ("books.json", "texts", "store")]
+    assert main(["ingest", *paths, "--fields", "identifier string"]) == 0
+    assert "undeclared field 'title'" in capsys.readouterr().err
+
+
+def test_from_pages_to_corrections_and_a_search(run, odd_folder, tmp_path):
+    pages, lexicon = tmp_path / "pages", f"{odd_folder}/lexicon.parquet"
+    run("query", "book_pages", odd_folder, "--save", pages)
+    report = json.loads(run("correct", pages, lexicon, tmp_path / "corrected"))
+    assert report["n_corrected"] > 0 and report["pct_after"] < report["pct_before"]
+    run("index", pages, tmp_path / "index")
+    assert "000200003" in run("search", tmp_path / "index", "Steam")
+
+
+def test_packing_a_tree(run, tmp_path):
+    tree = write_tree(tmp_path / "tree", {"a": "x", "b/c": "y"})
+    assert json.loads(run("pack", tmp_path / "packed", "--tree", "t", tree)) == {"n_files": 2}
+
+
 def test_deliveries_merged_and_streamed_give_the_same_rows(spark, run, odd_folder, tmp_path):
     write_metrics(table(spark, "page_metrics", []), str(tmp_path / "none"))
     deliveries = f"{odd_folder}/xml_deliveries.parquet"

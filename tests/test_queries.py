@@ -1,13 +1,12 @@
 """Every ready-made query against its statement in SQL, and on tables without rows."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from foliomill.plans import books_sql, metrics_sql, newspapers_sql, streams_sql
 from foliomill.plans.directory import all_queries
-from tests.building import AS_IF_LARGE, plan_of, settings_applied
+from tests.building import AS_IF_LARGE
 from tests.comparing import assert_same_rows, run_sql, sample_folder
 
 QUERIES = all_queries()
@@ -28,46 +27,30 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def result_of(spark, request):
-    """Gives a query's plan and rows. Tiny queries leave most cores idle, so the first case of a
-    test starts the queries of all its selected cases side by side, each in its own session."""
-
-    def run(name, data_dir, settings):
-        session = spark.newSession()
-        with settings_applied(session, settings):
-            result = QUERIES[name](session, data_dir)
-            return plan_of(result), result.toArrow()
-
-    def get(case, data_dir, settings=None):
-        for other in request.session.items:
-            if other.function is case.function and other not in runs:
-                name = other.callspec.params["name"]
-                runs[other] = pool.submit(run, name, data_dir, settings or {})
-        return runs[case].result()
-
-    runs = {}
-    pool = ThreadPoolExecutor(4)
-    yield get
-    pool.shutdown(cancel_futures=True)
+def assert_scalable(plans):
+    """No step pairs all rows, runs Python, or sends a scan's rows to one task as they are."""
+    for plan in plans:
+        assert not re.search("Cartesian|NestedLoop|EvalPython|MapInArrow", plan)
+        for below in re.findall(r"(?s)Exchange SinglePartition(?=(.*?)FileScan)", plan):
+            assert re.search("Aggregate|Limit|TakeOrdered", below), plan
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_sample_tables(result_of, request, name):
+def test_matches_sql_on_sample_tables(runner, request, name):
     data_dir = sample_folder("sf0.01")
-    plan, rows = result_of(request.node, data_dir)
+    rows, plans = runner.outcome(request.node, lambda _: data_dir)
     assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    assert_scalable(plans)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_odd_tables_as_if_large(result_of, request, odd_folder, name):
-    plan, rows = result_of(request.node, odd_folder, AS_IF_LARGE)
+def test_matches_sql_on_odd_tables_as_if_large(runner, request, odd_folder, name):
+    rows, plans = runner.outcome(request.node, lambda _: odd_folder, AS_IF_LARGE)
     assert_same_rows(rows, run_sql(STATEMENTS[name], odd_folder))
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    assert_scalable(plans)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(result_of, request, empty_folder, name):
-    _, rows = result_of(request.node, empty_folder)
+def test_runs_on_empty_tables(runner, request, empty_folder, name):
+    rows, _ = runner.outcome(request.node, lambda _: empty_folder)
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from foliomill.operators.books import match_volumes
 from foliomill.operators.components import connected_components
 from foliomill.operators.frames import small_frame
-from foliomill.operators.joins import join_groups, join_lookup, salted_join
+from foliomill.operators.joins import join_groups, join_lookup, probably_among, salted_join
+from foliomill.operators.ranking import with_previous
 from foliomill.operators.sizes import fits_broadcast
 from foliomill.plans import books, metrics, newspapers
 from foliomill.session import BROADCAST_LIMIT, parallelism
 from foliomill.sources.filesystem import exists
 from foliomill.sources.scratch import materialize, scratch_scope
-from tests.building import files, plan_of, settings_applied, table, volume
+from tests.building import AS_IF_LARGE, files, plan_of, settings_applied, table, volume
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -102,11 +103,42 @@ def test_a_page_is_searched_for_its_header_once(spark, odd_folder, query):
 
 
 @pytest.mark.parametrize(
-    "query", [books.volume_full_text, books.keyword_in_context, books.book_ocr_quality]
+    "name",
+    [
+        "book_ocr_quality",
+        "volume_page_audit",
+        "keyword_in_context",
+        "illustrated_page_detection",
+        "illustration_page_text",
+        "volume_full_text",
+    ],
 )
-def test_a_volume_is_decoded_once(spark, odd_folder, query):
-    plan = plan_of(query(spark, odd_folder))
-    assert plan.count("from_json(") == 1 and plan.count(r"[\p{L}\p{M}]") <= 1
+def test_volumes_are_decoded_once_and_shuffled_only_if_wanted(runner, request, odd_folder, name):
+    _, plans = runner.outcome(request.node, lambda _: odd_folder, AS_IF_LARGE)
+    [reading] = [plan for plan in plans if re.search(r"FileScan parquet \[[^]]*content", plan)]
+    assert reading.count("from_json(") == 1 and reading.count(r"[\p{L}\p{M}]") <= 1
+    before_decoding = re.search(r"(?s)from_json\(.*?FileScan", reading)[0]
+    if name in ("illustration_page_text", "volume_full_text"):
+        assert re.search("(?s)Exchange hashpartitioning.*Broadcast.*LeftSemi", before_decoding)
+    else:
+        assert "Exchange" not in before_decoding
+
+
+def test_a_bitmap_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(200_000)
+    kept = probably_among(rows, rows.where("id % 10 = 0"), "id")
+    wanted, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert wanted == 20_000 and others < 200
+
+
+def test_the_history_of_a_hot_key_is_followed_across_tasks(spark):
+    rows = spark.range(900).selectExpr("least(id DIV 100, 2) AS key", "id", "nullif(id % 3, 0) AS v")
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        linked = with_previous(rows, "key", ["id"], "v")
+        placed = linked.select("id", "previous", F.spark_partition_id()).collect()
+    expected = [(n, None if n in (0, 100, 200) else (n - 1) % 3 or None) for n in range(900)]
+    assert sorted(row[:2] for row in placed) == expected
+    assert len({task for number, _, task in placed if number >= 200}) > 2
 
 
 def test_text_is_not_shuffled_to_meet_a_small_catalogue(spark, odd_folder):

@@ -6,14 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from foliomill.errors import InputError, UnreadableCatalogueError
+from foliomill.jobs.audit import run_audit
+from foliomill.jobs.books import ingest_books
+from foliomill.jobs.packing import pack_trees
 from foliomill.schemas import METRICS
+from foliomill.sources import file_trees
 from foliomill.sources.catalogue import read_catalogue, write_catalogue
-from foliomill.sources.file_trees import list_files, read_volume_files, scan_xml_files, unpack_files
-from foliomill.sources.metrics import write_metrics
+from foliomill.sources.file_trees import list_files, read_volume_files, scan_xml_files
+from foliomill.sources.metrics import read_metrics_csv, write_metrics
 from foliomill.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from foliomill.sources.tables import read_table
+from foliomill.sources.unpacking import unpack_files
 from foliomill.sources.versions import Versions
-from tests.building import audit_row, files, table, write_tree
+from tests.building import audit_row, files, page, settings_applied, table, volume, write_tree
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -25,6 +31,50 @@ def test_scan_takes_one_depth_or_any(spark, tmp_path):
     assert_same_rows(scan_xml_files(spark, root + "/", None), [(name, "x") for name in wanted])
 
 
+def test_a_scan_enters_hidden_folders(spark, tmp_path):
+    names = ["_a/b/c/1.xml", "a/.b/c/2.xml", "a/_b/_c/3.xml", "a/b/_c=1/4.xml", "a/b/c/5.xml"]
+    root = write_tree(tmp_path, dict.fromkeys(names, "x"))
+    assert_same_rows(scan_xml_files(spark, root), [(name, "x") for name in names])
+
+
+def test_a_tree_and_its_largest_folder_are_read_in_bounded_portions(spark, tmp_path, monkeypatch):
+    contents = {f"hot/{n}": str(n) for n in range(12)} | {"a/b/c": "c", "a/empty": "", "top": "t"}
+    root, sizes = write_tree(tmp_path, contents), []
+    monkeypatch.setattr(file_trees, "FILES_PER_PORTION", 5)
+
+    def measured(portion):
+        sizes.append(len(portion.inputFiles()))
+        return portion
+
+    assert_same_rows(read_volume_files(spark, root, measured), list(contents.items()))
+    assert sum(sizes) == len(contents) and max(sizes) <= 5
+
+
+def test_jobs_take_uris_that_only_the_session_can_resolve(spark, tmp_path):
+    contents = {
+        "xml/T/1/1/a b.xml": page(),
+        "xml/T/_old/1/a.xml.bak": "left out",
+        "books.json": '[{"identifier": "00011"}]',
+        "texts/0001/00011_text.json": volume("x"),
+        "texts/0001/scan.bin": b"\xff\x00\r\n",
+    }
+    mount = {"fs.viewfs.mounttable.archive.link./data": f"file:{write_tree(tmp_path, contents)}"}
+    root = "viewfs://archive/data"
+    with settings_applied(spark, mount):
+        audited = run_audit(spark, f"{root}/xml", f"{root}/exports", "ocr")
+        assert audited.metrics.first().file_name == "T/1/1/a b.xml"
+        report = ingest_books(spark, f"{root}/books.json", f"{root}/texts", f"{root}/store")
+        assert report == {"n_books": 1, "n_volumes": 1}
+
+        pack_trees(spark, {"replaced": f"{root}/xml"}, f"{root}/packed")
+        trees = {name: f"{root}/{name}" for name in ("xml", "texts")}
+        packed = ["xml/T/1/1/a b.xml", "texts/0001/00011_text.json", "texts/0001/scan.bin"]
+        assert_same_rows(
+            pack_trees(spark, trees, f"{root}/packed").drop("n_bytes"),
+            [(*name.split("/", 1), (tmp_path / name).read_bytes()) for name in packed],
+        )
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     root = write_tree(tmp_path, {"a/b/c/p.xml": b"caf\xe9!"})
     assert scan_xml_files(spark, root).first().content == "caf\ufffd!"
@@ -36,7 +86,7 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 
 def test_unpacked_files_read_back_unchanged(spark, tmp_path):
-    contents = {"top": "\ufeffa\r\n", "a/empty.gz": "", "_a/b c/%20:é*.json.gz": "𝔄" * 3_000_000}
+    contents = {"top": "\ufeffa\r\n", "a/empty.gz": "", "_a/b: c/%20+é*.json.gz": "𝔄" * 3_000_000}
     root = unpack_files(files(spark, contents), str(tmp_path / "tree"))
     assert_same_rows(read_volume_files(spark, root), list(contents.items()))
 
@@ -51,13 +101,31 @@ def test_the_catalogue_survives_being_split_over_json_files(spark, odd_folder, t
     catalogue = read_table(spark, odd_folder, "book_catalogue")
     write_catalogue(catalogue, str(tmp_path / "json"), records_per_file=2)
     assert len(list(tmp_path.glob("json/part-*"))) == 5
-    assert_same_rows(read_catalogue(spark, str(tmp_path / "json")), rows_of(catalogue))
-
-
-def test_a_catalogue_may_have_one_record_per_line(spark, tmp_path):
-    write_tree(tmp_path, {"books.jsonl": '{"identifier": "01"}\n{"identifier": "02"}\n'})
-    records = read_catalogue(spark, str(tmp_path / "books.jsonl"))
-    assert_same_rows(records.select("identifier"), [("01",), ("02",)])
+    read_back = read_catalogue(spark, str(tmp_path / "json"))
+    assert_same_rows(read_back, [(*row, None) for row in rows_of(catalogue)])
+
+
+def test_a_catalogue_folder_may_mix_arrays_and_lines(spark, tmp_path):
+    contents = {
+        "a.jsonl": '{"identifier": "01"}\n\n{"identifier": "02"}\n',
+        "b.json": '\ufeff[\n{"identifier": "03"},\n{"identifier": "04"}\n]\n',
+        "c.json": "[]",
+        "d.jsonl": "",
+    }
+    records = read_catalogue(spark, write_tree(tmp_path, contents))
+    assert_same_rows(records.select("identifier"), [("01",), ("02",), ("03",), ("04",)])
+    for name, damaged in (("e.json", ""), ("a.jsonl", '{"identifier": "1"}{"identifier": "2"}')):
+        with pytest.raises(UnreadableCatalogueError, match=name):
+            read_catalogue(spark, write_tree(tmp_path, {name: damaged}))
+
+
+@pytest.mark.parametrize("hidden", ["_a.csv", "older/.b.csv"])
+def test_an_export_that_spark_would_skip_is_reported(spark, tmp_path, hidden):
+    folder = write_tree(tmp_path, dict.fromkeys(["older/a.csv", "._a.csv", "_SUCCESS"], "h\n0,p"))
+    assert read_metrics_csv(spark, folder).count() == 1
+    with pytest.raises(InputError, match=hidden):
+        read_metrics_csv(spark, write_tree(tmp_path, {hidden: "h\n0,q"}))
+    assert read_metrics_csv(spark, f"{folder}/older/a.csv").count() == 1
 
 
 def test_metrics_replace_their_folder_with_the_declared_schema(spark, tmp_path):

@@ -12,13 +12,14 @@ from foliomill.plans import streams_sql
 from foliomill.sources.tables import read_table, stream_table
 from foliomill.sources.versions import Versions
 from foliomill.streaming import tables
+from foliomill.streaming.catalogue import CatalogueSync
 from foliomill.streaming.deliveries import DailyReport, DeliveryAudit, LatestMetrics, QualityWindows
 from foliomill.streaming.histogram import AccuracyHistogram
 from foliomill.streaming.issues import IssueCompletion
 from foliomill.streaming.job import STATE_ON_DISK
 from foliomill.streaming.volumes import VolumeIngest
 from tests import odd_tables
-from tests.building import arrow_table
+from tests.building import arrow_table, audit_row
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = [
@@ -29,7 +30,9 @@ JOBS = [
     (IssueCompletion, "xml_deliveries", streams_sql.STREAM_ISSUE_COMPLETION),
     (AccuracyHistogram, "page_metrics", streams_sql.STREAM_ACCURACY_HISTOGRAM),
     (VolumeIngest, "volume_files", streams_sql.STREAM_VOLUME_INGEST),
+    (CatalogueSync, "catalogue_updates", streams_sql.STREAM_BOOK_STORE),
 ]
+FIXED_TABLES = {VolumeIngest: ["book_catalogue"], CatalogueSync: ["book_catalogue", "volume_files"]}
 
 
 @pytest.mark.parametrize("job_type, source, sql", JOBS, ids=[job.__name__ for job, *_ in JOBS])
@@ -40,7 +43,7 @@ def test_shuffled_batches_with_crashes(
     random.Random(13).shuffle(rows)
     inbox = tmp_path / f"{source}.parquet"
     inbox.mkdir()
-    extra = [read_table(spark, odd_folder, "book_catalogue")] if job_type is VolumeIngest else []
+    extra = [read_table(spark, odd_folder, name) for name in FIXED_TABLES.get(job_type, [])]
     commit = Versions.commit
 
     def deliver(part):
@@ -71,6 +74,21 @@ def test_shuffled_batches_with_crashes(
     assert_same_rows(run(), run_sql(sql, odd_folder))
 
 
+def test_the_whole_histogram_is_published_after_every_batch(spark, tmp_path):
+    batches = [
+        ([audit_row("a", 10), audit_row("b", 20)], [(5, 1, 0.25), (10, 1, 0.25)]),
+        ([audit_row("a", 100, run=2), audit_row("b", 20)], [(49, 1, 0.25), (10, 1, 0.25)]),
+        ([audit_row("a", 50, run=1), audit_row("b", None, run=1)], [(49, 1, 0.5)]),
+    ]
+    inbox = tmp_path / "page_metrics.parquet"
+    inbox.mkdir()
+    for number, (rows, expected) in enumerate(batches):
+        pq.write_table(arrow_table("page_metrics", rows), inbox / f"{number}.parquet")
+        job = AccuracyHistogram(spark, str(tmp_path / "job"))
+        job.catch_up(stream_table(spark, str(tmp_path), "page_metrics"))
+        assert_same_rows(spark.read.parquet(str(tmp_path / "job/histogram")), expected)
+
+
 def test_faulty_deliveries_are_listed_once(spark, odd_folder, tmp_path):
     job = DeliveryAudit(spark, str(tmp_path))
     job.catch_up(stream_table(spark, odd_folder, "xml_deliveries"))
@@ -102,15 +120,17 @@ def test_merging_versions_loses_and_doubles_nothing(spark, tmp_path, monkeypatch
     schema = "key int, value bigint"
     latest = tables.UpsertTable(spark, str(tmp_path / "latest"), schema, ["key"])
     sums = tables.FoldedTable(spark, str(tmp_path / "sums"), schema, add_up)
+    appended = tables.AppendTable(spark, str(tmp_path / "appended"), schema)
     assert_same_rows(latest.read(), [])
     for batch_id in range(11):
         batch = small_frame(spark, [(-1, 2**batch_id), (batch_id, None)], schema)
-        latest.write(batch, batch_id)
-        sums.write(batch, batch_id)
+        for stored in (latest, sums, appended):
+            stored.write(batch, batch_id)
 
     written_once = [(batch_id, None) for batch_id in range(11)]
     assert_same_rows(latest.read(), [(-1, 2**10), *written_once])
     assert_same_rows(sums.read(), [(-1, 2**11 - 1), *written_once])
-    assert_same_rows(sums.lookup(small_frame(spark, [(-1,)], "key int"), through=5), [(-1, 63)])
-    opened = {path.split("/")[-2] for path in sums.read().inputFiles()}
+    assert_same_rows(appended.read(), [*[(-1, 2**n) for n in range(11)], *written_once])
+    opened = {path.split("/")[-2] for path in appended.read().inputFiles()}
     assert opened == {"version=7", "version=9", "version=10"}
+    assert [folder[-1] for folder in appended.superseded_folders()] == list("01234568")
