@@ -114,8 +114,8 @@ class JaccardJoin:
         postings = _postings(sets)
         first = connected_components(self._verified(_pairs_with_leaders(postings), sets))
         pairs = self._pairs_across_labels(_relabelled(postings, "set_id", first), sets)
-        further = self._verified(pairs, sets, carried=("label", "other_label"))
-        second = connected_components(further.selectExpr("label AS a", "other_label AS b"))
+        further = self._verified(pairs, sets, *_unordered("label", "low", "high"))
+        second = connected_components(further.selectExpr("low AS a", "high AS b"))
         grouped = materialize(
             _relabelled(_relabelled(profiles, "set_id", first), "label", second).select(
                 "key", "text_hash", "n_shingles", "label"
@@ -202,10 +202,8 @@ class JaccardJoin:
             F.col("n_shared") + F.col("other_n_shared") - differing >= 2 * self._least_overlap()
         )
 
-    def _verified(
-        self, pairs: DataFrame, sets: DataFrame, carried: tuple[str, ...] = ()
-    ) -> DataFrame:
-        """``(a, b, similarity, carried...)`` from a row for each prefix token that two sets share.
+    def _verified(self, pairs: DataFrame, sets: DataFrame, *carried: Column) -> DataFrame:
+        """``(a, b, carried..., similarity)`` from a row for each prefix token that two sets share.
 
         A token counts as a match only if enough tokens follow it in both sets to reach the overlap.
         """
@@ -213,9 +211,10 @@ class JaccardJoin:
         candidates = materialize(
             pairs.where(F.least("n", "other_n") >= overlap)
             .where(F.least("rest", "other_rest") > overlap - wanted)
-            .groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), *carried)
+            .groupBy(*_unordered("set_id", "a", "b"), *carried)
             .agg((F.count("*") >= F.min(wanted)).alias("enough"))
             .where("enough")
+            .drop("enough")
         )
         needed = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         contents = materialize(sets.select("set_id", "n", "tokens").join(needed, "set_id", "semi"))
@@ -224,9 +223,14 @@ class JaccardJoin:
         both = salted_join(both, others, ["b"], keys_from=candidates)
         common = F.array_size(F.array_intersect("tokens", "others"))
         similarity = common / (F.col("n") + F.col("other_n") - common)
-        return both.where(common >= overlap).select(
-            "a", "b", similarity.alias("similarity"), *carried
-        )
+        linked = both.where(common >= overlap)
+        return linked.select(*candidates.columns, similarity.alias("similarity"))
+
+
+def _unordered(column: str, low: str, high: str) -> list[Column]:
+    """A pair's two values in a fixed order. Which set stands first differs from token to token."""
+    both = (column, f"other_{column}")
+    return [F.least(*both).alias(low), F.greatest(*both).alias(high)]
 
 
 def _postings(sets: DataFrame) -> DataFrame:
