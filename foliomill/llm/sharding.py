@@ -184,13 +184,23 @@ def _deal_out(homeless: list[tuple[int, int]], held: list[list[tuple[int, int]]]
 
 def _even_out(held: list[list[tuple[int, int]]], allowed_gap: float) -> None:
     ranking = sorted((_load(entries), shard) for shard, entries in enumerate(held))
-    while (gap := ranking[-1][0] - ranking[0][0]) > allowed_gap:
+    total = sum(load for load, _ in ranking)
+    while ranking[-1][0] - ranking[0][0] > allowed_gap:
+        mean, (light_load, light) = total / len(ranking), ranking[0]
         heavy_load, heavy = ranking.pop()
-        index = max(0, bisect_left(held[heavy], (gap // 2 + 1, 0)) - 1)
+        index = _slot_to_give(held[heavy], min(heavy_load - mean, mean - light_load))
         weight = held[heavy][index][0]
-        # A shard whose every slot is too large to give away stays as it is.
-        if weight < gap:
-            light_load, light = ranking.pop(0)
+        if weight < heavy_load - light_load:
             insort(held[light], held[heavy].pop(index))
+            del ranking[0]
             insort(ranking, (light_load + weight, light))
             insort(ranking, (heavy_load - weight, heavy))
+        else:
+            # A shard whose slots are all too large to give away stays as it is.
+            total -= heavy_load
+
+
+def _slot_to_give(entries: list[tuple[int, int]], wanted: float) -> int:
+    """The largest slot within the ``wanted`` weight, or else the smallest that is not empty."""
+    first_filled = bisect_left(entries, (2, 0)) % len(entries)
+    return max(first_filled, bisect_left(entries, (wanted, MAX_SLOTS)) - 1)
