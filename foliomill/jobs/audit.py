@@ -1,5 +1,6 @@
 """Auditing a newspaper archive in full, and keeping the result current as files are delivered."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,16 @@ from foliomill.operators import audit
 from foliomill.operators.frames import latest_rows
 from foliomill.operators.joins import join_lookup
 from foliomill.operators.metrics import distinct_metrics
-from foliomill.schemas import FLAG, INSTANT, LONG, METRICS, record
+from foliomill.schemas import FAULTS, FLAG, INSTANT, LONG, METRICS, record
+from foliomill.sources import filesystem
 from foliomill.sources.file_trees import scan_xml_files
 from foliomill.sources.metrics import MAX_FILES, write_metrics
 from foliomill.sources.scratch import materialize
 from foliomill.sources.tables import read_parquet, replace_table
 from foliomill.sources.versions import Versions
 
+_REPORT_FILE = "_report.json"
+
 
 @dataclass(frozen=True)
 class AuditResult:
@@ -58,6 +62,18 @@ def store_audit(
     return _publish(materialize(_outcomes(files)), path, strict, max_files)
 
 
+def stored_audit(spark: SparkSession, export_folder: str, output: str) -> AuditResult:
+    """What the last audit has stored. Fails if it stopped between its two tables."""
+    path = _output_path(export_folder, output)
+    if not filesystem.exists(spark, f"{path}/{_REPORT_FILE}"):
+        raise FileNotFoundError(f"{path} holds no finished audit")
+    return AuditResult(
+        read_parquet(spark, METRICS, path),
+        read_parquet(spark, FAULTS, f"{path}_faults"),
+        json.loads(filesystem.read_text(spark, f"{path}/{_REPORT_FILE}")),
+    )
+
+
 def _output_path(export_folder: str, output: str) -> str:
     if {"", ".", ".."} & set(output.split("/")):
         raise ValueError(f"the output must name a table inside the export folder, not {output!r}")
@@ -75,11 +91,12 @@ def _publish(outcomes: DataFrame, path: str, strict: bool, max_files: int) -> Au
             f"cannot read {fault.figure} on settings line {fault.line_no} "
             f"of {fault.file_name}: {fault.reason}"
         )
-    return AuditResult(
-        metrics=write_metrics(distinct_metrics(audit.records_of(outcomes)), path, max_files),
-        faults=replace_table(faults.distinct(), f"{path}_faults"),
-        report=outcomes.agg(*audit.report_counts()).first().asDict(),
-    )
+    report = outcomes.agg(*audit.report_counts()).first().asDict()
+    # Replacing the metrics removes the old report, and the new one is written last.
+    metrics = write_metrics(distinct_metrics(audit.records_of(outcomes)), path, max_files)
+    faults = replace_table(faults.distinct(), f"{path}_faults")
+    filesystem.write_text(outcomes.sparkSession, f"{path}/{_REPORT_FILE}", json.dumps(report))
+    return AuditResult(metrics, faults, report)
 
 
 class MetricsStore:

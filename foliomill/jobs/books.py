@@ -181,7 +181,8 @@ class BookStore:
         """The rows of a table in ``layers`` that no later one of them hides."""
         rows = self._stacked(name, layers, keys)
         if len(layers) > 1:
-            last = self._latest_updates(layers, keys).selectExpr("identifier", "layer AS last_layer")
+            changed = self._latest_updates(layers, keys)
+            last = changed.selectExpr("identifier", "layer AS last_layer")
             rows = join_lookup(rows, last, ["identifier"], "left")
             rows = rows.where("last_layer IS NULL OR last_layer = layer")
         return rows.drop("layer", "last_layer")

@@ -32,9 +32,10 @@ class SearchIndex:
         Each posting carries its book's length, so that a search needs no second table.
         """
         with scratch_scope(), self._versions.publishing() as folder:
-            counts = materialize(page_words(pages, "identifier").groupBy("word", "identifier").count())
+            words = page_words(pages, "identifier")
+            counts = materialize(words.groupBy("word", "identifier").count())
             lengths = materialize(counts.groupBy("identifier").agg(F.sum("count").alias("n_words")))
-            totals = lengths.agg(F.count("*").alias("n_books"), F.avg("n_words").alias("mean_words"))
+            totals = lengths.selectExpr("count(*) AS n_books", "avg(n_words) AS mean_words")
             replace_table(totals, f"{folder}/totals")
             buckets = max(counts.count() // _POSTINGS_PER_BUCKET, _MIN_BUCKETS)
             postings = join_lookup(counts, lengths, ["identifier"])

@@ -122,7 +122,7 @@ def _solve(batches: Iterable[pa.RecordBatch], gram: np.ndarray) -> Iterator[pa.R
 
 
 def _positive_weights(factor: DataFrame) -> DataFrame:
-    """A row for each positive ``weight`` of a factor, with its ``topic`` and its row's ``total``."""
+    """A row for each positive ``weight`` of a factor, with its ``topic`` and row ``total``."""
     return (
         factor.withColumn("total", F.aggregate("weights", F.lit(0.0), lambda a, b: a + b))
         .select("*", F.posexplode("weights").alias("index", "weight"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.expressions import let
 from foliomill.functions.numbers import percentage, total
 from foliomill.functions.text import letter_runs, runs_and_gaps
-from foliomill.operators.joins import join_lookup
+from foliomill.operators.joins import join_lookup_once
 from foliomill.operators.words import misreading_candidates, page_words, with_known
 from foliomill.sources.scratch import materialize
 
@@ -21,10 +21,11 @@ def correct_pages(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     pages = materialize(pages.select(*_PAGE, "text"))
     certain = misreading_candidates(pages, lexicon).where("n_candidates = 1")
+    corrections = materialize(certain.select("word", "correction"))
     unknown = with_known(page_words(pages, *_PAGE), lexicon).where("NOT known")
     fix = F.when(F.isnotnull("correction"), F.struct("word", "correction"))
     findings = (
-        join_lookup(unknown, materialize(certain.select("word", "correction")), ["word"], "left")
+        join_lookup_once(unknown, corrections, ["word"], "left")
         .groupBy(*_PAGE)
         .agg(
             F.count("correction").alias("n_corrected"),

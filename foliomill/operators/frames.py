@@ -19,6 +19,14 @@ def pin(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """``wanted``, or a variant of it that is no column of ``rows`` in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, its row with the greatest ``order``. Nulls in that row stay null.
 

@@ -1,23 +1,26 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.operators.frames import unused_name
 from foliomill.operators.sizes import fits_broadcast
 from foliomill.session import parallelism
 from foliomill.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
 _FILTER_BITS = 2**26
+_UNHASHABLE = re.compile("map<|variant")
 
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which null equals null, as it does in ``groupBy``. Keeps ``left``'s keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(left, f"_right_{key}") for key in keys}
     same = F.expr(" AND ".join(f"`{ours}` <=> `{theirs}`" for ours, theirs in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
@@ -33,6 +36,14 @@ def join_lookup(
     return lookup_joiner(lookup)(rows, lookup, keys, how)
 
 
+def join_lookup_once(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_lookup`, for costly ``rows``: they are stored rather than computed twice."""
+    join = lookup_joiner(lookup)
+    return join(materialize(rows) if join is salted_join else rows, lookup, keys, how)
+
+
 def lookup_joiner(lookup: DataFrame) -> Callable[..., DataFrame]:
     """The join that suits the size of ``lookup``, for use many times after one measurement."""
     return _broadcast_join if fits_broadcast(lookup) else salted_join
@@ -66,19 +77,19 @@ def salted_join(
     counted = rows if keys_from is None else keys_from
     sizes = counted.groupBy(*keys).agg(F.count("*").alias("_size"))
     share = F.ceil(F.col("_size") / counted.agg(F.count("*")).scalar() * slices)
-    hot_keys = sizes.select(*keys, F.least("_size", share).alias("_pieces")).where("_pieces > 1")
+    pieces, salt = unused_name(rows, "_pieces"), unused_name(rows, "_salt")
+    hot_keys = sizes.select(*keys, F.least("_size", share).alias(pieces)).where(F.col(pieces) > 1)
     hot = F.broadcast(materialize(hot_keys))
 
-    n_pieces = F.coalesce("_pieces", F.lit(1))
-    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
+    n_pieces = F.coalesce(pieces, F.lit(1))
+    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
     left = join_groups(rows, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_pieces)
+        salt, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_pieces)
     )
     right = join_groups(lookup, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1))
+        salt, F.explode(F.sequence(F.lit(0), n_pieces - 1))
     )
-    joined = join_groups(left.drop("_pieces"), right.drop("_pieces"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return join_groups(left.drop(pieces), right.drop(pieces), [*keys, salt], how).drop(salt)
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -12,8 +12,8 @@ def json_leaves(rows: DataFrame, key: str, document: Column) -> DataFrame:
     """``(key, path, kind, value)`` for every value of each row's JSON ``document`` but null.
 
     ``path`` is a JSON Pointer. ``kind`` is string, number, boolean, empty_array or empty_object,
-    and ``value`` is a string itself and the JSON text of anything else. Each pass opens one level of
-    nesting, until none is left, without a shuffle.
+    and ``value`` is a string itself and the JSON text of anything else. Each pass opens one level
+    of nesting, until none is left, without a shuffle.
     """
     text = F.col("json")
     has_members = text.rlike(r"\A[\[{]") & ~text.isin("[]", "{}")

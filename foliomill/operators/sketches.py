@@ -145,6 +145,8 @@ def frequent_unknown_words(pages: DataFrame, lexicon: DataFrame, one_in: int = 1
         unknown.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {size}) AS sketch"), F.count("*").alias("n"))
+        # Unlike a total, a group is not evaluated without rows, which the merge cannot stand.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("n").alias("total_unknown"))
         .select(F.inline("top").alias("word", "occurrences"), "total_unknown")
         .where(F.col("occurrences") >= F.col("total_unknown") / one_in)

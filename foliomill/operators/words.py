@@ -10,7 +10,7 @@ from foliomill.functions.expressions import expressions
 from foliomill.functions.numbers import decade_of, percentage
 from foliomill.functions.text import letter_runs
 from foliomill.operators.frames import pin
-from foliomill.operators.joins import join_lookup
+from foliomill.operators.joins import join_lookup_once
 from foliomill.operators.pages import file_pages, of_books
 from foliomill.sources.scratch import materialize
 
@@ -31,12 +31,12 @@ def accepted_words(lexicon: DataFrame) -> DataFrame:
 def with_known(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``known``, which tells whether the lexicon accepts ``word``."""
     accepted = accepted_words(lexicon).withColumn("known", F.lit(True))
-    return join_lookup(words, accepted, ["word"], "left").fillna(False, ["known"])
+    return join_lookup_once(words, accepted, ["word"], "left").fillna(False, ["known"])
 
 
 def known_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The rows whose ``word`` the lexicon accepts."""
-    return join_lookup(words, accepted_words(lexicon), ["word"], "semi")
+    return join_lookup_once(words, accepted_words(lexicon), ["word"], "semi")
 
 
 def volume_ocr_quality(catalogue: DataFrame, files: DataFrame, lexicon: DataFrame) -> DataFrame:

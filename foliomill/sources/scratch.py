@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -62,14 +63,18 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free all tables that this thread materializes inside the block as it ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that this thread materializes inside the block as it ends.
+
+    Yields a function that materializes a result which is to outlive the block.
+    """
     folders: list[TemporaryFolder] = []
-    outer = _scope.set(folders)
+    outside = copy_context()
+    token = _scope.set(folders)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
-        _scope.reset(outer)
+        _scope.reset(token)
         for folder in folders:
             folder.remove()
 

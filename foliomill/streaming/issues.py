@@ -30,13 +30,14 @@ class IssueCompletion(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         path = F.col("file_name")
         listed = listed_pages(F.col("content")).alias("listed")
+        manifest = F.struct("delivered_at", "delivery_id", listed)
         files = scanned_files(stream).select(
             folder_of(path).alias("issue"),
-            F.when(is_manifest(path), F.struct("delivered_at", "delivery_id", listed)).alias("sent"),
+            F.when(is_manifest(path), manifest).alias("manifest"),
             F.struct(base_name(path).alias("name"), "delivered_at").alias("arrival"),
         )
         return files.groupBy("issue").agg(
-            F.min("sent").alias("manifest"), F.collect_set("arrival").alias("arrivals")
+            F.min("manifest").alias("manifest"), F.collect_set("arrival").alias("arrivals")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from foliomill.errors import FaultyPageError
-from foliomill.jobs.audit import MetricsStore, run_audit, store_audit
+from foliomill.jobs.audit import MetricsStore, run_audit, store_audit, stored_audit
 from foliomill.jobs.resumable_audit import ResumableAudit
 from foliomill.operators.audit import ocr_metrics
 from tests.building import VALUES, at, files, manifest, page, table, write_tree
@@ -29,6 +29,20 @@ def test_a_failed_strict_audit_leaves_earlier_output(spark, tmp_path):
     assert_same_rows(faults, [("T/1/1/c.xml", 8, "xdpi", "not_a_number")])
 
 
+def test_the_tables_of_two_runs_are_never_read_as_one(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    store_audit(files(spark, {"a.xml": page(width="?")}), str(tmp_path), "ocr")
+    stored = stored_audit(spark, str(tmp_path), "ocr")
+    assert (stored.metrics.count(), stored.faults.count(), stored.report["alto_files"]) == (0, 1, 1)
+    monkeypatch.setattr("foliomill.jobs.audit.replace_table", stop)
+    with pytest.raises(InterruptedError):
+        store_audit(files(spark, {"a.xml": page()}), str(tmp_path), "ocr")
+    with pytest.raises(FileNotFoundError, match="no finished audit"):
+        stored_audit(spark, str(tmp_path), "ocr")
+
+
 @pytest.mark.parametrize("output", ["", ".", "../elsewhere"])
 def test_the_output_cannot_replace_the_export_folder(spark, tmp_path, output):
     with pytest.raises(ValueError):

@@ -33,7 +33,8 @@ def case(function):
 
 def archive(contents):
     rows = [
-        {"file_name": name, "content": text, "title_code": name[0]} for name, text in contents.items()
+        {"file_name": name, "content": text, "title_code": name[0]}
+        for name, text in contents.items()
     ]
     return {"xml_files": rows}
 
@@ -223,7 +224,7 @@ def metrics_csv_load():
 
 @case
 def metrics_rule_violations():
-    counts = ("character_count", "suspicious_character_count", "word_count", "suspicious_word_count")
+    counts = "character_count suspicious_character_count word_count suspicious_word_count".split()
     rows = [
         audit_row("blank", 0, **dict.fromkeys(counts, 0)),
         audit_row("full", 100, xdpi=1),
@@ -366,8 +367,9 @@ def volume_coverage():
 
 @case
 def volume_page_audit():
-    pages = [[2, ""], [2, "x"], [5, " "], [0, "\x1c "], [4, "x"], [-1, ""]]
-    contents = {"0001/00011_a": json.dumps(pages), "0001/00011_b": "[]", "0001/00011_c": volume("x")}
+    pages = [[2, ""], [2, "x"], [5, "\u00a0"], [0, "\x1c "], [4, "x"], [-1, ""]]
+    texts = {"a": json.dumps(pages), "b": "[]", "c": volume("x")}
+    contents = {f"0001/00011_{name}": text for name, text in texts.items()}
     return collection(["00011"] * 2, contents), [
         ("00011", "0001/00011_a", 6, 4, 2, 2, 1, 2),
         ("00011", "0001/00011_c", 1, 0, 0, 0, 0, 0),

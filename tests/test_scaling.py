@@ -58,9 +58,9 @@ def test_a_table_that_compresses_well_is_measured_at_its_full_size(spark):
 
 
 def test_scratch_tables_are_freed_at_the_end_of_their_scope(spark):
-    lasting = materialize(spark.range(3))
-    with scratch_scope():
-        passing = materialize(spark.range(3)).inputFiles()
+    with scratch_scope() as keep:
+        step = materialize(spark.range(3))
+        passing, lasting = step.inputFiles(), keep(step)
     assert not any(exists(spark, path) for path in passing)
     assert lasting.count() == 3
 
@@ -132,7 +132,7 @@ def test_a_bitmap_keeps_all_wanted_rows_and_few_others(spark):
 
 
 def test_the_history_of_a_hot_key_is_followed_across_tasks(spark):
-    rows = spark.range(900).selectExpr("least(id DIV 100, 2) AS key", "id", "nullif(id % 3, 0) AS v")
+    rows = spark.range(900).selectExpr("least(id DIV 100, 2) key", "id", "nullif(id % 3, 0) v")
     with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
         linked = with_previous(rows, "key", ["id"], "v")
         placed = linked.select("id", "previous", F.spark_partition_id()).collect()

@@ -72,7 +72,7 @@ def test_coverage_ignores_the_order_and_the_repeats_of_rows(spark):
 
 def test_coverage_is_close_at_every_size(spark):
     sizes = [3, 40, 1000, 45_000, 52_000, 1_000_000]
-    runs = small_frame(spark, [(at(n), size) for n, size in enumerate(sizes)], "at timestamp, n int")
+    runs = small_frame(spark, [(at(size), size) for size in sizes], "at timestamp, n int")
     pages = runs.selectExpr("at AS audited_at", "explode(sequence(1, n)) AS page")
     summaries = sketches.run_summaries(pages.selectExpr("*", "string(page) AS file_name"))
     for _, size, *estimates in sketches.audit_coverage(summaries).collect():
