@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from foliomill.llm.columns import valid_text
 from foliomill.llm.kernels import bpe as kernels
@@ -124,14 +125,14 @@ def _encode_trees(
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     absorbs_context = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-        or "\n" in token["content"]
+        any(map(token.get, ("lstrip", "rstrip", "single_word"))) or {*" \n"} & {*token["content"]}
         for token in definition.get("added_tokens", [])
     )
     return (
         model["type"] == "BPE"
         and not any(model.get(option) for option in ("dropout", "ignore_merges"))
         and not any(model.get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
         and definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)

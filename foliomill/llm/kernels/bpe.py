@@ -1,5 +1,6 @@
 """Byte-level BPE for batches of texts, and the joining of separately encoded halves."""
 
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -8,25 +9,69 @@ import pyarrow as pa
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
-from foliomill.llm.kernels import arrays
+from foliomill.llm.kernels import arrays, words
 
-_CACHED_PIECES = 400_000
-_LONGEST_CACHED_PIECE = 48
+_CACHE_SLOTS = 2**20
+_CACHED_BYTES = 15
+_CACHED_IDS = 8
+# The library needs over a hundred bytes for each byte of a text that it is given.
+_BYTES_PER_CALL = 2**12
 # The next-to-last bytes of all white space beyond ASCII.
 _BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 # Pre-tokenizing looks at most four characters, of four bytes each, beyond an added token.
 _PRETOKENIZER_REACH = 16
 
 
+class _PieceCache:
+    """The ids of short pieces, in a table of fixed size where the newest piece wins a slot."""
+
+    def __init__(self, unused_id: int):
+        self._unused_id = unused_id
+        self._keys = np.zeros((_CACHE_SLOTS, 2), np.uint64)
+        self._ids = np.zeros((_CACHE_SLOTS, _CACHED_IDS), np.min_scalar_type(unused_id))
+
+    def find(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of ``pieces`` are known, and the packed ids of those."""
+        keys, slots, fits = self._address(pieces)
+        known = fits & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        rows = self._ids.take(slots[known], axis=0)
+        is_id = rows != self._unused_id
+        offsets = arrays.offsets_of(is_id.sum(axis=1))
+        return known, arrays.byte_strings(rows[is_id].astype(np.int32), offsets)
+
+    def store(self, pieces: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Remember those of ``pieces`` that fit."""
+        (keys, slots, fits), counts = self._address(pieces), np.diff(offsets)
+        chosen = np.flatnonzero(fits & (counts <= _CACHED_IDS))
+        chosen = chosen[np.unique(slots[chosen], return_index=True)[1]]
+        rows = np.full((len(chosen), _CACHED_IDS), self._unused_id, self._ids.dtype)
+        is_id = np.arange(_CACHED_IDS) < counts[chosen, None]
+        rows[is_id] = ids[arrays.ranges(offsets[chosen], counts[chosen])]
+        self._keys[slots[chosen]], self._ids[slots[chosen]] = keys[chosen], rows
+
+    @staticmethod
+    def _address(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A key is the piece itself with its length, so a match is never a mere collision."""
+        data, offsets = arrays.flat_bytes(pieces)
+        read, starts, lengths = words.chunk_reader(data), offsets[:-1], np.diff(offsets)
+        head = read(starts, lengths)
+        tail = read(np.minimum(starts + 8, len(data)), np.clip(lengths - 8, 0, 7))
+        tail |= lengths.view(np.uint64) << np.uint64(56)
+        slots = words.mix(words.mix(head) + tail) % np.uint64(_CACHE_SLOTS)
+        return np.column_stack([head, tail]), slots.view(np.int64), lengths <= _CACHED_BYTES
+
+
 class Codec:
-    """A tokenizer that sees each distinct word of a corpus once instead of at every use."""
+    """A tokenizer that is asked only about words that it has not seen lately."""
 
     def __init__(self, definition: str):
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
         self._spellings = _token_spellings(self._tokenizer)
+        self._cache = _PieceCache(unused_id=len(self._spellings))
         added = self._tokenizer.get_added_tokens_decoder().values()
         longest_added = max((len(token.content.encode()) for token in added), default=0)
         self._margin = longest_added + _PRETOKENIZER_REACH
@@ -34,9 +79,11 @@ class Codec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and each text's offset."""
         data, offsets = arrays.flat_bytes(texts)
-        cuts = _piece_offsets(data, offsets)
+        is_cut = _safe_cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = arrays.byte_strings(data, cuts).dictionary_encode()
-        ids_of_distinct = self._encode_pieces(pieces.dictionary.to_numpy(False).tolist())
+        ids_of_distinct = self._encode_pieces(pieces.dictionary)
         packed, piece_offsets = arrays.flat_bytes(ids_of_distinct.take(pieces.indices))
         return packed.view(np.int32), piece_offsets[np.searchsorted(cuts, offsets)] // 4
 
@@ -86,17 +133,25 @@ class Codec:
         unknown = len(self._spellings) - 1
         return arrays.flat_bytes(self._spellings.take(np.minimum(ids.view(np.uint32), unknown)))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
-        if len(self._known) > _CACHED_PIECES:
-            self._known.clear()
-        packed = list(map(self._known.get, pieces))
-        for index in [index for index, ids in enumerate(packed) if ids is None]:
-            piece = pieces[index]
-            encoding = self._tokenizer.encode(piece.decode(), add_special_tokens=False)
-            packed[index] = np.array(encoding.ids, np.int32).tobytes()
-            if len(piece) <= _LONGEST_CACHED_PIECE:
-                self._known[piece] = packed[index]
-        return pa.array(packed, pa.large_binary())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece."""
+        known, cached = self._cache.find(pieces)
+        new = pieces.filter(~known)
+        ids, offsets = self._tokenize(new)
+        self._cache.store(new, ids, offsets)
+        places = np.where(known, np.cumsum(known), len(cached) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([cached, arrays.byte_strings(ids, offsets)]).take(places)
+
+    def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ask the library. Pieces share a call wherever no token could span their boundary."""
+        data, offsets = arrays.flat_bytes(pieces)
+        starts_call = ~_safe_cuts(data)[offsets] | arrays.run_starts(offsets // _BYTES_PER_CALL)
+        found: list[int] = []
+        for text in arrays.byte_strings(data, offsets[starts_call]).to_pylist():
+            [encoded] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            found += encoded.ids
+        ids = np.array(found, np.int32)
+        return ids, np.searchsorted(self._spell(ids)[1], offsets)
 
 
 @lru_cache(maxsize=2)
@@ -149,14 +204,13 @@ def join_leaves(column: pa.Array, tokenizer: Broadcast) -> pa.Array:
     return pa.array(joined, pa.list_(pa.int32()))
 
 
-def _piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut before each space or line feed that follows a visible character: no token spans that."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """The places between a visible character and a space or line feed, which no token spans."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(is_cut[1:-1] & (data[:-1] > 127)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _BEFORE_END_OF_WIDE_SPACE)
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
 
 
 def _token_spellings(tokenizer: Tokenizer) -> pa.Array:

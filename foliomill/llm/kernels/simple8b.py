@@ -9,13 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from foliomill.llm.kernels.arrays import offsets_of, piece_sums, ranges
+from foliomill.llm.kernels.arrays import offsets_of, piece_sums
 
 # By selector: how many codes a word holds, and how many bits each has.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 _SELECTOR_SHIFT = np.uint64(60)
+_IDS_AT_ONCE = 2**19
 
 
 class Stream(NamedTuple):
@@ -31,10 +32,13 @@ class Stream(NamedTuple):
 
 def encode(ids: np.ndarray, block_ids: int, escape_bits: int) -> tuple[Stream, Stream]:
     """The codes and the escaped ids of unsigned 32-bit ``ids``, in blocks that decode alone."""
-    bounds = np.append(np.arange(0, len(ids), block_ids), len(ids))
-    is_escaped = ids >= 2**escape_bits - 1
-    codes = np.where(is_escaped, np.uint32(0), ids + np.uint32(1))
-    return pack(codes, bounds), pack(ids[is_escaped], offsets_of(piece_sums(is_escaped, bounds)))
+    step = block_ids * max(1, _IDS_AT_ONCE // block_ids)
+    parts = [
+        _encode_blocks(ids[start : start + step], block_ids, escape_bits)
+        for start in range(0, max(len(ids), 1), step)
+    ]
+    codes, escaped = map(_concatenate, zip(*parts))
+    return codes, escaped
 
 
 def decode(codes: Stream, escaped: Stream, first: int, stop: int) -> np.ndarray:
@@ -79,6 +83,18 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return values
 
 
+def _encode_blocks(ids: np.ndarray, block_ids: int, escape_bits: int) -> tuple[Stream, Stream]:
+    bounds = np.append(np.arange(0, len(ids), block_ids), len(ids))
+    is_escaped = ids >= 2**escape_bits - 1
+    codes = np.where(is_escaped, np.uint32(0), ids + np.uint32(1))
+    return pack(codes, bounds), pack(ids[is_escaped], offsets_of(piece_sums(is_escaped, bounds)))
+
+
+def _concatenate(streams: tuple[Stream, ...]) -> Stream:
+    sizes = np.concatenate([np.diff(stream.offsets) for stream in streams])
+    return Stream(np.concatenate([stream.words for stream in streams]), offsets_of(sizes))
+
+
 def _by_selector(selectors: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Which words have each selector. Runs of zeros have no payload and are left out."""
     used = np.flatnonzero((np.bincount(selectors, minlength=len(WIDTHS)) > 0) & (WIDTHS > 0))

@@ -1,5 +1,6 @@
 """Words and word n-grams of a batch of texts as 64-bit hashes, with no loop over the words."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -76,6 +77,13 @@ def distinct(hashes: Hashes) -> Hashes:
     return Hashes(values[is_new[:-1]], offsets_of(piece_sums(is_new[:-1], hashes.offsets)))
 
 
+def chunk_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from positions and lengths to the first eight of those bytes, each as a number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return lambda at, lengths: eight_from[at] & _FIRST_BYTES[np.minimum(lengths, 8)]
+
+
 def _hash_runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Hashes:
     """Hash each run of marked bytes, eight bytes at a time."""
     continues = np.zeros(len(data) + 1, bool)
@@ -84,12 +92,10 @@ def _hash_runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Ha
     starts = np.flatnonzero(in_word & ~continues[:-1])
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
 
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    read = chunk_reader(data)
 
     def hash_chunks(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        chunks = eight_from[at] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
-        return mix(chunks + bytes_left.view(np.uint64) * _ODD)
+        return mix(read(at, bytes_left) + bytes_left.view(np.uint64) * _ODD)
 
     values = hash_chunks(starts, lengths)
     long = np.flatnonzero(lengths > 8)

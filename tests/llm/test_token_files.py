@@ -35,6 +35,13 @@ def test_any_range_of_any_ids_decodes(runs, block_ids, escape_bits, data):
     assert file.ids(start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_a_file_of_a_million_ids_decodes():
+    ids = np.random.default_rng(0).integers(50_257, size=1_200_001, dtype=np.uint32)
+    file = TokenFile(file_content(np.array([7]), np.array([len(ids)]), ids, 1000, 15))
+    assert np.array_equal(file.ids(0, len(ids)), ids)
+    assert np.array_equal(file.ids(1_100_500, 1_100_600), ids[1_100_500:1_100_600])
+
+
 def test_each_word_takes_as_many_values_as_fit():
     values = [0] * 240 + [1] * 60 + [2**15 - 1] * 4 + [2**15, 1, 1] + [2**31] + [3, 3]
     words, offsets = simple8b.pack(np.array(values, np.uint32), np.array([0, len(values)]))
