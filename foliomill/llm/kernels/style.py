@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from foliomill.llm.kernels import arrays, words
 
-_WORD_BUCKETS = 64
+_WORD_BUCKETS = 256
 _N_SHAPE_FEATURES = 6
 
 

@@ -75,7 +75,7 @@ class Ranker:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, preferences: Preferences, ridge: float = 1e-5) -> "Ranker":
+    def fit(cls, preferences: Preferences, ridge: float = 1e-6) -> "Ranker":
         """Without pairs all weights are 0, so that all texts tie."""
         better, worse, (winners, losers) = preferences.better, preferences.worse, preferences.pairs
         n_pairs = max(len(winners), 1)
