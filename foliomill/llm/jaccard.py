@@ -22,12 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.llm.columns import unused_name
 from foliomill.llm.kernels import jaccard as kernels
 from foliomill.llm.tasks import map_batches
 from foliomill.operators.components import connected_components
+from foliomill.operators.frames import unused_name
 from foliomill.operators.joins import join_lookup, salted_join
-from foliomill.sources.scratch import discard, materialize
+from foliomill.sources.scratch import materialize, scratch_scope
 
 # This bounds a broadcast. Further hot tokens are counted like all others, only less evenly.
 _MOST_HOT_TOKENS = 2**20
@@ -110,19 +110,15 @@ class JaccardJoin:
         group of near copies together in linear work. The second finds all links that are left
         between the groups so found; links inside them could change nothing.
         """
-        profiles, sets = self._prepare(docs)
-        postings = _postings(sets)
-        first = connected_components(self._verified(_pairs_with_leaders(postings), sets))
-        pairs = self._pairs_across_labels(_relabelled(postings, "set_id", first), sets)
-        further = self._verified(pairs, sets, *_unordered("label", "low", "high"))
-        second = connected_components(further.selectExpr("low AS a", "high AS b"))
-        grouped = materialize(
-            _relabelled(_relabelled(profiles, "set_id", first), "label", second).select(
-                "key", "text_hash", "n_shingles", "label"
-            )
-        )
-        discard(profiles, sets, first, second)
-        return grouped
+        with scratch_scope() as keep:
+            profiles, sets = self._prepare(docs)
+            postings = _postings(sets)
+            first = connected_components(self._verified(_pairs_with_leaders(postings), sets))
+            pairs = self._pairs_across_labels(_relabelled(postings, "set_id", first), sets)
+            further = self._verified(pairs, sets, *_unordered("label", "low", "high"))
+            second = connected_components(further.selectExpr("low AS a", "high AS b"))
+            grouped = _relabelled(_relabelled(profiles, "set_id", first), "label", second)
+            return keep(grouped.select("key", "text_hash", "n_shingles", "label"))
 
     def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The size and digest of every row's set, and the sets that could have a partner."""

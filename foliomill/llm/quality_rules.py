@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.functions.expressions import let
-from foliomill.llm.columns import constant_array, text_or_empty, unused_name, words_of
+from foliomill.llm.columns import constant_array, text_or_empty, words_of
+from foliomill.operators.frames import unused_name
 
 
 @dataclass(frozen=True)

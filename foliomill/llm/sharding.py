@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliomill.llm.columns import text_or_empty, unused_name
-from foliomill.operators.frames import small_frame
+from foliomill.llm.columns import text_or_empty
+from foliomill.operators.frames import small_frame, unused_name
 from foliomill.session import parallelism
 from foliomill.sources import filesystem
 from foliomill.sources.versions import Versions

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.expressions import let
-from foliomill.llm.columns import constant_array, sigmoid, text_or_empty, unused_name
+from foliomill.llm.columns import constant_array, sigmoid, text_or_empty
 from foliomill.llm.optimize import minimise
-from foliomill.operators.frames import pin
+from foliomill.operators.frames import pin, unused_name
 from foliomill.operators.joins import join_lookup
 from foliomill.sources.scratch import discard, materialize
 

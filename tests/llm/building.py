@@ -11,7 +11,7 @@ from foliomill.llm.tables import SCHEMAS
 from foliomill.operators.frames import small_frame
 from tests.building import spelled
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "Ünï çödé 𝔄 漢字\u00a0\u2003 x", "a\n\na\n\na", "one"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "Ünï 𝔄 漢字\u00a0\u2003 x", "a\n\na\n\na", "one"]
 
 # Names that the operators use for columns of their own.
 CLASHING = (

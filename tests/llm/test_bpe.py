@@ -64,7 +64,8 @@ def test_a_join_encodes_only_a_window_unless_the_change_runs_on(codec, monkeypat
 def test_every_row_is_encoded_and_decoded(spark, tokenizer):
     chance = random.Random(2)
     long = prose(chance, 3000) + "<|endoftext|>" * 300 + "漢" * 2000 + " " * 1500
-    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, long[1:]), (None, long), (None, "a")]
+    rows = [*enumerate(ODD_TEXTS), (None, "a")]
+    rows += [(20, long), (20, long), (20, long[1:]), (None, long)]
     docs = with_clashing_columns(documents(spark, rows))
     result = bpe.decode(bpe.encode(docs, tokenizer, leaf_chars=700), tokenizer)
     assert_same_rows(result, [(key, token_ids(text), text or "") for key, text in rows])

@@ -74,16 +74,17 @@ def test_leaks_of_odd_rows(spark, block_bytes):
     items = benchmark(spark, [(4, QUESTION), (4, QUESTION), (2, other), (5, None), (6, "?!")])
     shouted = "So: “WHICH river runs through the\u00a0old town” and who built its last bridge"
     clean = [*enumerate(ODD_TEXTS), (None, "Which river runs through the old town?")]
+    long = f"{'word ' * 500_000}{QUESTION} {other} {other}"
     leaking = [
         (20, shouted, [(4, 1, 1, 13)]),
         (20, shouted, [(4, 1, 1, 13)]),
-        (21, f"{'word ' * 500_000}{QUESTION} {other} {other}", [(2, 0, 500_013, 6), (4, 0, 500_000, 13)]),
+        (21, long, [(2, 0, 500_013, 6), (4, 0, 500_000, 13)]),
     ]
     docs = with_clashing_columns(documents(spark, clean + [row[:2] for row in leaking]))
     finder = Decontaminator(items, block_bytes=block_bytes)
 
     found = finder.with_leaks(docs).where("size(leaks) > 0").select("doc_id", "leaks").collect()
-    assert sorted((key, list(map(tuple, leaks))) for key, leaks in found) == [r[::2] for r in leaking]
+    assert sorted(found) == [(key, leaks) for key, _, leaks in leaking]
     kept = finder.drop_contaminated(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text", "leaks"), [(*row, "extra") for row in clean])

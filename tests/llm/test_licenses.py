@@ -36,7 +36,7 @@ def test_whole_passages_are_recognised_and_altered_ones_are_not(spark, either_si
         (MIT.replace("sublicense", "sub-licence"), ["MIT"], True),
         (re.sub(r"\d\.", "*", BSD).replace("HOLDER", "OWNER"), ["BSD-3-Clause"], True),
         (f"/*\n{in_comments(MIT)}\n */\n\nint main() {{}}", ["MIT"], False),
-        (f"Text.\n{NOTICE}\nLicensed under CC BY-NC 4.0.\n{NOTICE}", ["CC-BY-NC-4.0", "MIT"], False),
+        (f"A\n{NOTICE}\nLicensed under CC BY-NC 4.0.\n{NOTICE}", ["CC-BY-NC-4.0", "MIT"], False),
         ("A line.\n" * 100_000 + "// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"], False),
         (MIT.replace("free of charge", "for a fee"), [], False),
         (MIT + "Not for military use.", [], False),
@@ -55,14 +55,14 @@ def test_own_licences_odd_keys_and_scopes(spark):
         [("A", "Do as you like"), ("B", "do as\nyou like!"), ("C", None), ("D", "?"), (None, "x")],
         "license string, text string",
     )
-    rows = [(1, "Do as you like."), (1, "x"), (None, "x\nDo as you like"), (2, "x\n\nDo as\nyou like")]
+    rows = [(1, "Do as you like."), (1, "x")]
+    rows += [(None, "x\nDo as you like"), (2, "x\n\nDo as\nyou like")]
     matches = license_matches(documents(spark, rows), known)
     assert not re.search("Python|Arrow|Pandas|NestedLoop", plan_of(matches))
     scopes = [(1, "text"), (None, "line"), (2, "paragraph")]
     assert_same_rows(matches, [(*scope, name) for scope in scopes for name in "AB"])
-    assert_same_rows(
-        scan_licenses(documents(spark, rows), known), [(key, ["A", "B"], key == 1) for key, _ in rows]
-    )
+    scanned = scan_licenses(documents(spark, rows), known)
+    assert_same_rows(scanned, [(key, ["A", "B"], key == 1) for key, _ in rows])
 
 
 def test_empty_tables(spark):

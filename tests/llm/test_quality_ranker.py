@@ -58,7 +58,8 @@ def test_graded_preferences_give_their_order(spark):
         return f"{prose(chance, 40 * grade + 1)} {junk(chance, 2, 40 * (5 - grade))}"
 
     pairs = [(text(high), text(low)) for low, high in list(combinations(range(6), 2)) * 20]
-    ranker = Ranker.fit(Preferences.from_pairs(small_frame(spark, pairs, "better string, worse string")))
+    judged = small_frame(spark, pairs, "better string, worse string")
+    ranker = Ranker.fit(Preferences.from_pairs(judged))
     unseen = documents(spark, [(grade, text(grade)) for grade in range(6)])
     ranked = unseen.withColumn("strength", ranker.strength(spark)).orderBy("strength")
     assert [row.doc_id for row in ranked.collect()] == list(range(6))

@@ -31,7 +31,7 @@ def test_the_base_counts(spark):
 
 
 def test_the_limits_themselves_pass(spark):
-    stay = [(1, distinct_words(50)), (1, distinct_words(50)), (None, "x " * 25 + distinct_words(25))]
+    stay = [*[(1, distinct_words(50))] * 2, (None, "x " * 25 + distinct_words(25))]
     go = [(2, distinct_words(49)), (3, "x " * 26 + distinct_words(25)), (4, None)]
     docs = with_clashing_columns(documents(spark, stay + go))
     kept = INDIFFERENT.keep_passing(docs)

@@ -46,10 +46,11 @@ def sha256(text):
 
 
 def test_bpe_round_trip(spark, folder, texts, ids):
-    assert_same_rows(
-        queries.bpe_round_trip(spark, folder),
-        [(n, len(own), sha256(",".join(map(str, own))), sha256(texts[n])) for n, own in ids.items()],
-    )
+    expected = [
+        (key, len(own), sha256(",".join(map(str, own))), sha256(texts[key]))
+        for key, own in ids.items()
+    ]
+    assert_same_rows(queries.bpe_round_trip(spark, folder), expected)
 
 
 def test_token_file_round_trip(spark, folder, ids):

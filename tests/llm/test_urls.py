@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from foliomill.llm.urls import UrlModel, judge_urls
 from foliomill.operators.frames import small_frame
 from tests.building import plan_of, spelled
@@ -57,7 +55,8 @@ def test_the_longest_fitting_rule_wins(spark, either_size):
 def test_the_model_decides_only_where_no_rule_does(spark):
     pages = urls(spark, [("http://good.test/en/",), ("http://other.example/",)])
     judged = judge_urls(pages, rules(spark, RULES), BLOCKS_ALL)
-    assert_same_rows(judged.select("rule", "verdict"), [("good.test/en/", "allow"), (None, "block")])
+    expected = [("good.test/en/", "allow"), (None, "block")]
+    assert_same_rows(judged.select("rule", "verdict"), expected)
 
 
 def test_the_model_knows_hosts_and_paths_that_it_has_not_seen(spark):
@@ -66,7 +65,8 @@ def test_the_model_knows_hosts_and_paths_that_it_has_not_seen(spark):
     def example(number):
         name, topic = spelled(10_000 + number), chance.choice(["news", "docs", "wiki", "blog"])
         spam = chance.choice(["casino", "pills", "jackpot"])
-        host, path = [(name + spam, topic), (name, f"free-{spam}"), *[(name, topic)] * 5][number % 7]
+        kinds = [(name + spam, topic), (name, f"free-{spam}"), *[(name, topic)] * 5]
+        host, path = kinds[number % 7]
         return f"https://{host}.example/{path}/{chance.randrange(9999)}", number % 7 < 2
 
     examples = list(map(example, range(700)))
