@@ -5,13 +5,16 @@ it the labelled documents and the benchmark. All stages but the last return rows
 all their columns, whatever those are called, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.llm import bpe
 from foliomill.llm.decontamination import Decontaminator
 from foliomill.llm.jaccard import JaccardJoin
 from foliomill.llm.tables import corpus_table, ranker_for, rules_for
-from foliomill.sources.scratch import discard, materialize
+from foliomill.session import build_session
+from foliomill.sources.scratch import discard, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each is stored as Parquet for the next."""
     docs, stored = corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            docs = keep(stage(spark, docs, sf_dir))
         discard(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a corpus folder, and write its result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus")
+    parser.add_argument("target")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
