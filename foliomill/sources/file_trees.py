@@ -43,12 +43,12 @@ def tree_portions(
     paths, n_files = [], 0
     for path, size in filesystem.subtrees(spark, root, FILES_PER_PORTION):
         segments = path.removeprefix(root).split("/")
-        if any(map(_is_skipped, segments[hidden_levels:])):
+        if any(name.startswith(("_", ".")) for name in segments[hidden_levels:]):
             continue
         if n_files + size > FILES_PER_PORTION:
             yield _open(spark, root, paths, keep_empty)
             paths, n_files = [], 0
-        paths += [path, *_skipped_folders(spark, path, hidden_levels - len(segments))]
+        paths += [path, *_hidden_folders(spark, path, hidden_levels - len(segments))]
         n_files += size
     yield _open(spark, root, paths, keep_empty)
 
@@ -122,14 +122,10 @@ def _reduced(portions: Iterable[DataFrame], reduce: Reduction | None) -> DataFra
     return materialize_parts(map(reduce, texts) if reduce else texts)
 
 
-def _is_skipped(name: str) -> bool:
-    """Whether Spark leaves out an entry of this name as it lists a folder."""
-    return name.startswith(".") or name.startswith("_") and "=" not in name
-
-
-def _skipped_folders(spark: SparkSession, folder: str, levels: int) -> list[str]:
+def _hidden_folders(spark: SparkSession, folder: str, levels: int) -> list[str]:
+    """The folders that Spark enters only if it is given their own paths."""
     hidden = filesystem.hidden_entries(spark, folder, levels) if levels > 0 else []
-    return [path for path, is_folder in hidden if is_folder and _is_skipped(path.split("/")[-1])]
+    return [path for path, is_folder in hidden if is_folder]
 
 
 def _open(spark: SparkSession, root: str, paths: list[str], keep_empty: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foliomill.jobs.books import BookStore
+from foliomill.sources.file_trees import list_files
 from foliomill.streaming.job import StreamJob
 
 
@@ -13,13 +14,19 @@ class CatalogueSync(StreamJob):
     On its first start it loads the store from ``catalogue`` and ``files``. Each batch then changes
     both tables in one version. The store ignores what it has seen or outdated, so a batch that is
     repeated or late does no harm.
+
+    ``files`` is a table, or better the text folder itself: that is listed once, and a batch
+    opens only the files of its own books.
     """
 
-    def __init__(self, spark: SparkSession, target: str, catalogue: DataFrame, files: DataFrame):
+    def __init__(
+        self, spark: SparkSession, target: str, catalogue: DataFrame, files: DataFrame | str
+    ):
         super().__init__(spark, target)
         self.store = BookStore(spark, f"{target}/store")
         self._catalogue = catalogue
         self._files = files
+        self._texts = (list_files(spark, files), files) if isinstance(files, str) else (files, None)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.store.is_loaded():
@@ -30,7 +37,7 @@ class CatalogueSync(StreamJob):
         return stream
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(batch, self._files)
+        self.store.merge(batch, *self._texts)
 
     def result(self) -> DataFrame:
         """Per book, deleted ones too: its latest update, and what the two tables hold of it."""

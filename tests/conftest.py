@@ -1,5 +1,6 @@
 """Fixtures that all tests share."""
 
+import threading
 from contextlib import closing
 
 import pytest
@@ -9,6 +10,8 @@ from tests import odd_tables
 from tests.building import AS_IF_LARGE, settings_applied, write_tables
 from tests.running import QueryRunner
 
+MOST_LOSSES = 20
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -62,3 +65,22 @@ def odd_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Every so often, do what Spark does on losing an executor: forget all that it had shuffled."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_repeatedly():
+        for _ in range(MOST_LOSSES):
+            if finished.wait(0.3):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,33 +1,10 @@
 """Results stay the same when shuffle output is lost and stages have to run again."""
 
-import threading
-
 import pytest
 
 from foliomill.plans import books, books_sql, metrics, metrics_sql
 from tests.comparing import assert_same_rows, run_sql
 
-MOST_LOSSES = 20
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Every so often, do what Spark does on losing an executor: forget all that it had shuffled."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_repeatedly():
-        for _ in range(MOST_LOSSES):
-            if finished.wait(0.3):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     "query, sql",

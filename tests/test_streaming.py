@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliomill.operators.frames import small_frame
 from foliomill.plans import streams_sql
 from foliomill.sources.tables import read_table, stream_table
+from foliomill.sources.unpacking import unpack_files
 from foliomill.sources.versions import Versions
 from foliomill.streaming import tables
 from foliomill.streaming.catalogue import CatalogueSync
@@ -89,6 +90,14 @@ def test_the_whole_histogram_is_published_after_every_batch(spark, tmp_path):
         assert_same_rows(spark.read.parquet(str(tmp_path / "job/histogram")), expected)
 
 
+def test_the_catalogue_stream_can_take_its_volumes_from_a_folder(spark, odd_folder, tmp_path):
+    texts = unpack_files(read_table(spark, odd_folder, "volume_files"))
+    catalogue = read_table(spark, odd_folder, "book_catalogue")
+    job = CatalogueSync(spark, str(tmp_path), catalogue, texts)
+    result = job.catch_up(stream_table(spark, odd_folder, "catalogue_updates"))
+    assert_same_rows(result, run_sql(streams_sql.STREAM_BOOK_STORE, odd_folder))
+
+
 def test_faulty_deliveries_are_listed_once(spark, odd_folder, tmp_path):
     job = DeliveryAudit(spark, str(tmp_path))
     job.catch_up(stream_table(spark, odd_folder, "xml_deliveries"))
