@@ -72,8 +72,6 @@ def pack_files(
         return pa.record_batch([pa.array([content], pa.binary())], ["content"])
 
     for batch in encode_last_column(batches, tokenizer):
-        if batch["key"].null_count:
-            raise ValueError("a document without a key has no place in a token file")
         ids, offsets = arrays.flat_lists(batch["ids"])
         ids = np.insert(ids.view(np.uint32), offsets[1:], end_id)
         offsets += np.arange(len(offsets))

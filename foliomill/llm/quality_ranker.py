@@ -47,8 +47,8 @@ class Preferences:
     ) -> "Preferences":
         """Prefer texts labelled 1 to texts labelled 0, each against ``opponents`` of them at least.
 
-        Of each label, the ``max_per_label`` texts with the least hashes are used. Other labels and
-        null are ignored. Without both labels there are no pairs.
+        Of each label, the ``max_per_label`` distinct texts with the least hashes are used. Other
+        labels and null are ignored. Without both labels there are no pairs.
         """
         [better], [worse] = (
             _sampled_features(docs.where(F.col(label).cast("int") == value), [text], max_per_label)
@@ -147,17 +147,17 @@ def _best_split(better: np.ndarray, worse: np.ndarray) -> float:
 
 
 def _sampled_features(rows: DataFrame, texts: list[str], limit: int) -> list[np.ndarray]:
-    """For each column of ``texts``, the features of the ``limit`` rows with the least hashes."""
+    """For each column of ``texts``, the features of the ``limit`` least hashed distinct rows."""
     spark = rows.sparkSession
     rows = rows.select(*[text_or_empty(name).alias(f"text{n}") for n, name in enumerate(texts)])
     rank = F.xxhash64(*rows.columns).alias("rank")
-    last = rows.select(rank).orderBy("rank").limit(limit).agg(F.max("rank")).first()[0]
+    last = rows.select(rank).distinct().orderBy("rank").limit(limit).agg(F.max("rank")).first()[0]
     vectors = [
         map_column(spark, F.col(name), style.feature_lists, "array<float>").alias(name)
         for name in rows.columns
     ]
-    sample = rows.where(rank <= F.lit(last)).select(rank, *vectors).orderBy("rank").limit(limit)
+    sample = rows.where(rank <= F.lit(last)).select(rank, *vectors).dropDuplicates(["rank"])
     return [
         column.combine_chunks().flatten().to_numpy().reshape(-1, style.N_FEATURES).astype(float)
-        for column in sample.toArrow().columns[1:]
+        for column in sample.toArrow().sort_by("rank").columns[1:]
     ]

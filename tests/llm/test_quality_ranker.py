@@ -73,13 +73,13 @@ def test_a_given_quantile_is_rejected_but_ties_are_not_split(spark, ranker):
     assert ranker.keep_strong(copies, ranker.cut_at(copies, 0.5)).count() == 10
 
 
-def test_the_sample_is_bounded_and_independent_of_row_order(spark):
-    rows = corpus(19, 40, 40) + [("copy", 1)] * 40
+def test_the_sample_is_bounded_and_independent_of_order_and_copies(spark):
+    rows = corpus(19, 40, 40) * 30
     first, second = (
         Preferences.from_labels(labelled(spark, order).repartition(3), "quality", max_per_label=25)
         for order in (rows, rows[::-1])
     )
-    assert (len(first.better), len(first.worse)) == (25, 25)
+    assert (len(np.unique(first.better, axis=0)), len(first.worse)) == (25, 25)
     assert Ranker.fit(first) == Ranker.fit(second)
 
 

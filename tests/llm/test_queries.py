@@ -1,4 +1,7 @@
-"""The ready-made queries on the sample tables, against plain versions and held-out labels."""
+"""The ready-made queries on the sample tables, against plain versions and held-out labels.
+
+Those that shuffle much run while shuffle output is being lost.
+"""
 
 import hashlib
 import re
@@ -53,14 +56,14 @@ def test_bpe_round_trip(spark, folder, texts, ids):
     assert_same_rows(queries.bpe_round_trip(spark, folder), expected)
 
 
-def test_token_file_round_trip(spark, folder, ids):
+def test_token_file_round_trip(spark, folder, ids, losing_shuffle_output):
     stored = [np.array([*own, 0], "<u4") for own in ids.values()]
     starts = accumulate(map(len, stored), initial=0)
     expected = list(zip(ids, starts, map(len, stored), map(zlib.crc32, stored)))
     assert_same_rows(queries.token_file_round_trip(spark, folder), expected)
 
 
-def test_near_duplicate_components(spark, folder, texts):
+def test_near_duplicate_components(spark, folder, texts, losing_shuffle_output):
     assert_same_rows(queries.near_duplicate_components(spark, folder), plain.components(texts))
 
 
@@ -76,7 +79,7 @@ def test_benchmark_leaks(spark, folder, texts):
             assert not any(item in texts[row.doc_id] for item in items.values())
 
 
-def test_balanced_shards(spark, folder, texts):
+def test_balanced_shards(spark, folder, texts, losing_shuffle_output):
     placed = queries.balanced_shards(spark, folder)
     assert_same_rows(
         placed.select("doc_id", "size", "text_crc32"),
