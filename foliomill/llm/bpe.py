@@ -8,6 +8,7 @@ wherever the cuts fall: inside a word, a run of spaces or a special token.
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark import Broadcast
@@ -43,25 +44,22 @@ def encode(
     key: str = "doc_id",
     text: str = "text",
     leaf_chars: int = LEAF_CHARS,
+    decoded: bool = False,
 ) -> DataFrame:
     """``(key, ids)`` for each row of ``docs``. No special token is added, cut off or padded.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Keys may be null
     or repeated: every row gives one row. Other columns are ignored. Texts of up to ``leaf_chars``
     bytes are a single leaf, and are encoded where they are read, without a shuffle.
+
+    ``decoded`` adds the column that :func:`decode` would, without a second Python worker per task.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
     rows = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
-    key_field = f"key {rows.schema['key'].dataType.simpleString()}"
     is_leaf = F.octet_length("text") <= leaf_chars
-    short = map_batches(
-        rows.where(is_leaf),
-        kernels.encode_last_column,
-        f"{key_field}, ids array<int>",
-        tokenizer=tokenizer,
-    )
-    long = _encode_trees(rows.where(~is_leaf), key_field, tokenizer, leaf_chars)
+    short = _with_ids(rows.where(is_leaf), kernels.encode_last_column, tokenizer, decoded)
+    long = _encode_trees(rows.where(~is_leaf), tokenizer, leaf_chars, decoded)
     return short.unionByName(long).withColumnRenamed("key", key)
 
 
@@ -82,7 +80,7 @@ def decode(
 
 def encode_with_digests(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """``encode``, with the SHA-256 of the ids, joined by commas, and of the text they decode to."""
-    return decode(encode(docs, tokenizer), tokenizer).select(
+    return encode(docs, tokenizer, decoded=True).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -92,34 +90,29 @@ def encode_with_digests(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _encode_trees(
-    rows: DataFrame, key_field: str, tokenizer: Broadcast, leaf_chars: int
+    rows: DataFrame, tokenizer: Broadcast, leaf_chars: int, decoded: bool
 ) -> DataFrame:
     """Encode the leaves of each text in parallel, and join them.
 
     A tree is known by its key and its text's digest, which are the same when a task runs again.
     Repeated rows share one tree, so no group is larger than one text.
     """
-    tree = f"{key_field}, digest string, leaf int"
     named = rows.select("key", F.sha2("text", 256).alias("digest"), "text")
-    leaves = map_batches(named, kernels.halve_texts, f"{tree}, text string", leaf_chars=leaf_chars)
-    dealt = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
-    encoded = map_batches(
-        dealt.select("key", "digest", "leaf", "copies", "text"),
-        kernels.encode_last_column,
-        f"{tree}, copies bigint, ids array<int>",
-        tokenizer=tokenizer,
-    )
-    trees = encoded.groupBy("key", "digest", "copies").agg(
-        F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves")
-    )
-    joined = map_column(
-        rows.sparkSession, F.col("leaves"), kernels.join_leaves, "array<int>", tokenizer=tokenizer
-    )
-    return (
-        trees.select("key", "copies", joined.alias("ids"))
-        .select("key", "ids", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("key", "ids")
+    schema = f"{named.schema[:-1].toDDL()}, leaf int, text string"
+    leaves = map_batches(named, kernels.halve_texts, schema, leaf_chars=leaf_chars)
+    dealt = leaves.groupBy(*leaves.columns).count().select("count", *leaves.columns)
+    trees = (
+        _with_ids(dealt, kernels.encode_last_column, tokenizer, decoded=False)
+        .groupBy("key", "digest", "count")
+        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
     )
+    joined = _with_ids(trees.drop("digest"), kernels.join_last_column, tokenizer, decoded)
+    return joined.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+
+
+def _with_ids(rows: DataFrame, kernel: Callable, tokenizer: Broadcast, decoded: bool) -> DataFrame:
+    schema = f"{rows.schema[:-1].toDDL()}, ids array<int>{', decoded string' if decoded else ''}"
+    return map_batches(rows, kernel, schema, tokenizer=tokenizer, decoded=decoded)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

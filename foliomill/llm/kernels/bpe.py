@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -154,27 +154,30 @@ class Codec:
         return ids, np.searchsorted(self._spell(ids)[1], offsets)
 
 
-@lru_cache(maxsize=2)
-def codec_of(definition: str) -> Codec:
-    """This process's codec for a tokenizer, which lasts from task to task."""
-    return Codec(definition)
+_codecs: WeakKeyDictionary[Broadcast, Codec] = WeakKeyDictionary()
+
+
+def codec_of(tokenizer: Broadcast) -> Codec:
+    """This worker's codec, which lasts from task to task until the worker turns to other work."""
+    if tokenizer not in _codecs:
+        _codecs[tokenizer] = Codec(tokenizer.value)
+    return _codecs[tokenizer]
 
 
 def encode_last_column(
-    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, decoded: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, a text, by its ``ids``."""
-    codec = codec_of(tokenizer.value)
+    """Replace the last column, a text, by its ``ids``, and if wanted by those ``decoded`` again."""
+    codec = codec_of(tokenizer)
     for batch in batches:
         for rows in arrays.text_slices(batch.columns[-1]):
-            *others, texts = batch[rows].columns
-            names = [*batch.schema.names[:-1], "ids"]
-            yield pa.record_batch([*others, arrays.lists(*codec.encode(texts))], names)
+            ids = arrays.lists(*codec.encode(batch.columns[-1][rows]))
+            yield _ending_in_ids(batch[rows], ids, tokenizer, decoded)
 
 
 def decode_column(column: pa.Array, tokenizer: Broadcast) -> pa.Array:
     """The text of each list of ids."""
-    codec = codec_of(tokenizer.value)
+    codec = codec_of(tokenizer)
     texts = []
     for rows in arrays.slices(arrays.flat_lists(column)[1], arrays.SLICE_BYTES // 4):
         texts.append(pa.array(codec.decode(*arrays.flat_lists(column[rows])), pa.string()))
@@ -197,11 +200,23 @@ def halve_texts(batches: Iterable[pa.RecordBatch], leaf_chars: int) -> Iterator[
             yield pa.record_batch([*others, *numbered], [*batch.schema.names[:-1], "leaf", "text"])
 
 
-def join_leaves(column: pa.Array, tokenizer: Broadcast) -> pa.Array:
-    """The ids of each text, from the list of its leaves' ids."""
-    codec = codec_of(tokenizer.value)
-    joined = [codec.join_tree([leaf.values.to_numpy() for leaf in row.values]) for row in column]
-    return pa.array(joined, pa.list_(pa.int32()))
+def join_last_column(
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, decoded: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Like ``encode_last_column``, where that column lists the ids of each text's leaves."""
+    codec = codec_of(tokenizer)
+    for batch in batches:
+        for row, leaves in enumerate(batch.columns[-1]):
+            joined = codec.join_tree([leaf.values.to_numpy() for leaf in leaves.values])
+            ids = arrays.lists(joined, np.array([0, len(joined)]))
+            yield _ending_in_ids(batch.slice(row, 1), ids, tokenizer, decoded)
+
+
+def _ending_in_ids(
+    batch: pa.RecordBatch, ids: pa.Array, tokenizer: Broadcast, decoded: bool
+) -> pa.RecordBatch:
+    batch = batch.set_column(batch.num_columns - 1, "ids", ids)
+    return batch.append_column("decoded", decode_column(ids, tokenizer)) if decoded else batch
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

@@ -12,16 +12,43 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.llm.kernels.arrays import SLICE_BYTES
 from foliomill.sources.filesystem import qualified, write_bytes
 from foliomill.sources.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _equipped: WeakSet[SparkContext] = WeakSet()
 _equipping = Lock()
 
 
-def ship_kernels(spark: SparkSession) -> None:
+def map_batches(rows: DataFrame, kernel: Callable, schema: str, **arguments) -> DataFrame:
+    """Pass each partition of ``rows``, as Arrow batches, through ``kernel``."""
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(partial(kernel, **arguments), schema)
+
+
+def map_column(
+    spark: SparkSession, values: Column, kernel: Callable, data_type: str, **arguments
+) -> Column:
+    """A column that ``kernel`` computes from ``values``, one Arrow array at a time."""
+    _prepare(spark)
+    function = F.arrow_udf(lambda array: kernel(array, **arguments), data_type)
+    return function(values)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the kernels, and unless the user has chosen, keep Arrow batches near their slices' size.
+
+    Larger batches would only take memory outside the heap, once in the JVM and once in Python.
+    """
+    _ship_kernels(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
+def _ship_kernels(spark: SparkSession) -> None:
     """Make the kernels importable on executors that do not have this package installed.
 
     Unlike code that is pickled with each task, an imported module keeps its caches between tasks.
@@ -30,27 +57,11 @@ def ship_kernels(spark: SparkSession) -> None:
         # A package that is not a folder was itself submitted as an archive.
         if spark.sparkContext in _equipped or not _PACKAGE.is_dir():
             return
-        sources = [_PACKAGE / "__init__.py", _PACKAGE / "llm/__init__.py"]
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in [*sources, *_PACKAGE.glob("llm/kernels/*.py")]:
+            for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
         path = qualified(spark, f"{scratch_folder(spark, 'code')}/foliomill_kernels.zip")
         write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _equipped.add(spark.sparkContext)
-
-
-def map_batches(rows: DataFrame, kernel: Callable, schema: str, **arguments) -> DataFrame:
-    """Pass each partition of ``rows``, as Arrow batches, through ``kernel``."""
-    ship_kernels(rows.sparkSession)
-    return rows.mapInArrow(partial(kernel, **arguments), schema)
-
-
-def map_column(
-    spark: SparkSession, values: Column, kernel: Callable, data_type: str, **arguments
-) -> Column:
-    """A column that ``kernel`` computes from ``values``, one Arrow array at a time."""
-    ship_kernels(spark)
-    function = F.arrow_udf(lambda array: kernel(array, **arguments), data_type)
-    return function(values)
