@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.paths import is_hidden
-from foliomill.sources.file_trees import tree_portions
+from foliomill.sources.file_trees import small_file_settings, tree_portions
 from foliomill.sources.tables import read_parquet
 from foliomill.sources.versions import Versions
 
@@ -23,7 +23,7 @@ def pack_trees(spark: SparkSession, trees: Mapping[str, str], target: str) -> Da
     """
     if not trees:
         raise ValueError("name at least one tree to pack")
-    with Versions(spark, target).publishing() as folder:
+    with small_file_settings(spark), Versions(spark, target).publishing() as folder:
         for collection, root in trees.items():
             for files in tree_portions(spark, root):
                 visible = files.where(~is_hidden(F.col("file_name")))

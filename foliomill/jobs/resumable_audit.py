@@ -7,7 +7,7 @@ from foliomill.functions.numbers import total
 from foliomill.functions.paths import title_folder
 from foliomill.operators import audit
 from foliomill.schemas import FAULTS, LONG, METRICS, TEXT, record
-from foliomill.sources.file_trees import list_xml_files, listed_portions, open_portion
+from foliomill.sources import file_trees
 from foliomill.sources.tables import read_parquet, replace_table
 from foliomill.sources.versions import Versions
 
@@ -42,16 +42,17 @@ class ResumableAudit:
 
     def pending_portions(self, files_per_portion: int = FILES_PER_PORTION) -> list[DataFrame]:
         """Listings of the remaining files, of even size however large one newspaper is."""
-        listing = list_xml_files(self._spark, self._data_folder)
+        listing = file_trees.list_xml_files(self._spark, self._data_folder)
         pending = listing.join(self._finished("outcomes"), "file_name", "anti")
-        return listed_portions(pending, files_per_portion)
+        return file_trees.listed_portions(pending, files_per_portion)
 
     def write_portion(self, listing: DataFrame) -> int:
         """Audit and store the listed files. They do not count until the portion is recorded."""
         number = self._portions.begin()
         folder = self._portions.folder(number)
-        audited = audit.audit_files(open_portion(listing, self._data_folder))
-        outcomes = replace_table(audited.select(*audit.OUTCOME_COLUMNS), f"{folder}/outcomes")
+        with file_trees.small_file_settings(self._spark):
+            audited = audit.audit_files(file_trees.open_portion(listing, self._data_folder))
+            outcomes = replace_table(audited.select(*audit.OUTCOME_COLUMNS), f"{folder}/outcomes")
         words = total(F.when(audit.is_record(), F.col("word_count")))
         counts = outcomes.groupBy(title_folder(F.col("file_name")).alias("title_code")).agg(
             *audit.report_counts(), words.alias("total_words")

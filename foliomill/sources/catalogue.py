@@ -115,9 +115,11 @@ def _array_elements(files: DataFrame) -> DataFrame:
     In that row, ``_is_record`` is false for an empty array and null for anything else.
     """
     arrays = files.select("_source", _sole_value(F.col("value"), "array<string>").alias("records"))
-    return arrays.selectExpr(
-        "_source", "records IS NOT NULL AS is_array", "posexplode_outer(records) AS (place, _text)"
-    ).selectExpr("_source", "if(is_array, place IS NOT NULL, NULL) AS _is_record", "_text")
+    return (
+        arrays.withColumn("is_array", F.isnotnull("records"))
+        .selectExpr("_source", "is_array", "posexplode_outer(records) AS (place, _text)")
+        .selectExpr("_source", "if(is_array, place IS NOT NULL, NULL) AS _is_record", "_text")
+    )
 
 
 def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ As everywhere in Spark, files whose name starts with ``_`` or ``.`` are not read
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,20 @@ FILES_PER_PORTION = 500_000
 # Turns files into rows, each file on its own. It is applied to one portion after another.
 Reduction = Callable[[DataFrame], DataFrame]
 
+_OPEN_COST_BYTES = 64 * 2**10
 _SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
 
 
+def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing and reading portions. Spark's own would give a task only 32 files."""
+    settings = {
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
+    return defaults_applied(spark, settings)
+
+
 def tree_portions(
     spark: SparkSession, root: str, hidden_levels: int = 0, keep_empty: bool = False
 ) -> Iterator[DataFrame]:
@@ -79,7 +91,7 @@ def open_portion(names: DataFrame, root: str) -> DataFrame:
 def read_listed_files(listing: DataFrame, root: str, reduce: Reduction) -> DataFrame:
     """Open just the files that ``listing`` names below ``root``, and store their reduction."""
     portions = listed_portions(listing, FILES_PER_PORTION) or [listing.select("file_name").limit(0)]
-    return materialize_parts(reduce(open_portion(names, root)) for names in portions)
+    return _stored(listing.sparkSession, (open_portion(names, root) for names in portions), reduce)
 
 
 def as_text(files: DataFrame) -> DataFrame:
@@ -90,26 +102,27 @@ def as_text(files: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_name, n_bytes)`` of the non-empty files below ``root``. None is opened."""
-    return materialize_parts(files.drop("content") for files in tree_portions(spark, root))
+    return _stored(spark, tree_portions(spark, root), _without_content)
 
 
 def list_xml_files(spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH) -> DataFrame:
     """The non-empty ``.xml`` files that lie ``depth`` folders below ``root``, or at any depth."""
-    return materialize_parts(files.drop("content") for files in _xml_portions(spark, root, depth))
+    return _stored(spark, _xml_portions(spark, root, depth), _without_content)
 
 
 def scan_xml_files(
     spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH, reduce: Reduction | None = None
 ) -> DataFrame:
     """The stored ``(file_name, content)`` of :func:`list_xml_files`, or their reduction."""
-    return _reduced(_xml_portions(spark, root, depth), reduce)
+    return _stored(spark, map(as_text, _xml_portions(spark, root, depth)), reduce)
 
 
 def read_volume_files(
     spark: SparkSession, root: str, reduce: Reduction | None = None, keep_empty: bool = True
 ) -> DataFrame:
     """The stored ``(file_name, content)`` of the book text folder ``root``, or their reduction."""
-    return _reduced(tree_portions(spark, root, hidden_levels=1, keep_empty=keep_empty), reduce)
+    portions = tree_portions(spark, root, hidden_levels=1, keep_empty=keep_empty)
+    return _stored(spark, map(as_text, portions), reduce)
 
 
 def _xml_portions(spark: SparkSession, root: str, depth: int | None) -> Iterator[DataFrame]:
@@ -117,9 +130,13 @@ def _xml_portions(spark: SparkSession, root: str, depth: int | None) -> Iterator
         yield files.where(is_xml_at_depth(F.col("file_name"), depth))
 
 
-def _reduced(portions: Iterable[DataFrame], reduce: Reduction | None) -> DataFrame:
-    texts = map(as_text, portions)
-    return materialize_parts(map(reduce, texts) if reduce else texts)
+def _without_content(files: DataFrame) -> DataFrame:
+    return files.drop("content")
+
+
+def _stored(spark: SparkSession, parts: Iterable[DataFrame], reduce: Reduction | None) -> DataFrame:
+    with small_file_settings(spark):
+        return materialize_parts(map(reduce, parts) if reduce else parts)
 
 
 def _hidden_folders(spark: SparkSession, folder: str, levels: int) -> list[str]:
@@ -129,13 +146,7 @@ def _hidden_folders(spark: SparkSession, folder: str, levels: int) -> list[str]:
 
 
 def _open(spark: SparkSession, root: str, paths: list[str], keep_empty: bool = False) -> DataFrame:
-    listing_settings = {
-        "spark.sql.sources.ignoreDataLocality": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-    }
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, __globPaths__=False)
-    with defaults_applied(spark, listing_settings):
-        scan = reader.load(paths)
+    scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, __globPaths__=False)
     # A filter on a name that comes from ``_metadata`` applies before any file is opened.
     name = _relative(F.col("_metadata.file_path"), root)
     files = scan.select(name, F.col("length").alias("n_bytes"), "content")

@@ -52,10 +52,8 @@ def _completion(issues: DataFrame) -> DataFrame:
     # A listed page is a mention without a time.
     no_time = F.lit(None).cast("timestamp").alias("delivered_at")
     listings = F.transform("manifest.listed", lambda name: F.struct(name.alias("name"), no_time))
-    mentions = issues.select(
-        "issue",
-        F.col("manifest.delivered_at").alias("manifest_at"),
-        F.inline(F.concat("arrivals", listings)),
+    mentions = issues.withColumn("manifest_at", F.col("manifest.delivered_at")).select(
+        "issue", "manifest_at", F.inline(F.concat("arrivals", listings))
     )
     arrived_at = F.when(F.col("is_listed"), F.col("first_at"))
     n_listed, n_arrived = F.count_if("is_listed"), F.count(arrived_at)

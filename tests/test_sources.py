@@ -1,5 +1,6 @@
 """Readers and writers, on real files."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -105,6 +106,12 @@ def test_the_catalogue_survives_being_split_over_json_files(spark, odd_folder, t
     assert_same_rows(read_back, [(*row, None) for row in rows_of(catalogue)])
 
 
+def test_one_large_array_is_read_in_linear_space(spark, tmp_path):
+    records = [{"identifier": f"{n:09}", "title": ["x" * 200]} for n in range(100_000)]
+    folder = write_tree(tmp_path, {"books.json": json.dumps(records)})
+    assert read_catalogue(spark, folder).select("identifier").distinct().count() == len(records)
+
+
 def test_a_catalogue_folder_may_mix_arrays_and_lines(spark, tmp_path):
     contents = {
         "a.jsonl": '{"identifier": "01"}\n\n{"identifier": "02"}\n',
