@@ -87,10 +87,9 @@ class UrlModel:
         rows = pin(examples.withColumn("margin", sign * self._logit(F.col("buckets"))), "margin")
         slope = -sign * sigmoid(-margin) * share
         loss = (F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))) * share
-        terms = rows.select(
-            F.explode(F.concat("buckets", F.lit([bias_slot, loss_slot]))).alias("slot"),
-            F.array(slope * _feature_value(F.col("buckets")), slope, loss).alias("terms"),
-        )
+        of_example = F.array(slope * _feature_value(F.col("buckets")), slope, loss)
+        slots = F.explode(F.concat("buckets", F.lit([bias_slot, loss_slot]))).alias("slot")
+        terms = rows.withColumn("terms", of_example).select("terms", slots)
         term = F.col("terms")[F.greatest(F.col("slot") - bias_slot + 1, F.lit(0))]
         sums = np.zeros(loss_slot + 1)
         # The examples are bounded, so one task adds them up, in the same order every time.
