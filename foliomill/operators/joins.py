@@ -56,6 +56,7 @@ def _broadcast_join(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
+    """Takes the arguments of :func:`salted_join`, though it has no keys to count."""
     return join_groups(rows, F.broadcast(lookup), keys, how)
 
 
