@@ -10,8 +10,9 @@ All shingles are ordered by how many distinct sets hold them. Two linked sets th
 picks its own ``m`` by estimated cost, and a pair is verified only if its prefixes share as many
 shingles as the smaller ``m`` asks for. No list is cut and no candidate is dropped.
 
-Equal sets count as one from the start, and no text is ever shuffled. Sets are told apart by 64-bit
-digests, and shingles by 48-bit hashes.
+Equal sets count as one from the start. Finding the links shuffles no text, but reads it several
+times, so the documents should be a stored table. Sets are told apart by 64-bit digests, and
+shingles by 48-bit hashes.
 """
 
 import math
@@ -27,7 +28,7 @@ from foliomill.llm.tasks import map_batches
 from foliomill.operators.components import connected_components
 from foliomill.operators.frames import unused_name
 from foliomill.operators.joins import join_lookup, salted_join
-from foliomill.sources.scratch import materialize, scratch_scope
+from foliomill.sources.scratch import discard, materialize, materialize_parts, scratch_scope
 
 # This bounds a broadcast. Further hot tokens are counted like all others, only less evenly.
 _MOST_HOT_TOKENS = 2**20
@@ -42,6 +43,9 @@ _POSTING = ("set_id", "n", "matches", "rest")
 class JaccardJoin:
     """The join's settings. A task holds about ``task_entries`` shingles, at 60 bytes each.
 
+    Counting shuffles up to 15 bytes for every shingle. It runs in ``passes``, each of which reads
+    the texts again and needs only its share of that on disk.
+
     Keys may be null or repeated, and columns other than ``key`` and ``text`` play no part.
     No rows give no rows.
     """
@@ -51,9 +55,10 @@ class JaccardJoin:
     key: str = "doc_id"
     text: str = "text"
     task_entries: int = 2**21
+    passes: int = 2
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and self.width > 0 and self.task_entries > 0):
+        if not (0 < self.threshold <= 1 and min(self.width, self.task_entries, self.passes) > 0):
             raise ValueError("the threshold must be in (0, 1], and the sizes positive")
 
     def components(self, docs: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ class JaccardJoin:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """``(key, text_hash, n_shingles, label)``, with one label for each component.
 
-        A first pass compares each set only with one leader per prefix token, which ties a large
+        A first step compares each set only with one leader per prefix token, which ties a large
         group of near copies together in linear work. The second finds all links that are left
         between the groups so found; links inside them could change nothing.
         """
@@ -134,22 +139,26 @@ class JaccardJoin:
         profiles = materialize(map_batches(texts, kernels.profile, schema, width=self.width))
         n_entries = profiles.agg(F.sum("n_shingles")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, math.ceil(n_entries / self.task_entries))
+        per_pass = max(cores, math.ceil(n_entries / self.task_entries / self.passes))
+        partitions = self.passes * per_pass
         hot = self._hot_tokens(profiles)
 
         def parcels(rows: DataFrame, kernel, **arguments) -> DataFrame:
             return map_batches(rows, kernel, kernels.PARCEL, partitions=partitions, **arguments)
 
-        tokens = parcels(
-            texts.select("text"),
-            kernels.send_tokens,
-            width=self.width,
-            hot=hot,
-            capacity=self.task_entries,
-        )
-        shared = parcels(
-            tokens.repartitionById(partitions, "partition"), kernels.rank_shared_tokens, hot=hot
-        )
+        def shared_tokens(first: int) -> DataFrame:
+            tokens = parcels(
+                texts.select("text"),
+                kernels.send_tokens,
+                width=self.width,
+                hot=hot,
+                wanted=range(first, first + per_pass),
+                capacity=self.task_entries,
+            )
+            dealt = tokens.repartitionById(per_pass, F.col("partition") - first)
+            return parcels(dealt, kernels.rank_shared_tokens, hot=hot)
+
+        shared = materialize_parts(map(shared_tokens, range(0, partitions, per_pass)))
         sizes = parcels(profiles.select("set_id", "n_shingles").dropna(), kernels.send_sizes)
         sets = map_batches(
             shared.union(sizes).repartitionById(partitions, "partition"),
@@ -158,7 +167,9 @@ class JaccardJoin:
             "tokens array<bigint>, sketch array<bigint>",
             threshold=self._exact_threshold,
         )
-        return profiles, materialize(sets)
+        stored = materialize(sets)
+        discard(shared)
+        return profiles, stored
 
     def _hot_tokens(self, profiles: DataFrame) -> Broadcast:
         counts = (

@@ -70,9 +70,17 @@ def profile(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 
 def send_tokens(
-    batches: Iterable[pa.RecordBatch], width: int, hot: Broadcast, partitions: int, capacity: int
+    batches: Iterable[pa.RecordBatch],
+    width: int,
+    hot: Broadcast,
+    partitions: int,
+    wanted: range,
+    capacity: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Address the tokens of each text to the partition that counts them. Hot ones go by set."""
+    """Address each token to the partition that counts it, if that is ``wanted`` in this pass.
+
+    Hot tokens are spread by their set instead.
+    """
     waiting: list[tuple[np.ndarray, ...]] = []
 
     def parcels() -> pa.RecordBatch:
@@ -86,7 +94,8 @@ def send_tokens(
             targets = _partition_of(tokens, partitions)
             salted, _ = hot.value.find(tokens)
             targets[salted] = _partition_of(set_ids[salted], partitions)
-            waiting.append((targets, set_ids, tokens))
+            sent = np.flatnonzero((targets >= wanted.start) & (targets < wanted.stop))
+            waiting.append((targets[sent], set_ids[sent], tokens[sent]))
             if sum(len(entries[0]) for entries in waiting) >= capacity:
                 yield parcels()
     if waiting:
