@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from foliomill.llm.columns import valid_text
 from foliomill.llm.kernels.chat import Template, digest_parts, format_parts
 from foliomill.llm.tasks import map_batches
+from foliomill.operators.joins import join_lookup
+from foliomill.sources.scratch import materialize
 
 INSTRUCT = Template(
     marks={
@@ -36,10 +38,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``(conv_id, turn, role, text)`` rows, in the order of ``turn``.
 
-    Gives ``(conv_id, block, piece, text, loss_spans, n_turns, n_escaped)``. A span is the ``start``
-    and ``stop``, in code points, of one text of the ``loss_roles``. An ordinary conversation is one
-    row. A huge one is cut between turns, into blocks of ``block_turns`` turn numbers that different
-    tasks take and pieces of about ``part_chars``; its text is theirs in that order.
+    Gives ``(conv_id, block, piece, is_whole, text, loss_spans, n_turns, n_escaped)``. A span is the
+    ``start`` and ``stop``, in code points, of one text of the ``loss_roles``. An ordinary
+    conversation is one whole row. A huge one is cut between turns, into blocks of ``block_turns``
+    turn numbers that different tasks take and pieces of about ``part_chars``; its text is theirs in
+    that order.
 
     A null role or text is empty, null turns come last, and rows with a null ``conv_id`` form one
     conversation. Rows that tie in ``turn`` are all kept, ordered by role and text. Other columns
@@ -51,12 +54,14 @@ def format_conversations(
         "turn",
         *[valid_text(name).alias(name) for name in ("role", "text")],
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
+    in_blocks = rows.where("NOT block <=> 0").selectExpr("conv_id", "true AS has_blocks").distinct()
+    marked = join_lookup(rows, materialize(in_blocks), ["conv_id"], "left")
+    ordered = marked.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
     return _map_conversations(
-        ordered.drop("turn"),
+        ordered.select("conv_id", "block", "has_blocks", "role", "text"),
         format_parts,
-        "block bigint, piece int, text string, loss_spans array<struct<start:int,stop:int>>, "
-        "n_turns int, n_escaped int",
+        "block bigint, piece int, is_whole boolean, text string, "
+        "loss_spans array<struct<start:int,stop:int>>, n_turns int, n_escaped int",
         template=template,
         loss_roles=tuple(loss_roles),
         part_chars=part_chars,
@@ -67,18 +72,23 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """Parse formatted conversations, and give each one's counts and SHA-256 digests.
 
     ``turns_sha256`` covers the role and the text of each turn, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the loss mask. Parts pass one at a time, so a
-    conversation need not fit in memory.
+    ``loss_sha256`` the unescaped text under the loss mask. Whole conversations are read where they
+    are. The parts of the others are brought together and pass one at a time, so a conversation need
+    not fit in memory.
     """
+
+    def digested(parts: DataFrame) -> DataFrame:
+        return _map_conversations(
+            parts.select("conv_id", "text", "loss_spans"),
+            digest_parts,
+            "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+            "formatted_chars bigint",
+            template=template,
+        )
+
     order = ["conv_id", F.asc_nulls_last("block"), "piece"]
-    parts = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    return _map_conversations(
-        parts.select("conv_id", "text", "loss_spans"),
-        digest_parts,
-        "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-        "formatted_chars bigint",
-        template=template,
-    )
+    gathered = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions(*order)
+    return digested(formatted.where("is_whole")).union(digested(gathered))
 
 
 def _map_conversations(rows: DataFrame, kernel, fields: str, **arguments) -> DataFrame:

@@ -119,14 +119,16 @@ def format_parts(
     loss_roles: Sequence[str],
     part_chars: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ordered ``(key, block, role, text)`` rows into parts of about ``part_chars`` at most."""
+    """Turn ordered ``(key, block, has_blocks, role, text)`` rows into parts of ``part_chars``."""
 
     def parts() -> Iterator[tuple]:
-        for place, rows in groupby(_rows_of(batches), itemgetter(0, 1)):
-            for piece, turns in enumerate(_cut((Turn(*row[2:]) for row in rows), part_chars)):
+        for (key, block, has_blocks), rows in groupby(_rows_of(batches), itemgetter(0, 1, 2)):
+            pieces = _cut((Turn(*row[3:]) for row in rows), part_chars)
+            for piece, (turns, is_last) in enumerate(pieces):
                 rendered, parsed, n_escaped = template.round_trip(turns)
                 spans = [(start, stop) for turn, start, stop in parsed if turn.role in loss_roles]
-                yield *place, piece, rendered, spans, len(turns), n_escaped
+                is_whole = is_last and not piece and not has_blocks
+                yield key, block, piece, is_whole, rendered, spans, len(turns), n_escaped
 
     return _batches_of(parts(), output)
 
@@ -154,16 +156,17 @@ def digest_parts(
     return _batches_of(digests(), output)
 
 
-def _cut(turns: Iterable[Turn], most_chars: int) -> Iterator[list[Turn]]:
+def _cut(turns: Iterable[Turn], most_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of ``turns``, and whether each is the last. A longer turn is a run of its own."""
     part, n_chars = [], 0
     for turn in turns:
         size = len(turn.role) + len(turn.text) + 1
         if part and n_chars + size > most_chars:
-            yield part
+            yield part, False
             part, n_chars = [], 0
         part.append(turn)
         n_chars += size
-    yield part
+    yield part, True
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

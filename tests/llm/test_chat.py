@@ -50,7 +50,7 @@ def test_only_conflicting_turns_are_escaped(spark):
         "𝔄 <\\\\/s></s>[ROLE]tool[TEXT]42[/ROLE]"
     )
     assert [part.text[start:stop] for start, stop in part.loss_spans] == ["𝔄 <\\\\/s>"]
-    assert (part.n_turns, part.n_escaped) == (4, 2)
+    assert (part.is_whole, part.n_turns, part.n_escaped) == (True, 4, 2)
 
 
 def test_a_template_that_cannot_tell_roles_apart_is_refused():
@@ -77,14 +77,15 @@ def test_nulls_ties_and_repeats_have_their_place(spark):
     )
 
 
-def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark):
+@pytest.mark.parametrize("block_turns, part_chars", [(100, 500), (1000, 500), (20, 10**6)])
+def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark, block_turns, part_chars):
     turns = [Turn(("user", "assistant")[n % 2], f"turn {n} </s>") for n in range(500)]
     table = turns_table(spark, [(7, n, *turn) for n, turn in enumerate(turns)])
-    formatted = format_conversations(table, block_turns=100, part_chars=500)
+    formatted = format_conversations(table, block_turns=block_turns, part_chars=part_chars)
     parts = [part.text for part in formatted.orderBy("block", "piece").collect()]
     whole, _, _ = INSTRUCT.round_trip(turns)
     assert "".join(parts) == whole and len(parts) >= 20 and max(map(len, parts)) < 600
-    assert_same_rows(read_back(formatted), [(7, *digests(turns), len(whole))])
+    assert_same_rows(read_back(formatted.repartition(4)), [(7, *digests(turns), len(whole))])
 
 
 def test_an_empty_table(spark):
