@@ -107,39 +107,69 @@ def judge_urls(
     starts with its own. The longest host and path together win, and of equally long ones a block.
     A rule's null path is empty, and one without host or verdict is ignored. Where none fits,
     ``rule`` is null and a ``score`` above ``threshold`` blocks. Every row gives one row.
+
+    Rules are found by equi-joins on a URL's domains and the starts of its path, so one domain may
+    have any number of them.
     """
     located = rows.withColumns(host_and_path(url))
-    fitting = unused_name(located, "fitting")
-    of_host = _rules_by_host(located.select("host").distinct(), rules).toDF("host", fitting)
-    best = F.array_max(F.filter(fitting, lambda rule: F.col("path").startswith(rule["path"])))
+    reach, stem, fitting = (unused_name(located, name) for name in ("reach", "stem", "fitting"))
+    distinct = materialize(_distinct_rules(rules))
+    domains = materialize(_ruled_domains(located.select("host").distinct(), distinct))
+    reaches = materialize(domains.groupBy("host").agg(F.max(F.array_max("lengths")).alias(reach)))
+    # URLs that agree as far as their host's longest rule reaches are looked up once.
+    stemmed = join_lookup(located, reaches, ["host"], "left").withColumn(
+        stem, F.left(F.col("path"), F.col(reach))
+    )
+    stems = stemmed.where(F.isnotnull(reach)).select("host", F.col(stem).alias("stem")).distinct()
+    best = materialize(_best_rules(stems, domains, distinct).toDF("host", stem, fitting))
+    discard(distinct, domains)
     learned = F.when(F.col("score") > threshold, "block").otherwise("allow")
     return (
-        join_lookup(located, materialize(of_host), ["host"], "left")
-        .withColumns({fitting: best, "score": model.score(F.col("host"), F.col("path"))})
+        join_lookup(stemmed, best, ["host", stem], "left")
+        .withColumn("score", model.score(F.col("host"), F.col("path")))
         .withColumn("rule", F.col(fitting)["name"])
         .withColumn("verdict", F.coalesce(F.col(fitting)["verdict"], learned))
-        .drop(fitting)
+        .drop(reach, stem, fitting)
     )
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each of ``hosts`` that has any, the rules of itself and of its parent domains."""
-    domain, path = F.translate("host", ascii_uppercase, ascii_lowercase), text_or_empty("path")
-    name = F.concat(domain, path)
-    rule = F.struct(F.length(name).alias("size"), "verdict", name.alias("name"), path.alias("path"))
-    by_domain = (
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One ``(domain, prefix, verdict)`` per host and path. A block beats an allow."""
+    domain = F.translate("host", ascii_uppercase, ascii_lowercase)
+    return (
         rules.dropna(subset=["host", "verdict"])
-        .groupBy(domain.alias("domain"))
-        .agg(F.collect_set(rule).alias("rules"))
+        .groupBy(domain.alias("domain"), text_or_empty("path").alias("prefix"))
+        .agg(F.max("verdict").alias("verdict"))
     )
-    deepest = by_domain.agg(F.max(F.regexp_count("domain", F.lit(r"\.")))).first()[0] or 0
+
+
+def _ruled_domains(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(host, domain, lengths)`` for a host itself and its parent domains, if they have rules.
+
+    ``lengths`` are the different lengths of the domain's paths, so no more than the longest has
+    characters.
+    """
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    deepest = rules.agg(F.max(F.regexp_count("domain", F.lit(r"\.")))).first()[0] or 0
     suffixes = F.array(*[F.substring_index("host", ".", -1 - dots) for dots in range(deepest + 1)])
     domains = hosts.select("host", F.explode(F.array_distinct(suffixes)).alias("domain"))
-    return (
-        join_lookup(domains, by_domain, ["domain"])
-        .groupBy("host")
-        .agg(F.flatten(F.collect_list("rules")))
+    return join_lookup(domains, lengths, ["domain"])
+
+
+def _best_rules(stems: DataFrame, domains: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each ``(host, stem)`` that any rule fits, the longest of those rules."""
+    of_host = domains.groupBy("host").agg(F.collect_list(F.struct("domain", "lengths")).alias("of"))
+    candidates = (
+        join_lookup(stems, of_host, ["host"])
+        .select("host", "stem", F.inline("of"))
+        .select("host", "stem", "domain", F.explode("lengths").alias("size"))
+        .where("size <= length(stem)")
+        .selectExpr("host", "stem", "domain", "left(stem, size) AS prefix")
     )
+    name = F.concat("domain", "prefix")
+    rule = F.struct(F.length(name).alias("size"), "verdict", name.alias("name"))
+    fitting = join_lookup(candidates, rules, ["domain", "prefix"])
+    return fitting.groupBy("host", "stem").agg(F.max(rule))
 
 
 def _buckets(host: Column, path: Column, n_buckets: int) -> Column:

@@ -52,6 +52,34 @@ def test_the_longest_fitting_rule_wins(spark, either_size):
     assert not re.search("Python|Arrow|Pandas|NestedLoop", plan_of(judged))
 
 
+def test_a_domain_with_very_many_nested_rules(spark, either_size):
+    chance = random.Random(31)
+
+    def path(length):
+        return "/" + "".join(chance.choices("ab𝔄/", k=length))
+
+    def place():
+        return chance.choice(["big.test"] * 8 + ["a.big.test", "test"]), path(chance.randint(4, 12))
+
+    listed = {place(): chance.choice(["allow", "block"]) for _ in range(20_000)}
+
+    def by_trying_all(host, own):
+        fitting = [
+            (len(domain + start), verdict, domain + start)
+            for (domain, start), verdict in listed.items()
+            if own.startswith(start) and f".{host}".endswith(f".{domain}")
+        ]
+        _, verdict, name = max(fitting, default=(0, "allow", None))
+        return f"http://{host}{own}", name, verdict
+
+    hosts = ["big.test", "b.a.big.test", "small.test", "big.example"]
+    expected = [by_trying_all(chance.choice(hosts), path(chance.randrange(20))) for _ in range(300)]
+    pages = urls(spark, [row[:1] for row in expected])
+    table = rules(spark, [(*where, verdict) for where, verdict in listed.items()])
+    judged = judge_urls(pages, table, ALLOWS_ALL)
+    assert_same_rows(judged.select("url", "rule", "verdict"), expected)
+
+
 def test_the_model_decides_only_where_no_rule_does(spark):
     pages = urls(spark, [("http://good.test/en/",), ("http://other.example/",)])
     judged = judge_urls(pages, rules(spark, RULES), BLOCKS_ALL)
