@@ -59,9 +59,14 @@ class KeyedTable:
 
 
 def bucket_by(
-    rows: DataFrame, key: str, table: str, buckets: int, file_format: str = "parquet"
+    rows: DataFrame,
+    key: str,
+    table: str,
+    buckets: int,
+    file_format: str = "parquet",
+    mode: str = "errorifexists",
 ) -> KeyedTable:
-    """Write ``rows`` to the new folder ``table``, keyed by their text column ``key``.
+    """Write ``rows`` to the folder ``table``, keyed by their text column ``key``.
 
     Rebalancing lets Spark split a bucket over several tasks when one key dominates it.
     """
@@ -71,7 +76,7 @@ def bucket_by(
         .sortWithinPartitions("bucket", key)
         .write.partitionBy("bucket")
         .format(file_format)
-        .save(table)
+        .save(table, mode=mode)
     )
     schema = rows.schema.jsonValue()
     layout = {"key": key, "buckets": buckets, "format": file_format, "schema": schema}

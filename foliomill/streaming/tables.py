@@ -1,16 +1,19 @@
 """Tables that a stream writes one micro-batch at a time, each batch exactly once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.frames import latest_rows
+from foliomill.sources.keyed import KeyedTable, Keys, bucket_by
 from foliomill.sources.tables import read_parquet
 from foliomill.sources.versions import Versions
 
 MERGE_FACTOR = 8
 _MOST_BATCHES = 2**32
+_BUCKETS_PER_BATCH, _MOST_BUCKETS = 4, 16384
 
 
 class FoldedTable:
@@ -37,8 +40,8 @@ class FoldedTable:
             rows.write.format("noop").mode("append").save()
             return
         if earlier := list(_covering(_first_covered(batch_id), batch_id)):
-            rows = self._fold(rows.unionByName(self._parts(earlier))).hint("rebalance")
-        rows.write.mode("overwrite").parquet(self._versions.folder(batch_id))
+            rows = self._fold(rows.unionByName(self._parts(earlier)))
+        self._store(rows, batch_id)
         self._versions.commit(batch_id)
 
     def read(self) -> DataFrame:
@@ -49,6 +52,11 @@ class FoldedTable:
         """The versions that later ones have folded in, for deletion once no reader needs them."""
         return self._versions.superseded(keep=self._current_versions())
 
+    def _store(self, rows: DataFrame, version: int) -> None:
+        if _first_covered(version) < version:
+            rows = rows.hint("rebalance")
+        rows.write.mode("overwrite").parquet(self._versions.folder(version))
+
     def _parts(self, versions: Iterable[int]) -> DataFrame:
         return read_parquet(self._spark, self._schema, *map(self._versions.folder, versions))
 
@@ -72,6 +80,31 @@ class AppendTable(FoldedTable):
         super().__init__(spark, root, schema, fold=lambda rows: rows)
 
 
+class KeyedAppendTable(AppendTable):
+    """An append table that gives the rows of a few keys without reading the rest.
+
+    A version has buckets in proportion to the batches that it holds, so they stay about as large.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str):
+        super().__init__(spark, root, schema)
+        self._key = key
+
+    def read(self, keys: Keys | None = None) -> DataFrame:
+        """The table as it stands, or the rows of ``keys``, read from their buckets alone."""
+        return self._parts(self._current_versions(), keys)
+
+    def _store(self, rows: DataFrame, version: int) -> None:
+        n_batches = version + 1 - _first_covered(version)
+        buckets = min(n_batches * _BUCKETS_PER_BATCH, _MOST_BUCKETS)
+        declared = rows.select(*self._parts([]).columns)
+        bucket_by(declared, self._key, self._versions.folder(version), buckets, mode="overwrite")
+
+    def _parts(self, versions: Iterable[int], keys: Keys | None = None) -> DataFrame:
+        parts = (KeyedTable(self._spark, self._versions.folder(n)).rows(keys) for n in versions)
+        return reduce(DataFrame.unionByName, parts, super()._parts([]))
+
+
 class UpsertTable(FoldedTable):
     """For each key, its row from the last batch that had one."""
 

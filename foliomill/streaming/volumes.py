@@ -8,7 +8,7 @@ from foliomill.operators.books import FileMatcher, identifiers, with_pages, with
 from foliomill.schemas import VOLUMES
 from foliomill.sources.scratch import materialize
 from foliomill.streaming.job import StreamJob
-from foliomill.streaming.tables import AppendTable, FoldedTable
+from foliomill.streaming.tables import AppendTable, FoldedTable, KeyedAppendTable
 
 _COUNTS = ("number_of_volumes", "n_undecodable", "n_pages")
 
@@ -17,14 +17,15 @@ class VolumeIngest(StreamJob):
     """Matches a stream like ``volume_files`` to a fixed catalogue.
 
     Matched files are appended to ``volumes``, unmatched and undecodable ones are named in
-    ``rejects``, and ``books`` keeps each book's counts.
+    ``rejects``, and ``books`` keeps each book's counts. As in a loaded collection, the volumes are
+    keyed by identifier: ``volumes.read(identifiers)`` fetches a few books.
     """
 
     def __init__(self, spark: SparkSession, target: str, catalogue: DataFrame):
         super().__init__(spark, target)
         self._matcher = FileMatcher(identifiers(catalogue))
-        self.volumes = AppendTable(
-            spark, f"{target}/volumes", f"{VOLUMES.toDDL()}, modified_at timestamp"
+        self.volumes = KeyedAppendTable(
+            spark, f"{target}/volumes", f"{VOLUMES.toDDL()}, modified_at timestamp", "identifier"
         )
         self.rejects = AppendTable(spark, f"{target}/rejects", "file_name string, problem string")
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)

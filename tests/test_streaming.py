@@ -121,6 +121,28 @@ def test_rejected_volume_files_are_listed(spark, odd_folder, tmp_path):
     )
 
 
+def test_streamed_volumes_are_fetched_from_their_buckets(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    files, inbox = odd_tables.build()["volume_files"], tmp_path / "volume_files.parquet"
+    inbox.mkdir()
+    for part in range(3):
+        pq.write_table(arrow_table("volume_files", files[part::3]), inbox / f"{part}.parquet")
+    catalogue = read_table(spark, odd_folder, "book_catalogue")
+    job = VolumeIngest(spark, str(tmp_path / "job"), catalogue)
+    assert job.volumes.read(["000100002"]).count() == 0
+    counts = job.catch_up(stream_table(spark, str(tmp_path), "volume_files", files_per_batch=1))
+
+    stored = job.volumes.read()
+    expected = [tuple(row) for row in counts.select("identifier", "number_of_volumes").collect()]
+    assert_same_rows(stored.groupBy("identifier").count(), expected)
+    fetched = job.volumes.read(["000100002"])
+    assert fetched.count() == dict(expected)["000100002"]
+    assert_same_rows(fetched, stored.where("identifier = '000100002'").toArrow())
+    opened = {tuple(path.split("/")[-3:-1]) for path in fetched.inputFiles()}
+    assert len(opened) == len({version for version, _ in opened}) < len(stored.inputFiles())
+    assert job.volumes.read(["unknown"]).count() == 0
+
+
 def test_merging_versions_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
