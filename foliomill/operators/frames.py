@@ -1,5 +1,6 @@
 """General row-level building blocks."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_UNHASHABLE = re.compile("map<|variant")
+
 
 def pin(rows: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with the costly ``columns`` computed once, here.
@@ -27,6 +30,11 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """The columns of ``rows`` that Spark's hash functions accept."""
+    return [rows[f"`{name}`"] for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, its row with the greatest ``order``. Nulls in that row stay null.
 

@@ -1,19 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.frames import unused_name
+from foliomill.operators.frames import hashable_columns, unused_name
 from foliomill.operators.sizes import fits_broadcast
 from foliomill.session import parallelism
 from foliomill.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
 _FILTER_BITS = 2**26
-_UNHASHABLE = re.compile("map<|variant")
 
 
 def join_groups(
@@ -83,9 +81,8 @@ def salted_join(
     hot = F.broadcast(materialize(hot_keys))
 
     n_pieces = F.coalesce(pieces, F.lit(1))
-    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
     left = join_groups(rows, hot, keys, "left").withColumn(
-        salt, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_pieces)
+        salt, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable_columns(rows)), n_pieces)
     )
     right = join_groups(lookup, hot, keys, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), n_pieces - 1))
