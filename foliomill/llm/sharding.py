@@ -7,6 +7,7 @@ slot by slot when the data drifts or shards come and go, so that few records hav
 
 import heapq
 import json
+import math
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliomill.llm.columns import text_or_empty
-from foliomill.operators.frames import small_frame, unused_name
+from foliomill.llm.columns import constant_array, text_or_empty
+from foliomill.operators.frames import hashable_columns, small_frame, unused_name
 from foliomill.session import parallelism
 from foliomill.sources import filesystem
 from foliomill.sources.versions import Versions
@@ -24,6 +25,8 @@ from foliomill.sources.versions import Versions
 DEFAULT_SLOTS = 4096
 # This bounds the map, which is held by one process and broadcast.
 MAX_SLOTS = 2**20
+# A slot with up to this many rows is never cut into pieces.
+PIECE_ROWS = 10_000
 
 _MAP_FILE = "slots.json"
 
@@ -128,24 +131,29 @@ def bytes_per_slot(
     return [sums.get(slot, 0) for slot in range(n_slots)]
 
 
-def assign_shards(docs: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, slot_map: SlotMap, key: str = "doc_id", piece_rows: int = PIECE_ROWS
+) -> DataFrame:
     """Add or replace ``virtual_slot``, ``shard`` and ``position``, which counts from 0 in a shard.
 
     A shard is ordered by slot and key. Each task takes a run of one shard's slots, so a shard may
-    be far larger than a task. Rows with equal or null keys are all kept, next to each other; a key
-    should therefore name a record, not a group. No rows give no rows.
+    be far larger than a task. Rows with equal or null keys are all kept, in one slot. A slot with
+    more than ``piece_rows`` and twice the mean is cut into pieces for several tasks, by a hash of
+    whole rows, and is ordered by piece before key. No rows give no rows.
     """
     n_slots = len(slot_map.shard_of)
     rows = docs.drop("shard", "position").withColumn("virtual_slot", virtual_slot(key, n_slots))
-    counts = dict(rows.groupBy("virtual_slot").count().collect())
-    first = unused_name(rows, "first_of_run")
+    piece, first = unused_name(rows, "piece"), unused_name(rows, "first_of_run")
+    piece_of_row, counts = _pieces(rows, n_slots, piece_rows)
     runs = _runs(slot_map, counts, parallelism(docs.sparkSession))
-    layout = small_frame(docs.sparkSession, runs, f"virtual_slot int, shard int, {first} bigint")
-    in_run = Window.partitionBy("shard", first).orderBy("virtual_slot", key)
+    schema = f"virtual_slot int, {piece} bigint, shard int, {first} bigint"
+    layout = small_frame(docs.sparkSession, runs, schema)
+    in_run = Window.partitionBy("shard", first).orderBy("virtual_slot", piece, key)
     return (
-        rows.join(F.broadcast(layout), "virtual_slot")
+        rows.withColumn(piece, piece_of_row)
+        .join(F.broadcast(layout), ["virtual_slot", piece])
         .withColumn("position", F.col(first) + F.row_number().over(in_run) - 1)
-        .drop(first)
+        .drop(piece, first)
     )
 
 
@@ -156,15 +164,32 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str, key: str = "do
     return docs.sparkSession.read.schema(placed.schema).parquet(filesystem.escape_glob(folder))
 
 
-def _runs(slot_map: SlotMap, counts: dict[int, int], tasks: int) -> list[tuple[int, int, int]]:
-    """For each slot, its shard and the position at which its run of slots starts."""
-    rows_per_run = max(1, sum(counts.values()) // (4 * tasks))
+def _pieces(
+    rows: DataFrame, n_slots: int, piece_rows: int
+) -> tuple[Column, list[tuple[int, int, int]]]:
+    """Each row's piece of its slot, and ``(slot, piece, rows)`` for under two pieces per slot."""
+    sizes = dict(rows.groupBy("virtual_slot").count().collect())
+    most = max(piece_rows, 1, math.ceil(2 * sum(sizes.values()) / n_slots))
+    if max(sizes.values(), default=0) <= most:
+        return F.lit(0), [(slot, 0, size) for slot, size in sizes.items()]
+    per_slot = constant_array(math.ceil(sizes.get(slot, 1) / most) for slot in range(n_slots))
+    n_pieces = F.get(per_slot, "virtual_slot").cast("bigint")
+    piece = F.pmod(F.xxhash64(*hashable_columns(rows)), n_pieces)
+    return piece, rows.groupBy("virtual_slot", piece).count().collect()
+
+
+def _runs(
+    slot_map: SlotMap, counts: list[tuple[int, int, int]], tasks: int
+) -> list[tuple[int, int, int, int]]:
+    """For each slot and piece, its shard and the position at which its run of pieces starts."""
+    rows_per_run = max(1, sum(size for _, _, size in counts) // (4 * tasks))
     filled, run_start, runs = [0] * slot_map.n_shards, [0] * slot_map.n_shards, []
-    for slot, shard in enumerate(slot_map.shard_of):
+    for slot, piece, size in sorted(counts):
+        shard = slot_map.shard_of[slot]
         if filled[shard] - run_start[shard] >= rows_per_run:
             run_start[shard] = filled[shard]
-        runs.append((slot, shard, run_start[shard]))
-        filled[shard] += counts.get(slot, 0)
+        runs.append((slot, piece, shard, run_start[shard]))
+        filled[shard] += size
     return runs
 
 

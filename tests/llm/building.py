@@ -16,8 +16,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "Ünï 𝔄 漢字\u00a0\u2003
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key label leaks leaks_so_far measures row score shard position virtual_slot first_of_run ids "
-    "text_hash stays count words word rank step fitting host rule block marked digest n_shingles "
-    "reach stem"
+    "text_hash stays count words word rank step fitting host rule block marked digest "
+    "n_shingles reach stem piece"
 ).split()
 
 

@@ -1,12 +1,14 @@
 """Slot maps and the shards that they give, on made-up records."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from foliomill.llm import sharding
 from foliomill.llm.sharding import SlotMap, SlotMapStore
+from tests.building import settings_applied
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.building import ODD_TEXTS, documents, with_clashing_columns
 
@@ -102,3 +104,26 @@ def test_an_empty_table(spark, tmp_path):
     docs = documents(spark, [])
     slot_map = SlotMap.plan(sharding.bytes_per_slot(docs), 16)
     assert_same_rows(sharding.write_shards(docs, slot_map, str(tmp_path / "shards")), [])
+
+
+@pytest.mark.parametrize("hot_key", [None, -1])
+def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, hot_key):
+    rows = [(n if n % 3 else hot_key, f"text {n}") for n in range(6000)] + [(1, "text 1")]
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("tags", F.create_map())
+    slot_map = SlotMap.plan(sharding.bytes_per_slot(docs, 64), 4)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings_applied(spark, many_tasks):
+        assigned = sharding.assign_shards(docs, slot_map, piece_rows=100)
+        placed = assigned.withColumn("task", F.spark_partition_id()).collect()
+
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert {row.piece for row in placed} == {"extra"}
+    for shard in range(4):
+        own = sorted((row.position, row.virtual_slot) for row in placed if row.shard == shard)
+        assert own == list(enumerate(sorted(slot for _, slot in own)))
+    hot = [row for row in placed if row.doc_id == hot_key]
+    assert len({row.shard for row in hot}) == 1
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 2
