@@ -13,6 +13,7 @@ from foliomill.llm.columns import text_or_empty
 from foliomill.llm.license_texts import wordings
 from foliomill.operators.frames import pin, small_frame
 from foliomill.operators.joins import join_lookup
+from foliomill.sources.filesystem import escape_glob
 from foliomill.sources.scratch import materialize
 
 # Equivalent spellings, after the SPDX matching guidelines, and the form that is kept.
@@ -51,6 +52,17 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return small_frame(spark, wordings(), "license string, text string")
 
 
+def read_known_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """``(license, text)`` from a folder of whole licences, such as the SPDX list's texts.
+
+    A file's name, without ``.txt``, names its licence.
+    """
+    files = spark.read.format("binaryFile").load(escape_glob(folder))
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"\.txt\z", "")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(name.alias("license"), text.alias("text"))
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of a whole text."""
     return _without_breaks(_canonical_with_breaks(text))

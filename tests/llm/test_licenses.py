@@ -4,7 +4,13 @@ import re
 import textwrap
 
 from foliomill.llm.license_texts import TEXTS
-from foliomill.llm.licenses import canonical, known_licenses, license_matches, scan_licenses
+from foliomill.llm.licenses import (
+    canonical,
+    known_licenses,
+    license_matches,
+    read_known_licenses,
+    scan_licenses,
+)
 from foliomill.operators.frames import small_frame
 from tests.building import evaluate, plan_of
 from tests.comparing import assert_same_rows
@@ -69,3 +75,16 @@ def test_empty_tables(spark):
     known = known_licenses(spark)
     assert_same_rows(scan_licenses(documents(spark, []), known.limit(3)), [])
     assert_same_rows(scan_licenses(documents(spark, [(1, MIT)]), known.limit(0)), [(1, [], False)])
+
+
+def test_whole_licences_from_a_folder(spark, tmp_path):
+    # The licence is made up for the test.
+    clauses = [f"The licensee may copy part {number} of this work." for number in range(1, 60)]
+    numbered = "\n\n".join(f"{number}. {clause}" for number, clause in enumerate(clauses, start=1))
+    (tmp_path / "Made up-1.0+.txt").write_text(f"Copyright <year> <owner>\n\n{numbered}\n")
+    (tmp_path / "empty.txt").write_text("")
+    reflowed = "Copyright (c) 2020 Nobody\n" + " ".join(clauses).upper()
+    docs = documents(spark, enumerate([reflowed, reflowed.replace("MAY", "MAY NOT", 1), ""]))
+    known = known_licenses(spark).union(read_known_licenses(spark, str(tmp_path)))
+    expected = [(0, ["Made up-1.0+"], True), (1, [], False), (2, [], False)]
+    assert_same_rows(scan_licenses(docs, known), expected)
