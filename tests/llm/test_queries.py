@@ -9,14 +9,16 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from foliomill.llm import queries
+from foliomill.llm import queries, queries_sql
 from tests.comparing import assert_same_rows, rows_of, sample_folder
 from tests.llm import plain
-from tests.llm.building import write_corpus
+from tests.llm.building import ODD_TEXTS, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,15 @@ def test_near_duplicate_components(spark, folder, texts, losing_shuffle_output):
     assert_same_rows(queries.near_duplicate_components(spark, folder), plain.components(texts))
 
 
+def test_near_duplicate_components_match_sql(spark, folder, tmp_path):
+    odd = write_corpus(spark, tmp_path, {"documents": list(enumerate([*ODD_TEXTS, "ONE"]))})
+    for data_dir in (folder, odd):
+        with duckdb.connect() as connection:
+            connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+            expected = pa.table(connection.sql(queries_sql.NEAR_DUPLICATE_COMPONENTS))
+        assert_same_rows(queries.near_duplicate_components(spark, data_dir), expected)
+
+
 def test_benchmark_leaks(spark, folder, texts):
     items = column_by_id(folder, "benchmark", "text")
     rows = queries.benchmark_leaks(spark, folder).collect()
