@@ -97,16 +97,24 @@ def scan_licenses(
 ) -> DataFrame:
     """``(key, licenses, is_license_text)`` for each row; the last tells if that is all it holds.
 
-    ``licenses`` is sorted, and empty for a null or empty text. Rows with the same key, null
-    included, count as parts of one document and share their result. Other columns are ignored.
+    ``licenses`` is sorted, and empty for a null or empty text. A text that is a licence as a whole
+    does not also have those whose notices it quotes. Rows with the same key, null included, count
+    as parts of one document and share their result. Other columns are ignored.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    parts = rows.select(F.struct("key", F.xxhash64("text")).alias("part"), "text")
+    of_whole = F.collect_set(F.when(F.col("scope") == "text", F.col("license")))
+    is_whole = F.array_size(of_whole) > 0
+    stated = F.when(is_whole, of_whole).otherwise(F.collect_set("license"))
     found = materialize(
-        license_matches(rows, known, "key")
+        license_matches(parts, known, "part")
+        .groupBy("part")
+        .agg(stated.alias("stated"), is_whole.alias("is_whole"))
+        .select("part.key", "is_whole", F.explode("stated").alias("license"))
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.bool_or(F.col("scope") == "text").alias("is_license_text"),
+            F.bool_or("is_whole").alias("is_license_text"),
         )
     )
     return join_lookup(rows.select("key"), found, ["key"], "left").select(

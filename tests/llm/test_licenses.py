@@ -88,3 +88,14 @@ def test_whole_licences_from_a_folder(spark, tmp_path):
     known = known_licenses(spark).union(read_known_licenses(spark, str(tmp_path)))
     expected = [(0, ["Made up-1.0+"], True), (1, [], False), (2, [], False)]
     assert_same_rows(scan_licenses(docs, known), expected)
+
+
+def test_a_whole_licence_does_not_have_the_notices_that_it_quotes(spark):
+    # The licence is made up for the test.
+    quoting = f"Copy freely, but never add this line:\n{NOTICE}"
+    own = small_frame(spark, [("Quoting", quoting)], "license string, text string")
+    docs = documents(spark, [(1, quoting), (2, f"Other words.\n{NOTICE}")])
+    parts = documents(spark, [(3, quoting), (3, f"Other words.\n{NOTICE}")])
+    scanned = scan_licenses(docs.union(parts), known_licenses(spark).union(own))
+    expected = [(1, ["Quoting"], True), (2, ["MIT"], False), *[(3, ["MIT", "Quoting"], True)] * 2]
+    assert_same_rows(scanned, expected)
