@@ -6,6 +6,9 @@ word, and the two bytes on either side of the gap between them, which show the h
 and shouting in any vocabulary. A document's score is its mean log ratio per n-gram: about 0 or
 above for text like the trusted, and far below for text that only the raw corpus has.
 
+Every text is counted, but its copies and near copies share one weight. Otherwise a clean text would
+fill the raw multinomial with its own n-grams, and score lower the more often it was copied.
+
 Words are the runs of characters between ASCII white space. A null text has none.
 """
 
@@ -18,6 +21,11 @@ from pyspark.sql import functions as F
 from foliomill.functions.expressions import let
 from foliomill.llm.columns import constant_array, text_or_empty, words_of
 from foliomill.operators.frames import unused_name
+from foliomill.operators.joins import join_lookup
+from foliomill.sources.scratch import materialize, scratch_scope
+
+# Near copies are told by the runs of so many words that have the least hashes in each text.
+_RUN_WORDS, _SKETCH_RUNS = 5, 15
 
 
 @dataclass(frozen=True)
@@ -35,29 +43,21 @@ class LikelihoodRatio:
         hash_bits: int = 15,
         smoothing: float = 2.0,
     ) -> "LikelihoodRatio":
-        """Count all n-grams of both tables. Only one sum per task and bucket is shuffled.
+        """Count all n-grams of both tables, a text's at 1 over its number of copies in its table.
 
         The raw counts are scaled to the trusted total, and ``smoothing`` is added to both, so a
         bucket that says little has a ratio near 1. If either table has no words, all ratios are 1.
         """
-        n_buckets, words = 2**hash_bits, words_of(text_or_empty(text)).alias("words")
-        texts = trusted.select(words, F.lit(True).alias("trusted")).union(
-            raw.select(words, F.lit(False))
-        )
-        followers = F.slice("words", 2, F.size("words"))
-        pairs = texts.select(
-            "trusted", F.inline(F.arrays_zip("words", followers)).alias("word", "next")
-        )
-        buckets = F.array(*_buckets(F.col("word"), F.col("next"), n_buckets))
-        counts = (
-            pairs.select("trusted", F.explode(buckets).alias("bucket"))
-            .groupBy("bucket")
-            .agg(F.count_if("trusted").alias("seen"), F.count_if(~F.col("trusted")).alias("raw"))
+        n_buckets, content = 2**hash_bits, text_or_empty(text).alias("text")
+        texts = trusted.select(content, F.lit(True).alias("trusted")).union(
+            raw.select(content, F.lit(False))
         )
         everything = Window.partitionBy()
         scale = F.try_divide(F.sum("seen").over(everything), F.sum("raw").over(everything))
         log_ratio = F.log((F.col("seen") + smoothing) / (F.col("raw") * scale + smoothing))
-        found = dict(counts.select("bucket", F.round(log_ratio, 4)).collect())
+        with scratch_scope():
+            counts = _bucket_counts(_weighted(texts), n_buckets)
+            found = dict(counts.select("bucket", F.round(log_ratio, 4)).collect())
         return cls(tuple(found.get(bucket) or 0.0 for bucket in range(n_buckets)))
 
     def score(self, words: Column) -> Column:
@@ -125,6 +125,80 @@ class QualityRules:
         return let(words_of(text), of_words)
 
 
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Each row of ``(trusted, text)`` with its ``weight``."""
+    keyed = texts.withColumn("text_id", F.xxhash64("trusted", "text"))
+    rows = join_lookup(keyed, materialize(_copy_counts(keyed)), ["text_id"], "left")
+    return rows.select("trusted", "text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+
+
+def _copy_counts(texts: DataFrame) -> DataFrame:
+    """``(text_id, copies)`` of the texts that have copies or near copies, themselves included.
+
+    Equal texts are counted. Near copies are estimated, as the median over a text's sketch of the
+    number of rows whose sketch has the same run. So neither a few edits nor a common line count.
+    """
+    sketches = materialize(
+        texts.select("trusted", "text_id", _sketch(F.col("text")).alias("runs"))
+        .groupBy("trusted", "text_id", "runs")
+        .agg(F.count("*").alias("copies"))
+    )
+    middle = F.shiftright(F.size("runs"), 1).alias("middle")
+    held = sketches.withColumn("run", F.explode("runs")).select(
+        "text_id", "copies", middle, F.xxhash64("trusted", "run").alias("run")
+    )
+    shared = materialize(
+        held.groupBy("run")
+        .agg(F.sum("copies").alias("holders"), F.count("*").alias("n_texts"))
+        .where("n_texts > 1")
+        .drop("n_texts")
+    )
+    near = (
+        join_lookup(held.drop("copies"), shared, ["run"])
+        .groupBy("text_id", "middle")
+        .agg(F.sort_array(F.collect_list("holders"), asc=False).alias("holders"))
+        .select("text_id", F.get("holders", F.col("middle")).alias("copies"))
+    )
+    counted = near.union(sketches.select("text_id", "copies")).where("copies > 1")
+    return counted.groupBy("text_id").agg(F.max("copies").alias("copies"))
+
+
+def _sketch(text: Column) -> Column:
+    """The least distinct hashes of the runs of words in ``text``."""
+    # Outside ``let``, Spark compiles the sort and runs it on unboxed numbers.
+    hashes = F.sort_array(let(words_of(text), _run_hashes))
+    return F.slice(F.array_distinct(hashes), 1, _SKETCH_RUNS)
+
+
+def _run_hashes(words: Column) -> Column:
+    """The hash of each run of ``words``. A text shorter than a run is one."""
+
+    def run_hash(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, start + step) for step in range(1, _RUN_WORDS)))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_RUN_WORDS - 1), F.lit(1)))
+    return F.transform(first_words, run_hash)
+
+
+def _bucket_counts(weighted: DataFrame, n_buckets: int) -> DataFrame:
+    """``(bucket, seen, raw)``: the summed weights of its trusted and of its raw n-grams."""
+    texts = weighted.select("trusted", "weight", words_of(F.col("text")).alias("words"))
+    followers = F.slice("words", 2, F.size("words"))
+    pairs = texts.select(
+        "trusted", "weight", F.inline(F.arrays_zip("words", followers)).alias("word", "next")
+    )
+    buckets = F.array(*_buckets(F.col("word"), F.col("next"), n_buckets))
+    seen, raw = (
+        F.sum(F.when(side, F.col("weight")).otherwise(0.0))
+        for side in (F.col("trusted"), ~F.col("trusted"))
+    )
+    return (
+        pairs.select("trusted", "weight", F.explode(buckets).alias("bucket"))
+        .groupBy("bucket")
+        .agg(seen.alias("seen"), raw.alias("raw"))
+    )
+
+
 def _buckets(word: Column, follower: Column, n_buckets: int) -> list[Column]:
     """The buckets of a word's three n-grams. The last word's ``follower`` is null."""
     gap = (F.substring(word.cast("binary"), -1, 1), F.substring(follower.cast("binary"), 1, 1))

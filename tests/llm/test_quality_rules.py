@@ -46,7 +46,8 @@ def test_the_ratio_by_hand(spark):
     raw = documents(spark, [(0, "good")] * 10 + [(0, "poor")] * 30)
     rules = QualityRules(LikelihoodRatio.fit(trusted, raw, smoothing=1))
     judged = rules.judge(documents(spark, enumerate(["good", "poor", "unseen", None])))
-    expected = {0: math.log(11 / 3.5), 1: math.log(1 / 8.5), 2: 0, 3: 0}
+    # Each group of copies weighs 1, and the two raw groups are scaled to the one trusted group.
+    expected = {0: math.log(2 / 1.5), 1: math.log(1 / 1.5), 2: 0, 3: 0}
     assert dict(judged.select("doc_id", "log_ratio").collect()) == pytest.approx(expected, abs=1e-4)
 
 
