@@ -23,8 +23,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the quantile of texts that rank with those labelled as poor. Null ranks as empty."""
-    ranker, cut = ranker_for(docs, sf_dir)
+    """Drop the texts that rank with those labelled as poor. Null ranks as empty."""
+    ranker, cut = ranker_for(spark, sf_dir)
     return ranker.keep_strong(docs, cut)
 
 

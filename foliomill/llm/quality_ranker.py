@@ -2,8 +2,9 @@
 
 A text's strength is a weighted sum of its features, and one text is preferred to another with the
 probability ``sigmoid(strength - other strength)``. The weights minimise that logistic loss over the
-feature differences of preference pairs. Strengths only rank, so the verdict is a cut at a quantile
-of the corpus's strengths. Nothing but the text enters a strength, and a null text is the empty one.
+feature differences of preference pairs. Strengths only rank, so the verdict needs a cut: either a
+given quantile of a corpus's strengths, or the strength that best parts good from poor examples.
+Nothing but the text enters a strength, and a null text is the empty one.
 """
 
 import math
@@ -62,7 +63,7 @@ class Preferences:
 
 @dataclass(frozen=True)
 class Cut:
-    """The least ``strength`` that is kept, and the ``quantile`` of the corpus below it."""
+    """The least ``strength`` that is kept, and the ``quantile`` of the measured texts below it."""
 
     strength: float
     quantile: float
@@ -106,10 +107,9 @@ class Ranker:
         return Cut(float(np.append(starts, math.inf)[step]), float(below[step]))
 
     def cut_between(self, docs: DataFrame, preferences: Preferences, text: str = "text") -> Cut:
-        """The quantile of ``docs`` that best parts the preferred texts from the others.
+        """The cut that best parts the preferred texts from the others. Without pairs, all stay.
 
-        This adapts to the corpus: of one that is already clean, next to nothing is rejected.
-        Without pairs, nothing is.
+        Its strength does not depend on ``docs``. They only give the quantile that it rejects.
         """
         if not preferences.pairs.size:
             return Cut(-math.inf, 0.0)
@@ -118,6 +118,33 @@ class Ranker:
         strength = round(_best_split(better, worse) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
         return Cut(strength, float(below[np.searchsorted(starts, strength)]))
 
+    def cut_by_labels(self, docs: DataFrame, label: str, text: str = "text") -> Cut:
+        """The cut that puts the fewest of all distinct texts labelled 1 or 0 on the wrong side.
+
+        Of equally good gaps, it lies in the middle of the widest. Unlike a fixed quantile, it
+        rejects next to nothing of a corpus that is already clean. Without both labels, all stay.
+        """
+        rows = docs.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
+        digest = F.xxhash64(text_or_empty("text")).alias("digest")
+        counted = (
+            rows.where("label IN (0, 1)")
+            .select(self._step(docs.sparkSession, "text"), "label", digest)
+            .groupBy("step", "label")
+            .agg(F.count_distinct("digest"))
+        )
+        steps, labels, counts = np.array(counted.collect(), np.int64).reshape(-1, 3).T
+        if len(set(labels)) < 2:
+            return Cut(-math.inf, 0.0)
+        steps, places = np.unique(steps, return_inverse=True)
+        good_below, poor_below = (
+            np.append(0, np.cumsum(np.bincount(places, counts * (labels == value))))
+            for value in (1, 0)
+        )
+        bounds = np.concatenate([steps[:1] - _STEPS_PER_UNIT, steps, steps[-1:] + _STEPS_PER_UNIT])
+        best = np.lexsort((-np.diff(bounds), good_below - poor_below))[0]
+        strength = (bounds[best] + 1 + bounds[best + 1]) // 2 / _STEPS_PER_UNIT
+        return Cut(float(strength), float((good_below + poor_below)[best] / counts.sum()))
+
     def score(
         self, docs: DataFrame, cut: Cut, text: str = "text", at_cut: float = 0.5
     ) -> DataFrame:
@@ -129,9 +156,12 @@ class Ranker:
         """The rows of ``docs`` at or above the cut. Each row is judged alone."""
         return docs.where(self.strength(docs.sparkSession, text) >= cut.strength)
 
+    def _step(self, spark: SparkSession, text: str) -> Column:
+        return F.floor(self.strength(spark, text) * _STEPS_PER_UNIT).alias("step")
+
     def _distribution(self, docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each occupied step starts, and the share of ``docs`` below each, followed by 1."""
-        step = F.floor(self.strength(docs.sparkSession, text) * _STEPS_PER_UNIT).alias("step")
+        step = self._step(docs.sparkSession, text)
         counted = sorted(docs.select(step).groupBy("step").count().collect())
         steps, counts = np.array(counted, np.int64).reshape(-1, 2).T
         return steps / _STEPS_PER_UNIT, np.append(0, np.cumsum(counts)) / max(counts.sum(), 1)

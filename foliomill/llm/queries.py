@@ -96,7 +96,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score from the pairwise ranker, on a scale that has its cut at 0.3."""
     docs = _documents(spark, data_dir)
-    ranker, cut = ranker_for(docs, data_dir)
+    ranker, cut = ranker_for(spark, data_dir)
     return ranker.score(docs, cut, at_cut=PASSING_SCORE).select(
         "doc_id",
         is_held_out().alias("held_out"),

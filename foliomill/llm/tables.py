@@ -41,9 +41,8 @@ def rules_for(docs: DataFrame, data_dir: str) -> QualityRules:
     return QualityRules(LikelihoodRatio.fit(trusted, docs))
 
 
-def ranker_for(docs: DataFrame, data_dir: str) -> tuple[Ranker, Cut]:
-    """A ranker trained on the folder's labels that are not held out, and its cut for ``docs``."""
-    training = labelled_documents(docs.sparkSession, data_dir).where(~is_held_out())
-    preferences = Preferences.from_labels(training, "quality")
-    ranker = Ranker.fit(preferences)
-    return ranker, ranker.cut_between(docs, preferences)
+def ranker_for(spark: SparkSession, data_dir: str) -> tuple[Ranker, Cut]:
+    """A ranker trained on the folder's labels that are not held out, and the cut they all give."""
+    training = labelled_documents(spark, data_dir).where(~is_held_out())
+    ranker = Ranker.fit(Preferences.from_labels(training, "quality"))
+    return ranker, ranker.cut_by_labels(training, "quality")

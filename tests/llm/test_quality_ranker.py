@@ -6,11 +6,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from foliomill.llm import queries
 from foliomill.llm.optimize import minimise
 from foliomill.llm.quality_ranker import Preferences, Ranker
 from foliomill.operators.frames import small_frame
 from tests.comparing import assert_same_rows
-from tests.llm.building import ODD_TEXTS, documents, junk, prose, with_clashing_columns
+from tests.llm.building import (
+    ODD_TEXTS,
+    documents,
+    junk,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 def labelled(spark, rows):
@@ -102,3 +110,23 @@ def test_without_both_labels_everything_stays(spark, preferences, ranker):
         assert untrained.keep_strong(docs, untrained.cut_between(docs, one_sided)).count() == 6
     for cut in (ranker.cut_between(nothing, preferences), ranker.cut_at(nothing, 0.5)):
         assert ranker.score(nothing, cut).count() == 0
+
+
+def test_labels_beyond_the_training_sample_move_the_cut(spark, preferences, tmp_path, monkeypatch):
+    # The sample has only clean and wholly corrupted texts, none of the slightly corrupted ones.
+    monkeypatch.setattr(Preferences, "from_labels", lambda *_: preferences)
+    chance = random.Random(24)
+    texts = [prose(chance, 2000) for _ in range(30)]
+    texts += [f"{prose(chance, 1900)} {junk(chance, 2, 100)}" for _ in range(30)]
+    labels = [(key, int(key < 30)) for key in range(60)]
+    folder = write_corpus(spark, tmp_path, {"documents": list(enumerate(texts)), "labels": labels})
+    assert_same_rows(queries.quality_scores(spark, folder).select("doc_id", "predicted"), labels)
+
+
+def test_the_cut_by_labels_counts_copies_once_and_needs_both_labels(spark, ranker):
+    rows = corpus(25, 20, 20)
+    docs = labelled(spark, rows)
+    noisy = labelled(spark, [*rows, *[(rows[0][0], 0)] * 100, ("x", None), ("y", 2)])
+    assert_same_rows(ranker.keep_strong(docs, ranker.cut_by_labels(noisy, "quality")), rows[:20])
+    for one_sided in (docs.where("quality = 0"), labelled(spark, [])):
+        assert ranker.keep_strong(docs, ranker.cut_by_labels(one_sided, "quality")).count() == 40
