@@ -1,6 +1,7 @@
 """The wording of common licences and of the notices that apply them, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _MIT = """
@@ -127,11 +128,34 @@ _NAMES = {
 }
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed", "released", "distributed", "available")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def whole_texts() -> dict[str, str]:
+    """The long licences in full, from the package's files, which are named by identifier.
+
+    Only a notice can grant "or later", so the bare text of a GNU licence counts as "only".
+    """
+    entries = (files("foliomill.llm") / "whole_licenses").iterdir()
+    return {
+        entry.name.removesuffix(".txt"): entry.read_text(encoding="utf-8")
+        for entry in sorted(entries, key=lambda entry: entry.name)
+        if entry.name.endswith(".txt")
+    }
 
 
 def wordings() -> Iterator[tuple[str, str]]:
-    """``(license, text)`` for each text, with and without a title, and each one-line notice."""
+    """``(license, text)`` for each text, with and without a title, and each one-line notice.
+
+    A long licence comes with and without the appendix on how to apply it.
+    """
     yield from TEXTS.items()
+    for license_id, text in whole_texts().items():
+        yield license_id, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield license_id, terms
+            yield license_id, terms + end
     for license_id, names in _NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         titles = product(("", "the", "a"), (license_id, *names), ("", "License"))

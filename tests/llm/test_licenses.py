@@ -3,7 +3,8 @@
 import re
 import textwrap
 
-from foliomill.llm.license_texts import TEXTS
+from foliomill.llm import queries
+from foliomill.llm.license_texts import TEXTS, whole_texts
 from foliomill.llm.licenses import (
     canonical,
     known_licenses,
@@ -14,7 +15,7 @@ from foliomill.llm.licenses import (
 from foliomill.operators.frames import small_frame
 from tests.building import evaluate, plan_of
 from tests.comparing import assert_same_rows
-from tests.llm.building import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.building import ODD_TEXTS, documents, with_clashing_columns, write_corpus
 
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
 NOTICE = "Released under the MIT License."
@@ -99,3 +100,18 @@ def test_a_whole_licence_does_not_have_the_notices_that_it_quotes(spark):
     scanned = scan_licenses(docs.union(parts), known_licenses(spark).union(own))
     expected = [(1, ["Quoting"], True), (2, ["MIT"], False), *[(3, ["MIT", "Quoting"], True)] * 2]
     assert_same_rows(scanned, expected)
+
+
+def test_long_licences_are_built_in_as_a_whole(spark, tmp_path):
+    texts = whole_texts()
+    apache = texts["Apache-2.0"]
+    cases = [
+        *((text, name) for name, text in texts.items()),
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Ann Example"), "Apache-2.0"),
+        (apache[: apache.index("APPENDIX")].upper(), "Apache-2.0"),
+        (apache.replace("royalty-free", "royalty-bearing"), None),
+    ]
+    rows = [(number, text) for number, (text, _) in enumerate(cases)]
+    found = queries.document_licenses(spark, write_corpus(spark, tmp_path, {"documents": rows}))
+    expected = [(number, name) for number, (_, name) in enumerate(cases) if name]
+    assert_same_rows(found.where("is_license_text").select("doc_id", "license"), expected)
