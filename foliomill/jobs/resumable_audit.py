@@ -43,7 +43,8 @@ class ResumableAudit:
     def pending_portions(self, files_per_portion: int = FILES_PER_PORTION) -> list[DataFrame]:
         """Listings of the remaining files, of even size however large one newspaper is."""
         listing = file_trees.list_xml_files(self._spark, self._data_folder)
-        pending = listing.join(self._finished("outcomes"), "file_name", "anti")
+        # Names compress so well that Spark would take millions of them for a table to broadcast.
+        pending = listing.join(self._finished("outcomes").hint("merge"), "file_name", "anti")
         return file_trees.listed_portions(pending, files_per_portion)
 
     def write_portion(self, listing: DataFrame) -> int:

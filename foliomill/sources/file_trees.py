@@ -8,6 +8,7 @@ needs, and stored, before the next one is listed.
 As everywhere in Spark, files whose name starts with ``_`` or ``.`` are not read.
 """
 
+import itertools
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -16,9 +17,11 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.functions.paths import ISSUE_DEPTH, is_xml_at_depth
+from foliomill.functions.numbers import total
+from foliomill.functions.paths import ISSUE_DEPTH, base_name, is_xml_at_depth
 from foliomill.session import defaults_applied, parallelism
 from foliomill.sources import filesystem
+from foliomill.sources.file_access import FileAccess
 from foliomill.sources.scratch import discard, materialize, materialize_parts, scratch_folder
 from foliomill.sources.tables import read_parquet
 
@@ -27,6 +30,8 @@ FILES_PER_PORTION = 500_000
 # Turns files into rows, each file on its own. It is applied to one portion after another.
 Reduction = Callable[[DataFrame], DataFrame]
 
+_FOLDERS_PER_TASK = 2000
+_BYTES_PER_TASK = 128 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
 _SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
 
@@ -84,8 +89,8 @@ def listed_portions(listing: DataFrame, files_per_portion: int) -> list[DataFram
 
 def open_portion(names: DataFrame, root: str) -> DataFrame:
     """``(file_name, content)`` of the files in one of the :func:`listed_portions`."""
-    root = filesystem.qualified(names.sparkSession, root).rstrip("/") + "/"
-    return as_text(_open(names.sparkSession, root, [root + name for (name,) in names.collect()]))
+    files = _read(FileAccess(names.sparkSession, root), names.where(~_is_skipped()))
+    return as_text(files.where(F.octet_length("content") > 0))
 
 
 def read_listed_files(listing: DataFrame, root: str, reduce: Reduction) -> DataFrame:
@@ -102,12 +107,12 @@ def as_text(files: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_name, n_bytes)`` of the non-empty files below ``root``. None is opened."""
-    return _stored(spark, tree_portions(spark, root), _without_content)
+    return materialize_parts(_walk(spark, root))
 
 
 def list_xml_files(spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH) -> DataFrame:
     """The non-empty ``.xml`` files that lie ``depth`` folders below ``root``, or at any depth."""
-    return _stored(spark, _xml_portions(spark, root, depth), _without_content)
+    return materialize_parts(_walk_xml(spark, root, depth))
 
 
 def scan_xml_files(
@@ -130,8 +135,47 @@ def _xml_portions(spark: SparkSession, root: str, depth: int | None) -> Iterator
         yield files.where(is_xml_at_depth(F.col("file_name"), depth))
 
 
-def _without_content(files: DataFrame) -> DataFrame:
-    return files.drop("content")
+def _walk(
+    spark: SparkSession, root: str, hidden_levels: int = 0, keep_empty: bool = False
+) -> Iterator[DataFrame]:
+    """``(file_name, n_bytes)`` of the files on each level. A level is freed after the next one."""
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"no such folder: {root}")
+    access = FileAccess(spark, root)
+    entries = materialize(access.entries(spark.sql("SELECT '' AS file_name")))
+    for level in itertools.count():
+        files = entries.where(~F.col("is_folder") & ~_is_skipped()).drop("is_folder")
+        yield files if keep_empty else files.where(F.col("n_bytes") > 0)
+        folders, above = entries.where("is_folder"), entries
+        if level >= hidden_levels:
+            folders = folders.where(~_is_skipped())
+        if n_folders := folders.count():
+            entries = materialize(access.entries(_dealt(folders, n_folders / _FOLDERS_PER_TASK)))
+        discard(above)
+        if not n_folders:
+            return
+
+
+def _walk_xml(spark: SparkSession, root: str, depth: int | None) -> Iterator[DataFrame]:
+    for files in _walk(spark, root, hidden_levels=depth or ISSUE_DEPTH):
+        yield files.where(is_xml_at_depth(F.col("file_name"), depth))
+
+
+def _is_skipped() -> Column:
+    """Whether Spark's readers take ``file_name`` for hidden; a name like ``_key=value`` is not."""
+    return base_name(F.col("file_name")).rlike(r"\A(?:\.|_[^=]*\z)")
+
+
+def _read(access: FileAccess, listing: DataFrame, n_bytes: Column | int = 0) -> DataFrame:
+    """Open the listed files, in as many tasks as their number and their known sizes call for."""
+    (work,) = listing.agg(total(F.lit(n_bytes) + _OPEN_COST_BYTES)).first()
+    return access.contents(_dealt(listing, work / _BYTES_PER_TASK))
+
+
+def _dealt(listing: DataFrame, n_tasks: float) -> DataFrame:
+    """The names alone, spread evenly over at least ``n_tasks`` tasks and over all cores."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.select("file_name").repartition(max(math.ceil(n_tasks), cores), "file_name")
 
 
 def _stored(spark: SparkSession, parts: Iterable[DataFrame], reduce: Reduction | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running many tiny queries side by side, and seeing the plans of all their steps."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from foliomill.plans.directory import all_queries
 from tests.building import plan_of, settings_applied
 
+METRICS_BYTES = 10_000
+
 
 class Outcome(NamedTuple):
     """A query's rows, and the plans of the tables that it stored on the way and of its result."""
@@ -20,6 +23,23 @@ class Outcome(NamedTuple):
     plans: list[str]
 
 
+def bytes_returned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of all task results of ``action``, less what any task needs for its own metrics."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    assert stage_ids
+    stages = map(core.statusStore().lastStageAttempt, stage_ids)
+    return sum(max(0, s.resultSize() - METRICS_BYTES * s.numCompleteTasks()) for s in stages)
+
+
 class QueryRunner:
     """Tiny queries leave most cores idle, so the first case of a test starts the queries of all
     its selected cases, each in its own session."""

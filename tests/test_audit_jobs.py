@@ -10,6 +10,7 @@ from foliomill.jobs.resumable_audit import ResumableAudit
 from foliomill.operators.audit import ocr_metrics
 from tests.building import VALUES, at, files, manifest, page, table, write_tree
 from tests.comparing import assert_same_rows
+from tests.running import bytes_returned
 
 
 def test_a_failed_strict_audit_leaves_earlier_output(spark, tmp_path):
@@ -74,6 +75,14 @@ def test_a_stopped_audit_goes_on_without_redoing_finished_work(spark, tmp_path):
     assert list(restarted.report().values()) == [21, 21, 0, 0, 20]
 
 
+def test_an_audit_in_portions_leaves_the_file_names_on_the_executors(spark, tmp_path):
+    names = [f"T{n % 40}/1850/0101/p{n}.xml" for n in range(2000)]
+    data = write_tree(tmp_path / "data", dict.fromkeys(names, page()))
+    audit = ResumableAudit(spark, data, str(tmp_path / "audit"))
+    assert bytes_returned(spark, audit.run) < len(names)
+    assert_same_rows(audit.metrics(), [(name, *VALUES) for name in names])
+
+
 def test_merging_deliveries_is_safe_to_stop_repeat_and_reorder(spark, tmp_path):
     def deliveries(*sent):
         columns = ("delivery_id", "file_name", "content", "delivered_at")

@@ -76,6 +76,15 @@ def test_jobs_take_uris_that_only_the_session_can_resolve(spark, tmp_path):
         )
 
 
+def test_a_listed_file_that_is_gone_is_an_error_unless_the_session_allows_it(spark, tmp_path):
+    root = write_tree(tmp_path, {"a/here": "x", "a/empty": "", "a/unlisted": "y"})
+    names = files(spark, dict.fromkeys(["a/here", "a/empty", "a/gone"], "")).select("file_name")
+    with pytest.raises(Exception, match="a/gone"):
+        file_trees.open_portion(names, root).collect()
+    with settings_applied(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
+        assert_same_rows(file_trees.open_portion(names, root), [("a/here", "x")])
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     root = write_tree(tmp_path, {"a/b/c/p.xml": b"caf\xe9!"})
     assert scan_xml_files(spark, root).first().content == "caf\ufffd!"
