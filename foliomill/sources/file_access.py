@@ -60,11 +60,11 @@ class FileAccess:
 
 def _new_tree(spark: SparkSession, *arguments):
     with _equipping:
+        tree_class, jar_folder = _compiled(spark._jvm)
         if spark not in _equipped:
-            spark.sql(f"ADD JAR '{Path(_jar_folder(spark._jvm).name, _JAR).as_uri()}'")
+            spark.sql(f"ADD JAR '{Path(jar_folder.name, _JAR).as_uri()}'")
             _equipped.add(spark)
-    loader = spark._jsparkSession.sharedState().jarClassLoader()
-    (constructor,) = loader.loadClass("foliomill.sources.FileTree").getConstructors()
+    (constructor,) = tree_class.getConstructors()
     return constructor.newInstance(_java_array(spark, spark._jvm.Object, *arguments))
 
 
@@ -83,12 +83,12 @@ def _java_array(spark: SparkSession, item_class, *items):
 
 
 @cache
-def _jar_folder(jvm) -> tempfile.TemporaryDirectory:
-    """A local folder with the compiled functions, from which Spark serves them to executors."""
+def _compiled(jvm):
+    """The class, and a local folder with its jar, from which Spark serves it to the executors."""
     compiler = jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(files(__package__).joinpath("FileTree.java").read_text("utf-8"))
     folder = tempfile.TemporaryDirectory(prefix="foliomill-jar-")
     with zipfile.ZipFile(Path(folder.name, _JAR), "w") as jar:
         for name, code in compiler.getBytecodes().items():
             jar.writestr(f"{name.replace('.', '/')}.class", bytes(code))
-    return folder
+    return compiler.getClassLoader().loadClass("foliomill.sources.FileTree"), folder

@@ -1,25 +1,23 @@
 """Folder trees of many small files, on any file system that the session reaches.
 
-Files are read by Spark's ``binaryFile`` source, with the session's own settings and credentials.
-That source holds the status of all its files in one process, and an archive has hundreds of
-millions. So a tree is read a bounded portion at a time, and each portion is reduced to what the job
-needs, and stored, before the next one is listed.
+An archive has hundreds of millions of files, so their names stay in tables. Tasks list a tree one
+level after another and open the files, with the session's own settings and credentials. A tree is
+read a bounded portion at a time, and each portion is reduced to what the job needs, and stored,
+before the next one is opened.
 
 As everywhere in Spark, files whose name starts with ``_`` or ``.`` are not read.
 """
 
 import itertools
 import math
-import re
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.numbers import total
 from foliomill.functions.paths import ISSUE_DEPTH, base_name, is_xml_at_depth
-from foliomill.session import defaults_applied, parallelism
 from foliomill.sources import filesystem
 from foliomill.sources.file_access import FileAccess
 from foliomill.sources.scratch import discard, materialize, materialize_parts, scratch_folder
@@ -30,20 +28,10 @@ FILES_PER_PORTION = 500_000
 # Turns files into rows, each file on its own. It is applied to one portion after another.
 Reduction = Callable[[DataFrame], DataFrame]
 
+_SLICES_PER_PORTION = 250
 _FOLDERS_PER_TASK = 2000
 _BYTES_PER_TASK = 128 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
-_SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
-
-
-def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for listing and reading portions. Spark's own would give a task only 32 files."""
-    settings = {
-        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
-        "spark.sql.sources.ignoreDataLocality": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-    }
-    return defaults_applied(spark, settings)
 
 
 def tree_portions(
@@ -54,20 +42,7 @@ def tree_portions(
     Names are relative to ``root`` and ``content`` is binary. Folders whose name starts with ``_``
     or ``.`` are entered only in the first ``hidden_levels``. Empty files need ``keep_empty``.
     """
-    if not filesystem.exists(spark, root):
-        raise FileNotFoundError(f"no such folder: {root}")
-    root = filesystem.qualified(spark, root).rstrip("/") + "/"
-    paths, n_files = [], 0
-    for path, size in filesystem.subtrees(spark, root, FILES_PER_PORTION):
-        segments = path.removeprefix(root).split("/")
-        if any(name.startswith(("_", ".")) for name in segments[hidden_levels:]):
-            continue
-        if n_files + size > FILES_PER_PORTION:
-            yield _open(spark, root, paths, keep_empty)
-            paths, n_files = [], 0
-        paths += [path, *_hidden_folders(spark, path, hidden_levels - len(segments))]
-        n_files += size
-    yield _open(spark, root, paths, keep_empty)
+    return _portions(spark, root, _walk(spark, root, hidden_levels, keep_empty))
 
 
 def listed_portions(listing: DataFrame, files_per_portion: int) -> list[DataFrame]:
@@ -96,7 +71,7 @@ def open_portion(names: DataFrame, root: str) -> DataFrame:
 def read_listed_files(listing: DataFrame, root: str, reduce: Reduction) -> DataFrame:
     """Open just the files that ``listing`` names below ``root``, and store their reduction."""
     portions = listed_portions(listing, FILES_PER_PORTION) or [listing.select("file_name").limit(0)]
-    return _stored(listing.sparkSession, (open_portion(names, root) for names in portions), reduce)
+    return _stored((open_portion(names, root) for names in portions), reduce)
 
 
 def as_text(files: DataFrame) -> DataFrame:
@@ -119,7 +94,7 @@ def scan_xml_files(
     spark: SparkSession, root: str, depth: int | None = ISSUE_DEPTH, reduce: Reduction | None = None
 ) -> DataFrame:
     """The stored ``(file_name, content)`` of :func:`list_xml_files`, or their reduction."""
-    return _stored(spark, map(as_text, _xml_portions(spark, root, depth)), reduce)
+    return _stored(map(as_text, _portions(spark, root, _walk_xml(spark, root, depth))), reduce)
 
 
 def read_volume_files(
@@ -127,12 +102,19 @@ def read_volume_files(
 ) -> DataFrame:
     """The stored ``(file_name, content)`` of the book text folder ``root``, or their reduction."""
     portions = tree_portions(spark, root, hidden_levels=1, keep_empty=keep_empty)
-    return _stored(spark, map(as_text, portions), reduce)
+    return _stored(map(as_text, portions), reduce)
 
 
-def _xml_portions(spark: SparkSession, root: str, depth: int | None) -> Iterator[DataFrame]:
-    for files in tree_portions(spark, root, hidden_levels=depth or ISSUE_DEPTH):
-        yield files.where(is_xml_at_depth(F.col("file_name"), depth))
+def _portions(spark: SparkSession, root: str, levels: Iterable[DataFrame]) -> Iterator[DataFrame]:
+    """Open the files of a walk. Its listing is stored in slices; a portion reads only its own."""
+    slice_rows = math.ceil(FILES_PER_PORTION / _SLICES_PER_PORTION)
+    listing = materialize_parts(levels, maxRecordsPerFile=slice_rows)
+    slices, step = sorted(map(unquote, listing.inputFiles())), FILES_PER_PORTION // slice_rows
+    access, n_bytes = FileAccess(spark, root), F.octet_length("content").cast("bigint")
+    for start in range(0, len(slices) or 1, step):
+        listed = read_parquet(spark, listing.schema, *slices[start : start + step])
+        files = _read(access, listed, F.col("n_bytes"))
+        yield files.select("file_name", n_bytes.alias("n_bytes"), "content")
 
 
 def _walk(
@@ -178,40 +160,5 @@ def _dealt(listing: DataFrame, n_tasks: float) -> DataFrame:
     return listing.select("file_name").repartition(max(math.ceil(n_tasks), cores), "file_name")
 
 
-def _stored(spark: SparkSession, parts: Iterable[DataFrame], reduce: Reduction | None) -> DataFrame:
-    with small_file_settings(spark):
-        return materialize_parts(map(reduce, parts) if reduce else parts)
-
-
-def _hidden_folders(spark: SparkSession, folder: str, levels: int) -> list[str]:
-    """The folders that Spark enters only if it is given their own paths."""
-    hidden = filesystem.hidden_entries(spark, folder, levels) if levels > 0 else []
-    return [path for path, is_folder in hidden if is_folder]
-
-
-def _open(spark: SparkSession, root: str, paths: list[str], keep_empty: bool = False) -> DataFrame:
-    scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, __globPaths__=False)
-    # A filter on a name that comes from ``_metadata`` applies before any file is opened.
-    name = _relative(F.col("_metadata.file_path"), root)
-    files = scan.select(name, F.col("length").alias("n_bytes"), "content")
-    if not keep_empty:
-        return files
-    # Spark lists empty files, but gives them no row.
-    listed = _input_files(scan).select(_relative(F.col("value"), root))
-    empty = listed.join(files.select("file_name"), "file_name", "anti")
-    return files.union(empty.select("file_name", F.lit(0), F.lit(b"")))
-
-
-def _relative(uri: Column, root: str) -> Column:
-    path = F.regexp_replace(uri, _SCHEME_AND_AUTHORITY, "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    start = len(re.sub(_SCHEME_AND_AUTHORITY, "", root)) + 1
-    return F.substr(decoded, F.lit(start)).alias("file_name")
-
-
-def _input_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a table, without passing each name through Python."""
-    spark = scan.sparkSession
-    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(names, text).toDF(), spark)
+def _stored(parts: Iterable[DataFrame], reduce: Reduction | None) -> DataFrame:
+    return materialize_parts(map(reduce, parts) if reduce else parts)

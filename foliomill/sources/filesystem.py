@@ -42,23 +42,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def subtrees(spark: SparkSession, folder: str, most_files: int) -> Iterator[tuple[str, int]]:
-    """Cut a tree into folders of at most ``most_files`` files, and single files, with their counts.
-
-    A folder is listed as a stream, so it may hold any number of entries.
-    """
-    filesystem, location = _resolve(spark, folder)
-    entries = filesystem.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        path = entry.getPath()
-        n_files = filesystem.getContentSummary(path).getFileCount() if entry.isDirectory() else 1
-        if n_files > most_files:
-            yield from subtrees(spark, path.toString(), most_files)
-        elif n_files:
-            yield path.toString(), n_files
-
-
 def hidden_entries(spark: SparkSession, folder: str, levels: int) -> Iterator[tuple[str, bool]]:
     """What Spark's readers skip in the first ``levels`` below ``folder``, and if it is a folder."""
     filesystem, location = _resolve(spark, folder)

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_parts([rows])
 
 
-def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+def materialize_parts(parts: Iterable[DataFrame], **write_options: str | int) -> DataFrame:
     """Like :func:`materialize`, for one or more ``parts`` that are computed one after another."""
     folder = None
     for part in parts:
@@ -50,7 +50,7 @@ def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
             if (folders := _scope.get()) is not None:
                 folders.append(folder)
         with defaults_applied(spark, _FREE_SHUFFLES):
-            part.write.mode("append").parquet(folder.path)
+            part.write.mode("append").options(**write_options).parquet(folder.path)
     stored = read_parquet(spark, part.schema, folder.path)
     _folder_of[stored] = folder
     return stored

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from foliomill.errors import InputError, UnreadableCatalogueError
 from foliomill.jobs.audit import run_audit
 from foliomill.jobs.books import ingest_books
-from foliomill.jobs.packing import pack_trees
+from foliomill.jobs.packing import pack_trees, packed_files
 from foliomill.schemas import METRICS
 from foliomill.sources import file_trees
 from foliomill.sources.catalogue import read_catalogue, write_catalogue
@@ -22,6 +22,7 @@ from foliomill.sources.unpacking import unpack_files
 from foliomill.sources.versions import Versions
 from tests.building import audit_row, files, page, settings_applied, table, volume, write_tree
 from tests.comparing import assert_same_rows, rows_of
+from tests.running import bytes_returned
 
 
 def test_scan_takes_one_depth_or_any(spark, tmp_path):
@@ -51,6 +52,34 @@ def test_a_tree_and_its_largest_folder_are_read_in_bounded_portions(spark, tmp_p
     assert sum(sizes) == len(contents) and max(sizes) <= 5
 
 
+def test_a_portion_is_bounded_when_its_slices_hold_several_names(spark, tmp_path, monkeypatch):
+    contents = {f"hot/{n}": str(n) for n in range(50)}
+    monkeypatch.setattr(file_trees, "FILES_PER_PORTION", 20)
+    monkeypatch.setattr(file_trees, "_SLICES_PER_PORTION", 7)
+    monkeypatch.setattr("foliomill.sources.scratch.CHECKPOINT_DIR", "scratch.dir")
+    with settings_applied(spark, {"scratch.dir": str(tmp_path / "an odd+ 100% scratch")}):
+        portions = file_trees.tree_portions(spark, write_tree(tmp_path / "tree", contents))
+        names = [[row.file_name for row in portion.collect()] for portion in portions]
+    assert sorted(name for portion in names for name in portion) == sorted(contents)
+    assert max(map(len, names)) <= 20
+
+
+def test_packing_leaves_the_file_names_on_the_executors(spark, tmp_path):
+    contents = {f"{n % 40}/{n}.txt": str(n).encode() for n in range(2000)}
+    trees, target = {"all": write_tree(tmp_path / "tree", contents)}, str(tmp_path / "packed")
+    assert bytes_returned(spark, lambda: pack_trees(spark, trees, target)) < len(contents)
+    expected = [("all", name, len(content), content) for name, content in contents.items()]
+    assert_same_rows(packed_files(spark, target), expected)
+
+
+def test_a_tree_may_be_made_of_mount_points(spark, tmp_path):
+    root = write_tree(tmp_path, {"one/a": "1", "two/b/c": "2"})
+    links = {f"fs.viewfs.mounttable.joined.link./{n}": f"file:{root}/{n}" for n in ("one", "two")}
+    with settings_applied(spark, links):
+        read = read_volume_files(spark, "viewfs://joined/")
+    assert_same_rows(read, [("one/a", "1"), ("two/b/c", "2")])
+
+
 def test_jobs_take_uris_that_only_the_session_can_resolve(spark, tmp_path):
     contents = {
         "xml/T/1/1/a b.xml": page(),
