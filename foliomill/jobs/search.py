@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.operators.frames import small_frame
 from foliomill.operators.joins import join_lookup
 from foliomill.operators.words import page_words
+from foliomill.session import half_size_partitions
 from foliomill.sources.keyed import KeyedTable, bucket_by
 from foliomill.sources.scratch import materialize, scratch_scope
 from foliomill.sources.tables import read_parquet, replace_table
@@ -38,8 +39,11 @@ class SearchIndex:
             totals = lengths.selectExpr("count(*) AS n_books", "avg(n_words) AS mean_words")
             replace_table(totals, f"{folder}/totals")
             buckets = max(counts.count() // _POSTINGS_PER_BUCKET, _MIN_BUCKETS)
-            postings = join_lookup(counts, lengths, ["identifier"])
-            bucket_by(postings, "word", f"{folder}/postings", buckets)
+            # Postings come book by book, and compress better in a shuffle with the book first.
+            by_book = counts.select("identifier", "word", "count")
+            postings = join_lookup(by_book, lengths, ["identifier"])
+            with half_size_partitions(self._spark):
+                bucket_by(postings, "word", f"{folder}/postings", buckets)
 
     def search(self, text: str) -> DataFrame:
         """``(identifier, n_words, n_terms, n_hits, score)`` of the books with a word of ``text``.

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT = "spark.foliomill.broadcastLimitBytes"
 IN_MEMORY_LIMIT = "spark.foliomill.inMemoryLimitRows"
+PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -61,3 +62,21 @@ def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+@contextmanager
+def half_size_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give each task half the usual bytes of a shuffle, for the length of the block.
+
+    Spark sizes tasks by compressed bytes, so rows that compress well would cost them more memory.
+    """
+    chosen = spark.conf.get(PARTITION_BYTES, None)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    spark.conf.set(PARTITION_BYTES, max(as_bytes(spark.conf.get(PARTITION_BYTES)) // 2, 1))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(PARTITION_BYTES)
+        else:
+            spark.conf.set(PARTITION_BYTES, chosen)

@@ -16,13 +16,15 @@ from foliomill.operators.joins import join_lookup
 from foliomill.sources import filesystem
 
 _LAYOUT_FILE = "_layout.json"
+# The function by which Spark deals rows out to the partitions of a shuffle.
+_SHUFFLE_HASH = "hash"
 
 # A few keys themselves, or a stored table of any number of distinct keys.
 Keys = Collection[str] | DataFrame
 
 
-def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _bucket_of(key: str, buckets: int, hash_function: str) -> Column:
+    return F.pmod(F.call_function(hash_function, key), F.lit(buckets)).cast("int")
 
 
 class KeyedTable:
@@ -34,6 +36,8 @@ class KeyedTable:
         self.path = path
         self.key: str = layout["key"]
         self.buckets: int = layout["buckets"]
+        # Tables that were stored before layouts named their hash use xxhash64.
+        self.hash_function: str = layout.get("hash_function", "xxhash64")
         self.file_format: str = layout["format"]
         self.schema = StructType.fromJson(layout["schema"])
 
@@ -41,7 +45,7 @@ class KeyedTable:
         """The whole table, or the rows of ``keys``, read from their buckets alone."""
         if keys is None:
             return self._load([self.path])
-        bucket = _bucket_of(self.key, self.buckets)
+        bucket = _bucket_of(self.key, self.buckets, self.hash_function)
         if isinstance(keys, DataFrame):
             held = self._load_buckets(keys.select(bucket).distinct())
             return join_lookup(held, keys.select(self.key), [self.key], "semi")
@@ -68,18 +72,24 @@ def bucket_by(
 ) -> KeyedTable:
     """Write ``rows`` to the folder ``table``, keyed by their text column ``key``.
 
+    Each bucket is one partition of the shuffle, so its number need not travel with the rows.
     Rebalancing lets Spark split a bucket over several tasks when one key dominates it.
     """
     (
-        rows.withColumn("bucket", _bucket_of(key, buckets))
-        .hint("rebalance", "bucket")
+        rows.hint("rebalance", buckets, key)
+        .withColumn("bucket", _bucket_of(key, buckets, _SHUFFLE_HASH))
         .sortWithinPartitions("bucket", key)
         .write.partitionBy("bucket")
         .format(file_format)
         .save(table, mode=mode)
     )
-    schema = rows.schema.jsonValue()
-    layout = {"key": key, "buckets": buckets, "format": file_format, "schema": schema}
+    layout = {
+        "key": key,
+        "buckets": buckets,
+        "hash_function": _SHUFFLE_HASH,
+        "format": file_format,
+        "schema": rows.schema.jsonValue(),
+    }
     filesystem.write_text(rows.sparkSession, f"{table}/{_LAYOUT_FILE}", json.dumps(layout))
     return KeyedTable(rows.sparkSession, table)
 

@@ -1,10 +1,13 @@
 """Loading, refreshing, updating and looking up books. The damaged files are made up."""
 
 import json
+import math
 import random
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from foliomill.errors import UndecodableVolumeError, UnreadableCatalogueError
@@ -18,7 +21,7 @@ from foliomill.sources.file_trees import list_files
 from foliomill.sources.keyed import bucket_by_identifier, lookup_by_identifier
 from foliomill.sources.tables import read_table
 from foliomill.sources.versions import Versions
-from tests.building import at, plan_of, table, volume, write_tree
+from tests.building import at, plan_of, settings_applied, table, volume, write_tree
 from tests.comparing import assert_same_rows, rows_of
 
 TWO_VOLUMES = {"identifier": "000100001", "title": ["Engines"], "binding": "cloth"}
@@ -185,6 +188,61 @@ def test_a_lookup_opens_one_bucket(spark, tmp_path, file_format):
     assert_same_rows(lookup_by_identifier(spark, path, []), [])
 
 
+def test_each_bucket_is_one_partition_of_the_shuffle(spark, tmp_path):
+    rows = spark.range(0, 500, numPartitions=4).selectExpr("string(nullif(id, 7)) AS identifier")
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = bucket_by_identifier(rows, str(tmp_path / "table"), 11).rows()
+    places = [re.search(r"bucket=(\d+)/part-(\d+)", path).groups() for path in stored.inputFiles()]
+    assert sorted((int(bucket), int(task)) for bucket, task in places) == [*enumerate(range(11))]
+    assert_same_rows(stored, rows_of(rows))
+
+
+def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
+    key = "string(if(id % 5 = 0, 0, id)) AS identifier"
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr(key, "id")
+    with settings_applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        found = bucket_by_identifier(rows, str(tmp_path / "table"), 8).rows(["0"])
+    assert found.count() == 4000 and len(found.inputFiles()) > 1
+
+
+def test_a_table_whose_layout_names_no_hash_can_be_looked_up(spark, tmp_path):
+    rows, folder = spark.range(100).selectExpr("string(id) AS identifier"), tmp_path / "table"
+    bucketed = rows.withColumn("bucket", F.expr("pmod(xxhash64(identifier), 8)"))
+    bucketed.write.partitionBy("bucket").parquet(str(folder))
+    schema = rows.schema.jsonValue()
+    layout = {"key": "identifier", "buckets": 8, "format": "parquet", "schema": schema}
+    (folder / "_layout.json").write_text(json.dumps(layout))
+    for key in ("1", "42", "99"):
+        assert_same_rows(lookup_by_identifier(spark, str(folder), [key]), [(key,)])
+
+
+def test_postings_are_shuffled_without_their_bucket_number(spark, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def recorded(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    pages = small_frame(spark, [("1", "steam engine")], "identifier string, text string")
+    SearchIndex(spark, str(tmp_path)).replace(pages)
+    [plan] = plans
+    [_, shuffled] = plan.split("Exchange hashpartitioning")
+    assert "bucket#" not in shuffled
+
+
+def test_an_index_of_missing_empty_and_repeated_pages(spark, either_size, tmp_path):
+    rows = [("1", "steam Steam")] * 2 + [(None, "steam mill"), ("2", None), ("3", ""), ("4", "a")]
+    index = SearchIndex(spark, str(tmp_path))
+    index.replace(small_frame(spark, rows, "identifier string, text string"))
+
+    def score(count, n_words):
+        return math.log(1.6) * 2.2 * count / (count + 1.2 * (0.25 + 0.75 * n_words / (7 / 3)))
+
+    expected = [("1", 4, 1, 4, score(4, 4)), (None, 2, 1, 1, score(1, 2))]
+    assert_same_rows(index.search("steam"), expected)
+
+
 def test_a_search_reads_only_its_words_from_the_newest_index(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path))
     for rows in ([("old", "steam")], [("1", "Steam " + " ".join("abcdefghij")), ("2", "a")]):

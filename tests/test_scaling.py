@@ -14,7 +14,7 @@ from foliomill.operators.joins import join_groups, join_lookup, probably_among,
 from foliomill.operators.ranking import with_previous
 from foliomill.operators.sizes import fits_broadcast
 from foliomill.plans import books, metrics, newspapers
-from foliomill.session import BROADCAST_LIMIT, parallelism
+from foliomill.session import BROADCAST_LIMIT, PARTITION_BYTES, half_size_partitions, parallelism
 from foliomill.sources.filesystem import exists
 from foliomill.sources.scratch import materialize, scratch_scope
 from tests.building import AS_IF_LARGE, files, plan_of, settings_applied, table, volume
@@ -65,6 +65,15 @@ def test_scratch_tables_are_freed_at_the_end_of_their_scope(spark):
     assert lasting.count() == 3
 
 
+@pytest.mark.parametrize("settings, half", [({}, 32 * 2**20), ({PARTITION_BYTES: "2k"}, 1024)])
+def test_the_partition_size_is_restored_even_after_a_failure(spark, settings, half):
+    with settings_applied(spark, settings):
+        with pytest.raises(RuntimeError), half_size_partitions(spark):
+            assert spark.conf.get(PARTITION_BYTES) == str(half)
+            raise RuntimeError
+        assert spark.conf.get(PARTITION_BYTES, None) == settings.get(PARTITION_BYTES)
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed, lookup):
     def is_broadcast_under(limit):
         with settings_applied(spark, {BROADCAST_LIMIT: str(limit)}):
