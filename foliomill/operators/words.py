@@ -10,8 +10,9 @@ from foliomill.functions.expressions import expressions
 from foliomill.functions.numbers import decade_of, percentage
 from foliomill.functions.text import letter_runs
 from foliomill.operators.frames import pin
-from foliomill.operators.joins import join_lookup_once
+from foliomill.operators.joins import join_lookup, join_lookup_once
 from foliomill.operators.pages import file_pages, of_books
+from foliomill.session import half_size_partitions
 from foliomill.sources.scratch import materialize
 
 
@@ -23,9 +24,9 @@ def page_words(pages: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
     return words.withColumn("word", F.lower("word"))
 
 
-def accepted_words(lexicon: DataFrame) -> DataFrame:
-    """The distinct lower-cased words of all word lists."""
-    return lexicon.select(F.lower("word").alias("word")).distinct()
+def accepted_words(lexicon: DataFrame, *keep: str) -> DataFrame:
+    """The distinct lower-cased words of all word lists. ``keep`` must have one value per word."""
+    return lexicon.select(F.lower("word").alias("word"), *keep).distinct()
 
 
 def with_known(words: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -34,9 +35,9 @@ def with_known(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     return join_lookup_once(words, accepted, ["word"], "left").fillna(False, ["known"])
 
 
-def known_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The rows whose ``word`` the lexicon accepts."""
-    return join_lookup_once(words, accepted_words(lexicon), ["word"], "semi")
+def known_words(words: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
+    """The rows whose ``word`` the lexicon accepts, with the lexicon's columns ``keep``."""
+    return join_lookup_once(words, accepted_words(lexicon, *keep), ["word"])
 
 
 def volume_ocr_quality(catalogue: DataFrame, files: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -62,14 +63,22 @@ def word_trends(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     Rates are per million known words, so a decade's worse OCR does not lower them.
     """
     dated = pages.where(F.isnotnull("year")).withColumn("decade", decade_of(F.col("year")))
+    # Counting books shuffles a row per book and word, which is much smaller with a number for the
+    # word. The numbers are stored so that both joins see the same ones.
+    word_id = F.monotonically_increasing_id()
+    numbered = materialize(accepted_words(lexicon).withColumn("word_id", word_id))
     # A decade has at most one row per word of the lexicon.
     decade_total = F.sum("occurrences").over(Window.partitionBy("decade"))
-    return (
-        known_words(page_words(dated, "decade", "identifier"), lexicon)
-        .groupBy("decade", "word")
+    trends = (
+        known_words(page_words(dated, "decade", "identifier"), numbered, "word_id")
+        .groupBy("decade", "word_id")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("identifier").alias("n_books"))
         .withColumn("per_million", F.col("occurrences") * 1e6 / decade_total)
     )
+    with half_size_partitions(pages.sparkSession):
+        trends = materialize(trends)
+    spelled = join_lookup(trends, numbered, ["word_id"])
+    return spelled.select("decade", "word", "occurrences", "n_books", "per_million")
 
 
 def keyword_in_context(
