accuracy_percentile_ranks: shuffle pages in ranges of their paths

Symptom: Ranking the pages wrote 34 MB of shuffle and read 37 MB, for 0.02 GB of metrics.
Evidence: 24 MB went into finding each page's newest row. Hashing scatters similar paths, so they compress poorly, and it leaves every newspaper's values in every task for the counts that follow.
Fix: Pages are shuffled by ranges of their path. A first pass over the paths finds the slices of them that repeat a lot, such as that of a hot page, and those are still reduced before their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 346 s, shuffle 0.90 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 910 -> 855 s, shuffle 5.68 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.59 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 377 MB; with hot keys, at 1 GB of input CPU 348 -> 362 s, shuffle 0.88 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foliomill.session import parallelism
+
 _UNHASHABLE = re.compile("map<|variant")
+_SLICES_PER_TASK = 4
+# With more rows than this per key and task, reducing them first saves more than ranges do.
+_MOST_REPEATS = 1.5
 
 
 def pin(rows: DataFrame, *columns: str) -> DataFrame:
@@ -56,6 +61,29 @@ def _pick_rows(
     return rows.groupBy(*keys).agg(*fields)
 
 
+def reduce_in_ranges(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``reduce(rows)``, for a ``reduce`` that groups by ``key``, shuffled by ranges of the key.
+
+    Neighbouring paths are much alike, so they compress far better in ranges than scattered by
+    hash. But Spark reduces no rows ahead of such a shuffle. So the keys are hashed into a fixed
+    number of slices, and a slice with many repeats, such as that of a hot key, is grouped the
+    usual way. ``rows`` are read several times, so they should be stored.
+    """
+    key_slice = F.pmod(F.xxhash64(key), F.lit(_SLICES_PER_TASK * parallelism(rows.sparkSession)))
+    once_per_task = F.approx_count_distinct(F.xxhash64(key, "_task"), rsd=0.1)
+    repetitive = (
+        rows.select(key, F.spark_partition_id().alias("_task"))
+        .groupBy(key_slice.alias("slice"))
+        .agg((F.count("*") > _MOST_REPEATS * once_per_task).alias("repeats"))
+        .where("repeats")
+    )
+    repeats = key_slice.isin([row.slice for row in repetitive.collect()])
+    in_ranges = rows.where(~repeats).repartitionByRange(key)
+    return reduce(in_ranges).unionByName(reduce(rows.where(repeats)))
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:

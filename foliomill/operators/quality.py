@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.numbers import finite, is_finite, total
 from foliomill.functions.paths import folder_of, publication_year
-from foliomill.operators.frames import subtotals, top_per_group
+from foliomill.operators.frames import reduce_in_ranges, subtotals, top_per_group
 from foliomill.operators.joins import join_groups, join_lookup
 from foliomill.operators.metrics import current_pages, dated_only, rated_pages, with_year
 from foliomill.operators.ranking import with_ranks, with_running_total
 from foliomill.operators.summaries import single_values, summarise, value_counts
 from foliomill.schemas import ACCURACY
+from foliomill.session import half_size_partitions
 from foliomill.sources.scratch import materialize
 
 POOR_BELOW = 70
@@ -132,11 +133,12 @@ def outlier_pages(metrics: DataFrame) -> DataFrame:
 
 def percentile_ranks(metrics: DataFrame) -> DataFrame:
     """Each page's rank by accuracy, and the shares of archive and title at or below it."""
-    pages = materialize(
-        current_pages(metrics)
-        .where(is_finite(F.col("accuracy")))
-        .select("file_name", "title_code", F.col("accuracy").alias("value"))
-    )
+    with half_size_partitions(metrics.sparkSession):
+        pages = materialize(
+            reduce_in_ranges(metrics, "file_name", current_pages)
+            .where(is_finite(F.col("accuracy")))
+            .select("file_name", "title_code", F.col("accuracy").alias("value"))
+        )
     in_archive = with_ranks(value_counts(pages, "value")).selectExpr(
         "value", "total - before - n + 1 AS archive_rank", "(before + n) / total AS archive_share"
     )
